@@ -3,25 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import broadcast_if_small
+from tillroll.plans.core.payments import ledger
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
 from tillroll.plans.monitoring.balances import booking_arrivals
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import in_parallel
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.store import Commit
+from tillroll.sources.tables import materialize
 
 
-def place_or_hold(commit: Commit, new_payments: DataFrame, known_bookings: DataFrame, key: str) -> None:
-    """Recheck the ``quarantine`` along with new payments, appending to ``payments`` those whose booking is known.
+def place_or_hold(commit: Commit, new_payments: DataFrame, new_bookings: DataFrame, key: str) -> None:
+    """Recheck the ``quarantine`` along with new payments, appending to ``payments`` those whose booking is now known.
 
     Both tables change in one commit, so each payment is in exactly one of them at all times. A payment carries the
     load that brought it as ``load_no`` and the one that placed it as ``placed_load``.
     """
-    candidates = new_payments.withColumn("load_no", F.lit(commit.load))
+    unplaced = new_payments.withColumn("load_no", F.lit(commit.load))
     if commit.holds("quarantine"):
-        candidates = candidates.unionByName(commit.read("quarantine"))
-    placed = candidates.join(known_bookings, key, "left_semi").withColumn("placed_load", F.lit(commit.load))
-    waiting = candidates.join(known_bookings, key, "left_anti")
+        unplaced = unplaced.unionByName(commit.read("quarantine"))
+    candidates, _ = in_parallel(
+        commit.spark,
+        {"payments": lambda: materialize(unplaced), "bookings": lambda: commit.append("known_bookings", new_bookings)},
+    ).values()
+
+    found = commit.read("known_bookings").join(broadcast_if_small(candidates.select(key).distinct()), key, "left_semi")
+    placed = candidates.join(found, key, "left_semi").withColumn("placed_load", F.lit(commit.load))
+    waiting = candidates.join(found, key, "left_anti")
     in_parallel(
         commit.spark,
         {"placed": lambda: commit.append("payments", placed), "waiting": lambda: commit.replace("quarantine", waiting)},
@@ -30,17 +39,10 @@ def place_or_hold(commit: Commit, new_payments: DataFrame, known_bookings: DataF
 
 def merge_payments(commit: Commit, feeds: Feeds) -> None:
     """``payments`` and ``quarantine`` for both platforms. A settlement that an earlier load brought adds nothing."""
-    arrivals, _ = in_parallel(
-        feeds.spark,
-        {
-            "settlements": lambda: Arrivals.logged(commit, tagged(feeds, ["settlements"])),
-            "bookings": lambda: commit.append("known_bookings", booking_arrivals(feeds)),
-        },
-    ).values()
-    settlements = Warehouse(feeds.replacing(**arrivals.touching(["site_no", "settle_no"], ["settlements"]))).settlements
-    unseen = settlements.where(F.col("load_no") == commit.load)
-    ledger = Warehouse(feeds, stored={"settlements": unseen}).ledger
-    place_or_hold(commit, ledger, commit.read("known_bookings"), "booking_key")
+    numbered_alike = Arrivals.logged(commit, tagged(feeds, ["settlements"])).touching(["site_no", "settle_no"], ["settlements"])
+    warehouse = Warehouse(feeds.replacing(**numbered_alike))
+    unseen = warehouse.settlements.where(F.col("load_no") == commit.load)
+    place_or_hold(commit, ledger(warehouse.movements, unseen), booking_arrivals(feeds), "booking_key")
 
 
 def quarantine_history(payments: DataFrame, quarantine: DataFrame) -> DataFrame:

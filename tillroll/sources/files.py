@@ -63,6 +63,15 @@ def move(spark: SparkSession, source: str, target: str, replace: bool = False) -
     context.rename(located, _locate(spark, target)[1], options)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file over a target, which readers see either as it was or whole."""
+    with temporary_folder(spark, target.rpartition("/")[0]) as folder:
+        draft = f"{folder}/draft"
+        settings = spark._jsc.hadoopConfiguration()
+        _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*_locate(spark, source), *_locate(spark, draft), False, settings)
+        move(spark, draft, target, replace=True)
+
+
 def write_new(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. Fails if it exists."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"

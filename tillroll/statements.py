@@ -20,14 +20,19 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """A self-contained query over views named after the raw feeds."""
+    """A job's result as a self-contained query over views named after the raw feeds."""
+    return with_steps(f"SELECT * FROM {name}")
+
+
+def with_steps(select: str) -> str:
+    """Make a query self-contained by putting the SQL files that it reads in front of it."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        for needed in _TABLE_NAME.findall(_selects()[step]):
-            if has_statement(needed) and needed not in steps:
-                include(needed)
-        steps[step] = f"{step} AS MATERIALIZED (\n{_selects()[step]})"
+    def include_sources_of(text: str) -> None:
+        for name in _TABLE_NAME.findall(text):
+            if has_statement(name) and name not in steps:
+                include_sources_of(_selects()[name])
+                steps[name] = f"{name} AS MATERIALIZED (\n{_selects()[name]}),\n"
 
-    include(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    include_sources_of(select)
+    return f"WITH {''.join(steps.values())}outcome AS (\n{select}\n)\nSELECT * FROM outcome"
