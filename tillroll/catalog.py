@@ -1,4 +1,4 @@
-"""The runnable jobs by name."""
+"""The runnable jobs, merges and streams by name."""
 
 import inspect
 from collections.abc import Callable
@@ -8,6 +8,28 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame
 
 import tillroll
+from tillroll.plans.incremental import months, quarantine, upserts
+from tillroll.plans.ingest import landing
+from tillroll.streaming import flows
+
+MERGES = {
+    "raw": landing.land,
+    "ticket_states": upserts.merge_ticket_states,
+    "people": upserts.merge_people,
+    "bookings": upserts.merge_bookings,
+    "history": upserts.merge_history,
+    "payments": quarantine.merge_payments,
+    "mart": months.merge_mart,
+}
+
+FLOWS = {
+    "settlements": flows.distinct_settlements,
+    "reservations": flows.reservation_states,
+    "payments": flows.payment_placement,
+    "hourly_money": flows.hourly_money,
+    "monthly_takings": flows.monthly_takings,
+    "delivery_spells": flows.delivery_spells,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

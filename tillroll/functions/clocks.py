@@ -1,25 +1,20 @@
 """UTC and venue wall clocks. Both are ``timestamp_ntz``, so the session's time zone never matters."""
 
-from functools import cache
-from zoneinfo import available_timezones
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# IANA names that Spark accepts although the JVM doesn't list them.
+_UNLISTED_ZONES = ("EST", "HST", "MST", "GMT+0", "GMT-0")
 
-@cache
-def _one_word_zones() -> str:
-    return ",".join(sorted({"UTC", *(name for name in available_timezones() if "/" not in name)}))
 
+def known_zone(spark: SparkSession, column: str) -> Column:
+    """The zone if it is exactly an IANA name, else null. Offsets and abbreviations such as PST don't count.
 
-def known_zone(column: str) -> Column:
-    """The zone if it is exactly an IANA name, else null. Offsets and abbreviations such as PST don't count."""
-    return F.expr(
-        f"""CASE WHEN ({column} LIKE '%/%' AND {column} NOT LIKE 'SystemV/%'
-                       OR find_in_set({column}, '{_one_word_zones()}') > 0)
-                  AND try_make_timestamp(2000, 1, 1, 0, 0, 0, {column}) IS NOT NULL
-                 THEN {column} END"""
-    )
+    The names are the JVM's own, because converting by a zone that it doesn't know would fail the job.
+    """
+    listed = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString().strip("[]").split(", ")
+    names = ",".join(sorted(name for name in (*listed, *_UNLISTED_ZONES) if not name.startswith("SystemV/")))
+    return F.expr(f"if(find_in_set({column}, '{names}') > 0, {column}, NULL)")
 
 
 def to_local(utc: Column | str, zone: str = "tz") -> Column:
@@ -48,5 +43,5 @@ def in_year(day: str, year: int) -> Column:
 
 
 def seconds_between(start: str, end: str) -> Column:
-    """Whole seconds from one time to another; negative if ``end`` is earlier."""
-    return F.expr(f"timestampdiff(SECOND, {start}, {end})")
+    """Whole seconds from one time to another. Spark's ``timestampdiff`` would read both in the session's zone."""
+    return F.expr(f"({end} - {start}) div INTERVAL 1 SECOND")

@@ -5,11 +5,6 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept fragments such as '2025' or '09:30', so the overall shape is checked first.
-_DATE_SHAPE = r"^ *\d{4}-\d\d-\d\d *$"
-_TIME_SHAPE = r"^ *\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_OFFSET_SHAPE = _TIME_SHAPE + r"[\d:. ]*[+-]"
-
 
 class Kind(Enum):
     """What a text column holds."""
@@ -41,13 +36,16 @@ def is_unreadable(column: str, kind: Kind) -> Column:
 
 
 def _value(column: str, kind: Kind) -> Column:
+    text = f"`{column}`"
     if kind in _NUMBER_TYPES:
-        return F.expr(f"try_cast(`{column}` AS {_NUMBER_TYPES[kind]})")
+        return F.expr(f"try_cast({text} AS {_NUMBER_TYPES[kind]})")
+    # Spark's casts also accept fragments such as '2025' or '09:30', so the separators are checked first.
+    has_date = f"instr(trim({text}), '-') = 5"
     if kind is Kind.DATE:
-        return F.expr(f"CASE WHEN `{column}` RLIKE r'{_DATE_SHAPE}' THEN try_cast(`{column}` AS date) END")
-    as_written = F.expr(f"CASE WHEN `{column}` RLIKE r'{_TIME_SHAPE}' THEN try_cast(`{column}` AS timestamp_ntz) END")
-    if kind is Kind.LOCAL:
-        return as_written
-    # Counting from the epoch applies an offset without involving the session's time zone.
-    shifted = f"timestampadd(MICROSECOND, unix_micros(try_cast(`{column}` AS timestamp)), TIMESTAMP_NTZ '1970-01-01')"
-    return F.when(F.expr(f"`{column}` RLIKE r'{_OFFSET_SHAPE}'"), F.expr(shifted)).otherwise(as_written)
+        return F.expr(f"CASE WHEN {has_date} AND length(trim({text})) = 10 THEN try_cast({text} AS date) END")
+    time = f"try_cast({text} AS timestamp_ntz)"
+    if kind is Kind.UTC:
+        # That cast would drop an offset. Counting from the epoch applies it without the session's time zone.
+        shifted = f"timestampadd(MICROSECOND, unix_micros(try_cast({text} AS timestamp_ltz)), TIMESTAMP_NTZ '1970-01-01')"
+        time = f"if(endswith({text}, 'Z') OR {text} NOT RLIKE ':.*[+-]', {time}, {shifted})"
+    return F.expr(f"CASE WHEN {has_date} AND instr(trim({text}), ':') = 14 THEN {time} END")

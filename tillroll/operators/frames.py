@@ -22,15 +22,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([nothing, *ones]).groupBy("tbl").agg(F.sum("n").alias("n"))
 
 
-def drop_resent(rows: DataFrame, content: Sequence[str], lineage: Sequence[str]) -> DataFrame:
-    """One row per distinct content, with the lineage of its first arrival.
-
-    Rows that share a business key but differ in content all stay, so that a check can report the conflict.
-    Copies are merged before the shuffle, however many there are.
-    """
-    return rows.groupBy(*content).agg(*(F.min(name).alias(name) for name in lineage))
-
-
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat each row once per named ``grain``, with null in the columns that only other grains group by."""
     columns = {column for grouping in grains.values() for column in grouping}

@@ -1,5 +1,7 @@
 """The current state and the history of bookings, in one shape for reservations and tickets."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,53 +16,55 @@ from tillroll.sources.feeds import lineage_of
 # Versions follow one another by number; of two contents under one number, the later arrival is the newer.
 VERSION_ORDER = ("version_seq", "landed_at")
 
-# A version is a reservation's full state, so the newest one decides all of these, nulls included.
-_STATE = (
-    "version_seq",
-    "operator_key",
-    "patron_key",
-    "product",
-    "party_size",
-    "price_gross",
-    "currency",
-    "activity_start_utc",
-    "activity_start_local",
-    "is_cancelled",
-)
+# A version is a reservation's full state, so the newest one decides all of these, nulls included. They are carried in
+# bundles: one per column would be slow to aggregate, and a single one would make every query pay for all columns.
+_STATE = {
+    "slot": ("operator_key", "patron_key", "activity_start_utc", "activity_start_local", "is_cancelled", "currency"),
+    "size": ("party_size", "price_gross"),
+    "offer": ("product",),
+}
 
 
 def reservations(versions: DataFrame) -> DataFrame:
-    """One row per reservation: its newest state, when it was first booked and when it was first cancelled.
-
-    Each column is an aggregate of its own, so that a query pays only for the columns it reads.
-    """
-    return versions.groupBy("reservation_key").agg(
-        *(F.expr(f"max_by({name}, struct(version_seq, landed_at)) AS {name}") for name in _STATE),
-        *(F.expr(f"min(booked_at_{clock}) AS booked_at_{clock}") for clock in ("utc", "local")),
-        *(F.expr(f"min(if(is_cancelled, valid_from_{clock}, NULL)) AS cancelled_at_{clock}") for clock in ("utc", "local")),
-        F.expr("count(*) AS version_count"),
-        *lineage_span(versions),
+    """One row per reservation: its newest state, when it was first booked and when it was first cancelled."""
+    cancellation = [f"if(is_cancelled, valid_from_{clock}, NULL) AS cancelled_at_{clock}" for clock in ("utc", "local")]
+    earliest = [f"{event}_at_{clock}" for event in ("booked", "cancelled") for clock in ("utc", "local")]
+    return (
+        versions.selectExpr("*", *cancellation)
+        .groupBy("reservation_key")
+        .agg(
+            *(F.expr(f"max(struct({', '.join(VERSION_ORDER + names)})) AS {bundle}") for bundle, names in _STATE.items()),
+            *(F.expr(f"min({name}) AS {name}") for name in earliest),
+            F.expr("count(*) AS version_count"),
+            *lineage_span(versions),
+        )
+        .selectExpr("*", "slot.version_seq", *(f"{bundle}.{name}" for bundle, names in _STATE.items() for name in names))
     )
 
 
-def current_bookings(versions: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Every booking as it stands now, with its local activity date and the calendar days it was booked ahead."""
-    arrival = {f"{end}_{name}": F.col(name) for name in lineage_of(tickets) for end in ("first", "last")}
-    tickets = tickets.withColumns({"version_count": F.expr("if(is_cancelled, 2L, 1L)"), **arrival})
-    calendar = {
-        "activity_date_local": F.expr("date(activity_start_local)"),
-        "lead_time_days": F.expr("bigint(datediff(date(activity_start_local), date(booked_at_local)))"),
+def by_platform(versions: DataFrame, tickets: DataFrame) -> dict[str, DataFrame]:
+    """Each platform's bookings as they stand now, still under that platform's own ids."""
+    arrival = [f"{name} AS {end}_{name}" for name in lineage_of(tickets) for end in ("first", "last")]
+    return {
+        RESERVATION_PLATFORM: reservations(versions),
+        TICKET_PLATFORM: tickets.selectExpr("*", "if(is_cancelled, 2L, 1L) AS version_count", *arrival),
     }
-    return (
-        conformed(reservations(versions), tickets, "booking_key", "venue_key", "customer_key", "source_booking_id")
-        .withColumns(calendar)
-        .selectExpr(*(name for name in columns_of("fct_booking") if name != "person_key"), *arrival)
+
+
+def conformed_bookings(platforms: Mapping[str, DataFrame], *extra: str) -> DataFrame:
+    """Bookings in one shape, with the local activity date and the calendar days by which they were made ahead."""
+    keyed = conformed(*platforms.values(), "booking_key", "venue_key", "customer_key", "source_booking_id")
+    return keyed.selectExpr(
+        *(name for name in (*columns_of("fct_booking"), "first_load_no", "last_load_no") if name in keyed.columns),
+        "date(activity_start_local) AS activity_date_local",
+        "bigint(datediff(date(activity_start_local), date(booked_at_local))) AS lead_time_days",
+        *extra,
     )
 
 
-def with_person(bookings: DataFrame, customers: DataFrame) -> DataFrame:
+def with_person(bookings: DataFrame, customers: DataFrame, ids: Sequence[str] = ("customer_key",)) -> DataFrame:
     """Add the ``person_key`` of each booking's customer; a booking without a known customer stays."""
-    return bookings.join(customers.select("customer_key", "person_key"), "customer_key", "left")
+    return bookings.join(customers.select(*ids, "person_key"), list(ids), "left")
 
 
 def reservation_history(versions: DataFrame, census: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tillroll.plans.core.rates import with_rate
 from tillroll.sources.feeds import lineage_of
 
 NO_BOOKING = "booking not found in extract"
+MONEY_COLUMNS = ("collected", "refunded", "net_takings", "collections")
 
 
 def ledger(movements: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -47,21 +48,17 @@ def orphans(payments: DataFrame, booking_keys: DataFrame) -> DataFrame:
     return payments.join(booking_keys, "booking_key", "left_anti").withColumn("reason", F.lit(NO_BOOKING))
 
 
-def takings(bookings: DataFrame, payments: DataFrame, venues: DataFrame) -> DataFrame:
-    """Bookings at listed venues with the money that actually moved on them; the price plays no part.
+def with_money(bookings: DataFrame, payments: DataFrame, ids: list[str]) -> DataFrame:
+    """Add the money that actually moved on each booking; its price plays no part.
 
     Payments are added up before the join, so it matches one row to one row however many payments a booking has.
     """
     totals = {"collected": money.collected("amount"), "refunded": money.refunded("amount"), "net_takings": F.sum("amount")}
-    moved = payments.groupBy("booking_key").agg(
+    moved = payments.groupBy(*ids).agg(
         *(total.alias(name) for name, total in totals.items()),
         F.expr("count_if(payment_type = 'collection') AS collections"),
     )
-    return (
-        bookings.join(moved, "booking_key", "left")
-        .withColumns({name: _or_zero(name) for name in totals})
-        .join(venues.select("venue_key", "venue_name", "is_test"), "venue_key")
-    )
+    return bookings.join(moved, ids, "left").withColumns({name: _or_zero(name) for name in totals})
 
 
 def in_dollars(booking_takings: DataFrame, rates: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.dedup import drop_resent
 from tillroll.operators.sizing import broadcast_if_small
 from tillroll.plans.core.payments import ledger
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
 from tillroll.plans.monitoring.balances import booking_arrivals
+from tillroll.plans.staging import stages
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import in_parallel
-from tillroll.sources.feeds import Feeds
+from tillroll.sources.feeds import FEEDS, NATURAL_KEYS, Feeds
 from tillroll.sources.store import Commit
 from tillroll.sources.tables import materialize
 
@@ -39,9 +41,11 @@ def place_or_hold(commit: Commit, new_payments: DataFrame, new_bookings: DataFra
 
 def merge_payments(commit: Commit, feeds: Feeds) -> None:
     """``payments`` and ``quarantine`` for both platforms. A settlement that an earlier load brought adds nothing."""
-    numbered_alike = Arrivals.logged(commit, tagged(feeds, ["settlements"])).touching(["site_no", "settle_no"], ["settlements"])
-    warehouse = Warehouse(feeds.replacing(**numbered_alike))
-    unseen = warehouse.settlements.where(F.col("load_no") == commit.load)
+    key = NATURAL_KEYS["settlements"]
+    numbered_alike = Arrivals.logged(commit, tagged(feeds, ["settlements"])).touching(key, ["settlements"])
+    first_seen = drop_resent(numbered_alike["settlements"], key, FEEDS["settlements"].content, ["load_no", "landed_at"])
+    warehouse = Warehouse(feeds)
+    unseen = stages.settlements(first_seen.where(F.col("load_no") == commit.load), warehouse.sites)
     place_or_hold(commit, ledger(warehouse.movements, unseen), booking_arrivals(feeds), "booking_key")
 
 

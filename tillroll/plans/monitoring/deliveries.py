@@ -34,19 +34,13 @@ def expected_sources(feeds: Feeds, names: Sequence[str]) -> DataFrame:
 
 def freshness(landed: DataFrame, expected: DataFrame, quiet_after_hours: int = QUIET_AFTER_HOURS) -> DataFrame:
     """How long each source has been silent, measured against the newest landing of all so that reruns agree."""
+    status = F.when(F.isnull("silent_hours"), "never").when(F.col("silent_hours") >= quiet_after_hours, "quiet")
     return (
         union_all([landed.withColumn("is_listed", F.lit(False)), expected.withColumn("is_listed", F.lit(True))])
         .groupBy("tbl", "venue_no")
         .agg(F.bool_or("is_listed").alias("is_listed"), F.max("landed_at").alias("last_landed_at"))
-        .withColumn(
-            "silent_hours", F.timestamp_diff("HOUR", "last_landed_at", F.max("last_landed_at").over(Window.partitionBy()))
-        )
-        .withColumn(
-            "status",
-            F.when(F.isnull("last_landed_at"), "never")
-            .when(F.col("silent_hours") >= quiet_after_hours, "quiet")
-            .otherwise("fresh"),
-        )
+        .withColumn("silent_hours", F.expr("(max(last_landed_at) OVER () - last_landed_at) div INTERVAL 1 HOUR"))
+        .withColumn("status", status.otherwise("fresh"))
     )
 
 

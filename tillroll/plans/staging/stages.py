@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.clocks import known_zone, to_local, to_utc
 from tillroll.functions.parsing import parse
 from tillroll.functions.personal import PLACEHOLDER_EMAILS, usable_email
-from tillroll.operators.frames import drop_resent, union_all
+from tillroll.operators.dedup import drop_resent
+from tillroll.operators.frames import union_all
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
-from tillroll.sources.feeds import FEEDS, lineage_of
+from tillroll.sources.feeds import FEEDS, NATURAL_KEYS, lineage_of
 
 REPORTING_CURRENCY = "USD"
 
@@ -22,11 +23,11 @@ def typed(raw: DataFrame, feed: str, strict: bool = False) -> DataFrame:
 
 def first_arrivals(raw: DataFrame, feed: str) -> DataFrame:
     """A feed without rows that were sent again. Text is compared as delivered, so '12.5' is not '12.50'."""
-    return drop_resent(raw, FEEDS[feed].content, lineage_of(raw))
+    return drop_resent(raw, NATURAL_KEYS[feed], FEEDS[feed].content, lineage_of(raw))
 
 
 def operators(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("tz", known_zone("tz_name")).selectExpr(
+    return raw.withColumn("tz", known_zone(raw.sparkSession, "tz_name")).selectExpr(
         "operator_key",
         "trim(trading_name) AS venue_name",
         "vertical",
@@ -38,7 +39,7 @@ def operators(raw: DataFrame) -> DataFrame:
 
 
 def sites(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("tz", known_zone("olson_tz")).selectExpr(
+    return raw.withColumn("tz", known_zone(raw.sparkSession, "olson_tz")).selectExpr(
         "site_no",
         "trim(site_title) AS venue_name",
         "'Go-karting' AS vertical",
@@ -192,7 +193,7 @@ def settlements(distinct: DataFrame, staged_sites: DataFrame, strict: bool = Fal
 
 def rates(raw: DataFrame, strict: bool = False, as_first_published: bool = False) -> DataFrame:
     """One readable dollar rate per day and currency: the newest statement, or the first; ties go to the highest."""
-    precedence = "timestampdiff(MICROSECOND, landed_at, TIMESTAMP_NTZ '1970-01-01')" if as_first_published else "landed_at"
+    precedence = "TIMESTAMP_NTZ '1970-01-01' - landed_at" if as_first_published else "landed_at"
     return (
         typed(raw.where(F.col("quote_ccy") == REPORTING_CURRENCY), "rates_daily", strict)
         .where("as_of IS NOT NULL AND base_ccy IS NOT NULL AND usd_per_unit IS NOT NULL")

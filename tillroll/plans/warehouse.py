@@ -8,15 +8,16 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.keys import with_keys
+from tillroll.functions.keys import person_key, with_keys
 from tillroll.functions.personal import PLACEHOLDER_EMAILS
 from tillroll.operators.frames import union_all
 from tillroll.operators.sizing import broadcast_if_small
 from tillroll.plans.core import bookings, dimensions, payments, rates
 from tillroll.plans.core.schemas import shaped_as
 from tillroll.plans.staging import stages
+from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
 from tillroll.session import in_parallel
-from tillroll.sources.feeds import FEEDS, Feeds
+from tillroll.sources.feeds import BOOKING_IDS, CUSTOMER_IDS, FEEDS, Feeds
 from tillroll.sources.tables import materialize
 
 
@@ -55,6 +56,9 @@ class Warehouse:
         """A key for each raw row of some feeds: a cheap census of how the key is spread."""
         return union_all(with_keys(self.feeds[name], FEEDS[name].platform, key).select(key) for name in feeds)
 
+    def _stores_any(self, *names: str) -> bool:
+        return not self.stored.keys().isdisjoint(names)
+
     # Staging
 
     @cached_property
@@ -115,12 +119,17 @@ class Warehouse:
     def customers(self) -> DataFrame:
         return dimensions.customers(self.patrons, self.profiles)
 
+    @cached_property
+    def _platform_bookings(self) -> dict[str, DataFrame]:
+        """Unless stored tables supply hashed keys, joins use each platform's own numbers, which are far cheaper."""
+        return bookings.by_platform(self.versions, self.tickets)
+
     @cached_property
     def bookings(self) -> DataFrame:
         """``fct_booking`` without the join to customers, which most reports don't need."""
         if "fct_booking" in self.stored:
             return self.fct_booking.drop("person_key")
-        return bookings.current_bookings(self.versions, self.tickets)
+        return bookings.conformed_bookings(self._platform_bookings)
 
     @cached_property
     def booking_states(self) -> DataFrame:
@@ -143,8 +152,17 @@ class Warehouse:
 
     @cached_property
     def takings(self) -> DataFrame:
-        """Each booking's own columns with its money, in its own currency."""
-        return payments.takings(self.bookings, self._payments, self.venues)
+        """Bookings at listed venues with their money, in their own currency."""
+        if self._stores_any("bookings", "fct_booking", "ledger", "fct_payment"):
+            paid = payments.with_money(self.bookings, self._payments, ["booking_key"])
+        else:
+            moved = {RESERVATION_PLATFORM: self.movements, TICKET_PLATFORM: self.settlements}
+            platforms = {
+                platform: payments.with_money(rows, moved[platform], BOOKING_IDS[platform])
+                for platform, rows in self._platform_bookings.items()
+            }
+            paid = bookings.conformed_bookings(platforms, *payments.MONEY_COLUMNS)
+        return paid.join(self.venues.select("venue_key", "venue_name", "is_test"), "venue_key")
 
     @cached_property
     def dollar_takings(self) -> DataFrame:
@@ -170,7 +188,13 @@ class Warehouse:
 
     @cached_property
     def fct_booking(self) -> DataFrame:
-        return shaped_as("fct_booking", bookings.with_person(self.bookings, self.dim_customer))
+        if self._stores_any("bookings", "dim_customer"):
+            return shaped_as("fct_booking", bookings.with_person(self.bookings, self.dim_customer))
+        platforms = {}
+        for platform, records in {RESERVATION_PLATFORM: self.patrons, TICKET_PLATFORM: self.profiles}.items():
+            people = with_keys(records, platform, "customer_key").withColumn("person_key", person_key())
+            platforms[platform] = bookings.with_person(self._platform_bookings[platform], people, CUSTOMER_IDS[platform])
+        return shaped_as("fct_booking", bookings.conformed_bookings(platforms))
 
     @cached_property
     def fct_booking_version(self) -> DataFrame:

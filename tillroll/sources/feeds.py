@@ -132,6 +132,13 @@ PAYMENT_FEEDS = ("money_movements", "settlements")
 TRANSACTION_FEEDS = (*BOOKING_FEEDS, *PAYMENT_FEEDS)
 WAREHOUSE_FEEDS = (*VENUE_FEEDS, *CUSTOMER_FEEDS, *TRANSACTION_FEEDS, "rates_daily")
 
+# The feeds whose sources resend rows, with the ids that should identify one content.
+NATURAL_KEYS = {"reservation_versions": ["reservation_key", "version_seq"], "settlements": ["settle_no", "site_no"]}
+
+# The ids by which each platform's feeds name a booking and a customer. The one that varies most is first, to sort by.
+BOOKING_IDS = {RESERVATION_PLATFORM: ["reservation_key"], TICKET_PLATFORM: ["ticket_no", "site_no"]}
+CUSTOMER_IDS = {RESERVATION_PLATFORM: ["patron_key"], TICKET_PLATFORM: ["profile_no", "site_no"]}
+
 
 def lineage_of(rows: DataFrame) -> list[str]:
     """The lineage columns that these rows carry."""

@@ -65,6 +65,17 @@ class TableStore(_Tables):
     def begin(self, load: int | None = None) -> Commit:
         return Commit(self, load)
 
+    def compact(self) -> None:
+        """Rewrite each unpartitioned table that has grown over several loads as one folder, without superseded rows."""
+        with self.begin() as commit:
+            for name, table in self.tables.items():
+                if len(table["folders"]) > 1 and not table.get("partitioned_by"):
+                    del commit.tables[name]
+                    if "keys" in table:
+                        commit.upsert(name, self.read(name), table["keys"])
+                    else:
+                        commit.append(name, self.read(name))
+
     def commit_folders(self) -> list[str]:
         """The folder of every commit that was begun, sealed or not, oldest first."""
         return [f"{self.root}/{name}" for name in files.names_in(self.spark, self.root) if name.startswith("commit-")]
