@@ -2,18 +2,17 @@
 
 from datetime import date, datetime, timedelta
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import row, run_sql, sound_tables, values, write_feeds
+from tests.support import key_of, row, run_sql, sound_tables, values, write_feeds
 from tillroll.catalog import jobs
 from tillroll.plans.models import queries as models
 from tillroll.plans.sketches import queries as sketches
 from tillroll.plans.sketches.summaries import PEOPLE_GRAINS
-from tillroll.sources.feeds import WAREHOUSE_FEEDS
 from tillroll.statements import has_statement, statement
 
 
@@ -127,16 +126,22 @@ def test_segments_explain_most_of_the_variance_and_repeat(spark, sample, tmp_pat
     assert values(models.customer_segments(spark, sample)) == values(segmented)
 
 
-def test_linkage_recovers_people_whose_email_was_hidden(spark, sample, tmp_path):
-    tables = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in WAREHOUSE_FEEDS}
-    for patron in Random(0).sample(tables["patrons"], 500):
-        patron["contact_email"] = None
-    data = write_feeds(tmp_path, tables)
-    truth, visible = (exact("dim_customer", folder).dropna(subset="email") for folder in (sample, data))
-    links = models.learned_customer_linkage(spark, data).toPandas()
-
-    hidden = links.merge(truth[["customer_key", "person_key"]])
-    right = (hidden.linked_person_key == hidden.person_key).sum()
-    assert len(links) == len(tables["patrons"]) + len(tables["site_profiles"]) - len(visible)
-    assert right / (hidden.status == "linked").sum() >= 0.85
-    assert right / hidden.person_key.isin(visible.person_key).sum() >= 0.7
+def test_linkage_finds_the_true_person_behind_records_without_an_email(spark, tmp_path):
+    # A made-up population with slips, namesakes, second addresses and a desk address, whose identities are known.
+    random, patrons, owner_of = Random(0), [], {}
+    names = [["".join(random.choices(ascii_lowercase, k=7)) for _ in range(2)] for _ in range(900)]
+    for person, (given, family) in enumerate(names + names[:30]):
+        owner_of |= {key_of(f"email|{person}@{host}.example"): person for host in ("home", "work")}
+        addresses = [f"{person}@home.example", f"{person}@work.example", "desk@venue.example", None]
+        for email in random.choices(addresses, weights=[70, 8, 4, 18], k=random.randint(1, 4)):
+            owner_of[key_of(f"hopscotch|patron|{len(patrons)}")] = person
+            entered = dict(contact_email=email, given_name=given, family_name=family[random.random() < 0.1 :])
+            patrons.append(row("patrons", patron_key=len(patrons), operator_key=random.randrange(20), **entered))
+    links = models.learned_customer_linkage(spark, write_feeds(tmp_path, sound_tables(patrons=patrons))).collect()
+
+    reachable = {owner_of.get(key_of(f"email|{patron['contact_email']}")) for patron in patrons}
+    right = sum(owner_of.get(link.linked_person_key) == owner_of[link.customer_key] for link in links)
+    assert len(links) == sum(patron["contact_email"] is None for patron in patrons)
+    assert right / sum(link.status == "linked" for link in links) >= 0.95
+    assert right / sum(owner_of[link.customer_key] in reachable for link in links) >= 0.7
+    assert key_of("email|desk@venue.example") not in {link.linked_person_key for link in links}

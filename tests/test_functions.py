@@ -54,7 +54,7 @@ def test_strict_reading_names_the_bad_value_but_allows_nulls(evaluate):
 
 
 def test_only_exact_iana_names_are_zones(evaluate):
-    good, bad = ["Europe/London", "UTC", "Etc/GMT+5", "Japan"], ["europe/london", " UTC", "PST", "+02:00", "Mars/Base", None]
+    good, bad = ["Europe/London", "UTC", "Etc/GMT+5", "Japan"], ["europe/london", "Europe/London\n", " UTC", "PST", "+02:00", "Mars/Base", None]
     assert evaluate(clocks.known_zone("text"), good + bad) == good + [None] * len(bad)
 
 

@@ -1,20 +1,24 @@
 """UTC and venue wall clocks. Both are ``timestamp_ntz``, so the session's time zone never matters."""
 
-from pyspark.sql import Column, SparkSession
+from functools import cache
+from zoneinfo import available_timezones
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# IANA names that Spark accepts although the JVM doesn't list them.
-_UNLISTED_ZONES = ("EST", "HST", "MST", "GMT+0", "GMT-0")
+_AREA_AND_PLACE = r"^(?!SystemV)[A-Z]\w+(/[\w+-]+)+\z"
+
 
+@cache
+def _one_word_zones() -> str:
+    return ",".join(sorted({"UTC", *(name for name in available_timezones() if "/" not in name)}))
 
-def known_zone(spark: SparkSession, column: str) -> Column:
-    """The zone if it is exactly an IANA name, else null. Offsets and abbreviations such as PST don't count.
 
-    The names are the JVM's own, because converting by a zone that it doesn't know would fail the job.
-    """
-    listed = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString().strip("[]").split(", ")
-    names = ",".join(sorted(name for name in (*listed, *_UNLISTED_ZONES) if not name.startswith("SystemV/")))
-    return F.expr(f"if(find_in_set({column}, '{names}') > 0, {column}, NULL)")
+def known_zone(column: str) -> Column:
+    """The zone if it is exactly an IANA name that Spark can convert by, else null. Offsets and PST don't count."""
+    is_name = f"{column} RLIKE r'{_AREA_AND_PLACE}' OR find_in_set({column}, '{_one_word_zones()}') > 0"
+    is_usable = f"try_cast(concat('2000-01-01 00:00:00 ', {column}) AS timestamp_ltz) IS NOT NULL"
+    return F.expr(f"if(({is_name}) AND {is_usable}, {column}, NULL)")
 
 
 def to_local(utc: Column | str, zone: str = "tz") -> Column:

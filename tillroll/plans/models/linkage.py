@@ -1,24 +1,28 @@
 """Linking records without an email to known people, at any venue and on either platform.
 
-A known person is a candidate for a record if theirs is the only name of its spelling, or of one within an edit of it,
-at the record's venue, in its country or anywhere. A name that several people bear there points to none of them, so no
-record is ever paired with all of its namesakes.
-
-Every record that does have an email is treated the same way with itself left out. Its email then says whether each
-candidate was right, and a classifier learns from those answers how far to trust names, places and booking habits.
+A known person is a candidate for a record if they alone bear its name, or one within an edit of it, at the record's
+venue, in its country or anywhere. A name that several people bear there points to none of them, so no record is ever
+paired with all of its namesakes.
+
+Every record that does have an email is treated the same way with itself left out, and a classifier learns from names,
+places and booking habits when the candidate turns out to have the same email. The same email proves a link, but
+another doesn't disprove it, since people have several. Scores are therefore divided by the mean score of the proven
+links (Elkan and Noto, KDD 2008), which turns them into probabilities of being the same person.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.personal import full_name
 from tillroll.operators.near_text import within_one_edit
-from tillroll.plans.models.training import fit_classifier, with_probability
-from tillroll.session import in_parallel
-from tillroll.sources.tables import materialize
+from tillroll.plans.models.training import PROBABILITY_DECIMALS, fit_classifier, with_probability
+from tillroll.sources.tables import materialize, materialize_all
+
+# An address used under more surnames than this belongs to a desk or an agency, not to a person.
+MOST_SURNAMES = 5
 
 _AREAS = {"anywhere": "''", "in_country": "concat('country ', country)", "at_venue": "venue_key"}
+_EACH_AREA = f"explode(array_compact(array({', '.join(_AREAS.values())}))) AS area"
 _HABITS = {
     "hour": "hour(activity_start_local) / 3",
     "party": "log2(greatest(party_size, 1))",
@@ -29,97 +33,106 @@ _FEATURES = {
     **{area: f"int({area})" for area in _AREAS},
     "has_rivals": "int(candidates > 1)",
     "surname_doublings": "round(log2(surname_records))",
-    "record_doublings": "round(log2(other_records))",
+    "record_doublings": "round(log2(all_records - int(candidate = person_key)))",
     "lacks_habits": "int(hour_gap IS NULL)",
     **{f"{habit}_gap": f"coalesce(round({habit}_gap), 0)" for habit in _HABITS},
 }
-_SHRINKAGE = 1.0
+_SHRINKAGE = 4.0
 
 
 def describe(customers: DataFrame, bookings: DataFrame, venues: DataFrame) -> DataFrame:
     """Each customer record with its name, its country, and its booking habits as sums over its ``bookings``."""
-    habits = (
-        bookings.where("activity_start_local IS NOT NULL")
-        .groupBy("customer_key")
-        .agg(F.count("*").alias("bookings"), *(F.expr(f"sum(CAST({raw} AS decimal(8,3))) AS {name}") for name, raw in _HABITS.items()))
-    )
-    return (
-        customers.join(habits, "customer_key", "left")
-        .join(venues.select("venue_key", "country"), "venue_key", "left")
-        .withColumns({"name": full_name(), "surname": F.lower("last_name"), "is_known": F.isnotnull("email")})
-        .select("customer_key", "platform", "venue_key", "country", "person_key", "is_known", "name", "surname", "bookings", *_HABITS)
+    sums = (F.expr(f"sum(CAST({habit} AS decimal(8,3))) AS {name}") for name, habit in _HABITS.items())
+    habits = bookings.where("activity_start_local IS NOT NULL").groupBy("customer_key").agg(F.count("*").alias("bookings"), *sums)
+    named = customers.select(
+        *("customer_key", "platform", "venue_key", "person_key"),
+        F.isnotnull("email").alias("has_email"),
+        full_name().alias("name"),
+        F.lower("last_name").alias("surname"),
     )
+    return named.join(habits, "customer_key", "left").join(venues.select("venue_key", "country"), "venue_key", "left")
 
 
 def candidate_links(records: DataFrame) -> DataFrame:
-    """A row of features per record and ``candidate`` person, with ``label`` where the record's own email settles it."""
+    """A row of features per record and ``candidate``. If the record has an email, ``label`` says whether it is theirs."""
     named = records.where("name IS NOT NULL")
-    known = named.where("is_known")
-    people = records.where("is_known").groupBy(F.col("person_key").alias("candidate")).agg(
-        F.count("*").alias("all_records"), *(F.sum(name).alias(f"all_{name}") for name in ("bookings", *_HABITS))
+    people, surnames, spellings = materialize_all(
+        _people(records),
+        named.groupBy("surname").agg(F.count("*").alias("surname_records")),
+        within_one_edit(named, named.where("has_email"), [], "name"),
     )
-    lookups = {
-        "pairs": _sole_bearers(named, known),
-        "people": people,
-        "surnames": named.groupBy("surname").agg(F.count("*").alias("surname_records")),
-    }
-    stored = in_parallel(records.sparkSession, {name: lambda rows=rows: materialize(rows) for name, rows in lookups.items()})
+    personal = named.join(people.where("is_shared").selectExpr("candidate AS person_key"), "person_key", "left_anti")
+    bearers = materialize(_rare_bearers(personal.where("has_email")))
 
     def of_others(total: str) -> str:
-        return f"(all_{total} - if(candidate = person_key, coalesce({total}, 0), 0))"
+        return f"double(all_{total} - if(candidate = person_key, coalesce({total}, 0), 0))"
 
     gaps = {
-        f"{habit}_gap": F.expr(f"abs(double({habit}) / bookings - try_divide(double({of_others(habit)}), {of_others('bookings')}))")
+        f"{habit}_gap": F.expr(f"abs(double({habit}) / bookings - try_divide({of_others(habit)}, {of_others('bookings')}))")
         for habit in _HABITS
     }
     return (
-        stored["pairs"]
-        .join(named, "customer_key")
-        .join(stored["people"], "candidate")
-        .join(stored["surnames"], "surname")
-        .withColumns({**gaps, "other_records": F.expr("all_records - int(candidate = person_key)")})
+        _candidates(personal, spellings, bearers)
+        .join(people, "candidate")
+        .join(surnames, "surname")
+        .withColumns(gaps)
         .selectExpr(
             "customer_key",
             "candidate",
-            "if(is_known, int(candidate = person_key), NULL) AS label",
+            "if(has_email, int(candidate = person_key), NULL) AS label",
             *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
         )
     )
 
 
-def _sole_bearers(named: DataFrame, known: DataFrame) -> DataFrame:
-    """Each record's candidates, with the areas in which they alone bear a name like the record's."""
-    areas = f"explode(array_compact(array({', '.join(_AREAS.values())}))) AS area"
-    # Leaving a record out removes at most one person, so only names with up to two bearers can come down to one.
-    bearers = (
-        known.selectExpr("name AS match", "person_key", areas)
+def _people(records: DataFrame) -> DataFrame:
+    return records.where("has_email").groupBy(F.col("person_key").alias("candidate")).agg(
+        (F.count_distinct("surname") > MOST_SURNAMES).alias("is_shared"),
+        F.count("*").alias("all_records"),
+        *(F.sum(name).alias(f"all_{name}") for name in ("bookings", *_HABITS)),
+    )
+
+
+def _rare_bearers(known: DataFrame) -> DataFrame:
+    """The names with one or two bearers in an area. Leaving out a record can't bring any other down to one."""
+    return (
+        known.selectExpr("name AS match", "person_key", _EACH_AREA)
         .groupBy("match", "area", "person_key")
         .count()
         .groupBy("match", "area")
-        .agg(F.count("*").alias("people"), F.expr("array(min(struct(person_key, count)), max(struct(person_key, count))) AS ends"))
+        .agg(
+            F.count("*").alias("people"),
+            F.expr("array_distinct(array(min(struct(person_key, count)), max(struct(person_key, count)))) AS bearers"),
+        )
         .where("people <= 2")
     )
-    others = "filter(array_distinct(ends), bearer -> bearer.count > int(distance = 0 AND bearer.person_key = person_key))"
+
+
+def _candidates(records: DataFrame, spellings: DataFrame, bearers: DataFrame) -> DataFrame:
+    """Each record once per candidate, with the areas in which that candidate alone bears a name like the record's."""
+    others = "filter(bearers, bearer -> bearer.count > int(distance = 0 AND bearer.person_key = person_key))"
+    alone_in = (F.expr(f"bool_or(area <=> {area}) AS {name}") for name, area in _AREAS.items())
     return (
-        named.join(within_one_edit(named, known, [], "name"), "name")
-        .selectExpr("*", areas)
-        .join(materialize(bearers), ["match", "area"])
+        records.join(spellings, "name")
+        .selectExpr("*", _EACH_AREA)
+        .join(bearers, ["match", "area"])
         .selectExpr("*", f"{others} AS others")
         .where("size(others) = 1")
-        .groupBy("customer_key", F.expr("others[0].person_key AS candidate"))
-        .agg(F.min("distance").alias("distance"), *(F.expr(f"bool_or(area <=> {area}) AS {name}") for name, area in _AREAS.items()))
+        .groupBy(*records.columns, F.expr("others[0].person_key AS candidate"))
+        .agg(F.min("distance").alias("distance"), *alone_in)
         .withColumn("candidates", F.count("*").over(Window.partitionBy("customer_key")))
     )
 
 
-def train(links: DataFrame) -> PipelineModel:
-    return fit_classifier(links.where("label IS NOT NULL"), list(_FEATURES), (), _SHRINKAGE)
-
-
-def link(model: PipelineModel, records: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Each record without an email, linked to a person if exactly one candidate reaches the threshold."""
+def link(records: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Each record without an email, linked to a person if exactly one candidate's probability reaches the threshold."""
+    model = fit_classifier(links.where("label IS NOT NULL"), list(_FEATURES), (), _SHRINKAGE)
+    scored = with_probability(model, links, "score")
+    proven_mean = scored.where("label = 1").select(F.coalesce(F.avg("score"), F.lit(1))).scalar()
+    probability = F.round(F.least(F.col("score") / proven_mean, F.lit(1)), PROBABILITY_DECIMALS)
     best = (
-        with_probability(model, links.where("label IS NULL"), "link_probability")
+        scored.where("label IS NULL")
+        .withColumn("link_probability", probability)
         .groupBy("customer_key")
         .agg(
             F.count("*").alias("candidates"),
@@ -128,7 +141,7 @@ def link(model: PipelineModel, records: DataFrame, links: DataFrame, threshold:
         )
     )
     return (
-        records.where("NOT is_known")
+        records.where("NOT has_email")
         .join(best, "customer_key", "left")
         .selectExpr(
             "customer_key",

@@ -54,4 +54,4 @@ def learned_customer_linkage(
     warehouse = Warehouse.open(spark, data_dir)
     records = materialize(linkage.describe(warehouse.dim_customer, warehouse.bookings, warehouse.venues))
     links = materialize(linkage.candidate_links(records))
-    return write_output(linkage.link(linkage.train(links), records, links, threshold), output_dir, "proposed_links")
+    return write_output(linkage.link(records, links, threshold), output_dir, "proposed_links")

@@ -14,7 +14,7 @@ from tillroll.sources.tables import literal_rows, materialize
 
 _CASES_PER_TASK = 250_000
 _HASHED_FEATURES = 2**12
-_PROBABILITY_DECIMALS = 6
+PROBABILITY_DECIMALS = 6
 
 
 def weighted_cases(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
@@ -41,5 +41,5 @@ def fit_classifier(rows: DataFrame, numbers: Sequence[str], categories: Sequence
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability that a classifier gives each row's label being 1."""
-    probability = F.round(vector_to_array("probability")[1], _PROBABILITY_DECIMALS)
+    probability = F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS)
     return model.transform(rows).select(*rows.columns, probability.alias(name))

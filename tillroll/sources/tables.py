@@ -3,11 +3,13 @@
 import json
 import tempfile
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillroll.session import in_parallel
 from tillroll.sources import files
 
 _DRAFTS = "_drafts"
@@ -76,6 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, files.session_folder(spark, shared_folder(spark)), "rows")
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent frames side by side."""
+    writes = {str(place): partial(materialize, rows) for place, rows in enumerate(frames)}
+    return list(in_parallel(frames[0].sparkSession, writes).values())
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of Python values as a DataFrame that needs no Python workers."""
     columns = StructType.fromDDL(schema)
