@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 def within_one_edit(wanted: DataFrame, known: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
     """Each distinct wanted text with every known ``match`` of the same scope at Levenshtein ``distance`` 0 or 1.
 
-    Two texts are one edit apart exactly when they agree on everything before and after some position. So each text
-    is filed under every such frame, once around each of its characters and once around each gap between them, and
-    texts meet where frames do. No match is missed, and a frame holds at most one text per letter of the alphabet
+    A known text is filed under itself and under each of its frames: all that stands before and after one of its
+    characters. A wanted text looks up its own frames, the frames around the gaps between its characters, and itself
+    with each character deleted. No match is missed, and a frame holds at most one text per letter of the alphabet,
     however common a name or large a scope is.
     """
 
-    def frames(rows: DataFrame, name: str) -> DataFrame:
-        return (
-            rows.where(F.isnotnull(text))
-            .select(*scope, F.col(text).alias(name))
-            .distinct()
-            .selectExpr("*", f"explode(sequence(0, 2 * length({name}))) AS cut")
-            .selectExpr(*scope, name, f"xxhash64(left({name}, cut div 2), substr({name}, (cut + 3) div 2)) AS frame")
-        )
+    def filed(rows: DataFrame, *keys: str) -> DataFrame:
+        hashes = ", ".join(f"xxhash64({', '.join([*scope, key])})" for key in keys)
+        texts = rows.where(F.isnotnull(text)).select(*scope, text).distinct()
+        cuts = texts.selectExpr("*", f"explode(sequence(0, length({text}))) AS cut")
+        return cuts.selectExpr(*scope, text, f"explode(array({hashes})) AS filed_under")
 
+    before, after = f"left({text}, cut)", f"substr({text}, cut + 2)"
+    # At the last cut there is no character to frame. Hashes skip a null, so that key is the whole text.
+    frame = f"{before}, if(cut < length({text}), {after}, NULL)"
+    lookups = filed(wanted, frame, f"{before}, substr({text}, cut + 1)", f"concat({before}, {after})")
     return (
-        frames(wanted, text)
-        .join(frames(known, "match"), [*scope, "frame"])
-        .drop("frame")
+        lookups.join(filed(known, frame).selectExpr("filed_under", f"{text} AS match"), "filed_under")
+        .drop("filed_under")
         .distinct()
         .withColumn("distance", F.levenshtein(text, "match", 1))
         .where("distance >= 0")

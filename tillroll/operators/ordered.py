@@ -129,7 +129,7 @@ def in_order(
     hot = hot_keys(rows if census is None else census, keys)
     if hot is None:
         return _windowed(rows, keys, order, measures)
-    hot = hot.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    rows, hot = materialize(rows), hot.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     ordinary = _windowed(rows.join(hot, _same(keys), "left_anti"), keys, order, measures)
     return ordinary.unionByName(_sliced(rows.join(hot, _same(keys), "left_semi"), keys, order, measures))
 

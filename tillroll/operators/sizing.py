@@ -35,3 +35,8 @@ def broadcast_if_small(rows: DataFrame, known_bytes: int | None = None) -> DataF
     """
     fits = is_small(rows) if known_bytes is None else known_bytes <= small_table_bytes(rows.sparkSession)
     return F.broadcast(rows) if fits else rows
+
+
+def one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Keep a table under the limit in one partition, so that grouping and ordering it takes no shuffles."""
+    return rows.coalesce(1) if is_small(rows) else rows

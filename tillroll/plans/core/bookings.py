@@ -11,7 +11,7 @@ from tillroll.operators.ordered import NextRow, in_order
 from tillroll.plans.core.dimensions import conformed, lineage_span
 from tillroll.plans.core.schemas import columns_of
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
-from tillroll.sources.feeds import lineage_of
+from tillroll.sources.feeds import Feeds, lineage_of
 
 # Versions follow one another by number; of two contents under one number, the later arrival is the newer.
 VERSION_ORDER = ("version_seq", "landed_at")
@@ -62,6 +62,12 @@ def conformed_bookings(platforms: Mapping[str, DataFrame], *extra: str) -> DataF
     )
 
 
+def booking_arrivals(feeds: Feeds) -> DataFrame:
+    """``booking_key`` and ``booking_landed_at``: which bookings exist and since when, without staging any of them."""
+    first_versions = feeds["reservation_versions"].groupBy("reservation_key").agg(F.min("landed_at").alias("landed_at"))
+    return conformed(first_versions, feeds["tickets"], "booking_key").selectExpr("booking_key", "landed_at AS booking_landed_at")
+
+
 def with_person(bookings: DataFrame, customers: DataFrame, ids: Sequence[str] = ("customer_key",)) -> DataFrame:
     """Add the ``person_key`` of each booking's customer; a booking without a known customer stays."""
     return bookings.join(customers.select(*ids, "person_key"), list(ids), "left")
@@ -73,6 +79,8 @@ def reservation_history(versions: DataFrame, census: DataFrame | None = None) ->
     Versions follow one another by number, never by time. Gaps and backward times are kept for the checks to find.
     """
     following = NextRow(["valid_from_utc", *lineage_of(versions)])
+    kept = ("reservation_key", "version_seq", "valid_from_utc", "is_cancelled", "party_size", "price_gross", "currency")
+    versions = versions.selectExpr(*kept, *lineage_of(versions))
     linked = in_order(versions, ["reservation_key"], VERSION_ORDER, {"next_version": following}, census)
     return _as_states(linked).selectExpr(
         "*", "next_version.valid_from_utc AS valid_to_utc", "next_version.valid_from_utc IS NULL AS is_current"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import drop_resent
 from tillroll.operators.sizing import broadcast_if_small
+from tillroll.plans.core.bookings import booking_arrivals
 from tillroll.plans.core.payments import ledger
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
-from tillroll.plans.monitoring.balances import booking_arrivals
 from tillroll.plans.staging import stages
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import in_parallel

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.ingest import landing, validation
+from tillroll.session import temporary_settings
 from tillroll.sources.feeds import BOOKING_FEEDS, Feeds
 from tillroll.sources.loads import LOAD_CUTS, apply_loads, split_into_loads
 from tillroll.sources.store import TableStore
@@ -18,7 +19,10 @@ def raw_landing_append(
     """Land the transaction feeds load by load in an append-only raw layer, and list it. The second load comes twice."""
     loads = split_into_loads(Feeds.in_folder(spark, data_dir), cuts)
     store = TableStore(spark, output_folder(spark, output_dir))
-    return landing.inventory(apply_loads(landing.land, store, loads[:2] + loads[1:]))
+    # By default Spark lists each date's folder in a task of its own, which takes longer than reading it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, listing):
+        return landing.inventory(apply_loads(landing.land, store, loads[:2] + loads[1:]))
 
 
 def source_contract_check(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -3,25 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import identifier
 from tillroll.functions.money import rounded_or_zero
-from tillroll.operators.frames import union_all
 from tillroll.operators.ranges import sum_within_ranges
 from tillroll.plans.staging.stages import typed
-from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
-from tillroll.sources.feeds import Feeds
-
-
-def booking_arrivals(feeds: Feeds) -> DataFrame:
-    """``booking_key`` and ``booking_landed_at``: when each booking first appeared in its feed."""
-    first_rows = {
-        RESERVATION_PLATFORM: feeds["reservation_versions"].groupBy("reservation_key").agg(F.min("landed_at").alias("landed_at")),
-        TICKET_PLATFORM: feeds["tickets"],
-    }
-    return union_all(
-        rows.select(identifier(platform, "booking_key").alias("booking_key"), F.col("landed_at").alias("booking_landed_at"))
-        for platform, rows in first_rows.items()
-    )
 
 
 def backlog_by_day(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:

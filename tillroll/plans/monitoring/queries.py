@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.sizing import broadcast_if_small
+from tillroll.plans.core.bookings import booking_arrivals
 from tillroll.plans.core.rates import daily_rates
 from tillroll.plans.monitoring import balances, deliveries, exchange
 from tillroll.plans.staging import stages
@@ -29,7 +30,7 @@ def tenant_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, value and age of payments waiting for their booking, day by day."""
     warehouse = Warehouse.open(spark, data_dir)
-    return balances.backlog_by_day(warehouse.ledger, balances.booking_arrivals(warehouse.feeds))
+    return balances.backlog_by_day(warehouse.ledger, booking_arrivals(warehouse.feeds))
 
 
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,9 @@ def histories(warehouse: Warehouse) -> DataFrame:
     pairs without forming them.
     """
     versions = in_order(
-        warehouse.fct_booking_version.withColumn("cancellation", F.expr("int(is_cancelled)")),
+        warehouse.fct_booking_version.selectExpr(
+            "booking_key", "version_no", "is_current", "is_cancelled", "int(is_cancelled) AS cancellation"
+        ),
         keys=["booking_key"],
         order=["version_no", "is_cancelled"],
         measures={"cancellations": RunningSum("cancellation")},

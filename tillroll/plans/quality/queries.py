@@ -7,12 +7,22 @@ from tillroll.plans.quality.profile import column_profile
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.feeds import CUSTOMER_FEEDS, TRANSACTION_FEEDS, Feeds
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import output_folder, write_output
+from tillroll.sources.tables import materialize, output_folder, write_output
 
+# The tables that several checks read, and their costly columns that none of them does.
+_SHARED_BY_CHECKS = ("dim_venue", "dim_fx_daily", "dim_customer", "bookings", "fct_booking_version", "ledger")
+_UNCHECKED = {"first_name", "last_name", "registered_at_utc", "person_key", "product", "party_size", "booked_at_local",
+              "cancelled_at_local", "lead_time_days", "method", "memo", "paid_at_utc"}
 
-def _ready_for_all_checks(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The model with the rows that many checks read computed once."""
-    return Warehouse.open(spark, data_dir).storing("bookings", "ledger", "fct_booking_version", "dim_customer", "dim_venue", "dim_fx_daily")
+
+def _for_checking_only(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The model with shared tables computed once and their unchecked columns left empty."""
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        blanked = (f"CAST(NULL AS {kind}) AS {column}" if column in _UNCHECKED else column for column, kind in rows.dtypes)
+        return materialize(rows.selectExpr(*blanked))
+
+    return Warehouse.open(spark, data_dir).storing(*_SHARED_BY_CHECKS, write=write)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def check_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Run and store the whole check suite, with failures listed first."""
-    return write_output(gate.report(checks.run(_ready_for_all_checks(spark, data_dir))), output_dir, "quality_report")
+    return write_output(gate.report(checks.run(_for_checking_only(spark, data_dir))), output_dir, "quality_report")
 
 
 def quality_gate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, enforce: bool = False) -> DataFrame:
@@ -60,12 +70,13 @@ def quality_gate(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def failing_bookings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """List the bookings behind each failed check under their source ids, so that venues can repair them."""
-    return write_output(checks.failing_bookings(_ready_for_all_checks(spark, data_dir)), output_dir, "failing_bookings")
+    return write_output(checks.failing_bookings(_for_checking_only(spark, data_dir)), output_dir, "failing_bookings")
 
 
 def venue_gated_publish(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the venues that pass every check and hold back the rest, so that one tenant can't block the others."""
-    warehouse, store = _ready_for_all_checks(spark, data_dir), TableStore(spark, output_folder(spark, output_dir))
+    warehouse = Warehouse.open(spark, data_dir).storing(*_SHARED_BY_CHECKS)
+    store = TableStore(spark, output_folder(spark, output_dir))
     gate.publish_clean_venues(warehouse, store)
     return gate.publication_summary(warehouse.dim_venue, store)
 

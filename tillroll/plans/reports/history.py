@@ -133,9 +133,10 @@ def amendments(versions: DataFrame, census: DataFrame | None = None) -> DataFram
         "price_change": F.expr("CAST(price_gross - before.price_gross AS decimal(18,2))"),
         "moved_seconds": seconds_between("before.activity_start_utc", "activity_start_utc"),
     }
+    shown = ("reservation_key", *VERSION_ORDER, "operator_key", "valid_from_utc")
     return (
-        in_order(versions, ["reservation_key"], VERSION_ORDER, {"before": PreviousRow(AMENDABLE)}, census)
+        in_order(versions.select(*shown, *AMENDABLE), shown[:1], VERSION_ORDER, {"before": PreviousRow(AMENDABLE)}, census)
         .where("before IS NOT NULL")
         .withColumns(differences)
-        .select("reservation_key", *VERSION_ORDER, "operator_key", "valid_from_utc", *differences)
+        .select(*shown, *differences)
     )

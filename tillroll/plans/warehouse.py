@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.keys import person_key, with_keys
 from tillroll.functions.personal import PLACEHOLDER_EMAILS
 from tillroll.operators.frames import union_all
-from tillroll.operators.sizing import broadcast_if_small
+from tillroll.operators.sizing import broadcast_if_small, one_task_if_small
 from tillroll.plans.core import bookings, dimensions, payments, rates
 from tillroll.plans.core.schemas import shaped_as
 from tillroll.plans.staging import stages
@@ -96,7 +96,7 @@ class Warehouse:
 
     @cached_property
     def published_rates(self) -> DataFrame:
-        return stages.rates(self.feeds["rates_daily"], self.strict)
+        return stages.rates(one_task_if_small(self.feeds["rates_daily"]), self.strict)
 
     # Conformed rows that several tables share. They carry a few working columns beyond the published ones.
 
@@ -207,7 +207,8 @@ class Warehouse:
 
     @cached_property
     def orphan_payments(self) -> DataFrame:
-        return shaped_as("orphan_payments", payments.orphans(self.ledger, self.bookings.select("booking_key")))
+        known = self.bookings if self._stores_any("bookings", "fct_booking") else bookings.booking_arrivals(self.feeds)
+        return shaped_as("orphan_payments", payments.orphans(self.ledger, known.select("booking_key")))
 
     @cached_property
     def mart_booking_takings(self) -> DataFrame:
