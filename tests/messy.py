@@ -1,4 +1,4 @@
-"""Small random feeds in which every kind of fault is common. All of it, corrupt text included, is made up for the tests."""
+"""Small random feeds in which every kind of fault is common. All of it, corrupt text too, is made up for the tests."""
 
 from datetime import datetime, timedelta
 from random import Random
@@ -28,21 +28,31 @@ class _Maker(Random):
         return self.mostly(datetime(2024, 11, 20) + timedelta(minutes=self.randrange(430 * 24 * 60)), *_AWKWARD_TIMES)
 
     def local(self) -> str | None:
-        return self.mostly(str(self.time()), f" {self.time()} ", None, "n/a", "0000-00-00 00:00:00", "2025", "09:30", " ")
+        return self.mostly(
+            str(self.time()), f" {self.time()} ", None, "n/a", "0000-00-00 00:00:00", "2025", "09:30", " "
+        )
 
     def utc(self) -> str | None:
         text = self.time().isoformat()
-        return self.mostly(f"{text}Z", f"{text}+02:00", f" {text}-05:30 ", f"{text}Z ", None, "2025-02-30T10:00:00Z", "#ERR")
+        return self.mostly(
+            f"{text}Z", f"{text}+02:00", f" {text}-05:30 ", f"{text}Z ", None, "2025-02-30T10:00:00Z", "#ERR"
+        )
 
     def money(self) -> str | None:
-        return self.mostly(self.choice(["10.00", "12.50", "12.5", "25.00"]), "0.00", "-3.00", " 7.005 ", "1" * 11, None, "tbc")
+        return self.mostly(
+            self.choice(["10.00", "12.50", "12.5", "25.00"]), "0.00", "-3.00", " 7.005 ", "1" * 11, None, "tbc"
+        )
 
     def whole(self) -> str | None:
         return self.mostly(str(self.randint(1, 3)), " 4 ", "2147483647", "-2147483648", "2147483648", None, "n/a")
 
     def email(self) -> str | None:
-        usual = self.choice(["desk@venue.example", *(f"guest{self.randrange(40)}@mail.example" for _ in range(2)), None])
-        return self.mostly(usual, " GUEST1@mail.example ", "guest1@mail.example\t", "None@None.com", " ", "Émile@mail.example")
+        usual = self.choice(
+            ["desk@venue.example", *(f"guest{self.randrange(40)}@mail.example" for _ in range(2)), None]
+        )
+        return self.mostly(
+            usual, " GUEST1@mail.example ", "guest1@mail.example\t", "None@None.com", " ", "Émile@mail.example"
+        )
 
     def landing(self) -> datetime:
         usual = datetime(2025, 10, 10) + timedelta(hours=24 * self.randrange(100))
@@ -56,73 +66,122 @@ class _Maker(Random):
         name = self.mostly(f"Venue {number % 5}", None, " Venue 1 ", "Café, \"Nord\"", " ")
         zone = _ZONES[number % len(_ZONES)] if number <= 6 else self.choice(_BAD_ZONES)
         return dict(
-            operator_key=number, site_no=number, trading_name=name, site_title=name, vertical="Climbing",
-            iso_country=self.mostly(self.choice(["GB", "AU"]), None), tz_name=zone, olson_tz=zone,
+            operator_key=number,
+            site_no=number,
+            trading_name=name,
+            site_title=name,
+            vertical="Climbing",
+            iso_country=self.mostly(self.choice(["GB", "AU"]), None),
+            tz_name=zone,
+            olson_tz=zone,
             iso_currency=self.mostly(_CURRENCIES[number % 4], None),
-            is_sandbox={4: " TRUE ", 5: "yes", 7: None}.get(number, "False"), is_training={4: "1", 5: None}.get(number, "0"),
+            is_sandbox={4: " TRUE ", 5: "yes", 7: None}.get(number, "False"),
+            is_training={4: "1", 5: None}.get(number, "0"),
         )
 
     def person(self, number: int) -> dict:
         email, given, family, venue = self.email(), self.choice(_GIVEN), self.choice(_FAMILY), self.hot(9)
         return dict(
-            patron_key=number, operator_key=venue, contact_email=email, given_name=given, family_name=family,
-            registered_ts=self.utc(), site_no=venue, profile_no=number % 30, mail=email, forename=given, surname=family,
-            joined_local=self.local(), landed_at=self.landing(),
+            patron_key=number,
+            operator_key=venue,
+            contact_email=email,
+            given_name=given,
+            family_name=family,
+            registered_ts=self.utc(),
+            site_no=venue,
+            profile_no=number % 30,
+            mail=email,
+            forename=given,
+            surname=family,
+            joined_local=self.local(),
+            landed_at=self.landing(),
         )
 
     def version(self) -> dict:
         reservation = self.hot(150)
         return dict(
-            reservation_key=reservation, version_seq=self.randint(1, 60 if reservation == 1 else 3),
-            operator_key=self.mostly(reservation % 9 + 1, 1, 9), patron_key=self.mostly(self.hot(160), None),
-            offering=self.choice(_PRODUCTS), session_start_ts=self.utc(), booked_ts=self.utc(), valid_from_ts=self.utc(),
-            lifecycle=self.mostly(self.choice(["LIVE", "LIVE", "CANCELLED"]), "cancelled", None), party_size=self.whole(),
-            price_net=self.money(), price_tax=self.money(), iso_currency=self.mostly(self.choice(_CURRENCIES), "gbp", None),
+            reservation_key=reservation,
+            version_seq=self.randint(1, 60 if reservation == 1 else 3),
+            operator_key=self.mostly(reservation % 9 + 1, 1, 9),
+            patron_key=self.mostly(self.hot(160), None),
+            offering=self.choice(_PRODUCTS),
+            session_start_ts=self.utc(),
+            booked_ts=self.utc(),
+            valid_from_ts=self.utc(),
+            lifecycle=self.mostly(self.choice(["LIVE", "LIVE", "CANCELLED"]), "cancelled", None),
+            party_size=self.whole(),
+            price_net=self.money(),
+            price_tax=self.money(),
+            iso_currency=self.mostly(self.choice(_CURRENCIES), "gbp", None),
             landed_at=self.landing(),
         )
 
     def movement(self, number: int) -> dict:
         return dict(
-            movement_key=number, reservation_key=self.mostly(self.hot(160), None), moved_value=self.money(),
-            direction=self.mostly(self.choice(["IN", "IN", "OUT"]), "in", None), moved_ts=self.utc(),
-            iso_currency=self.mostly(self.choice(_CURRENCIES), "gbp", None), rail=self.choice(["card", "CASH", " Card", None]),
-            memo=self.mostly(None, 'said "no",\nthen left \\', "  雨 🙂  "), landed_at=self.landing(),
+            movement_key=number,
+            reservation_key=self.mostly(self.hot(160), None),
+            moved_value=self.money(),
+            direction=self.mostly(self.choice(["IN", "IN", "OUT"]), "in", None),
+            moved_ts=self.utc(),
+            iso_currency=self.mostly(self.choice(_CURRENCIES), "gbp", None),
+            rail=self.choice(["card", "CASH", " Card", None]),
+            memo=self.mostly(None, 'said "no",\nthen left \\', "  雨 🙂  "),
+            landed_at=self.landing(),
         )
 
     def ticket(self, number: int) -> dict:
         return dict(
-            site_no=self.hot(9), ticket_no=number, profile_no=self.mostly(self.hot(30), None), opened_local=self.local(),
-            session_local=self.local(), product_label=self.choice(_PRODUCTS), head_count=self.whole(),
+            site_no=self.hot(9),
+            ticket_no=number,
+            profile_no=self.mostly(self.hot(30), None),
+            opened_local=self.local(),
+            session_local=self.local(),
+            product_label=self.choice(_PRODUCTS),
+            head_count=self.whole(),
             gross_minor=self.mostly(self.choice(["1000", "1250", "25"]), "9" * 13, "9" * 20, "-5", None, "n/a"),
             outcome=self.mostly(self.choice(["FULFILLED", "FULFILLED", "WITHDRAWN"]), "withdrawn", None),
-            withdrawn_local=self.choice([None, self.local()]), landed_at=self.landing(),
+            withdrawn_local=self.choice([None, self.local()]),
+            landed_at=self.landing(),
         )
 
     def pull(self) -> dict:
         number = self.hot(40)
         state = _Maker(10 * number + self.randrange(2)).ticket(number)
-        return state | dict(site_no=number % 3, product_label=self.mostly("Sprint", " Sprint ", None), landed_at=self.landing())
+        return state | dict(
+            site_no=number % 3,
+            product_label=self.mostly("Sprint", " Sprint ", None),
+            landed_at=self.landing(),
+        )
 
     def settlement(self) -> dict:
         return dict(
-            site_no=self.hot(9), settle_no=self.randint(1, 120), ticket_no=self.mostly(self.hot(45), None),
-            settle_value=self.money(), settle_local=self.local(), instrument=self.choice(["CARD", "Cash", None]),
+            site_no=self.hot(9),
+            settle_no=self.randint(1, 120),
+            ticket_no=self.mostly(self.hot(45), None),
+            settle_value=self.money(),
+            settle_local=self.local(),
+            instrument=self.choice(["CARD", "Cash", None]),
             landed_at=self.landing(),
         )
 
     def batch(self, number: int) -> dict:
         first = self.randint(1, 120)
         return dict(
-            batch_id=number, site_no=self.hot(10), first_settle_no=self.mostly(first, None, -(2**63)),
-            last_settle_no=self.mostly(first + self.randint(-2, 8), None, 2**63 - 1), closed_local=self.local(),
+            batch_id=number,
+            site_no=self.hot(10),
+            first_settle_no=self.mostly(first, None, -(2**63)),
+            last_settle_no=self.mostly(first + self.randint(-2, 8), None, 2**63 - 1),
+            closed_local=self.local(),
             declared_value=self.money(),
         )
 
     def rate(self) -> dict:
         day = (datetime(2025, 1, 10) + timedelta(2 * self.randrange(175))).date()
         return dict(
-            as_of=self.mostly(str(day), f" {day} ", "2025", None), base_ccy=self.mostly(self.choice(_CURRENCIES), "gbp", None),
-            quote_ccy=self.mostly("USD", "EUR", None), usd_per_unit=self.mostly(f"{self.uniform(0.5, 3):.6f}", "tbc", None),
+            as_of=self.mostly(str(day), f" {day} ", "2025", None),
+            base_ccy=self.mostly(self.choice(_CURRENCIES), "gbp", None),
+            quote_ccy=self.mostly("USD", "EUR", None),
+            usd_per_unit=self.mostly(f"{self.uniform(0.5, 3):.6f}", "tbc", None),
             landed_at=self.landing(),
         )
 
@@ -144,12 +203,16 @@ def tables(seed: int) -> Tables:
         "sites": [make.venue(number) for number in range(1, 9)],
         "patrons": [make.person(number) for number in range(1, 150)],
         "site_profiles": _one_per([make.person(number) for number in range(200)], "site_no", "profile_no"),
-        "reservation_versions": make.with_resends([make.version() for _ in range(450)], "reservation_key", "version_seq"),
+        "reservation_versions": make.with_resends(
+            [make.version() for _ in range(450)], "reservation_key", "version_seq"
+        ),
         "money_movements": [make.movement(number) for number in range(400)],
         "tickets": _one_per([make.ticket(number % 40) for number in range(300)], "site_no", "ticket_no"),
         "ticket_pulls": make.with_resends([make.pull() for _ in range(250)], "site_no", "ticket_no"),
         "settlements": make.with_resends([make.settlement() for _ in range(400)], "site_no", "settle_no"),
         "settlement_batches": [make.batch(number) for number in range(80)],
         "rates_daily": [make.rate() for _ in range(600)],
-        "erasure_requests": [dict(request_id=number, email=make.email(), requested_ts=make.utc()) for number in range(15)],
+        "erasure_requests": [
+            dict(request_id=number, email=make.email(), requested_ts=make.utc()) for number in range(15)
+        ],
     }

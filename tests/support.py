@@ -50,7 +50,12 @@ SOUND_ROWS = {
         product_label="Sprint", head_count="3", gross_minor="9000", outcome="FULFILLED", withdrawn_local=None,
     ),
     "settlements": dict(
-        site_no=3, settle_no=1, ticket_no=17, settle_value="90.00", settle_local="2025-03-01 09:01:00", instrument="CARD",
+        site_no=3,
+        settle_no=1,
+        ticket_no=17,
+        settle_value="90.00",
+        settle_local="2025-03-01 09:01:00",
+        instrument="CARD",
     ),
     "rates_daily": dict(as_of="2025-03-07", base_ccy="GBP", quote_ccy="USD", usd_per_unit="1.250000"),
     "settlement_batches": dict(
@@ -152,7 +157,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
     def tally(table: pa.Table) -> Counter:
         records = (record.values() for record in table.to_pylist())
-        return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in cells) for cells in records)
+        return Counter(
+            tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in cells) for cells in records
+        )
 
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = tally(actual), tally(expected)

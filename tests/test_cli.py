@@ -18,7 +18,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 def write_as_the_platforms_export(folder: Path) -> str:
     """Extracts in a folder per platform, under the platforms' own names and without landing times."""
     for name, rows in sound_tables().items():
-        exported = [{SOURCE_COLUMN_NAMES.get(column, column): sent[column] for column in FEEDS[name].content} for sent in rows]
+        exported = [
+            {SOURCE_COLUMN_NAMES.get(column, column): sent[column] for column in FEEDS[name].content} for sent in rows
+        ]
         write_csv(folder / (FEEDS[name].platform or "") / f"{SOURCE_FILE_NAMES.get(name, name)}.csv", exported)
     return str(folder)
 
@@ -28,7 +30,9 @@ def test_a_warehouse_through_a_good_build_a_bad_build_and_an_erasure(spark, tmp_
     assert main(["build", write_as_the_platforms_export(tmp_path / "good"), str(warehouse)]) == 0
     reports = {path.name: read_csv(path) for path in (warehouse / "answers").glob("*.csv")}
     assert len(reports) == 4
-    assert reports["cancellation_rate.csv"][1:] == [["apex", "2. 1-7 days", "1", "0", "0.0"], ["hopscotch", "2. 1-7 days", "1", "0", "0.0"]]
+    assert reports["cancellation_rate.csv"][1:] == [
+        ["apex", "2. 1-7 days", "1", "0", "0.0"], ["hopscotch", "2. 1-7 days", "1", "0", "0.0"]
+    ]
 
     overpaid = sound_tables(settlements=[row("settlements"), row("settlements", settle_no=2, settle_value="99.00")])
     assert main(["build", write_extracts(tmp_path / "bad", overpaid), str(warehouse)]) == 1

@@ -30,7 +30,9 @@ def test_one_email_is_one_person_and_records_without_one_stay_apart(spark):
         row("patrons", patron_key=12, contact_email="none@none.com"),
     ]
     people = warehouse_of(spark, patrons=patrons).dim_person
-    assert values(people, "match_method", "customer_records", "platforms") == [("email", 2, 2), ("unmatched", 1, 1), ("unmatched", 1, 1)]
+    assert values(people, "match_method", "customer_records", "platforms") == [
+        ("email", 2, 2), ("unmatched", 1, 1), ("unmatched", 1, 1)
+    ]
     assert values(people.where("email IS NOT NULL"), "person_key") == ["671bfe1d2da04aae1d5fed591881771a"]
 
 
@@ -95,7 +97,9 @@ def test_a_ticket_number_matches_only_at_its_own_site(spark):
     settlements = [row("settlements"), row("settlements", site_no=4), row("settlements", settle_no=2, ticket_no=None)]
     warehouse = warehouse_of(spark, settlements=settlements)
     assert values(warehouse.fct_payment, "source_payment_id") == ["1000", "3-1"]
-    assert values(warehouse.orphan_payments, "source_payment_id", "source_booking_id") == [("3-2", None), ("4-1", "4-17")]
+    assert values(
+        warehouse.orphan_payments, "source_payment_id", "source_booking_id"
+    ) == [("3-2", None), ("4-1", "4-17")]
 
 
 def test_stored_tables_stand_in_for_computed_ones(spark):

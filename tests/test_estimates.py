@@ -57,7 +57,8 @@ def test_people_estimates_are_close_at_every_grain(spark, request, data):
 def test_percentiles_are_leads_of_nearly_the_right_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
     bookings = exact("reported_bookings", data_dir)
-    leads = (bookings.activity_start_utc - bookings.booked_at_utc).dt.total_seconds().dropna().groupby(bookings.venue_key)
+    ahead = bookings.activity_start_utc - bookings.booked_at_utc
+    leads = ahead.dt.total_seconds().dropna().groupby(bookings.venue_key)
     found = sketches.approx_lead_time_quantiles(spark, data_dir).collect()
     assert {venue.venue_key: venue.bookings for venue in found} == leads.size().to_dict()
     for venue in found:
@@ -84,7 +85,8 @@ def test_cancellation_scores_rank_at_least_as_well_as_lead_time_and_repeat(spark
 
 def test_bookings_with_missing_inputs_are_scored_without_any_training_rows(spark, tmp_path):
     bare = row("tickets", session_local="2025-11-01 10:00:00", opened_local=None, head_count=None)
-    [probability] = values(models.cancellation_risk_model(spark, write_feeds(tmp_path, {"sites": [row("sites")], "tickets": [bare]})), "cancel_probability")
+    data = write_feeds(tmp_path, {"sites": [row("sites")], "tickets": [bare]})
+    [probability] = values(models.cancellation_risk_model(spark, data), "cancel_probability")
     assert 0 < probability < 1
 
 
@@ -104,7 +106,10 @@ def test_later_bookings_change_no_forecast(spark, tmp_path):
         sessions = saturdays + [datetime(2025, 12, 2, 10)] * later
         tickets = [row("tickets", ticket_no=number, session_local=str(start)) for number, start in enumerate(sessions)]
         data = write_feeds(tmp_path / name, sound_tables(tickets=tickets, reservation_versions=[]))
-        return [expected for _, expected in values(models.venue_demand_forecast(spark, data, days=7), "forecast_date", "forecast")]
+        return [
+            expected
+            for _, expected in values(models.venue_demand_forecast(spark, data, days=7), "forecast_date", "forecast")
+        ]
 
     week = forecast("quiet", later=0)
     assert forecast("busy", later=50) == week
@@ -119,9 +124,11 @@ def test_segments_explain_most_of_the_variance_and_repeat(spark, sample, tmp_pat
     features = (features - features.mean()) / features.std(ddof=0)
     within = features - features.groupby(people.segment).transform("mean")
 
-    assert people.set_index("person_key").bookings.to_dict() == exact("reported_bookings", sample).groupby("person_key").size().to_dict()
+    booked = exact("reported_bookings", sample).groupby("person_key").size()
+    centres = spark.read.parquet(str(tmp_path / "segment_centres"))
+    assert people.set_index("person_key").bookings.to_dict() == booked.to_dict()
     assert (within**2).to_numpy().sum() <= 0.35 * (features**2).to_numpy().sum()
-    assert dict(values(spark.read.parquet(str(tmp_path / "segment_centres")), "segment", "people")) == people.groupby("segment").size().to_dict()
+    assert dict(values(centres, "segment", "people")) == people.groupby("segment").size().to_dict()
     assert set(people.segment) == set(range(5))
     assert values(models.customer_segments(spark, sample)) == values(segmented)
 

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tillroll.functions import clocks, keys, money, personal
-from tillroll.functions.parsing import Kind, is_unreadable, parse
+from tillroll.functions.parsing import Kind, must_be_readable, parse
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
 from tillroll.sources.tables import literal_rows
 
@@ -46,15 +46,18 @@ def test_text_is_read_or_becomes_null(evaluate, kind, readings):
     assert evaluate(parse("text", kind), readings) == list(readings.values())
 
 
-def test_strict_reading_names_the_bad_value_but_allows_nulls(evaluate):
-    assert evaluate(parse("text", Kind.WHOLE, strict=True), ["3", None]) == [3, None]
-    assert evaluate(is_unreadable("text", Kind.WHOLE), ["3", None, "tbc"]) == [False, False, True]
+def test_strict_reading_allows_nulls_but_names_a_bad_value_even_in_an_unused_column(spark):
+    def count(*texts) -> int:
+        return literal_rows(spark, zip(texts), "text string").where(must_be_readable("text", Kind.WHOLE)).count()
+
+    assert count("3", None) == 2
     with pytest.raises(SparkRuntimeException, match="Unreadable text: 'tbc' is not a whole number"):
-        evaluate(parse("text", Kind.WHOLE, strict=True), ["tbc"])
+        count("3", "tbc")
 
 
 def test_only_exact_iana_names_are_zones(evaluate):
-    good, bad = ["Europe/London", "UTC", "Etc/GMT+5", "Japan"], ["europe/london", "Europe/London\n", " UTC", "PST", "+02:00", "Mars/Base", None]
+    good = ["Europe/London", "UTC", "Etc/GMT+5", "Japan"]
+    bad = ["europe/london", "Europe/London\n", " UTC", "PST", "+02:00", "Mars/Base", None]
     assert evaluate(clocks.known_zone("text"), good + bad) == good + [None] * len(bad)
 
 
@@ -102,7 +105,8 @@ def test_keyed_hash_is_standard_hmac(spark, evaluate, secret):
 
 
 def test_the_secret_stays_out_of_the_plan(spark, capsys):
-    literal_rows(spark, [("a",)], "text string").select(personal.keyed_hash(spark, "text", "hush")).explain(extended=True)
+    hashed = literal_rows(spark, [("a",)], "text string").select(personal.keyed_hash(spark, "text", "hush"))
+    hashed.explain(extended=True)
     assert "3636363636" not in capsys.readouterr().out
 
 
@@ -110,10 +114,13 @@ def test_conversion_keeps_every_decimal_and_rounds_halves_away_from_zero(evaluat
     schema = "amount decimal(22,2), rate decimal(18,6)"
     assert evaluate(money.converted("amount", "rate"), [("12.37", "1.266288")], schema) == [Decimal("15.66398256")]
     halves = [("0.01", "0.5"), ("-0.05", "0.5"), ("1.00", None)]
-    assert evaluate(money.rounded_or_zero(money.converted("amount", "rate")), halves, schema) == [Decimal("0.01"), Decimal("-0.03"), 0]
+    rounded = money.rounded_or_zero(money.converted("amount", "rate"))
+    assert evaluate(rounded, halves, schema) == [Decimal("0.01"), Decimal("-0.03"), 0]
 
 
 def test_minor_units_follow_the_currency(spark):
     prices = literal_rows(spark, [("JPY",), ("GBP",), ("KWD",), (None,)], "currency string")
-    priced = prices.withColumn("exponent", money.exponent_of("currency")).select(money.in_major_units(F.lit(1999), "exponent"))
+    priced = prices.withColumn("exponent", money.exponent_of("currency")).select(
+        money.in_major_units(F.lit(1999), "exponent")
+    )
     assert [price for (price,) in priced.collect()] == [1999, Decimal("19.99"), Decimal("1.999"), None]

@@ -27,7 +27,9 @@ def apply(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [queries.booking_history_merge, queries.quarantine_promotion, queries.watermark_pull])
-def test_a_run_stopped_just_before_a_commit_resumes_without_loss_or_doubling(spark, messy_dir, tmp_path, monkeypatch, job):
+def test_a_run_stopped_just_before_a_commit_resumes_without_loss_or_doubling(
+    spark, messy_dir, tmp_path, monkeypatch, job
+):
     seal = Commit.seal
 
     def stopping(commit: Commit) -> None:
@@ -39,7 +41,9 @@ def test_a_run_stopped_just_before_a_commit_resumes_without_loss_or_doubling(spa
         patch.setattr(Commit, "seal", stopping)
         job(spark, messy_dir, output_dir=str(tmp_path))
     assert TableStore(spark, str(tmp_path)).loads == [1]
-    assert_same_rows(job(spark, messy_dir, output_dir=str(tmp_path)).toArrow(), run_sql(statement(job.__name__), messy_dir))
+    assert_same_rows(
+        job(spark, messy_dir, output_dir=str(tmp_path)).toArrow(), run_sql(statement(job.__name__), messy_dir)
+    )
 
 
 def test_ticket_states_do_not_depend_on_the_order_or_repetition_of_loads(spark, messy_dir, tmp_path):
@@ -64,7 +68,9 @@ def test_a_late_customer_and_a_late_version_touch_only_their_own_booking(spark,
 
 
 def test_a_record_with_a_new_email_moves_to_another_person(apply):
-    apply(upserts.merge_people, patrons=[row("patrons"), row("patrons", patron_key=11, contact_email="old@example.com")])
+    apply(
+        upserts.merge_people, patrons=[row("patrons"), row("patrons", patron_key=11, contact_email="old@example.com")]
+    )
     store = apply(upserts.merge_people, patrons=[row("patrons", 1, patron_key=11)])
     assert values(store.read("dim_person"), "email", "customer_records", "last_load") == [("ava@example.com", 2, 2)]
 
@@ -87,7 +93,10 @@ def test_only_affected_months_are_rewritten(apply):
         return values(store.read(months.MART), "activity_month", "net_takings_usd")
 
     in_may = row("tickets", session_local="2025-05-01 10:00:00")
-    apply(months.merge_mart, **sound_tables(tickets=[in_may], rates_daily=[row("rates_daily"), row("rates_daily", as_of="2025-06-01")]))
+    apply(
+        months.merge_mart,
+        **sound_tables(tickets=[in_may], rates_daily=[row("rates_daily"), row("rates_daily", as_of="2025-06-01")]),
+    )
 
     moved = row("reservation_versions", 1, version_seq=2, session_start_ts="2025-04-08T14:00:00Z")
     store = apply(months.merge_mart, reservation_versions=[moved])

@@ -16,10 +16,21 @@ def without(sent: dict, *columns: str) -> dict:
 
 
 def test_text_survives_loading_unchanged(spark, tmp_path):
-    memos = ["  padded  ", 'said "no", twice', "back\\slash\\", "two\nlines", "two\r\nlines", "雨 🙂", "#1", "NULL", "x" * 50_000]
+    memos = [
+        "  padded  ",
+        'said "no", twice',
+        "back\\slash\\",
+        "two\nlines",
+        "two\r\nlines",
+        "雨 🙂",
+        "#1",
+        "NULL",
+        "x" * 50_000,
+    ]
     movements = [row("money_movements", memo=memo, added="kept") for memo in [*memos, memos[0], ""]]
     with TableStore(spark, str(tmp_path / "store")).begin() as commit:
-        raw = extracts.load_raw(commit, write_extracts(tmp_path, sound_tables(money_movements=movements)))["money_movements"]
+        delivered = write_extracts(tmp_path, sound_tables(money_movements=movements))
+        raw = extracts.load_raw(commit, delivered)["money_movements"]
     assert values(raw, "memo") == [None, *sorted([*memos, memos[0]])]
     traced = raw.where("_source_file LIKE '%/money_movements.csv' AND _loaded_at IS NOT NULL AND added = 'kept'")
     assert traced.count() == len(movements)
@@ -28,8 +39,13 @@ def test_text_survives_loading_unchanged(spark, tmp_path):
 def test_an_extract_may_be_many_files_of_different_layouts(spark, tmp_path):
     folder = tmp_path / "apex" / "profiles.csv"
     write_csv(folder / "a.csv", [row("site_profiles")])
-    write_csv(tmp_path / "b.csv", [dict(reversed(without(row("site_profiles", profile_no=2, first="Bo"), "forename").items()))])
-    (folder / "b.csv.gz").write_bytes(gzip.compress((tmp_path / "b.csv").read_text().replace("\n", "\r\n").encode("utf-8-sig")))
+    write_csv(
+        tmp_path / "b.csv",
+        [dict(reversed(without(row("site_profiles", profile_no=2, first="Bo"), "forename").items()))],
+    )
+    (folder / "b.csv.gz").write_bytes(
+        gzip.compress((tmp_path / "b.csv").read_text().replace("\n", "\r\n").encode("utf-8-sig"))
+    )
     raw = extracts.read_extract(spark, str(tmp_path), "site_profiles").selectExpr("*", "NULL AS _loaded_at")
     assert values(extracts.as_feeds({"site_profiles": raw})["site_profiles"], "profile_no", "forename", "site_no") == [
         (1, "Ava", 3),
@@ -42,7 +58,9 @@ def test_a_missing_file_or_column_stops_the_load_before_anything_is_written(spar
     with pytest.raises(extracts.ExtractError, match="No extract rates_daily.csv"):
         extracts.load_raw(store.begin(), write_extracts(tmp_path, without(sound_tables(), "rates_daily")))
     with pytest.raises(extracts.ExtractError, match="tickets.csv lacks the columns outcome"):
-        extracts.load_raw(store.begin(), write_extracts(tmp_path, sound_tables(tickets=[without(row("tickets"), "outcome")])))
+        extracts.load_raw(
+            store.begin(), write_extracts(tmp_path, sound_tables(tickets=[without(row("tickets"), "outcome")]))
+        )
     assert not Path(store.root).exists()
 
 
@@ -59,7 +77,9 @@ def test_landing_leaves_earlier_loads_alone_and_ignores_a_repeated_one(spark, tm
     def stored_files() -> dict:
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
-    first, second = (Load(number, feeds_of(spark, {"settlements": [row("settlements", number)] * 2})) for number in (1, 2))
+    first, second = (
+        Load(number, feeds_of(spark, {"settlements": [row("settlements", number)] * 2})) for number in (1, 2)
+    )
     apply_loads(landing.land, TableStore(spark, str(tmp_path)), [first])
     before = stored_files()
     store = apply_loads(landing.land, TableStore(spark, str(tmp_path)), [first, second, second])
@@ -100,7 +120,9 @@ def test_a_site_with_a_missing_column_is_stopped_alone(spark, tmp_path):
     assert values(report, "site_no", "status", "loaded_rows") == [(1, "ok", 1), (2, "drifted", 1), (3, "stopped", 0)]
     store = TableStore(spark, str(tmp_path / "out"))
     assert values(store.read("raw/tickets"), "site_no", "promo_code") == [("1", None), ("2", "SPRING")]
-    assert values(store.read("drift_events")) == [(2, "added", "promo_code"), (3, "added", "heads"), (3, "missing", "head_count")]
+    assert values(store.read("drift_events")) == [
+        (2, "added", "promo_code"), (3, "added", "heads"), (3, "missing", "head_count")
+    ]
 
 
 def test_schema_versions_are_told_from_each_files_columns(spark, tmp_path):
@@ -108,7 +130,9 @@ def test_schema_versions_are_told_from_each_files_columns(spark, tmp_path):
     write_csv(tmp_path / "in/old.csv", [old, old | {"operator_key": 2}])
     write_csv(tmp_path / "in/new.csv", [dict(reversed(new.items()))])
     usage = drift.align_reservation_schemas(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert values(usage, "operator_key", "schema_version", "web_rows", "is_current") == [(1, 1, 0, False), (1, 2, 1, True), (2, 1, 0, True)]
+    assert values(usage, "operator_key", "schema_version", "web_rows", "is_current") == [
+        (1, 1, 0, False), (1, 2, 1, True), (2, 1, 0, True)
+    ]
 
     write_csv(tmp_path / "in/odd.csv", [without(old, "lifecycle")])
     with pytest.raises(extracts.ExtractError, match="odd.csv has the columns of no known schema version"):

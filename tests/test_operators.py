@@ -35,7 +35,10 @@ def test_resent_rows_keep_their_first_arrival_and_conflicts_stay(spark):
 
 def test_ordered_measures_are_the_same_whether_or_not_keys_are_sliced(session):
     random = Random(0)
-    given = [(random.choice([1, 1, None, random.randrange(40)]), step, random.choice([None, *range(-5, 9)])) for step in range(600)]
+    given = [
+        (random.choice([1, 1, None, random.randrange(40)]), step, random.choice([None, *range(-5, 9)]))
+        for step in range(600)
+    ]
     measures = {
         "total": ordered.RunningSum("value"),
         "peak": ordered.RunningMax("value"),
@@ -75,7 +78,9 @@ def test_range_totals_allow_overlapping_reversed_and_open_ranges(session):
     )
 
     def total(site, low, high):
-        return sum(amount for own, at, amount in points if own == site and None not in (low, at, high) and low <= at <= high)
+        return sum(
+            amount for own, at, amount in points if own == site and None not in (low, at, high) and low <= at <= high
+        )
 
     assert values(found, "id", "amount") == [(number, total(*span)) for number, *span in ranges]
 
@@ -84,7 +89,9 @@ def test_days_repeat_the_latest_row(spark):
     rows = literal_rows(spark, [("a", "2025-01-02", 7), ("a", "2025-01-04", 8)], "key string, day date, value int")
     filled = fill_days(rows, ["key"], "day", F.expr("DATE '2025-01-01'"), F.expr("DATE '2025-01-05'"))
     expected = [(1, 2, 7), (2, 2, 7), (3, 2, 7), (4, 4, 8), (5, 4, 8)]
-    assert values(filled, "day", "observed_on", "value") == [(date(2025, 1, a), date(2025, 1, b), v) for a, b, v in expected]
+    assert values(filled, "day", "observed_on", "value") == [
+        (date(2025, 1, a), date(2025, 1, b), v) for a, b, v in expected
+    ]
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -111,14 +118,19 @@ def test_shared_members_counts_a_member_of_every_group_once_per_pair(spark):
     random, groups = Random(2), range(70)
     visits = [(random.randrange(60), random.choice(groups)) for _ in range(300)] + [(99, group) for group in groups]
     found = shared_members(
-        literal_rows(spark, visits, "member int, place int"), literal_rows(spark, zip(groups), "place int"), "member", "place"
+        literal_rows(spark, visits, "member int, place int"),
+        literal_rows(spark, zip(groups), "place int"),
+        "member",
+        "place",
     )
     expected = Counter((a, b) for (one, a), (other, b) in product(set(visits), repeat=2) if one == other)
     assert {(a, b): shared for a, b, shared in found.collect()} == expected
 
 
 def test_frequent_values_are_exact_at_the_threshold(spark):
-    rows = spark.range(2100).selectExpr("CASE WHEN id < 100 THEN -1 WHEN id < 199 THEN -2 WHEN id < 2000 THEN id END AS value")
+    rows = spark.range(2100).selectExpr(
+        "CASE WHEN id < 100 THEN -1 WHEN id < 199 THEN -2 WHEN id < 2000 THEN id END AS value"
+    )
     assert values(frequent_values(rows, "value", one_in=20)) == [(-1, 100, 2000)]
 
 

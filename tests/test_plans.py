@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import Feeds, Warehouse
 from tillroll.catalog import jobs
@@ -25,7 +26,15 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_net_takings", "venue_overlap", "open_bookings_daily", "settlement_reconciliation", "quarantine_backlog", "check_history"]
+    "name",
+    [
+        "monthly_net_takings",
+        "venue_overlap",
+        "open_bookings_daily",
+        "settlement_reconciliation",
+        "quarantine_backlog",
+        "check_history",
+    ],
 )
 def test_plans_have_only_equi_joins_and_no_python(spark, sample, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", plan_of(jobs()[name](spark, sample)))
@@ -42,9 +51,13 @@ def test_takings_read_no_customers_and_no_memos(spark, sample, plan_of):
     assert not re.search("memo|moved_ts|product_label|patrons.parquet", plan)
 
 
-@pytest.mark.parametrize("name, limit", [("stage_booking_versions", 1), ("stage_settlements", 1), ("top_people_by_venue", 10)])
+@pytest.mark.parametrize(
+    "name, limit", [("stage_booking_versions", 1), ("stage_settlements", 1), ("top_people_by_venue", 10)]
+)
 def test_groups_are_cut_down_before_the_shuffle(spark, sample, plan_of, name, limit):
-    assert re.search(rf"Exchange.*\n.*WindowGroupLimit.*row_number\(\), {limit}, Partial", plan_of(jobs()[name](spark, sample)))
+    assert re.search(
+        rf"Exchange.*\n.*WindowGroupLimit.*row_number\(\), {limit}, Partial", plan_of(jobs()[name](spark, sample))
+    )
 
 
 def test_the_report_year_reaches_the_scan_of_stored_bookings(spark, sample, plan_of):
@@ -58,7 +71,7 @@ def test_joins_on_a_hot_booking_or_customer_can_be_split(cluster_like, sample_ro
 
     def skewed(name: str, column: str):
         rows, [hot] = feeds[name], feeds[name].select(column).first()
-        return rows.selectExpr(*set(rows.columns) - {column}, f"if(hash({column}) > 0, {hot}, {column}) AS {column}").repartition(8)
+        return rows.withColumn(column, F.expr(f"if(hash({column}) > 0, {hot}, {column})")).repartition(8)
 
     warehouse = Warehouse(
         feeds.replacing(

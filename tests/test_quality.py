@@ -18,7 +18,9 @@ def added(feed: str, **changes) -> dict:
 
 
 def lifecycles(*states: str, **last) -> dict:
-    versions = [row("reservation_versions", version_seq=number, lifecycle=state) for number, state in enumerate(states, 1)]
+    versions = [
+        row("reservation_versions", version_seq=number, lifecycle=state) for number, state in enumerate(states, 1)
+    ]
     return {"reservation_versions": [*versions[:-1], versions[-1] | last]}
 
 
@@ -83,10 +85,14 @@ def test_every_check_has_been_seen_to_fail():
 
 def test_warnings_pass_an_enforced_gate_and_errors_do_not(spark, tmp_path):
     warned = write_feeds(tmp_path / "warned", sound_tables(**changed("site_profiles", mail=None)))
-    assert tuple(queries.quality_gate(spark, warned, enforce=True).first()) == (True, 0, 1, "all error-level checks passed")
+    assert tuple(queries.quality_gate(spark, warned, enforce=True).first()) == (
+        True, 0, 1, "all error-level checks passed"
+    )
 
     overpaid = write_feeds(tmp_path / "overpaid", sound_tables(**added("settlements", settle_no=2)))
-    with pytest.raises(gate.QualityGateError, match="^Data quality checks failed: apex: money collected = ticket value$"):
+    with pytest.raises(
+        gate.QualityGateError, match="^Data quality checks failed: apex: money collected = ticket value$"
+    ):
         queries.quality_gate(spark, overpaid, enforce=True, output_dir=str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "quality_report")).count() == 28
 

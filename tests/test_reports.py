@@ -10,19 +10,27 @@ from tillroll.sources.tables import literal_rows
 def test_lead_times_fall_into_the_first_bucket_that_fits(spark):
     leads = literal_rows(spark, zip([0, 1, 7, 8, 30, 31, -1, None]), "lead_time_days bigint")
     assert [label[0] for (label,) in leads.select(demand.lead_time_bucket()).collect()] == list("12233424")
-    assert set(values(leads.select(demand.lead_time_bucket([14]).alias("label")), "label")) == {"1. same day", "2. 1-14 days", "3. 15+ days"}
+    assert set(values(leads.select(demand.lead_time_bucket([14]).alias("label")), "label")) == {
+        "1. same day", "2. 1-14 days", "3. 15+ days"
+    }
 
 
 def test_a_cancellation_rate_on_a_half_rounds_up(spark):
-    bookings = spark.range(16).selectExpr("'apex' AS platform", "0 AS lead_time_days", "if(id = 1, NULL, id = 0) AS is_cancelled")
+    bookings = spark.range(16).selectExpr(
+        "'apex' AS platform", "0 AS lead_time_days", "if(id = 1, NULL, id = 0) AS is_cancelled"
+    )
     assert values(demand.cancellation_rates(bookings), "cancelled", "cancel_rate_pct") == [(1, 6.3)]
 
 
 def test_tied_hours_all_stay_and_namesakes_compete_unless_told_apart(spark):
-    counts = [("apex", "Arena", 9, 5), ("apex", "Arena", 20, 5), ("apex", "Arena", 12, 1), ("hopscotch", "Arena", 10, 4)]
+    counts = [
+        ("apex", "Arena", 9, 5), ("apex", "Arena", 20, 5), ("apex", "Arena", 12, 1), ("hopscotch", "Arena", 10, 4)
+    ]
     hourly = literal_rows(spark, counts, "platform string, venue_name string, start_hour int, bookings bigint")
     assert values(demand.busiest_hours(hourly), "busiest_hour") == ["09:00", "20:00"]
-    assert values(demand.busiest_hours(hourly, ["platform", "venue_name"]), "busiest_hour") == ["09:00", "10:00", "20:00"]
+    assert values(
+        demand.busiest_hours(hourly, ["platform", "venue_name"]), "busiest_hour"
+    ) == ["09:00", "10:00", "20:00"]
 
 
 def test_several_records_at_one_venue_are_one_venue(spark):
@@ -35,7 +43,9 @@ def test_several_records_at_one_venue_are_one_venue(spark):
 
 
 def test_a_version_is_in_force_from_its_first_instant(spark):
-    versions = [row("reservation_versions"), row("reservation_versions", version_seq=2, valid_from_ts="2025-03-02T09:00:00Z")]
+    versions = [
+        row("reservation_versions"), row("reservation_versions", version_seq=2, valid_from_ts="2025-03-02T09:00:00Z")
+    ]
     stored = warehouse_of(spark, reservation_versions=versions, tickets=[]).fct_booking_version
     instants = [datetime(2025, 3, 1, 8), datetime(2025, 3, 2, 8, 59, 59), datetime(2025, 3, 2, 9)]
     assert [values(history.in_force_at(stored, instant), "version_no") for instant in instants] == [[], [1], [2]]

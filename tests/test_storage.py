@@ -110,7 +110,9 @@ def test_temporary_settings_are_put_back(spark):
 
 def test_a_report_is_one_sorted_file_that_replaces_the_last(pairs, tmp_path):
     write_report(pairs(("old", 0)), [F.asc("key")], str(tmp_path), "report")
-    write_report(pairs((None, 3), (' Café, "Nord" ', 1), ("z\\", None)), [F.asc_nulls_last("key")], str(tmp_path), "report")
+    write_report(
+        pairs((None, 3), (' Café, "Nord" ', 1), ("z\\", None)), [F.asc_nulls_last("key")], str(tmp_path), "report"
+    )
     assert read_csv(tmp_path / "report.csv") == [["key", "value"], [' Café, "Nord" ', "1"], ["z\\", ""], ["", "3"]]
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["report.csv"]
 

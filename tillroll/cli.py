@@ -43,7 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(arguments: argparse.Namespace) -> None:
     """Rebuild everything from CSV extracts and publish it if the checks pass."""
-    build = build_warehouse(_spark(arguments), arguments.extracts, arguments.warehouse, strict=arguments.strict, year=arguments.year)
+    build = build_warehouse(
+        _spark(arguments), arguments.extracts, arguments.warehouse, strict=arguments.strict, year=arguments.year
+    )
     _show(build.summary().orderBy("layer", "tbl"), arguments)
     _show(build.outputs["dq/quality_report"].orderBy("position"), arguments)
     if not build.published:
@@ -117,7 +119,7 @@ def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll", description="Conform and report on bookings, payments and customers.")
+    parser = argparse.ArgumentParser(prog="tillroll", description="Conform and report on bookings and payments.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -156,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("flow", choices=FLOWS)
     stream.add_argument("data")
     stream.add_argument("store")
-    stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; by default stop when caught up")
+    stream.add_argument("--every", help="run on at an interval such as '5 minutes'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
     command(_compact).add_argument("store")

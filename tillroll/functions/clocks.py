@@ -31,6 +31,11 @@ def to_utc(local: Column | str, zone: str = "tz") -> Column:
     return F.convert_timezone(F.col(zone), F.lit("UTC"), local)
 
 
+def start_of_hour(time: str) -> Column:
+    """A time cut to its hour. Spark's ``date_trunc`` would read it in the session's zone."""
+    return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz))")
+
+
 def month_of(day: str) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.expr(f"left(string({day}), 7)")

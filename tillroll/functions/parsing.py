@@ -21,21 +21,8 @@ class Kind(Enum):
 _NUMBER_TYPES = {Kind.WHOLE: "int", Kind.LONG: "bigint", Kind.MONEY: "decimal(12,2)", Kind.RATE: "decimal(18,6)"}
 
 
-def parse(column: str, kind: Kind, strict: bool = False) -> Column:
-    """The value that a text column names. Unreadable text gives null, or fails the job if ``strict``."""
-    value = _value(column, kind)
-    if not strict:
-        return value
-    complaint = F.format_string(f"Unreadable {column}: '%s' is not {kind.value}", column)
-    return F.coalesce(value, F.when(F.isnotnull(column), F.raise_error(complaint)))
-
-
-def is_unreadable(column: str, kind: Kind) -> Column:
-    """Whether a column holds text that names no value of its kind. A null is not unreadable."""
-    return F.isnotnull(column) & F.isnull(_value(column, kind))
-
-
-def _value(column: str, kind: Kind) -> Column:
+def parse(column: str, kind: Kind) -> Column:
+    """The value that a text column names; null if it names none or one that doesn't fit."""
     text = f"`{column}`"
     if kind in _NUMBER_TYPES:
         return F.expr(f"try_cast({text} AS {_NUMBER_TYPES[kind]})")
@@ -46,6 +33,18 @@ def _value(column: str, kind: Kind) -> Column:
     time = f"try_cast({text} AS timestamp_ntz)"
     if kind is Kind.UTC:
         # That cast would drop an offset. Counting from the epoch applies it without the session's time zone.
-        shifted = f"timestampadd(MICROSECOND, unix_micros(try_cast({text} AS timestamp_ltz)), TIMESTAMP_NTZ '1970-01-01')"
+        instant = f"unix_micros(try_cast({text} AS timestamp_ltz))"
+        shifted = f"timestampadd(MICROSECOND, {instant}, TIMESTAMP_NTZ '1970-01-01')"
         time = f"if(endswith({text}, 'Z') OR {text} NOT RLIKE ':.*[+-]', {time}, {shifted})"
     return F.expr(f"CASE WHEN {has_date} AND instr(trim({text}), ':') = 14 THEN {time} END")
+
+
+def is_unreadable(column: str, kind: Kind) -> Column:
+    """Whether a column holds text that names no value of its kind. A null is not unreadable."""
+    return F.isnotnull(column) & F.isnull(parse(column, kind))
+
+
+def must_be_readable(column: str, kind: Kind) -> Column:
+    """A filter that passes every row but fails the job at unreadable text, even if the column is never used."""
+    complaint = F.format_string(f"Unreadable {column}: '%s' is not {kind.value}", column)
+    return F.when(is_unreadable(column, kind), F.raise_error(complaint)).otherwise(True)

@@ -27,4 +27,4 @@ def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame
     columns = {column for grouping in grains.values() for column in grouping}
     labelled = rows.withColumn("grain", F.explode(F.lit(list(grains))))
     users = {column: [name for name, grouping in grains.items() if column in grouping] for column in columns}
-    return labelled.withColumns({column: F.when(F.col("grain").isin(users[column]), F.col(column)) for column in columns})
+    return labelled.withColumns({name: F.when(F.col("grain").isin(users[name]), F.col(name)) for name in columns})

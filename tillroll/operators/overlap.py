@@ -22,10 +22,9 @@ def shared_members(memberships: DataFrame, groups: DataFrame, member: str, group
         .groupBy("slots")
         .count()
     )
-    masks = lists.selectExpr("*", f"explode(array_distinct(transform(slots, slot -> slot div {_TILE}))) AS tile").selectExpr(
-        "*",
-        f"aggregate(slots, 0L, (bits, slot) -> bits | if(slot div {_TILE} = tile, 1L << slot % {_TILE}, 0L)) AS mask",
-    )
+    tiles = f"array_distinct(transform(slots, slot -> slot div {_TILE}))"
+    mask = f"aggregate(slots, 0L, (bits, slot) -> bits | if(slot div {_TILE} = tile, 1L << slot % {_TILE}, 0L))"
+    masks = lists.selectExpr("*", f"explode({tiles}) AS tile").selectExpr("*", f"{mask} AS mask")
     counters = ", ".join(f"sum(bit_get(mask, {bit}) * count)" for bit in range(_TILE))
     cells = (
         masks.selectExpr("explode(slots) AS slot_a", "tile", "mask", "count")

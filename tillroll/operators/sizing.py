@@ -1,11 +1,10 @@
 """Size checks that stand in front of every broadcast."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import files
+from tillroll.sources.tables import materialize
 
 SMALL_TABLE_SETTING = "spark.tillroll.smallTableBytes"
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -19,13 +18,10 @@ def small_table_bytes(spark: SparkSession) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind these rows are few and small. Runs no job; rows without files count as large.
 
-    This bounds the rows themselves only if nothing between the files and them multiplies rows.
+    This bounds the rows themselves only if there are no more of them than the files hold.
     """
-    spark = rows.sparkSession
-    paths = rows.inputFiles()
-    if not 0 < len(paths) <= _SMALL_TABLE_FILES:
-        return False
-    return sum(files.size(spark, unquote(path)) for path in paths) <= small_table_bytes(spark)
+    size = files.input_bytes(rows, most_files=_SMALL_TABLE_FILES)
+    return size is not None and size <= small_table_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame, known_bytes: int | None = None) -> DataFrame:
@@ -37,6 +33,15 @@ def broadcast_if_small(rows: DataFrame, known_bytes: int | None = None) -> DataF
     return F.broadcast(rows) if fits else rows
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Ready an aggregate to be joined, on its own keys, to rows in which one key may be very common.
+
+    Spark can't split a skewed join that reads straight from an aggregation. So unless its input is small, the
+    aggregate is stored first, which also shows whether it has become small enough to broadcast.
+    """
+    return F.broadcast(aggregate) if is_small(aggregate) else broadcast_if_small(materialize(aggregate))
+
+
 def one_task_if_small(rows: DataFrame) -> DataFrame:
     """Keep a table under the limit in one partition, so that grouping and ordering it takes no shuffles."""
     return rows.coalesce(1) if is_small(rows) else rows

@@ -29,16 +29,18 @@ def reservations(versions: DataFrame) -> DataFrame:
     """One row per reservation: its newest state, when it was first booked and when it was first cancelled."""
     cancellation = [f"if(is_cancelled, valid_from_{clock}, NULL) AS cancelled_at_{clock}" for clock in ("utc", "local")]
     earliest = [f"{event}_at_{clock}" for event in ("booked", "cancelled") for clock in ("utc", "local")]
+    newest = [f"max(struct({', '.join(VERSION_ORDER + names)})) AS {bundle}" for bundle, names in _STATE.items()]
+    unbundled = [f"{bundle}.{name}" for bundle, names in _STATE.items() for name in names]
     return (
         versions.selectExpr("*", *cancellation)
         .groupBy("reservation_key")
         .agg(
-            *(F.expr(f"max(struct({', '.join(VERSION_ORDER + names)})) AS {bundle}") for bundle, names in _STATE.items()),
+            *map(F.expr, newest),
             *(F.expr(f"min({name}) AS {name}") for name in earliest),
             F.expr("count(*) AS version_count"),
             *lineage_span(versions),
         )
-        .selectExpr("*", "slot.version_seq", *(f"{bundle}.{name}" for bundle, names in _STATE.items() for name in names))
+        .selectExpr("*", "slot.version_seq", *unbundled)
     )
 
 
@@ -65,7 +67,8 @@ def conformed_bookings(platforms: Mapping[str, DataFrame], *extra: str) -> DataF
 def booking_arrivals(feeds: Feeds) -> DataFrame:
     """``booking_key`` and ``booking_landed_at``: which bookings exist and since when, without staging any of them."""
     first_versions = feeds["reservation_versions"].groupBy("reservation_key").agg(F.min("landed_at").alias("landed_at"))
-    return conformed(first_versions, feeds["tickets"], "booking_key").selectExpr("booking_key", "landed_at AS booking_landed_at")
+    keyed = conformed(first_versions, feeds["tickets"], "booking_key")
+    return keyed.selectExpr("booking_key", "landed_at AS booking_landed_at")
 
 
 def with_person(bookings: DataFrame, customers: DataFrame, ids: Sequence[str] = ("customer_key",)) -> DataFrame:

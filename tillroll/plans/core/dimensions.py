@@ -30,7 +30,8 @@ def lineage_span(rows: DataFrame) -> list[Column]:
 
 def platform_count(condition: str = "true") -> Column:
     """Aggregate: the number of platforms among rows that meet a condition, without a distinct count's extra shuffle."""
-    seen = (f"least(count_if(platform = '{name}' AND {condition}), 1)" for name in (RESERVATION_PLATFORM, TICKET_PLATFORM))
+    platforms = (RESERVATION_PLATFORM, TICKET_PLATFORM)
+    seen = (f"least(count_if(platform = '{name}' AND {condition}), 1)" for name in platforms)
     return F.expr(" + ".join(seen))
 
 
@@ -82,7 +83,9 @@ def dates(bookings: DataFrame, published_rates: DataFrame) -> DataFrame:
 def products(bookings: DataFrame) -> DataFrame:
     """Each venue's products, telling them apart regardless of case and naming them by their commonest spelling."""
     spellings = bookings.groupBy("venue_key", "product").agg(
-        F.count("*").alias("uses"), F.min("activity_date_local").alias("first"), F.max("activity_date_local").alias("last")
+        F.count("*").alias("uses"),
+        F.min("activity_date_local").alias("first"),
+        F.max("activity_date_local").alias("last"),
     )
     return (
         spellings.where("product <> ''")

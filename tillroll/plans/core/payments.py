@@ -53,7 +53,11 @@ def with_money(bookings: DataFrame, payments: DataFrame, ids: list[str]) -> Data
 
     Payments are added up before the join, so it matches one row to one row however many payments a booking has.
     """
-    totals = {"collected": money.collected("amount"), "refunded": money.refunded("amount"), "net_takings": F.sum("amount")}
+    totals = {
+        "collected": money.collected("amount"),
+        "refunded": money.refunded("amount"),
+        "net_takings": F.sum("amount"),
+    }
     moved = payments.groupBy(*ids).agg(
         *(total.alias(name) for name, total in totals.items()),
         F.expr("count_if(payment_type = 'collection') AS collections"),
@@ -77,7 +81,8 @@ def prices_by_exponent(raw_tickets: DataFrame, settlements: DataFrame, sites: Da
         .withColumn("exponent", money.exponent_of("currency"))
         .withColumn("price_gross", money.in_major_units(parse("gross_minor", Kind.LONG), "exponent"))
         .withColumn("collected", _or_zero("collected"))
-        .selectExpr(*ticket, "currency", "exponent", "price_gross", "collected", "collected = price_gross AS is_settled")
+        .select(*ticket, "currency", "exponent", "price_gross", "collected")
+        .withColumn("is_settled", F.expr("collected = price_gross"))
     )
 
 

@@ -37,18 +37,19 @@ def daily_rates(published: DataFrame, calendar: RateCalendar) -> DataFrame:
     A dense table turns every later as-of lookup into an equi-join. The dollar itself is always worth 1.
     """
     first, last = (F.lit(day and str(day)).cast("date") for day in (calendar.first, calendar.last))
-    foreign = fill_days(published.where(F.col("currency") != REPORTING_CURRENCY), ["currency"], "rate_date", first, last)
-    dollar = published.sparkSession.range(0, 1, 1, 1).select(F.explode(F.sequence(first, last)).alias("rate_date"))
-    return foreign.selectExpr(
+    foreign = published.where(F.col("currency") != REPORTING_CURRENCY)
+    carried = fill_days(foreign, ["currency"], "rate_date", first, last).selectExpr(
         "rate_date",
         "currency",
         "if(observed_on <= rate_date, usd_per_unit, NULL) AS usd_per_unit",
         "if(observed_on <= rate_date, observed_on, NULL) AS published_on",
-    ).union(
-        dollar.selectExpr("rate_date", f"'{REPORTING_CURRENCY}'", "CAST(1 AS decimal(18,6))", "rate_date AS published_on")
-    ).selectExpr("*", "published_on <> rate_date AS is_carried_forward")
+    )
+    days = published.sparkSession.range(0, 1, 1, 1).select(F.explode(F.sequence(first, last)).alias("rate_date"))
+    dollar = days.selectExpr("rate_date", f"'{REPORTING_CURRENCY}'", "CAST(1 AS decimal(18,6))", "rate_date AS own_day")
+    return carried.union(dollar).selectExpr("*", "published_on <> rate_date AS is_carried_forward")
 
 
 def with_rate(rows: DataFrame, rates: DataFrame, day: str, name: str = "fx_rate") -> DataFrame:
     """Add the daily rate of each row's ``currency`` on ``day``; null where there is none."""
-    return rows.join(rates.selectExpr("currency", f"rate_date AS {day}", f"usd_per_unit AS {name}"), ["currency", day], "left")
+    renamed = rates.selectExpr("currency", f"rate_date AS {day}", f"usd_per_unit AS {name}")
+    return rows.join(renamed, ["currency", day], "left")

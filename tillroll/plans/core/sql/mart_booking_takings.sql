@@ -1,4 +1,5 @@
-SELECT b.booking_key, b.platform, b.venue_key, v.venue_name, v.is_test, b.activity_date_local, b.is_cancelled, b.currency,
+SELECT b.booking_key, b.platform, b.venue_key, v.venue_name, v.is_test, b.activity_date_local, b.is_cancelled,
+       b.currency,
        money.*, r.usd_per_unit AS fx_rate,
        CAST(CAST(money.net_takings AS DECIMAL(19, 2)) * r.usd_per_unit AS DECIMAL(37, 8)) AS net_takings_usd
 FROM fct_booking b

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.personal import full_name
 from tillroll.operators.components import connected_components
 from tillroll.operators.near_text import within_one_edit
+from tillroll.operators.sizing import as_lookup
 from tillroll.sources.tables import materialize
 
 
@@ -33,7 +34,7 @@ def doubtful_emails(customers: DataFrame) -> DataFrame:
 
 
 def matches_by_name(customers: DataFrame) -> DataFrame:
-    """Match each record without an email to the one known person at its venue whose name is nearest, within one edit."""
+    """Match each record without an email to the one known person at its venue with the nearest name, if any."""
     named = customers.withColumn("name", full_name())
     unknown = named.where("email IS NULL")
     bearers = materialize(_name_bearers(named.where("email IS NOT NULL AND name IS NOT NULL")))
@@ -48,7 +49,7 @@ def matches_by_name(customers: DataFrame) -> DataFrame:
         .groupBy(*spot)
         .agg(F.min(F.struct("distance", "people", "person_key")).alias("nearest"))
     )
-    return unknown.join(materialize(nearest), spot, "left").selectExpr(
+    return unknown.join(as_lookup(nearest), spot, "left").selectExpr(
         "customer_key",
         "venue_key",
         "CASE WHEN nearest IS NULL THEN 'none' WHEN nearest.people = 1 THEN 'matched' ELSE 'ambiguous' END AS status",
@@ -67,7 +68,7 @@ def _name_bearers(known: DataFrame) -> DataFrame:
     borne = materialize(known.select("venue_key", "name", "person_key").distinct())
     several = borne.groupBy("venue_key", "person_key").count().where("count > 1")
     return (
-        borne.join(materialize(several), ["venue_key", "person_key"], "left")
+        borne.join(as_lookup(several), ["venue_key", "person_key"], "left")
         .groupBy("venue_key", "name", F.expr("if(count > 1, person_key, NULL) AS individual"))
         .agg(F.count("*").alias("people"), F.min("person_key").alias("person_key"))
         .drop("individual")
@@ -88,7 +89,7 @@ def clusters(customers: DataFrame) -> DataFrame:
         .agg(F.min("person_key").alias("hub"), F.max("person_key").alias("last"))
         .where("hub <> last")
     )
-    links = records.join(materialize(hubs), spot).where("person_key <> hub").select("person_key", "hub").distinct()
+    links = records.join(as_lookup(hubs), spot).where("person_key <> hub").select("person_key", "hub").distinct()
     components = connected_components(links).withColumnRenamed("node", "person_key")
     members = materialize(
         records.join(components, "person_key", "left").selectExpr(
@@ -100,4 +101,4 @@ def clusters(customers: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_records"),
         F.count_distinct("person_key").alias("cluster_people"),
     )
-    return members.join(materialize(sizes), "component").drop("component")
+    return members.join(as_lookup(sizes), "component").drop("component")

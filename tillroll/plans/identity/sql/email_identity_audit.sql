@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, count(*) OVER (PARTITION BY email, venue_key) AS at_venue, count(name) OVER (PARTITION BY email, name) AS uses
+    SELECT *, count(*) OVER (PARTITION BY email, venue_key) AS at_venue,
+           count(name) OVER (PARTITION BY email, name) AS uses
     FROM named_customers
     WHERE email IS NOT NULL
 )

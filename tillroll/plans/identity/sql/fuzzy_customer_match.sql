@@ -12,7 +12,8 @@ closest AS (
                         FOR i IN range(1, length(a) + 2)])
     QUALIFY distance = min(distance) OVER (PARTITION BY customer_key)
 )
-SELECT u.customer_key, venue_key, ['none', 'matched', 'ambiguous'][1 + least(count(DISTINCT c.person_key), 2)] AS status,
+SELECT u.customer_key, venue_key,
+       ['none', 'matched', 'ambiguous'][1 + least(count(DISTINCT c.person_key), 2)] AS status,
        min(distance) AS distance, count(DISTINCT c.person_key) AS candidate_people,
        IF(candidate_people = 1, min(c.person_key), NULL) AS matched_person_key
 FROM named_customers u LEFT JOIN closest c USING (customer_key)

@@ -1,8 +1,11 @@
 -- Each record passes its label on to linked records until no label can be lowered.
 WITH RECURSIVE ties AS (
-    SELECT customer_key, unnest([email, venue_key || ' ' || name]) AS tie, unnest(['email', 'name']) AS kind FROM named_customers
+    SELECT customer_key, unnest([email, venue_key || ' ' || name]) AS tie, unnest(['email', 'name']) AS kind
+    FROM named_customers
+),
+hubs AS (
+    SELECT customer_key AS spoke, min(customer_key) OVER (PARTITION BY kind, tie) AS hub FROM ties WHERE tie IS NOT NULL
 ),
-hubs AS (SELECT customer_key AS spoke, min(customer_key) OVER (PARTITION BY kind, tie) AS hub FROM ties WHERE tie IS NOT NULL),
 links(here, there) AS (SELECT spoke, hub FROM hubs UNION SELECT hub, spoke FROM hubs),
 labels(customer_key, cluster_key) USING KEY (customer_key) AS (
     SELECT customer_key, customer_key FROM dim_customer

@@ -5,6 +5,7 @@ months other than the current one. Only those months are rewritten.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
 
     rebuilt, stored, keys = materialize(rebuilt), commit.read(MART), arrivals.booking_keys(TRANSACTION_FEEDS)
     repriced = with_rate(stored, lookups.rates, "activity_date_local", "rate").where("rate IS DISTINCT FROM fx_rate")
-    changed = (rows.select("activity_month") for rows in (rebuilt, stored.join(keys, "booking_key", "left_semi"), repriced))
-    months = [month for (month,) in union_all(changed).distinct().collect()]
+    changed = (rebuilt, stored.join(keys, "booking_key", "left_semi"), repriced)
+    months = [month for (month,) in union_all(rows.select("activity_month") for rows in changed).distinct().collect()]
 
     before = stored.where(F.col("activity_month").isin(months))
     kept = in_dollars(before.join(keys, "booking_key", "left_anti"), lookups.rates)
@@ -62,24 +63,25 @@ def merge_mart(commit: Commit, feeds: Feeds) -> None:
 
     def current_rates() -> Warehouse:
         commit.append("rates_daily", feeds["rates_daily"])
-        return Warehouse(feeds.replacing(rates_daily=commit.read("rates_daily"))).storing("dim_fx_daily", write=commit.replace)
+        so_far = Warehouse(feeds.replacing(rates_daily=commit.read("rates_daily")))
+        return so_far.storing("dim_fx_daily", write=commit.replace)
 
-    arrivals, lookups = in_parallel(
-        feeds.spark, {"arrivals": lambda: Arrivals.logged(commit, tagged(feeds, TRANSACTION_FEEDS)), "rates": current_rates}
-    ).values()
+    log = partial(Arrivals.logged, commit, tagged(feeds, TRANSACTION_FEEDS))
+    arrivals, lookups = in_parallel(feeds.spark, {"arrivals": log, "rates": current_rates}).values()
     changes = _changed_totals(rewrite_months(commit, arrivals, lookups))
     commit.append("month_changes", changes.selectExpr(f"{commit.load} AS load_no", "*"))
 
 
 def _changed_totals(rewrite: Rewrite) -> DataFrame:
     sides = {"before": rewrite.before, "after": rewrite.after}
+    dollars = {side: F.expr(f"sum(net_takings_usd) FILTER (WHERE side = '{side}')") for side in sides}
     return (
         union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
         .where(F.col("activity_month").isin([month for month in rewrite.months if month != UNDATED]))
         .groupBy("venue_key", F.col("activity_month").alias("month"))
         .agg(
             *(F.expr(f"count_if(side = '{side}') AS bookings_{side}") for side in sides),
-            *(rounded_or_zero(F.expr(f"sum(if(side = '{side}', net_takings_usd, NULL))")).alias(f"usd_{side}") for side in sides),
+            *(rounded_or_zero(total).alias(f"usd_{side}") for side, total in dollars.items()),
         )
         .where("bookings_before <> bookings_after OR usd_before <> usd_after")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import drop_resent
-from tillroll.operators.sizing import broadcast_if_small
+from tillroll.operators.sizing import as_lookup
 from tillroll.plans.core.bookings import booking_arrivals
 from tillroll.plans.core.payments import ledger
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
@@ -30,7 +30,7 @@ def place_or_hold(commit: Commit, new_payments: DataFrame, new_bookings: DataFra
         {"payments": lambda: materialize(unplaced), "bookings": lambda: commit.append("known_bookings", new_bookings)},
     ).values()
 
-    found = commit.read("known_bookings").join(broadcast_if_small(candidates.select(key).distinct()), key, "left_semi")
+    found = commit.read("known_bookings").join(as_lookup(candidates.select(key).distinct()), key, "left_semi")
     placed = candidates.join(found, key, "left_semi").withColumn("placed_load", F.lit(commit.load))
     waiting = candidates.join(found, key, "left_anti")
     in_parallel(

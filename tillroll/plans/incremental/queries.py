@@ -89,7 +89,8 @@ def watermark_pull(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Pull reservation versions by per-operator watermarks, and show what the overlap window reread and missed."""
-    source, store = materialize(Warehouse.open(spark, data_dir, without=["operators"]).versions), _store(spark, output_dir)
+    source = materialize(Warehouse.open(spark, data_dir, without=["operators"]).versions)
+    store = _store(spark, output_dir)
     for number, cut in enumerate([*cuts, None], start=1):
         if not store.has_load(number):
             with store.begin(number) as commit:

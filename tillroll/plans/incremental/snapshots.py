@@ -9,13 +9,13 @@ _TICKET = ("site_no", "ticket_no")
 
 
 def versions_from_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Type-2 history from staged ticket snapshots: a version starts whenever a tracked value differs from the last look."""
+    """Type-2 history from staged ticket snapshots: a version starts whenever a tracked value has changed."""
     looks = snapshots.select(*_TICKET, "landed_at", *TRACKED).distinct()
-    changes = in_order(looks, _TICKET, ["landed_at"], {"before": PreviousRow(TRACKED)}, census=snapshots).where(
-        f"before IS DISTINCT FROM struct({', '.join(TRACKED)})"
-    )
+    compared = in_order(looks, _TICKET, ["landed_at"], {"before": PreviousRow(TRACKED)}, census=snapshots)
+    changes = compared.where(f"before IS DISTINCT FROM struct({', '.join(TRACKED)})").drop("before")
     numbering = {"version_no": RunningSum("one"), "after": NextRow(["landed_at"])}
-    return in_order(changes.selectExpr("*", "1 AS one"), _TICKET, ["landed_at"], numbering, census=snapshots).selectExpr(
+    versions = in_order(changes.selectExpr("*", "1 AS one"), _TICKET, ["landed_at"], numbering, census=snapshots)
+    return versions.selectExpr(
         *_TICKET,
         "version_no",
         "landed_at AS valid_from_utc",

@@ -1,7 +1,8 @@
 -- The mart's totals are worked out afresh from the rows landed by the end of each load.
 WITH known AS (
     SELECT load_no, md5(format('hopscotch|reservation|{}', reservation_key)) AS booking_key,
-           md5(format('hopscotch|operator|{}', operator_key)) AS venue_key, CAST(activity_start_local AS DATE) AS held_on, currency
+           md5(format('hopscotch|operator|{}', operator_key)) AS venue_key,
+           CAST(activity_start_local AS DATE) AS held_on, currency
     FROM stage_booking_versions JOIN load_periods ON landed_at < load_end
     QUALIFY row_number() OVER (PARTITION BY load_no, reservation_key ORDER BY version_seq DESC, landed_at DESC) = 1
     UNION ALL
@@ -32,7 +33,8 @@ totals AS (
     GROUP BY ALL
 ),
 previous AS (SELECT * REPLACE (load_no + 1 AS load_no) FROM totals)
-SELECT load_no, venue_key, month, coalesce(previous.bookings, 0) AS bookings_before, coalesce(totals.bookings, 0) AS bookings_after,
+SELECT load_no, venue_key, month, coalesce(previous.bookings, 0) AS bookings_before,
+       coalesce(totals.bookings, 0) AS bookings_after,
        coalesce(previous.usd, 0) AS usd_before, coalesce(totals.usd, 0) AS usd_after
 FROM totals FULL JOIN previous USING (load_no, venue_key, month)
 WHERE load_no IN (2, 3) AND (bookings_before != bookings_after OR usd_before != usd_after)

@@ -26,23 +26,29 @@ def pull(commit: Commit, visible: DataFrame, overlap: timedelta = OVERLAP) -> No
         reach = broadcast_if_small(marks.select("operator_key", (F.col("watermark") - overlap).alias("since")))
 
         def recent(rows: DataFrame) -> DataFrame:
-            return rows.join(reach, "operator_key", "left").where("(valid_from_utc >= since) IS NOT FALSE").select(*rows.columns)
+            reached = rows.join(reach, "operator_key", "left").where("(valid_from_utc >= since) IS NOT FALSE")
+            return reached.select(*rows.columns)
 
         taken = recent(visible)
         fresh = taken.join(recent(commit.read("versions")), _VERSION, "left_anti").select(*visible.columns)
         tallies.append(marks)
 
     stored = commit.append("versions", fresh)
-    tallies.append(stored.selectExpr("operator_key", "valid_from_utc AS watermark", "1 AS rows_loaded", "0 AS rows_taken"))
-    tallies.append(taken.selectExpr("operator_key", "0 AS rows_loaded", "1 AS rows_taken"))
-    advanced = union_all(tallies).groupBy("operator_key").agg(
-        F.max("watermark").alias("watermark"), *(F.sum(name).alias(name) for name in ("rows_loaded", "rows_taken"))
-    )
+    tallies += [
+        stored.selectExpr("operator_key", "1 AS rows_loaded", "0 AS rows_taken", "valid_from_utc AS watermark"),
+        taken.selectExpr("operator_key", "0 AS rows_loaded", "1 AS rows_taken"),
+    ]
+    totals = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_taken"))
+    advanced = union_all(tallies).groupBy("operator_key").agg(F.max("watermark").alias("watermark"), *totals)
     commit.replace("watermarks", advanced)
 
 
 def pull_summary(watermarks: DataFrame, source: DataFrame) -> DataFrame:
     """Per operator, the rows that pulls stored, took more than once, and missed for being later than the overlap."""
     return watermarks.join(source.groupBy("operator_key").count(), "operator_key").selectExpr(
-        "operator_key", "watermark", "rows_loaded", "rows_taken - rows_loaded AS rows_reread", "count - rows_loaded AS rows_missed"
+        "operator_key",
+        "watermark",
+        "rows_loaded",
+        "rows_taken - rows_loaded AS rows_reread",
+        "count - rows_loaded AS rows_missed",
     )

@@ -1,15 +1,15 @@
 """Coping with extracts whose columns change, one tenant at a time."""
 
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import Kind, parse
 from tillroll.operators.frames import union_all
 from tillroll.plans.ingest.extracts import ExtractError
+from tillroll.plans.staging.stages import parsed
 from tillroll.sources import files
 from tillroll.sources.csv_files import files_by_header, read_as_text, read_by_name
 from tillroll.sources.feeds import FEEDS
@@ -22,6 +22,9 @@ RESERVATION_SCHEMAS = {
     2: (*FEEDS["reservation_versions"].content, "landed_at", "channel"),
 }
 
+# A dash after a letter, as in site-3, separates; any other is a sign.
+_SITE_NUMBER = re.compile(r"((?<!\w)-)?\d+")
+
 
 def load_site_tickets(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:
     """Load each site's ticket extract unless it lacks an expected column, and report on every site.
@@ -30,11 +33,7 @@ def load_site_tickets(spark: SparkSession, extracts_dir: str, output_dir: str) -
     judged before any row is read. Added columns are kept in ``raw/tickets``; every difference goes to ``drift_events``.
     """
     expected = FEEDS["tickets"].content
-    site_of = {
-        path: int(re.findall(r"(?:(?<!\w)-)?\d+", entry)[0])
-        for entry in files.names_in(spark, extracts_dir)
-        for path in files.data_files(spark, f"{extracts_dir}/{entry}")
-    }
+    site_of = _sites_of_files(spark, extracts_dir)
     layouts = files_by_header(spark, list(site_of))
     events = {
         (site_of[path], "missing" if column in expected else "added", column)
@@ -43,32 +42,40 @@ def load_site_tickets(spark: SparkSession, extracts_dir: str, output_dir: str) -
         for path in paths
     }
     stopped = {site for site, change, _ in events if change == "missing"}
-    accepted = defaultdict(list, {tuple(expected): []})
+    accepted = {tuple(expected): []}
     for header, paths in layouts.items():
-        for path in paths:
-            if site_of[path] not in stopped:
-                accepted[header].append(path)
+        if sound := [path for path in paths if site_of[path] not in stopped]:
+            accepted[header] = sound
 
+    drift = literal_rows(spark, events, "site_no bigint, change string, column_name string")
     with TableStore(spark, output_dir).begin() as commit:
-        drift = commit.replace("drift_events", literal_rows(spark, events, "site_no bigint, change string, column_name string"))
+        commit.replace("drift_events", drift)
         loaded = commit.replace("raw/tickets", read_by_name(spark, accepted))
     return _site_report(literal_rows(spark, zip(set(site_of.values())), "site_no bigint"), drift, loaded)
 
 
+def _sites_of_files(spark: SparkSession, extracts_dir: str) -> dict[str, int]:
+    sites = {entry: int(_SITE_NUMBER.search(entry)[0]) for entry in files.names_in(spark, extracts_dir)}
+    paths = files.data_files(spark, extracts_dir)
+    return {path: next(sites[part] for part in reversed(path.split("/")) if part in sites) for path in paths}
+
+
 def _site_report(sites: DataFrame, drift: DataFrame, loaded: DataFrame) -> DataFrame:
-    def listed(change: str) -> str:
-        return f"nullif(array_join(sort_array(collect_set(if(change = '{change}', column_name, NULL))), ','), '')"
+    def listed(change: str) -> Column:
+        names = f"collect_set(column_name) FILTER (WHERE change = '{change}')"
+        return F.expr(f"nullif(array_join(sort_array({names}), ','), '') AS {change}_columns")
 
-    differences = drift.groupBy("site_no").agg(*(F.expr(f"{listed(change)} AS {change}_columns") for change in ("added", "missing")))
     volumes = loaded.groupBy(parse("site_no", Kind.LONG).alias("site_no")).agg(
         F.expr("count(*) AS loaded"), F.expr("count_if(outcome = 'WITHDRAWN') AS withdrawn")
     )
     return (
-        sites.join(differences, "site_no", "left")
+        sites.join(drift.groupBy("site_no").agg(listed("added"), listed("missing")), "site_no", "left")
         .join(volumes, "site_no", "left")
         .selectExpr(
             "site_no",
-            "CASE WHEN missing_columns IS NOT NULL THEN 'stopped' WHEN added_columns IS NOT NULL THEN 'drifted' ELSE 'ok' END AS status",
+            """CASE WHEN missing_columns IS NOT NULL THEN 'stopped'
+                    WHEN added_columns IS NOT NULL THEN 'drifted'
+                    ELSE 'ok' END AS status""",
             "added_columns",
             "missing_columns",
             "coalesce(loaded, 0) AS loaded_rows",
@@ -78,10 +85,10 @@ def _site_report(sites: DataFrame, drift: DataFrame, loaded: DataFrame) -> DataF
 
 
 def read_versioned(spark: SparkSession, extracts_dir: str, schemas: Mapping[int, Sequence[str]]) -> DataFrame:
-    """CSV files of several schema versions as one frame, each row labelled with the newest version its file satisfies."""
-    layouts = {tuple(columns): [] for columns in schemas.values()} | files_by_header(spark, files.data_files(spark, extracts_dir))
+    """CSV files of several schemas as one frame, each row labelled with the newest version that its file satisfies."""
+    delivered = files_by_header(spark, files.data_files(spark, extracts_dir))
     frames = []
-    for header, paths in layouts.items():
+    for header, paths in ({tuple(columns): [] for columns in schemas.values()} | delivered).items():
         satisfied = [version for version, columns in schemas.items() if set(columns) <= set(header)]
         if not satisfied:
             raise ExtractError(f"{paths[0]} has the columns of no known schema version")
@@ -91,9 +98,10 @@ def read_versioned(spark: SparkSession, extracts_dir: str, schemas: Mapping[int,
 
 def align_reservation_schemas(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:
     """Store reservation extracts of old and new schemas as one table, and record how far each operator has migrated."""
-    aligned = write_table(read_versioned(spark, extracts_dir, RESERVATION_SCHEMAS), output_dir, "raw/reservation_versions")
+    versions = read_versioned(spark, extracts_dir, RESERVATION_SCHEMAS)
+    aligned = write_table(versions, output_dir, "raw/reservation_versions")
     usage = (
-        aligned.withColumns({"operator_key": parse("operator_key", Kind.LONG), "landed_at": parse("landed_at", Kind.UTC)})
+        parsed(aligned, {"operator_key": Kind.LONG, "landed_at": Kind.UTC})
         .groupBy("operator_key", "schema_version")
         .agg(
             F.expr("count(*) AS n"),
@@ -102,6 +110,6 @@ def align_reservation_schemas(spark: SparkSession, extracts_dir: str, output_dir
             F.expr("min(landed_at) AS first_landed_at"),
             F.expr("max(landed_at) AS last_landed_at"),
         )
-        .withColumn("is_current", F.col("schema_version") == F.max("schema_version").over(Window.partitionBy("operator_key")))
+        .withColumn("is_current", F.expr("schema_version = max(schema_version) OVER (PARTITION BY operator_key)"))
     )
     return write_table(usage, output_dir, "tenant_schemas")

@@ -16,7 +16,7 @@ def _table(name: str) -> str:
 
 
 def land(commit: Commit, feeds: Feeds) -> None:
-    """Append a load's transactions as they are, repeated rows included, in folders by platform, table and landing date."""
+    """Append a load's transactions as they are, repeats included, in folders by platform, table and landing date."""
 
     def append(name: str) -> None:
         rows = feeds[name].selectExpr("*", f"{commit.load} AS load_no", "date(landed_at) AS load_date")
@@ -28,7 +28,9 @@ def land(commit: Commit, feeds: Feeds) -> None:
 def inventory(store: TableStore) -> DataFrame:
     """What each folder of the raw layer holds, and which load put it there."""
     landed = union_all(
-        store.read(_table(name)).selectExpr(f"'{FEEDS[name].platform}' AS platform", f"'{name}' AS tbl", "load_date", "load_no", "landed_at")
+        store.read(_table(name)).selectExpr(
+            f"'{FEEDS[name].platform}' AS platform", f"'{name}' AS tbl", "load_date", "load_no", "landed_at"
+        )
         for name in TRANSACTION_FEEDS
     )
     return landed.groupBy("platform", "tbl", "load_date", "load_no").agg(

@@ -22,7 +22,8 @@ WITH readings(tbl, venue_no, landed_at, given, readable) AS (
     FROM settlements s
 ),
 faults AS (
-    SELECT *, [name FOR name IN json_keys(readable) IF (given ->> name) IS NOT NULL AND (readable ->> name) IS NULL] AS bad
+    SELECT *, [name FOR name IN json_keys(readable) IF (given ->> name) IS NOT NULL AND (readable ->> name) IS NULL]
+               AS bad
     FROM readings
 ),
 judged AS (SELECT *, bool_or(bad != []) OVER (PARTITION BY tbl, venue_no, landed_at) AS rejected FROM faults)

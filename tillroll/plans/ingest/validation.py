@@ -33,14 +33,16 @@ def judge_deliveries(raw: DataFrame, name: str) -> DataFrame:
 
 
 def admit(commit: Commit, feeds: Feeds, names: Sequence[str]) -> DataFrame:
-    """Store each feed's sound deliveries under ``accepted/`` and the others, whole, under ``rejected/`` with a reason."""
+    """Store sound deliveries under ``accepted/`` and the others, whole and with a reason, under ``rejected/``."""
     deliveries = commit.replace("deliveries", union_all(judge_deliveries(feeds[name], name) for name in names))
     tables = {}
     for name in names:
         delivery = [FEEDS[name].venue_id, "landed_at"]
         rejected = broadcast_if_small(
             deliveries.where(f"tbl = '{name}' AND bad_rows > 0").selectExpr(
-                f"venue_no AS {delivery[0]}", "landed_at", "concat('unreadable ', array_join(bad_columns, ', ')) AS reason"
+                f"venue_no AS {delivery[0]}",
+                "landed_at",
+                "concat('unreadable ', array_join(bad_columns, ', ')) AS reason",
             )
         )
         tables[f"accepted/{name}"] = feeds[name].join(rejected, delivery, "left_anti")
@@ -51,12 +53,13 @@ def admit(commit: Commit, feeds: Feeds, names: Sequence[str]) -> DataFrame:
 
 def by_source(deliveries: DataFrame) -> DataFrame:
     """The verdicts on deliveries, added up per feed and venue."""
+    bad_columns = "array_distinct(flatten(collect_set(bad_columns)))"
     return deliveries.groupBy("tbl", "venue_no").agg(
         F.expr("count(*) AS deliveries"),
         F.expr("count_if(bad_rows > 0) AS rejected_deliveries"),
         F.expr("sum(bad_rows) AS bad_rows"),
         F.expr("sum(if(bad_rows = 0, delivered_rows, 0)) AS accepted_rows"),
         F.expr("sum(if(bad_rows > 0, delivered_rows, 0)) AS rejected_rows"),
-        F.expr("nullif(array_join(sort_array(array_distinct(flatten(collect_set(bad_columns)))), ','), '') AS bad_columns"),
+        F.expr(f"nullif(array_join(sort_array({bad_columns}), ','), '') AS bad_columns"),
         F.expr("min(landed_at) FILTER (WHERE bad_rows > 0) AS first_rejected_at"),
     )

@@ -27,7 +27,7 @@ def daily_demand(bookings: DataFrame) -> DataFrame:
 
 
 def forecast(demand: DataFrame, venues: DataFrame, start: date, days: int) -> DataFrame:
-    """Forecast some days from ``start`` for each venue with demand before it. Later demand is only shown as ``actual``."""
+    """Forecast some days from ``start`` for each venue with demand before it. Later demand only fills ``actual``."""
     first, last = (F.expr(f"DATE '{day}'") for day in (start, start + timedelta(days - 1)))
     own = Window.partitionBy("venue_key")
     series = materialize(
@@ -61,7 +61,7 @@ def _factor(weight: Column) -> Column:
 
 
 def _seasons(past: DataFrame) -> DataFrame:
-    """A factor per country and week of the year, smoothed over the neighbouring weeks and around the turn of the year."""
+    """A factor per country and week of the year, smoothed over neighbouring weeks, also around the turn of the year."""
     reach = SEASON_REACH_WEEKS
     return (
         past.groupBy("country", "week")

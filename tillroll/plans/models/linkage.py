@@ -43,7 +43,8 @@ _SHRINKAGE = 4.0
 def describe(customers: DataFrame, bookings: DataFrame, venues: DataFrame) -> DataFrame:
     """Each customer record with its name, its country, and its booking habits as sums over its ``bookings``."""
     sums = (F.expr(f"sum(CAST({habit} AS decimal(8,3))) AS {name}") for name, habit in _HABITS.items())
-    habits = bookings.where("activity_start_local IS NOT NULL").groupBy("customer_key").agg(F.count("*").alias("bookings"), *sums)
+    timed = bookings.where("activity_start_local IS NOT NULL")
+    habits = timed.groupBy("customer_key").agg(F.count("*").alias("bookings"), *sums)
     named = customers.select(
         *("customer_key", "platform", "venue_key", "person_key"),
         F.isnotnull("email").alias("has_email"),
@@ -54,7 +55,7 @@ def describe(customers: DataFrame, bookings: DataFrame, venues: DataFrame) -> Da
 
 
 def candidate_links(records: DataFrame) -> DataFrame:
-    """A row of features per record and ``candidate``. If the record has an email, ``label`` says whether it is theirs."""
+    """A row of features per record and ``candidate``. For a record with an email, ``label`` says if it is theirs."""
     named = records.where("name IS NOT NULL")
     people, surnames, spellings = materialize_all(
         _people(records),
@@ -68,7 +69,9 @@ def candidate_links(records: DataFrame) -> DataFrame:
         return f"double(all_{total} - if(candidate = person_key, coalesce({total}, 0), 0))"
 
     gaps = {
-        f"{habit}_gap": F.expr(f"abs(double({habit}) / bookings - try_divide({of_others(habit)}, {of_others('bookings')}))")
+        f"{habit}_gap": F.expr(
+            f"abs(double({habit}) / bookings - try_divide({of_others(habit)}, {of_others('bookings')}))"
+        )
         for habit in _HABITS
     }
     return (

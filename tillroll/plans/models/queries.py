@@ -28,7 +28,9 @@ def cancellation_risk_model(
     return cancellation.score(PipelineModel.load(path), later).select(*shown, "cancel_probability")
 
 
-def venue_demand_forecast(spark: SparkSession, data_dir: str, *, start: date = date(2025, 12, 1), days: int = 28) -> DataFrame:
+def venue_demand_forecast(
+    spark: SparkSession, data_dir: str, *, start: date = date(2025, 12, 1), days: int = 28
+) -> DataFrame:
     """Forecast each real venue's live bookings per day from the days before ``start``, beside what actually came."""
     warehouse = Warehouse.open(spark, data_dir)
     demand = forecast.daily_demand(at_real_venues(warehouse.bookings, warehouse.venues))

@@ -38,7 +38,8 @@ def habits(dollar_takings: DataFrame, as_of: date) -> DataFrame:
 
 def standardized(people: DataFrame) -> DataFrame:
     """Add each feature at mean 0 and variance 1; a feature that doesn't vary is 0."""
-    moments = people.selectExpr(*(f"array(round(avg({raw}), 9), round(stddev_pop({raw}), 9))" for raw in FEATURES.values())).first()
+    measured = (f"array(round(avg({raw}), 9), round(stddev_pop({raw}), 9))" for raw in FEATURES.values())
+    moments = people.selectExpr(*measured).first()
     scaled = {
         name: (F.expr(raw) - mean) / spread if spread else F.lit(0.0)
         for (name, raw), (mean, spread) in zip(FEATURES.items(), moments, strict=True)
@@ -67,4 +68,5 @@ def with_segment(people: DataFrame, segments: int) -> DataFrame:
 def centres(segmented: DataFrame) -> DataFrame:
     """Each segment's size and centre, both in standardized features and in plain units."""
     measures = (*FEATURES, "recency_days", "bookings", "net_takings_usd")
-    return segmented.groupBy("segment").agg(F.count("*").alias("people"), *(F.avg(name).alias(name) for name in measures))
+    means = (F.avg(name).alias(name) for name in measures)
+    return segmented.groupBy("segment").agg(F.count("*").alias("people"), *means)

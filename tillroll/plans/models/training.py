@@ -28,14 +28,18 @@ def weighted_cases(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     return cases.repartition(1 + distinct // _CASES_PER_TASK, *columns).sortWithinPartitions(*columns), total
 
 
-def fit_classifier(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], shrinkage: float) -> PipelineModel:
+def fit_classifier(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], shrinkage: float
+) -> PipelineModel:
     """Logistic regression of a 0 or 1 ``label``. ``shrinkage`` is the precision of each coefficient's prior."""
     cases, total = weighted_cases(rows, [*numbers, *categories, "label"])
     # Half a case of each outcome keeps the fit defined when the rows show only one, or there are none.
     prior = literal_rows(rows.sparkSession, [(0, 0.5), (1, 0.5)], "label int, weight double")
-    hashing = [FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=_HASHED_FEATURES)] if categories else []
+    hasher = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=_HASHED_FEATURES)
+    hashing = [hasher] if categories else []
     assembling = VectorAssembler(inputCols=[*numbers, *(step.getOutputCol() for step in hashing)], outputCol="features")
-    regression = LogisticRegression(weightCol="weight", regParam=shrinkage / (total + 1), standardization=False, maxIter=50)
+    penalty = shrinkage / (total + 1)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=50)
     return Pipeline(stages=[*hashing, assembling, regression]).fit(union_all([cases, prior]).fillna(0, list(numbers)))
 
 

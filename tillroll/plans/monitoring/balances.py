@@ -17,7 +17,8 @@ def backlog_by_day(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
     last_day = ledger.select(F.to_date(F.max("landed_at"))).scalar()
     spells = (
         ledger.join(arrivals, "booking_key", "left")
-        .withColumns({"since": F.to_date("landed_at"), "through": F.least(F.date_sub("booking_landed_at", 1), last_day)})
+        .withColumn("since", F.to_date("landed_at"))
+        .withColumn("through", F.least(F.date_sub("booking_landed_at", 1), last_day))
         .where("since <= through")
         .groupBy("platform", "currency", "since", "through")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))

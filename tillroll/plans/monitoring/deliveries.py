@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.clocks import seconds_between
 from tillroll.operators.frames import union_all
 from tillroll.sources.feeds import FEEDS, VENUE_FEEDS, Feeds
 
 QUIET_AFTER_HOURS = 168
+LAG_HOURS = (24, 72, 168)
 USUAL_WEEKS = 4
 UNUSUAL_FACTOR = 3
 SMALLEST_SPIKE = 10
@@ -27,7 +29,7 @@ def expected_sources(feeds: Feeds, names: Sequence[str]) -> DataFrame:
 
     def sources(venues: str) -> DataFrame:
         tables = [name for name in names if FEEDS[name].platform == FEEDS[venues].platform]
-        return feeds[venues].select(F.explode(F.lit(tables)).alias("tbl"), F.col(FEEDS[venues].venue_id).alias("venue_no"))
+        return feeds[venues].select(F.explode(F.lit(tables)), FEEDS[venues].venue_id).toDF("tbl", "venue_no")
 
     return union_all(map(sources, VENUE_FEEDS))
 
@@ -65,6 +67,25 @@ def volume_anomalies(landed: DataFrame) -> DataFrame:
         .withColumn("load_date", F.expr("date_add(day, 7 * weeks)"))
         .where(F.col("load_date").between(F.date_add("first_day", 7 * USUAL_WEEKS), last_day))
         .groupBy("tbl", "venue_no", "load_date")
-        .agg(F.expr("sum(if(weeks = 0, count, 0)) AS n"), F.expr(f"sum(if(weeks > 0, count, 0)) / {USUAL_WEEKS} AS usual"))
+        .agg(
+            F.expr("sum(if(weeks = 0, count, 0)) AS n"),
+            F.expr(f"sum(if(weeks > 0, count, 0)) / {USUAL_WEEKS} AS usual"),
+        )
         .withColumn("status", status)
     )
+
+
+def landing_lag(events: DataFrame, hours: Sequence[int] = LAG_HOURS) -> DataFrame:
+    """Per source, how many rows landed more than so many hours after ``happened_at``, and the longest such lag."""
+    lag = F.col("lag_seconds")
+    return (
+        events.withColumn("lag_seconds", seconds_between("happened_at", "landed_at"))
+        .groupBy("tbl", "venue_no")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(lag.isNull()).alias("untimed_rows"),
+            F.count_if(lag < 0).alias("early_rows"),
+            *(F.count_if(lag > 3600 * limit).alias(f"over_{limit}h_rows") for limit in hours),
+            F.max(lag).alias("longest_lag_seconds"),
+        )
+    )

@@ -19,7 +19,8 @@ def tenant_freshness(
 ) -> DataFrame:
     """The time since each venue last delivered each feed, to find the one that has gone quiet."""
     feeds, names = Feeds.in_folder(spark, data_dir), CUSTOMER_FEEDS + _DAILY_FEEDS
-    return deliveries.freshness(deliveries.landings(feeds, names), deliveries.expected_sources(feeds, names), quiet_after_hours)
+    expected = deliveries.expected_sources(feeds, names)
+    return deliveries.freshness(deliveries.landings(feeds, names), expected, quiet_after_hours)
 
 
 def tenant_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,14 @@ def tenant_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.volume_anomalies(deliveries.landings(Feeds.in_folder(spark, data_dir), _DAILY_FEEDS))
 
 
+def tenant_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each venue's versions and settlements take to first land, which shows how far back a pull must reach."""
+    warehouse = Warehouse.open(spark, data_dir, without=["operators"])
+    versions = warehouse.versions.selectExpr("'reservation_versions'", "operator_key", "valid_from_utc", "landed_at")
+    settlements = warehouse.settlements.selectExpr("'settlements'", "site_no", "paid_at_utc", "landed_at")
+    return deliveries.landing_lag(versions.union(settlements).toDF("tbl", "venue_no", "happened_at", "landed_at"))
+
+
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, value and age of payments waiting for their booking, day by day."""
     warehouse = Warehouse.open(spark, data_dir)
@@ -57,4 +66,5 @@ def fx_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir)
     calendar = warehouse.rate_calendar
     original = daily_rates(stages.rates(warehouse.feeds["rates_daily"], as_first_published=True), calendar)
-    return exchange.restatement_impact(warehouse.mart_booking_takings, broadcast_if_small(original, calendar.table_bytes))
+    lookup = broadcast_if_small(original, calendar.table_bytes)
+    return exchange.restatement_impact(warehouse.mart_booking_takings, lookup)

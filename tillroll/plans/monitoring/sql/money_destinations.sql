@@ -7,4 +7,5 @@ WITH routed AS (
     LEFT JOIN fct_payment p ON p.payment_key = l.payment_key AND p.landed_at = l.landed_at
     LEFT JOIN dim_venue v ON v.venue_key = p.venue_key
 )
-SELECT platform, currency, destination, count(*) AS payments, coalesce(sum(amount), 0) AS amount FROM routed GROUP BY ALL
+SELECT platform, currency, destination, count(*) AS payments, coalesce(sum(amount), 0) AS amount
+FROM routed GROUP BY ALL

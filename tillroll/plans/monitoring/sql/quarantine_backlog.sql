@@ -3,7 +3,8 @@ WITH dated AS (
     FROM payment_ledger LEFT JOIN booking_arrivals USING (booking_key)
 ),
 waiting AS (
-    SELECT *, since + CAST(unnest(range(least(CAST(booking_landed_at AS DATE), last_day + 1) - since)) AS INTEGER) AS backlog_date
+    SELECT *, since + CAST(unnest(range(least(CAST(booking_landed_at AS DATE), last_day + 1) - since)) AS INTEGER)
+               AS backlog_date
     FROM dated
 )
 SELECT backlog_date, platform, currency, count(*) AS payments, count(*) FILTER (since = backlog_date) AS new_payments,

@@ -6,7 +6,8 @@ WITH loaded AS (
     LEFT JOIN stage_settlements s ON s.site_no = b.site_no AND settle_no BETWEEN first_settle_no AND last_settle_no
     GROUP BY ALL
 )
-SELECT site_no, business_date, count(*) AS batches, count(*) FILTER (declared IS DISTINCT FROM total) AS mismatched_batches,
+SELECT site_no, business_date, count(*) AS batches,
+       count(*) FILTER (declared IS DISTINCT FROM total) AS mismatched_batches,
        CAST(sum(covered) AS BIGINT) AS settlement_rows, coalesce(sum(declared), 0) AS declared_total,
        sum(total) AS loaded_total, loaded_total - declared_total AS difference
 FROM loaded

@@ -5,7 +5,9 @@ WITH daily AS (
     GROUP BY ALL
 ),
 spans AS (SELECT tbl, venue_no, min(load_date) AS began, max(max(load_date)) OVER () AS ended FROM daily GROUP BY 1, 2),
-days AS (SELECT tbl, venue_no, began, began + CAST(unnest(range(ended - began + 1)) AS INTEGER) AS load_date FROM spans),
+days AS (
+    SELECT tbl, venue_no, began, began + CAST(unnest(range(ended - began + 1)) AS INTEGER) AS load_date FROM spans
+),
 series AS (SELECT *, coalesce(landed, 0) AS n FROM days LEFT JOIN daily USING (tbl, venue_no, load_date)),
 compared AS (
     SELECT *, (lag(n, 7) OVER w + lag(n, 14) OVER w + lag(n, 21) OVER w + lag(n, 28) OVER w) / 4 AS usual

@@ -17,7 +17,7 @@ from tillroll.sources.tables import output_folder, write_output, write_table
 def pseudonymize_customers(
     spark: SparkSession, data_dir: str, *, secret: str = "example-key", output_dir: str | None = None
 ) -> DataFrame:
-    """Give analysts customers with a keyed hash for an email and initials for names; the real ones go to ``restricted/``.
+    """Give analysts a keyed hash for each email and initials for names; the real ones go to a restricted table.
 
     The default secret is a public example. Pass your own for anything but a trial.
     """
@@ -42,7 +42,7 @@ def erase_people(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     }
     in_parallel(spark, {name: partial(write_table, rows, folder, name) for name, rows in tables.items()})
 
-    erased = erasure.erase(warehouse.feeds["erasure_requests"], folder)
+    erased = erasure.erase(warehouse.feeds["erasure_requests"], folder).read("erased_customers")
     customers, bookings = (spark.read.parquet(f"{folder}/core/{name}") for name in ("dim_customer", "fct_booking"))
     return (
         customers.join(erased.select("customer_key", "request_id"), "customer_key", "left")

@@ -1,4 +1,6 @@
-WITH requested AS (SELECT lower(trim(email, ' ')) AS address, min(request_id) AS request_id FROM erasure_requests GROUP BY 1)
+WITH requested AS (
+    SELECT lower(trim(email, ' ')) AS address, min(request_id) AS request_id FROM erasure_requests GROUP BY 1
+)
 SELECT customer_key, platform, venue_key,
        IF(request_id IS NULL, email, NULL) AS email,
        IF(request_id IS NULL, first_name, NULL) AS first_name,

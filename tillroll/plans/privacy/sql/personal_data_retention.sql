@@ -1,6 +1,7 @@
 WITH activity AS (
     SELECT c.customer_key, c.platform, c.venue_key, c.source_customer_id,
-           max(greatest(registered_at_utc, booked_at_utc, activity_start_utc)) AS last_seen, count(booking_key) AS bookings,
+           max(greatest(registered_at_utc, booked_at_utc, activity_start_utc)) AS last_seen,
+           count(booking_key) AS bookings,
            CAST(list_count([email, first_name, last_name]) AS INTEGER) AS fields_cleared
     FROM dim_customer c LEFT JOIN fct_booking USING (customer_key)
     GROUP BY ALL

@@ -6,7 +6,8 @@ pads AS (
     FROM secret
 )
 SELECT customer_key, platform, venue_key,
-       sha256((SELECT outer_pad FROM pads) || unhex(sha256((SELECT inner_pad FROM pads) || encode(email)))) AS match_key,
+       sha256((SELECT outer_pad FROM pads) || unhex(sha256((SELECT inner_pad FROM pads) || encode(email))))
+           AS match_key,
        IF(first_name != '', first_name[1] || '***', NULL) AS first_name_masked,
        IF(last_name != '', last_name[1] || '***', NULL) AS last_name_masked
 FROM dim_customer

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillroll.operators.frames import union_all
 from tillroll.plans.quality import evidence
 from tillroll.plans.warehouse import Warehouse
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
+from tillroll.session import in_parallel
 from tillroll.sources.tables import literal_rows
 
 STALE_AFTER_DAYS = 5
@@ -45,7 +47,11 @@ RELATIONSHIPS = (
 )
 
 TIMES = (
-    Check("booking has local activity time", evidence.bookings, "isnull(activity_start_utc) OR isnull(activity_start_local)"),
+    Check(
+        "booking has local activity time",
+        evidence.bookings,
+        "isnull(activity_start_utc) OR isnull(activity_start_local)",
+    ),
     Check("booked before activity", evidence.bookings, "activity_start_utc < booked_at_utc"),
     Check("cancelled after booked", evidence.bookings, "cancelled_at_utc < booked_at_utc"),
 )
@@ -107,12 +113,13 @@ def _findings(warehouse: Warehouse, checks: Sequence[Check]) -> list[DataFrame]:
     for check in checks:
         sharing[check.evidence].append(check)
 
-    def failing(rows: DataFrame, applied: list[Check]) -> DataFrame:
+    def failing(gather: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        rows = gather(warehouse)
         trace = ["booking_key"] if "booking_key" in rows.columns else []
-        counted = rows.selectExpr(*trace, *(f"bigint({check.failures}) AS `{check.name}`" for check in applied))
+        counted = rows.selectExpr(*trace, *(f"bigint({check.failures}) AS `{check.name}`" for check in sharing[gather]))
         return counted.unpivot(trace, None, "check_name", "failures").where("failures > 0")
 
-    return [failing(gather(warehouse), applied) for gather, applied in sharing.items()]
+    return list(in_parallel(warehouse.spark, {gather: partial(failing, gather) for gather in sharing}).values())
 
 
 def run(warehouse: Warehouse, checks: Sequence[Check] = SUITE) -> DataFrame:

@@ -59,7 +59,9 @@ def booking_claims(warehouse: Warehouse) -> DataFrame:
 
 def booking_parents(warehouse: Warehouse) -> DataFrame:
     """Each booking with what the venue and customer dimensions know of its keys."""
-    customer_venues = warehouse.dim_customer.selectExpr("customer_key", "true AS has_customer", "venue_key AS customer_venue")
+    customer_venues = warehouse.dim_customer.selectExpr(
+        "customer_key", "true AS has_customer", "venue_key AS customer_venue"
+    )
     return warehouse.bookings.join(customer_venues, "customer_key", "left").join(
         warehouse.venues.selectExpr("venue_key", "true AS has_venue"), "venue_key", "left"
     )

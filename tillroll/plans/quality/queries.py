@@ -1,6 +1,7 @@
 """Jobs that check the star schema. Test venues are checked like any other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.quality import checks, gate
 from tillroll.plans.quality.profile import column_profile
@@ -11,16 +12,20 @@ from tillroll.sources.tables import materialize, output_folder, write_output
 
 # The tables that several checks read, and their costly columns that none of them does.
 _SHARED_BY_CHECKS = ("dim_venue", "dim_fx_daily", "dim_customer", "bookings", "fct_booking_version", "ledger")
-_UNCHECKED = {"first_name", "last_name", "registered_at_utc", "person_key", "product", "party_size", "booked_at_local",
-              "cancelled_at_local", "lead_time_days", "method", "memo", "paid_at_utc"}
+_UNCHECKED = {
+    "dim_customer": ("source_customer_id", "first_name", "last_name", "registered_at_utc", "person_key"),
+    "bookings": ("product", "party_size", "booked_at_local", "cancelled_at_local", "lead_time_days"),
+    "fct_booking_version": ("valid_from_utc", "valid_to_utc", "party_size", "price_gross", "currency"),
+    "ledger": ("source_payment_id", "source_booking_id", "method", "memo", "paid_at_utc"),
+}
 
 
 def _for_checking_only(spark: SparkSession, data_dir: str) -> Warehouse:
     """The model with shared tables computed once and their unchecked columns left empty."""
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        blanked = (f"CAST(NULL AS {kind}) AS {column}" if column in _UNCHECKED else column for column, kind in rows.dtypes)
-        return materialize(rows.selectExpr(*blanked))
+        unchecked = (field for field in rows.schema if field.name in _UNCHECKED.get(name, ()))
+        return materialize(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unchecked}))
 
     return Warehouse.open(spark, data_dir).storing(*_SHARED_BY_CHECKS, write=write)
 
@@ -60,7 +65,9 @@ def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return write_output(gate.report(checks.run(_for_checking_only(spark, data_dir))), output_dir, "quality_report")
 
 
-def quality_gate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, enforce: bool = False) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, enforce: bool = False
+) -> DataFrame:
     """Say whether the stored check results allow publishing; with ``enforce``, raise an error if they don't."""
     results = quality_report(spark, data_dir, output_dir=output_dir)
     if enforce:

@@ -13,5 +13,6 @@ FROM (VALUES
     ('money', ['collections positive, refunds negative', 'refunds do not exceed collections',
                'apex: money collected = ticket value', 'hopscotch: live booking with no refund nets to price',
                'no money lost between staging and core']),
-    ('warnings', ['payments quarantined (booking not in extract)', 'customers with no usable email (cannot be matched)'])
+    ('warnings', ['payments quarantined (booking not in extract)',
+                  'customers with no usable email (cannot be matched)'])
 ) families(family, names)

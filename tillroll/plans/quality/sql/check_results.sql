@@ -7,7 +7,8 @@ WITH whole_tables AS (
                 'customers with no usable email (cannot be matched)': count(*) - count(email)} FROM dim_customer
     UNION ALL
     SELECT MAP {'dim_fx_daily key unique': count(*) - count(DISTINCT concat(rate_date, currency)),
-                'FX rate not stale (carried > 5 days)': count(*) FILTER (published_on + 5 < rate_date)} FROM dim_fx_daily
+                'FX rate not stale (carried > 5 days)': count(*) FILTER (published_on + 5 < rate_date)}
+    FROM dim_fx_daily
     UNION ALL
     SELECT MAP {'payments quarantined (booking not in extract)': count(*)} FROM orphan_payments
     UNION ALL

@@ -7,7 +7,8 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (
             COLUMNS(* EXCLUDE (reservation_key, version_seq, operator_key, patron_key, landed_at))))
     UNION ALL SELECT 'tickets', column_name, value FROM tickets
-        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (site_no, ticket_no, profile_no, landed_at))))
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+            COLUMNS(* EXCLUDE (site_no, ticket_no, profile_no, landed_at))))
     UNION ALL SELECT 'money_movements', column_name, value FROM money_movements
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (movement_key, reservation_key, landed_at))))
     UNION ALL SELECT 'settlements', column_name, value FROM settlements

@@ -93,7 +93,9 @@ def payments_with_version(payments: DataFrame, states: DataFrame, census: DataFr
     timeline = union_all(
         [
             states.where("valid_from_utc IS NOT NULL").select(
-                "booking_key", F.col("valid_from_utc").alias("time"), _version("is_cancelled", "price_gross").alias("begun")
+                "booking_key",
+                F.col("valid_from_utc").alias("time"),
+                _version("is_cancelled", "price_gross").alias("begun"),
             ),
             payments.selectExpr("booking_key", "paid_at_utc AS time", "payment_key", "landed_at", "amount"),
         ]
@@ -134,8 +136,9 @@ def amendments(versions: DataFrame, census: DataFrame | None = None) -> DataFram
         "moved_seconds": seconds_between("before.activity_start_utc", "activity_start_utc"),
     }
     shown = ("reservation_key", *VERSION_ORDER, "operator_key", "valid_from_utc")
+    compared = versions.select(*shown, *AMENDABLE)
     return (
-        in_order(versions.select(*shown, *AMENDABLE), shown[:1], VERSION_ORDER, {"before": PreviousRow(AMENDABLE)}, census)
+        in_order(compared, ["reservation_key"], VERSION_ORDER, {"before": PreviousRow(AMENDABLE)}, census)
         .where("before IS NOT NULL")
         .withColumns(differences)
         .select(*shown, *differences)

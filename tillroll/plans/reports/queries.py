@@ -32,7 +32,7 @@ def monthly_net_takings(spark: SparkSession, data_dir: str, *, year: int = REPOR
 def monthly_takings_pivot(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Export monthly takings with a row per venue and a column per month; ``position`` is the row's place in the file."""
+    """Export monthly takings with a row per venue and a column per month; ``position`` is its place in the file."""
     wide = _exported("monthly_takings_pivot", Warehouse.open(spark, data_dir), year, output_dir)
     plain_names = {month: f"m_{month.replace('-', '_')}" for month in wide.columns[2:]}
     position = F.row_number().over(Window.orderBy(*takings.venue_order()))
@@ -65,6 +65,11 @@ def money_vs_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return takings.money_patterns(Warehouse.open(spark, data_dir).dollar_takings)
 
 
+def month_boundary_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takings, over all years, that a report kept in UTC would put into another month than the venue does."""
+    return takings.across_month_boundaries(Warehouse.open(spark, data_dir).dollar_takings)
+
+
 def cancellation_rate(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,6 +103,12 @@ def shared_customers(
     return _exported("shared_customers", Warehouse.open(spark, data_dir), year, output_dir)
 
 
+def email_match_coverage(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
+    """How many of each venue's bookings lack an email to match on, and so how far shared-customer counts may be low."""
+    warehouse = Warehouse.open(spark, data_dir)
+    return people.match_coverage(bookings_of_year(warehouse.fct_booking, warehouse.venues, year))
+
+
 def venue_overlap(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Which venues draw on the same people, scored by the Jaccard index of their customers."""
     warehouse = Warehouse.open(spark, data_dir)
@@ -107,7 +118,8 @@ def venue_overlap(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 def top_people_by_venue(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, top: int = 10) -> DataFrame:
     """The people who brought each venue the most net dollars."""
     warehouse = Warehouse.open(spark, data_dir)
-    return people.top_spenders(with_person(takings_of_year(warehouse.dollar_takings, year), warehouse.dim_customer), top)
+    spending = with_person(takings_of_year(warehouse.dollar_takings, year), warehouse.dim_customer)
+    return people.top_spenders(spending, top)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +159,8 @@ def report_export(
     folder = output_folder(spark, output_dir)
     paths = answers.export(refresh_core(Warehouse.open(spark, data_dir), folder), f"{folder}/answers", year)
     return union_all(
-        read_report(spark, path).selectExpr(f"'{name}' AS report", "position", "array_join(fields, '|') AS field_values")
+        read_report(spark, path).select(
+            F.lit(name).alias("report"), "position", F.array_join("fields", "|").alias("field_values")
+        )
         for name, path in paths.items()
     )

@@ -4,7 +4,8 @@ WITH visits AS (
     WHERE is_test = false AND is_cancelled = false AND person_key IS NOT NULL AND activity_date_local IS NOT NULL
 ),
 active AS (
-    SELECT strftime(began, '%Y-%m') AS cohort_month, CAST(date_diff('month', began, visited) AS INTEGER) AS months_since,
+    SELECT strftime(began, '%Y-%m') AS cohort_month,
+           CAST(date_diff('month', began, visited) AS INTEGER) AS months_since,
            count(DISTINCT person_key) AS people
     FROM visits
     GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH running AS (
     SELECT payment_key, landed_at, booking_key, paid_at_utc, amount,
-           sum(coalesce(amount, 0)) OVER (PARTITION BY booking_key ORDER BY paid_at_utc NULLS LAST, payment_key, landed_at) AS paid
+           sum(coalesce(amount, 0))
+               OVER (PARTITION BY booking_key ORDER BY paid_at_utc NULLS LAST, payment_key, landed_at) AS paid
     FROM fct_payment
 )
 SELECT p.* EXCLUDE (paid), version_no, is_cancelled, price_gross, CAST(paid AS DECIMAL(18, 2)) AS paid_to_date,

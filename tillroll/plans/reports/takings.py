@@ -76,7 +76,8 @@ def rolling_by_day(mart: DataFrame, year: int) -> DataFrame:
     return (
         series.withColumns({"is_reported": is_reported, **totals})
         .where("is_reported")
-        .select("venue_key", "activity_date", "bookings", *(money.rounded_or_zero(F.col(name)).alias(name) for name in totals))
+        .withColumns({name: money.rounded_or_zero(F.col(name)) for name in totals})
+        .select("venue_key", "activity_date", "bookings", *totals)
     )
 
 
@@ -138,3 +139,16 @@ def money_patterns(dollar_takings: DataFrame) -> DataFrame:
             money.rounded(F.sum("net_takings_usd")).alias("net_takings_usd"),
         )
     )
+
+
+def across_month_boundaries(dollar_takings: DataFrame) -> DataFrame:
+    """The bookings and dollars that fall into one month on the venue's clock and into another in UTC."""
+    return (
+        dollar_takings.where("NOT is_test AND month(activity_start_utc) <> month(activity_start_local)")
+        .groupBy(
+            "venue_key",
+            month_of("activity_start_local").alias("local_month"),
+            month_of("activity_start_utc").alias("utc_month"),
+        )
+        .agg(F.count("*").alias("bookings"), money.rounded_or_zero(F.sum("net_takings_usd")).alias("net_takings_usd"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.clocks import month_of, seconds_between
 from tillroll.operators.frames import at_grains
 
-# 2^14 registers give a standard error of 0.8%, at 8 kB per sketch at most.
+# 2^14 registers give a standard error of 0.8%, at 16 kB per sketch at most.
 SKETCH_LOG_REGISTERS = 14
 
 # A quantile's rank is off by at most one part in this many.
@@ -36,7 +36,10 @@ def people_estimates(sketches: DataFrame) -> DataFrame:
     return (
         at_grains(sketches, PEOPLE_GRAINS)
         .groupBy("grain", *PEOPLE_GRAINS["venue_month"])
-        .agg(F.sum("bookings").alias("bookings"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("approx_people"))
+        .agg(
+            F.sum("bookings").alias("bookings"),
+            F.hll_sketch_estimate(F.hll_union_agg("people")).alias("approx_people"),
+        )
     )
 
 

@@ -3,7 +3,8 @@ WITH delivered AS (
            json_merge_patch(to_json(r), '{"landed_at": null}') AS content
     FROM reservation_versions r
     UNION ALL
-    SELECT 'settlements', concat(site_no, '-', settle_no), landed_at, json_merge_patch(to_json(s), '{"landed_at": null}')
+    SELECT 'settlements', concat(site_no, '-', settle_no), landed_at,
+           json_merge_patch(to_json(s), '{"landed_at": null}')
     FROM settlements s
 ),
 disputed AS (

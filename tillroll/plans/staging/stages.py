@@ -1,12 +1,14 @@
 """One function per raw feed. With ``strict``, an unreadable number or time fails the job instead of becoming null."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clocks import known_zone, to_local, to_utc
-from tillroll.functions.parsing import parse
+from tillroll.functions.parsing import Kind, must_be_readable, parse
 from tillroll.functions.personal import PLACEHOLDER_EMAILS, usable_email
 from tillroll.operators.dedup import drop_resent
 from tillroll.operators.frames import union_all
@@ -16,9 +18,16 @@ from tillroll.sources.feeds import FEEDS, NATURAL_KEYS, lineage_of
 REPORTING_CURRENCY = "USD"
 
 
+def parsed(rows: DataFrame, kinds: Mapping[str, Kind], strict: bool = False) -> DataFrame:
+    """Rows with some text columns read in place."""
+    if strict and kinds:
+        rows = rows.where(reduce(and_, (must_be_readable(name, kind) for name, kind in kinds.items())))
+    return rows.withColumns({name: parse(name, kind) for name, kind in kinds.items()})
+
+
 def typed(raw: DataFrame, feed: str, strict: bool = False) -> DataFrame:
     """A feed's rows with each number and time column read in place."""
-    return raw.withColumns({name: parse(name, kind, strict) for name, kind in FEEDS[feed].typed.items()})
+    return parsed(raw, FEEDS[feed].typed, strict)
 
 
 def first_arrivals(raw: DataFrame, feed: str) -> DataFrame:

@@ -48,8 +48,11 @@ class Warehouse:
 
     def storing(self, *names: str, write: Callable[[str, DataFrame], DataFrame] | None = None) -> Warehouse:
         """Write some tables side by side, by default as interim results, and return the model that reads them."""
-        write = write or (lambda _, rows: materialize(rows))
-        copies = in_parallel(self.spark, {name: partial(write, name, getattr(self, name)) for name in names})
+
+        def store(name: str) -> DataFrame:
+            return write(name, getattr(self, name)) if write else materialize(getattr(self, name))
+
+        copies = in_parallel(self.spark, {name: partial(store, name) for name in names})
         return replace(self, stored={**self.stored, **copies})
 
     def delivered_keys(self, key: str, *feeds: str) -> DataFrame:
@@ -193,13 +196,15 @@ class Warehouse:
         platforms = {}
         for platform, records in {RESERVATION_PLATFORM: self.patrons, TICKET_PLATFORM: self.profiles}.items():
             people = with_keys(records, platform, "customer_key").withColumn("person_key", person_key())
-            platforms[platform] = bookings.with_person(self._platform_bookings[platform], people, CUSTOMER_IDS[platform])
+            booked = self._platform_bookings[platform]
+            platforms[platform] = bookings.with_person(booked, people, CUSTOMER_IDS[platform])
         return shaped_as("fct_booking", bookings.conformed_bookings(platforms))
 
     @cached_property
     def fct_booking_version(self) -> DataFrame:
         real = bookings.reservation_history(self.versions, census=self.feeds["reservation_versions"])
-        return union_all(shaped_as("fct_booking_version", rows) for rows in (real, bookings.ticket_history(self.tickets)))
+        inferred = bookings.ticket_history(self.tickets)
+        return union_all(shaped_as("fct_booking_version", rows) for rows in (real, inferred))
 
     @cached_property
     def fct_payment(self) -> DataFrame:

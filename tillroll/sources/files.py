@@ -2,17 +2,22 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return _java(spark, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    located = _hadoop(spark, "fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -21,9 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    file_system, located = _locate(spark, path)
-    return file_system.getFileStatus(located).getLen()
+def input_bytes(rows: DataFrame, most_files: int) -> int | None:
+    """The size of the files that a DataFrame reads; None if it reads none, or too many to be worth measuring."""
+    uris = rows._jdf.inputFiles()
+    if not 0 < len(uris) <= most_files:
+        return None
+    places = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(located).getLen() for file_system, located in places)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -37,16 +46,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The file at ``path``, or every file below it if it is a folder."""
-    file_system, located = _locate(spark, path)
-    if file_system.getFileStatus(located).isFile():
-        return [path]
-    return [file for name in names_in(spark, path) for file in data_files(spark, f"{path}/{name}")]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return sorted(map(unquote, listing.inputFiles()))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
     file_system, located = _locate(spark, path)
-    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(located)
+    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(file_system.getConf()).getCodec(located)
     stream = file_system.open(located)
     text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
     with closing(_java(spark, "java.io.BufferedReader")(text)) as reader:
@@ -56,25 +63,24 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 def move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
     """Put a finished file in place in one step. Fails if the target exists, unless it may be replaced."""
     file_system, located = _locate(spark, source)
-    rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+    rename = _hadoop(spark, "fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if replace else rename.NONE
-    context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    context = _hadoop(spark, "fs.FileContext").getFileContext(file_system.getUri(), file_system.getConf())
     context.rename(located, _locate(spark, target)[1], options)
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small file over a target, which readers see either as it was or whole."""
     with temporary_folder(spark, target.rpartition("/")[0]) as folder:
-        draft = f"{folder}/draft"
-        settings = spark._jsc.hadoopConfiguration()
-        _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*_locate(spark, source), *_locate(spark, draft), False, settings)
+        draft, settings = f"{folder}/draft", spark._jsc.hadoopConfiguration()
+        _hadoop(spark, "fs.FileUtil").copy(*_locate(spark, source), *_locate(spark, draft), False, settings)
         move(spark, draft, target, replace=True)
 
 
 def write_new(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. Fails if it exists."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    draft = fresh_path(path.rpartition("/")[0], "_draft")
     file_system, located = _locate(spark, draft)
     with closing(file_system.create(located, False)) as stream:
         stream.write(bytearray(text.encode()))

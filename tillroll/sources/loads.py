@@ -7,6 +7,7 @@ from itertools import pairwise
 
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.store import Commit, TableStore
+from tillroll.sources.tables import interim_scope
 
 # By default, history is replayed as a backfill followed by two monthly loads.
 LOAD_CUTS = (date(2025, 12, 1), date(2026, 1, 1))
@@ -30,6 +31,6 @@ def apply_loads(merge: Merge, store: TableStore, loads: Sequence[Load]) -> Table
     """Merge each load into a store as one commit. A load that is already complete there is skipped."""
     for load in loads:
         if not store.has_load(load.number):
-            with store.begin(load.number) as commit:
+            with interim_scope(store.spark), store.begin(load.number) as commit:
                 merge(commit, load.feeds)
     return store

@@ -35,8 +35,8 @@ class _Tables:
         scan = self.spark.read.schema(table["schema"]).parquet
         folders = {f"{self.root}/{folder}": partitions for folder, partitions in table["folders"].items()}
         if column := table.get("partitioned_by"):
-            parts = (scan(path) if live is None else scan(path).where(F.col(column).isin(live)) for path, live in folders.items())
-            return reduce(DataFrame.unionByName, parts)
+            in_use = {path: "true" if live is None else F.col(column).isin(live) for path, live in folders.items()}
+            return reduce(DataFrame.unionByName, (scan(path).where(live) for path, live in in_use.items()))
         rows = scan(*folders)
         if "keys" not in table:
             return rows
@@ -106,7 +106,8 @@ class Commit(_Tables):
 
     def append(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Add these rows to the table."""
-        return self._list(name, self._write(name, rows, partitioned_by), self._folders(name), partitioned_by=partitioned_by)
+        written = self._write(name, rows, partitioned_by)
+        return self._list(name, written, self._folders(name), partitioned_by=partitioned_by)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
         """Let these rows take the place of all stored rows with their keys or with ``removed`` ones."""
@@ -114,7 +115,8 @@ class Commit(_Tables):
         if removed is not None:
             changes = changes.unionByName(removed.selectExpr(*keys, "true AS _removed"), allowMissingColumns=True)
         written = self._write(name, changes.withColumn("_commit", F.lit(self.number)))
-        return self._list(name, written, self._folders(name), keys=list(keys)).where("NOT _removed").select(*rows.columns)
+        self._list(name, written, self._folders(name), keys=list(keys))
+        return written.where("NOT _removed").drop("_commit", "_removed")
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, cleared: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole of their partitions, and empty the ``cleared`` partitions that they don't fill."""
@@ -138,7 +140,9 @@ class Commit(_Tables):
     def _write(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         return write_table(rows, self.folder, name, [partitioned_by] if partitioned_by else [], reader=self.spark)
 
-    def _list(self, name: str, written: DataFrame, kept: dict, partitions: list[str] | None = None, **layout) -> DataFrame:
+    def _list(
+        self, name: str, written: DataFrame, kept: dict, partitions: list[str] | None = None, **layout
+    ) -> DataFrame:
         folders = {**kept, f"{self.folder.rpartition('/')[2]}/{name}": partitions}
         self.tables[name] = {"schema": written.schema.toDDL(), "folders": folders, **layout}
         return written

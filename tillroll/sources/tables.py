@@ -2,7 +2,9 @@
 
 import json
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from tillroll.session import in_parallel
 from tillroll.sources import files
 
 _DRAFTS = "_drafts"
+_interim_folder: ContextVar[str | None] = ContextVar("interim_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,14 +60,14 @@ def rewrite_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rewritten
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table, first completing it if a rewrite of it was cut short."""
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Read a table, first completing it if a rewrite of it was cut short. None if it has no files."""
     path, draft_path = f"{folder}/{name}", f"{folder}/{_DRAFTS}/{name}"
     if files.exists(spark, f"{draft_path}/_SUCCESS") and not files.exists(spark, f"{path}/_SUCCESS"):
         draft = spark.read.parquet(draft_path)
         if not draft.isEmpty():
             return write_table(draft, folder, name)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if files.names_in(spark, path) else None
 
 
 def write_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -72,15 +75,27 @@ def write_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFram
     return write_table(rows, output_folder(rows.sparkSession, output_dir), name)
 
 
+@contextmanager
+def interim_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside a ``with`` block when it ends, instead of when the application does."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _interim_folder.set(folder)
+        try:
+            yield
+        finally:
+            _interim_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. They lie in the shared folder, so losing executors costs nothing."""
     spark = rows.sparkSession
-    return write_table(rows, files.session_folder(spark, shared_folder(spark)), "rows")
+    parent = _interim_folder.get() or files.session_folder(spark, shared_folder(spark))
+    return write_table(rows, files.fresh_path(parent, "result"), "rows")
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several independent frames side by side."""
-    writes = {str(place): partial(materialize, rows) for place, rows in enumerate(frames)}
+    writes = {place: partial(materialize, rows) for place, rows in enumerate(frames)}
     return list(in_parallel(frames[0].sparkSession, writes).values())
 
 

@@ -16,7 +16,11 @@ from tillroll.streaming import flows, runner
 
 
 def _caught_up(
-    flow: Callable[[Feeds], runner.Flow], streamed: Sequence[str], spark: SparkSession, data_dir: str, output_dir: str | None
+    flow: Callable[[Feeds], runner.Flow],
+    streamed: Sequence[str],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
 ) -> TableStore:
     store = TableStore(spark, output_folder(spark, output_dir))
     runner.start(flow(runner.replayed(spark, data_dir, streamed, f"{store.root}/landing")), store).awaitTermination()
@@ -30,11 +34,12 @@ def stream_settlement_dedup(spark: SparkSession, data_dir: str, *, output_dir: s
 
 def stream_booking_state(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep each reservation's current state as versions arrive late, twice or out of order."""
-    return _caught_up(flows.reservation_states, ["reservation_versions"], spark, data_dir, output_dir).read("reservations")
+    store = _caught_up(flows.reservation_states, ["reservation_versions"], spark, data_dir, output_dir)
+    return store.read("reservations")
 
 
 def stream_payment_placement(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Match money movements to reservations as both stream in, quarantining a movement until its reservation shows up."""
+    """Match money movements to reservations as both stream in, holding each until its reservation shows up."""
     streamed = ["reservation_versions", "money_movements"]
     return flows.placement_report(_caught_up(flows.payment_placement, streamed, spark, data_dir, output_dir))
 
@@ -54,4 +59,5 @@ def stream_monthly_takings(
 
 def stream_delivery_spells(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Split each operator's feed into spells of delivery, so that the gaps between them show outages."""
-    return _caught_up(flows.delivery_spells, ["reservation_versions"], spark, data_dir, output_dir).read("delivery_spells")
+    store = _caught_up(flows.delivery_spells, ["reservation_versions"], spark, data_dir, output_dir)
+    return store.read("delivery_spells")

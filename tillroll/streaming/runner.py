@@ -6,7 +6,6 @@ from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import in_parallel, temporary_settings
@@ -14,13 +13,10 @@ from tillroll.sources import files
 from tillroll.sources.feeds import FEEDS, Feeds
 from tillroll.sources.loads import LOAD_CUTS
 from tillroll.sources.store import Commit, TableStore
+from tillroll.sources.tables import interim_scope
 
-# State is never evicted, so it is kept on disk. These apply unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_REPLAY_BATCHES = len(LOAD_CUTS) + 1
 
 
 @dataclass(frozen=True)
@@ -49,34 +45,51 @@ def start(flow: Flow, store: TableStore, every: str | None = None) -> StreamingQ
             # The batch must still be evaluated for Spark's own state to catch up.
             batch.write.format("noop").mode("append").save()
             return
-        with store.begin(number) as commit:
+        with interim_scope(store.spark), store.begin(number) as commit:
             flow.merge(commit, batch)
 
     writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if store.spark.conf.get(name, None) is None}
-    with temporary_settings(store.spark, unset):
+    with temporary_settings(store.spark, _state_settings(store.spark)):
         return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Unless the session has chosen otherwise, state is kept on disk, since it is never evicted, and on every core."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def replayed(spark: SparkSession, data_dir: str, names: Sequence[str], landing_dir: str) -> Feeds:
     """The feeds in a folder, with the named ones as streams of a few batches.
 
     A feed of many files is streamed where it lies. Any other is first copied to ``landing_dir``, split by landing date.
     """
-    feeds, batches = Feeds.in_folder(spark, data_dir), len(LOAD_CUTS) + 1
+    feeds = Feeds.in_folder(spark, data_dir)
 
     def as_stream(name: str) -> DataFrame:
-        folder, count = f"{data_dir}/{name}.parquet", len(feeds[name].inputFiles())
-        if count < batches:
+        folder = f"{data_dir}/{name}.parquet"
+        count = len(files.data_files(spark, folder))
+        if count < _REPLAY_BATCHES:
             folder = f"{landing_dir}/{name}"
-            if not files.exists(spark, f"{folder}/_SUCCESS"):
-                load = sum((F.col("landed_at") >= F.expr(f"TIMESTAMP_NTZ '{cut}'")).cast("int") for cut in LOAD_CUTS) + 1
-                feeds[name].withColumn("load", load).write.mode("overwrite").partitionBy("load").parquet(folder)
-            count = len(files.data_files(spark, folder))
-        if count == 0:
-            # Without a single file the stream would run no batch and create no tables.
-            feeds[name].write.mode("append").parquet(folder)
-        return read_stream(spark, name, folder, ceil(max(count, 1) / batches))
+            count = _land_by_load(feeds[name], folder)
+        return read_stream(spark, name, folder, ceil(count / _REPLAY_BATCHES))
 
     return feeds.replacing(**in_parallel(spark, {name: partial(as_stream, name) for name in names}))
+
+
+def _land_by_load(rows: DataFrame, folder: str) -> int:
+    """Write rows as separate files for each load, unless an earlier run has, and count the files."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        load = " + ".join(["1", *(f"int(landed_at >= TIMESTAMP_NTZ '{cut}')" for cut in LOAD_CUTS)])
+        rows.selectExpr("*", f"{load} AS load").write.mode("overwrite").partitionBy("load").parquet(folder)
+    if not files.names_in(spark, folder):
+        # Without a single file the stream would run no batch and create no tables.
+        rows.limit(0).write.mode("append").parquet(folder)
+    return len(files.data_files(spark, folder))
