@@ -25,8 +25,10 @@ def within_one_edit(wanted: DataFrame, known: DataFrame, scope: Sequence[str], t
     # At the last cut there is no character to frame. Hashes skip a null, so that key is the whole text.
     frame = f"{before}, if(cut < length({text}), {after}, NULL)"
     lookups = filed(wanted, frame, f"{before}, substr({text}, cut + 1)", f"concat({before}, {after})")
+    # Spark sizes both sides as they were before exploding, so it must not be left to broadcast one.
+    index = filed(known, frame).selectExpr("filed_under", f"{text} AS match").hint("merge")
     return (
-        lookups.join(filed(known, frame).selectExpr("filed_under", f"{text} AS match"), "filed_under")
+        lookups.join(index, "filed_under")
         .drop("filed_under")
         .distinct()
         .withColumn("distance", F.levenshtein(text, "match", 1))

@@ -27,10 +27,12 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame, known_bytes: int | None = None) -> DataFrame:
     """Mark a lookup table for broadcast if its files, or ``known_bytes``, are under the limit.
 
-    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits. ``known_bytes`` is for
+    tables that are larger than their files, which Spark would underestimate too.
     """
-    fits = is_small(rows) if known_bytes is None else known_bytes <= small_table_bytes(rows.sparkSession)
-    return F.broadcast(rows) if fits else rows
+    if known_bytes is None:
+        return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if known_bytes <= small_table_bytes(rows.sparkSession) else rows.hint("merge")
 
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.calendar import fill_days
 from tillroll.sources.tables import materialize
 
-LEVEL_HALF_LIFE_DAYS = 56
+LEVEL_HALF_LIFE_DAYS = 28
 SEASON_REACH_WEEKS = 6
 _WEEKS = 52
 

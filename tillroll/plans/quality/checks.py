@@ -116,8 +116,13 @@ def _findings(warehouse: Warehouse, checks: Sequence[Check]) -> list[DataFrame]:
     def failing(gather: Callable[[Warehouse], DataFrame]) -> DataFrame:
         rows = gather(warehouse)
         trace = ["booking_key"] if "booking_key" in rows.columns else []
-        counted = rows.selectExpr(*trace, *(f"bigint({check.failures}) AS `{check.name}`" for check in sharing[gather]))
-        return counted.unpivot(trace, None, "check_name", "failures").where("failures > 0")
+        counts = {f"`{check.name}`": f"bigint({check.failures})" for check in sharing[gather]}
+        return (
+            rows.where(" OR ".join(f"{count} > 0" for count in counts.values()))
+            .selectExpr(*trace, *(f"{count} AS {name}" for name, count in counts.items()))
+            .unpivot(trace, None, "check_name", "failures")
+            .where("failures > 0")
+        )
 
     return list(in_parallel(warehouse.spark, {gather: partial(failing, gather) for gather in sharing}).values())
 
