@@ -36,6 +36,11 @@ def test_text_survives_loading_unchanged(spark, tmp_path):
     assert traced.count() == len(movements)
 
 
+def test_a_record_of_nothing_but_nulls_is_kept(spark, tmp_path):
+    write_csv(tmp_path / "rates_daily.csv", [dict.fromkeys(row("rates_daily"))] * 2)
+    assert values(extracts.read_extract(spark, str(tmp_path), "rates_daily"), "as_of") == [None, None]
+
+
 def test_an_extract_may_be_many_files_of_different_layouts(spark, tmp_path):
     folder = tmp_path / "apex" / "profiles.csv"
     write_csv(folder / "a.csv", [row("site_profiles")])

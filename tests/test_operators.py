@@ -17,6 +17,7 @@ from tillroll.operators.frames import row_counts
 from tillroll.operators.frequent import frequent_values
 from tillroll.operators.near_text import within_one_edit
 from tillroll.operators.overlap import shared_members
+from tillroll.operators.presence import split_by_parent
 from tillroll.operators.ranges import sum_within_ranges
 from tillroll.operators.sizing import is_small
 from tillroll.sources.tables import literal_rows, materialize
@@ -142,3 +143,9 @@ def test_only_measured_files_count_as_small(spark, cluster_like):
     assert is_small(materialize(spark.range(10)))
     assert not is_small(materialize(cluster_like.range(10)))
     assert not is_small(spark.range(10))
+
+
+def test_rows_are_split_by_whether_their_parent_exists(session):
+    rows = materialize(literal_rows(session, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, value string"))
+    parents = literal_rows(session, zip([1, 1, 3, None]), "key int")
+    assert [values(part, "value") for part in split_by_parent(rows, parents, "key")] == [["a", "b"], ["c", "d"]]

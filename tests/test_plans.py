@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll import Feeds, Warehouse
 from tillroll.catalog import jobs
+from tillroll.operators.near_text import within_one_edit
 from tillroll.plans.reports.scope import bookings_of_year
 from tillroll.session import temporary_settings
 
@@ -89,3 +90,10 @@ def test_joins_on_a_hot_booking_or_customer_can_be_split(cluster_like, sample_ro
         for rows, key in [(warehouse.fct_payment, "booking_key"), (warehouse.fct_booking, "patron_key")]:
             rows.collect()
             assert f"Join(skew=true) [{key}#" in plan_of(rows)
+
+
+def test_exploded_texts_are_never_broadcast(spark, sample, plan_of):
+    names = Feeds.in_folder(spark, sample)["patrons"]
+    matches = within_one_edit(names, names, [], "family_name")
+    matches.collect()
+    assert "Broadcast" not in plan_of(matches)

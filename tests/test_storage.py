@@ -96,6 +96,18 @@ def test_interim_results_lie_in_the_folder_the_cluster_names(spark):
     assert all(shared in file for file in tables.materialize(spark.range(3)).inputFiles())
 
 
+def test_interim_results_of_a_scope_go_with_it_and_others_stay(spark):
+    def paths(rows) -> list[Path]:
+        return [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+
+    outside = paths(tables.materialize(spark.range(3)))
+    with tables.interim_scope(spark):
+        inside = [path for rows in tables.materialize_all(spark.range(3), spark.range(4)) for path in paths(rows)]
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert all(path.exists() for path in outside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

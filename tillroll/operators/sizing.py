@@ -1,5 +1,7 @@
 """Size checks that stand in front of every broadcast."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ _SMALL_TABLE_FILES = 64
 
 
 def small_table_bytes(spark: SparkSession) -> int:
+    """The limit under which a table counts as small in a session."""
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
@@ -47,3 +50,13 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
 def one_task_if_small(rows: DataFrame) -> DataFrame:
     """Keep a table under the limit in one partition, so that grouping and ordering it takes no shuffles."""
     return rows.coalesce(1) if is_small(rows) else rows
+
+
+def spread_if_large(rows: DataFrame, unique_keys: Sequence[str]) -> DataFrame:
+    """Partition rows over the limit by keys that are unique among them, into a number of tasks that stays fixed.
+
+    Adaptive execution shares out tasks among a union's branches by bytes, which can leave narrow rows on one core.
+    """
+    if is_small(rows):
+        return rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *unique_keys)

@@ -55,9 +55,11 @@ def by_platform(versions: DataFrame, tickets: DataFrame) -> dict[str, DataFrame]
 
 def conformed_bookings(platforms: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     """Bookings in one shape, with the local activity date and the calendar days by which they were made ahead."""
-    keyed = conformed(*platforms.values(), "booking_key", "venue_key", "customer_key", "source_booking_id")
+    identifiers = ("booking_key", "venue_key", "customer_key", "source_booking_id", "source_venue_id")
+    keyed = conformed(platforms[RESERVATION_PLATFORM], platforms[TICKET_PLATFORM], *identifiers)
+    kept = (*columns_of("fct_booking"), "source_venue_id", "first_load_no", "last_load_no")
     return keyed.selectExpr(
-        *(name for name in (*columns_of("fct_booking"), "first_load_no", "last_load_no") if name in keyed.columns),
+        *(name for name in kept if name in keyed.columns),
         "date(activity_start_local) AS activity_date_local",
         "bigint(datediff(date(activity_start_local), date(booked_at_local))) AS lead_time_days",
         *extra,

@@ -40,6 +40,18 @@ def venues(operators: DataFrame, sites: DataFrame) -> DataFrame:
     return shaped_as("dim_venue", conformed(operators, sites, "venue_key", "source_venue_id"))
 
 
+def venue_ids(rows: DataFrame) -> list[str]:
+    """The columns by which rows name their venue. Its source id, where they still have that, saves a hash per row."""
+    return ["platform", "source_venue_id" if "source_venue_id" in rows.columns else "venue_key"]
+
+
+def with_venue(rows: DataFrame, listed: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose venue is listed, with its ``venue_key`` and some of its other columns."""
+    ids = venue_ids(rows)
+    taken = [name for name in ("venue_key", *columns) if name not in ids]
+    return rows.drop(*taken).join(listed.select(*ids, *taken), ids)
+
+
 def customers(patrons: DataFrame, profiles: DataFrame) -> DataFrame:
     """Customer records with the person behind each. A person's key is a hash of the email, so nothing is shuffled."""
     records = conformed(patrons, profiles, "customer_key", "venue_key", "source_customer_id")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.clocks import to_local
 from tillroll.functions.parsing import Kind, parse
-from tillroll.plans.core.dimensions import conformed
+from tillroll.operators.presence import split_by_parent
+from tillroll.plans.core.dimensions import conformed, venue_ids, with_venue
 from tillroll.plans.core.rates import with_rate
 from tillroll.sources.feeds import lineage_of
 
@@ -35,17 +36,17 @@ def ledger(movements: DataFrame, settlements: DataFrame) -> DataFrame:
 
 def placed(payments: DataFrame, bookings: DataFrame, venues: DataFrame) -> DataFrame:
     """Payments whose booking is at a listed venue, with that venue's clock and the booking's date and currency."""
-    hosted = bookings.selectExpr("booking_key", "venue_key", "activity_date_local", "currency AS booking_currency")
-    return (
-        payments.join(hosted, "booking_key")
-        .join(venues.select("venue_key", "tz", "is_test"), "venue_key")
-        .withColumn("paid_at_local", to_local("paid_at_utc"))
+    hosted = bookings.selectExpr(
+        "booking_key", *venue_ids(bookings), "activity_date_local", "currency AS booking_currency"
     )
+    booked = payments.drop("platform").join(hosted, "booking_key")
+    return with_venue(booked, venues, "tz", "is_test").withColumn("paid_at_local", to_local("paid_at_utc"))
 
 
 def orphans(payments: DataFrame, booking_keys: DataFrame) -> DataFrame:
     """Payments without a booking, kept with the reason so that no money disappears unnoticed."""
-    return payments.join(booking_keys, "booking_key", "left_anti").withColumn("reason", F.lit(NO_BOOKING))
+    _, unplaced = split_by_parent(payments, booking_keys, "booking_key")
+    return unplaced.withColumn("reason", F.lit(NO_BOOKING))
 
 
 def with_money(bookings: DataFrame, payments: DataFrame, ids: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ class RateCalendar:
 
     @classmethod
     def of(cls, published: DataFrame) -> "RateCalendar":
+        """Measure staged rates; both days are None if there are none."""
         return cls(*published.selectExpr("min(rate_date)", "max(rate_date)", "count(DISTINCT currency)").collect()[0])
 
     @property

@@ -32,6 +32,7 @@ CORE_TABLES = {
 
 
 def columns_of(table: str) -> list[str]:
+    """A core table's column names in order."""
     return CORE_TABLES[table].split()[::2]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import drop_resent
-from tillroll.operators.sizing import as_lookup, is_small
+from tillroll.operators.presence import split_by_parent
 from tillroll.plans.core.bookings import booking_arrivals
 from tillroll.plans.core.payments import ledger
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
@@ -30,14 +30,8 @@ def place_or_hold(commit: Commit, new_payments: DataFrame, new_bookings: DataFra
         {"payments": lambda: materialize(unplaced), "bookings": lambda: commit.append("known_bookings", new_bookings)},
     ).values()
 
-    # Only keys are shuffled. Few of them lack a booking, so the payments themselves are split by a broadcast.
-    keys, known = candidates.select(key).distinct(), commit.read("known_bookings")
-    if is_small(keys):
-        known = known.join(F.broadcast(keys), key, "left_semi")
-    missing = as_lookup(keys.join(known, key, "left_anti").toDF("missing"))
-    is_missing = F.col(key).eqNullSafe(F.col("missing"))
-    placed = candidates.join(missing, is_missing, "left_anti").withColumn("placed_load", F.lit(commit.load))
-    waiting = candidates.join(missing, is_missing, "left_semi")
+    found, waiting = split_by_parent(candidates, commit.read("known_bookings"), key)
+    placed = found.withColumn("placed_load", F.lit(commit.load))
     in_parallel(
         commit.spark,
         {"placed": lambda: commit.append("payments", placed), "waiting": lambda: commit.replace("quarantine", waiting)},

@@ -25,6 +25,7 @@ def _with_features(bookings: DataFrame) -> DataFrame:
 
 
 def train(bookings: DataFrame) -> PipelineModel:
+    """Fit the model on bookings whose ``is_cancelled`` is known."""
     labelled = _with_features(bookings).withColumn("label", F.col("is_cancelled").cast("int"))
     return fit_classifier(labelled, list(_NUMBERS), _CATEGORIES, _SHRINKAGE)
 

@@ -17,30 +17,37 @@ def _surplus(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def venues(warehouse: Warehouse) -> DataFrame:
+    """Each listed venue."""
     return warehouse.dim_venue
 
 
 def venue_keys(warehouse: Warehouse) -> DataFrame:
+    """Each venue key with its surplus rows."""
     return _surplus(warehouse.dim_venue, "venue_key")
 
 
 def customers(warehouse: Warehouse) -> DataFrame:
+    """Each customer record."""
     return warehouse.dim_customer
 
 
 def customer_keys(warehouse: Warehouse) -> DataFrame:
+    """Each customer key with its surplus rows."""
     return _surplus(warehouse.dim_customer, "customer_key")
 
 
 def rates(warehouse: Warehouse) -> DataFrame:
+    """Each daily rate, whether or not a booking uses it."""
     return warehouse.dim_fx_daily
 
 
 def rate_keys(warehouse: Warehouse) -> DataFrame:
+    """Each day and currency with its surplus rows."""
     return _surplus(warehouse.dim_fx_daily, "rate_date", "currency")
 
 
 def bookings(warehouse: Warehouse) -> DataFrame:
+    """Each booking, at a listed venue or not."""
     return warehouse.bookings
 
 
@@ -68,6 +75,7 @@ def booking_parents(warehouse: Warehouse) -> DataFrame:
 
 
 def version_keys(warehouse: Warehouse) -> DataFrame:
+    """Each booking and version number with its surplus rows."""
     return _surplus(warehouse.fct_booking_version, "booking_key", "version_no")
 
 
@@ -99,6 +107,7 @@ def histories(warehouse: Warehouse) -> DataFrame:
 
 
 def payments(warehouse: Warehouse) -> DataFrame:
+    """Each placed payment with its booking's currency."""
     return warehouse.placed_payments
 
 
@@ -114,10 +123,12 @@ def payment_arrivals(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine(warehouse: Warehouse) -> DataFrame:
+    """Each quarantined payment. Its booking key leads nowhere, so it isn't traced."""
     return warehouse.orphan_payments.drop("booking_key")
 
 
 def takings(warehouse: Warehouse) -> DataFrame:
+    """Each booking at a listed venue with its price and its money."""
     return warehouse.takings
 
 

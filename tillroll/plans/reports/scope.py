@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillroll.functions.clocks import in_year
+from tillroll.plans.core.dimensions import with_venue
 
 REPORT_YEAR = 2025
 
 
 def at_real_venues(bookings: DataFrame, venues: DataFrame) -> DataFrame:
     """Bookings at venues known not to be tests, with the venue's name."""
-    return bookings.join(venues.where("NOT is_test").select("venue_key", "venue_name"), "venue_key")
+    return with_venue(bookings, venues.where("NOT is_test"), "venue_name")
 
 
 def bookings_of_year(bookings: DataFrame, venues: DataFrame, year: int) -> DataFrame:

@@ -23,6 +23,7 @@ TRAILING_DAYS = (7, 28)
 
 
 def venue_order() -> list[Column]:
+    """The order in which reports list venues."""
     return [F.asc("platform"), F.asc_nulls_last("venue_name")]
 
 
@@ -82,19 +83,30 @@ def rolling_by_day(mart: DataFrame, year: int) -> DataFrame:
 
 
 def cash_by_method(placed_payments: DataFrame, rates: DataFrame, year: int) -> DataFrame:
-    """Dollars by the local month in which they moved and by payment method, at the rate of the day they moved."""
-    dated = placed_payments.where("NOT is_test").withColumn("paid_on", F.to_date("paid_at_local"))
+    """Dollars by the local month in which they moved and by payment method, at the rate of the day they moved.
+
+    Payments are added up by day before they are converted. The year is first cut generously in UTC, which Spark can
+    do before placing the payments, and then exactly on the monthly totals.
+    """
+    daily = (
+        placed_payments.where(f"NOT is_test AND date(paid_at_utc) BETWEEN '{year - 1}-12-31' AND '{year + 1}-01-01'")
+        .groupBy("venue_key", F.to_date("paid_at_local").alias("paid_on"), "currency", "method", "payment_type")
+        .agg(F.count("*").alias("payments"), F.count("amount").alias("valued"), F.sum("amount").alias("amount"))
+    )
     return (
-        with_rate(dated.where(in_year("paid_on", year)), rates, "paid_on")
+        with_rate(daily, rates, "paid_on")
         .withColumn("usd", money.converted("amount", "fx_rate"))
         .groupBy("venue_key", month_of("paid_on").alias("month"), "method")
         .agg(
-            F.count("*").alias("payments"),
-            F.count_if(F.isnull("usd")).alias("unconverted"),
+            F.sum("payments").alias("payments"),
+            F.expr("sum(payments - if(fx_rate IS NULL, 0, valued)) AS unconverted"),
             money.rounded_or_zero(money.collected("usd")).alias("collected_usd"),
             money.rounded_or_zero(money.refunded("usd")).alias("refunded_usd"),
             money.rounded_or_zero(F.sum("usd")).alias("net_usd"),
+            F.bool_and(in_year("paid_on", year)).alias("is_reported"),
         )
+        .where("is_reported")
+        .drop("is_reported")
     )
 
 

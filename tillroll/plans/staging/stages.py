@@ -36,6 +36,7 @@ def first_arrivals(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def operators(raw: DataFrame) -> DataFrame:
+    """Operators under the common venue columns. A zone that isn't an IANA name becomes null."""
     return raw.withColumn("tz", known_zone("tz_name")).selectExpr(
         "operator_key",
         "trim(trading_name) AS venue_name",
@@ -48,6 +49,7 @@ def operators(raw: DataFrame) -> DataFrame:
 
 
 def sites(raw: DataFrame) -> DataFrame:
+    """Sites under the common venue columns. They are all kart tracks."""
     return raw.withColumn("tz", known_zone("olson_tz")).selectExpr(
         "site_no",
         "trim(site_title) AS venue_name",
@@ -60,6 +62,7 @@ def sites(raw: DataFrame) -> DataFrame:
 
 
 def patrons(raw: DataFrame, strict: bool = False, placeholders: Sequence[str] = PLACEHOLDER_EMAILS) -> DataFrame:
+    """Patrons with trimmed names, and the cleaned email beside the one entered."""
     return (
         typed(raw, "patrons", strict)
         .withColumn("email", usable_email("contact_email", placeholders))
@@ -79,6 +82,7 @@ def patrons(raw: DataFrame, strict: bool = False, placeholders: Sequence[str] =
 def profiles(
     raw: DataFrame, staged_sites: DataFrame, strict: bool = False, placeholders: Sequence[str] = PLACEHOLDER_EMAILS
 ) -> DataFrame:
+    """Site profiles cleaned like patrons, registered on the site's clock and in UTC."""
     return (
         _at_sites(typed(raw, "site_profiles", strict), staged_sites)
         .withColumns({"email": usable_email("mail", placeholders), "registered_at_utc": to_utc("joined_local")})

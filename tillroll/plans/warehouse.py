@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.keys import person_key, with_keys
 from tillroll.functions.personal import PLACEHOLDER_EMAILS
 from tillroll.operators.frames import union_all
-from tillroll.operators.sizing import broadcast_if_small, one_task_if_small
+from tillroll.operators.sizing import broadcast_if_small, one_task_if_small, spread_if_large
 from tillroll.plans.core import bookings, dimensions, payments, rates
 from tillroll.plans.core.schemas import shaped_as
 from tillroll.plans.staging import stages
@@ -159,13 +159,15 @@ class Warehouse:
         if self._stores_any("bookings", "fct_booking", "ledger", "fct_payment"):
             paid = payments.with_money(self.bookings, self._payments, ["booking_key"])
         else:
-            moved = {RESERVATION_PLATFORM: self.movements, TICKET_PLATFORM: self.settlements}
+            reservation, ticket = BOOKING_IDS[RESERVATION_PLATFORM], BOOKING_IDS[TICKET_PLATFORM]
+            reservations = self._platform_bookings[RESERVATION_PLATFORM]
+            tickets = spread_if_large(self._platform_bookings[TICKET_PLATFORM], ticket)
             platforms = {
-                platform: payments.with_money(rows, moved[platform], BOOKING_IDS[platform])
-                for platform, rows in self._platform_bookings.items()
+                RESERVATION_PLATFORM: payments.with_money(reservations, self.movements, reservation),
+                TICKET_PLATFORM: payments.with_money(tickets, self.settlements, ticket),
             }
             paid = bookings.conformed_bookings(platforms, *payments.MONEY_COLUMNS)
-        return paid.join(self.venues.select("venue_key", "venue_name", "is_test"), "venue_key")
+        return dimensions.with_venue(paid, self.venues, "venue_name", "is_test")
 
     @cached_property
     def dollar_takings(self) -> DataFrame:

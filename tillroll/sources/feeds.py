@@ -28,18 +28,22 @@ class Feed:
 
     @property
     def content(self) -> list[str]:
+        """All columns but lineage."""
         return [*self.ids, *self.texts]
 
     @property
     def typed(self) -> dict[str, Kind]:
+        """The text columns that hold numbers or times."""
         return {name: kind for name, kind in self.texts.items() if kind}
 
     @property
     def venue_id(self) -> str:
+        """The column by which the feed's platform names a venue."""
         return "operator_key" if self.platform == RESERVATION_PLATFORM else "site_no"
 
     @property
     def schema(self) -> str:
+        """The raw columns as DDL."""
         columns = [f"{name} bigint" for name in self.ids] + [f"{name} string" for name in self.texts]
         return ", ".join([*columns, "landed_at timestamp_ntz"] if self.lands else columns)
 
@@ -166,6 +170,7 @@ class Feeds:
         return cls(spark, lambda name: literal_rows(spark, [], FEEDS[name].schema)).replacing(**frames)
 
     def replacing(self, **frames: DataFrame) -> Feeds:
+        """These feeds with some of them swapped for other rows."""
         return Feeds(self.spark, lambda name: frames[name] if name in frames else self[name])
 
     def without(self, *names: str) -> Feeds:

@@ -22,6 +22,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
 

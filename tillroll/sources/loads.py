@@ -17,6 +17,8 @@ Merge = Callable[[Commit, Feeds], None]
 
 @dataclass(frozen=True)
 class Load:
+    """The new rows of every feed, with the whole venue lists, under a number that identifies the delivery."""
+
     number: int
     feeds: Feeds
 

@@ -26,9 +26,11 @@ class _Tables:
         self.spark, self.root, self.tables = spark, root, tables
 
     def holds(self, name: str) -> bool:
+        """Whether a table has been written."""
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
+        """A table's current rows."""
         if not self.holds(name):
             raise LookupError(f"No table {name} has been committed under {self.root}")
         table = self.tables[name]
@@ -63,6 +65,7 @@ class TableStore(_Tables):
         return load in self.loads
 
     def begin(self, load: int | None = None) -> Commit:
+        """Start the next commit, which marks ``load`` as complete if one is given."""
         return Commit(self, load)
 
     def compact(self) -> None:

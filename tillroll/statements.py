@@ -16,6 +16,7 @@ def _selects() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether a SQL file of this name exists."""
     return name in _selects()
 
 
