@@ -115,6 +115,16 @@ def test_one_edit_search_misses_nothing(spark):
     assert values(within_one_edit(wanted, known, ["scope"], "word"), "word", "match", "distance") == expected
 
 
+def test_one_edit_search_reads_long_texts_to_their_end(spark):
+    long = "".join(Random(3).choices("abc", k=2500))
+    edits = [
+        long[:at] + added + long[at + cut :] for at in (0, 1249, 2499) for added, cut in [("x", 0), ("x", 1), ("", 1)]
+    ]
+    wanted = literal_rows(spark, zip([*edits, f"{long}x", f"{long[:-1]}xx"]), "word string")
+    found = within_one_edit(wanted, literal_rows(spark, [(long,)], "word string"), [], "word")
+    assert values(found, "word") == sorted([*edits, f"{long}x"])
+
+
 def test_shared_members_counts_a_member_of_every_group_once_per_pair(spark):
     random, groups = Random(2), range(70)
     visits = [(random.randrange(60), random.choice(groups)) for _ in range(300)] + [(99, group) for group in groups]

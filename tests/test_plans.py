@@ -9,6 +9,7 @@ from tillroll import Feeds, Warehouse
 from tillroll.catalog import jobs
 from tillroll.operators.near_text import within_one_edit
 from tillroll.plans.reports.scope import bookings_of_year
+from tillroll.plans.reports.takings import prepaid_at_month_ends
 from tillroll.session import temporary_settings
 
 
@@ -78,16 +79,23 @@ def test_joins_on_a_hot_booking_or_customer_can_be_split(cluster_like, sample_ro
         feeds.replacing(
             money_movements=skewed("money_movements", "reservation_key"),
             reservation_versions=skewed("reservation_versions", "patron_key"),
-        )
+        ),
+        stored={"venues": F.broadcast(Warehouse(feeds).dim_venue)},
     )
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
+    joins = [
+        (warehouse.fct_payment, "booking_key"),
+        (warehouse.fct_booking, "patron_key"),
+        (prepaid_at_month_ends(warehouse.placed_payments, 2025), "booking_key"),
+    ]
     with temporary_settings(cluster_like, tiny_partitions):
-        for rows, key in [(warehouse.fct_payment, "booking_key"), (warehouse.fct_booking, "patron_key")]:
+        for rows, key in joins:
             rows.collect()
             assert f"Join(skew=true) [{key}#" in plan_of(rows)
 

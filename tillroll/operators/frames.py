@@ -22,6 +22,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([nothing, *ones]).groupBy("tbl").agg(F.sum("n").alias("n"))
 
 
+def regrouping(joined: DataFrame, key: str) -> DataFrame:
+    """The same rows, for grouping by the key they were just joined on.
+
+    Spark won't split a skewed join while the next step can reuse its partitioning, so this hides that it could.
+    """
+    return joined.withColumn(key, F.greatest(key, key))
+
+
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat each row once per named ``grain``, with null in the columns that only other grains group by."""
     columns = {column for grouping in grains.values() for column in grouping}

@@ -5,32 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Texts up to this length are cut into single characters, and longer ones into this many pieces.
+_MOST_PIECES = 1024
+
 
 def within_one_edit(wanted: DataFrame, known: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
     """Each distinct wanted text with every known ``match`` of the same scope at Levenshtein ``distance`` 0 or 1.
 
-    A known text is filed under itself and under each of its frames: all that stands before and after one of its
-    characters. A wanted text looks up its own frames, the frames around the gaps between its characters, and itself
-    with each character deleted. No match is missed, and a frame holds at most one text per letter of the alphabet,
-    however common a name or large a scope is.
+    A known text is cut into pieces and filed under each piece's frame: all that stands before and after it. One edit
+    touches one piece and leaves its frame as it was, so a wanted text finds every match by looking up the frames it
+    would have at the three possible lengths. The frame of a character holds at most one known text per letter of the
+    alphabet, however common a name or large a scope is.
     """
+    start, end = (f"size * {place} div pieces" for place in ("piece", "(piece + 1)"))
+    frame = ", ".join([*scope, "size", f"left({text}, {start})", f"right({text}, size - {end})"])
 
-    def filed(rows: DataFrame, *keys: str) -> DataFrame:
-        hashes = ", ".join(f"xxhash64({', '.join([*scope, key])})" for key in keys)
-        texts = rows.where(F.isnotnull(text)).select(*scope, text).distinct()
-        cuts = texts.selectExpr("*", f"explode(sequence(0, length({text}))) AS cut")
-        return cuts.selectExpr(*scope, text, f"explode(array({hashes})) AS filed_under")
+    def framed(rows: DataFrame, leeway: int) -> DataFrame:
+        sizes = f"sequence(greatest(length({text}) - {leeway}, 0L), length({text}) + {leeway})"
+        return (
+            rows.where(F.isnotnull(text))
+            .select(*scope, text)
+            .distinct()
+            .selectExpr("*", f"explode({sizes}) AS size")
+            .selectExpr("*", f"least(greatest(size, 1), {_MOST_PIECES}) AS pieces")
+            .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+            .selectExpr(*scope, text, f"xxhash64({frame}) AS frame")
+        )
 
-    before, after = f"left({text}, cut)", f"substr({text}, cut + 2)"
-    # At the last cut there is no character to frame. Hashes skip a null, so that key is the whole text.
-    frame = f"{before}, if(cut < length({text}), {after}, NULL)"
-    lookups = filed(wanted, frame, f"{before}, substr({text}, cut + 1)", f"concat({before}, {after})")
     # Spark sizes both sides as they were before exploding, so it must not be left to broadcast one.
-    index = filed(known, frame).selectExpr("filed_under", f"{text} AS match").hint("merge")
+    index = framed(known, leeway=0).selectExpr("frame", f"{text} AS match").hint("merge")
     return (
-        lookups.join(index, "filed_under")
-        .drop("filed_under")
-        .distinct()
-        .withColumn("distance", F.levenshtein(text, "match", 1))
+        framed(wanted, leeway=1)
+        .join(index, "frame")
+        .select(*scope, text, "match", F.levenshtein(text, "match", 1).alias("distance"))
         .where("distance >= 0")
+        .distinct()
     )

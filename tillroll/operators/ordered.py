@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import is_small
+from tillroll.operators.sizing import broadcast_if_small, is_small
 from tillroll.sources.tables import materialize
 
 HOT_KEY_SETTING = "spark.tillroll.hotKeyRows"
@@ -142,7 +142,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     sightings = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     hot = materialize(sightings.where(F.col("count") >= limit * share).select(*keys))
-    return None if hot.isEmpty() else hot
+    return None if hot.isEmpty() else broadcast_if_small(hot)
 
 
 def _same(keys: Sequence[str]) -> Column:

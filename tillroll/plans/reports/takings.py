@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.clocks import in_year, month_of, year_bounds
 from tillroll.operators.calendar import fill_days
-from tillroll.operators.frames import at_grains, union_all
+from tillroll.operators.frames import at_grains, regrouping, union_all
 from tillroll.plans.core.rates import with_rate
 from tillroll.plans.reports.scope import takings_of_year
 from tillroll.sources.tables import literal_rows
@@ -121,7 +121,8 @@ def prepaid_at_month_ends(placed_payments: DataFrame, year: int) -> DataFrame:
         "held_through": F.expr(f"least({month_number('activity_date_local')} - 1, 12)"),
     }
     return (
-        placed_payments.where("NOT is_test AND paid_at_local IS NOT NULL AND activity_date_local IS NOT NULL")
+        regrouping(placed_payments, "booking_key")
+        .where("NOT is_test AND paid_at_local IS NOT NULL AND activity_date_local IS NOT NULL")
         .withColumns(held)
         .selectExpr("*", "explode(if(held_from <= held_through, sequence(held_from, held_through), NULL)) AS month")
         .groupBy("venue_key", "currency", F.expr(f"last_day(make_date({year}, month, 1)) AS month_end"))

@@ -44,7 +44,7 @@ def write_table(
     """
     path = f"{folder}/{name}"
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

@@ -88,7 +88,8 @@ def _land_by_load(rows: DataFrame, folder: str) -> int:
     spark = rows.sparkSession
     if not files.exists(spark, f"{folder}/_SUCCESS"):
         load = " + ".join(["1", *(f"int(landed_at >= TIMESTAMP_NTZ '{cut}')" for cut in LOAD_CUTS)])
-        rows.selectExpr("*", f"{load} AS load").write.mode("overwrite").partitionBy("load").parquet(folder)
+        writer = rows.selectExpr("*", f"{load} AS load").write.partitionBy("load")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     if not files.names_in(spark, folder):
         # Without a single file the stream would run no batch and create no tables.
         rows.limit(0).write.mode("append").parquet(folder)
