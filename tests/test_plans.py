@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillroll import Feeds, Warehouse
 from tillroll.catalog import jobs
 from tillroll.operators.near_text import within_one_edit
+from tillroll.plans.core.refresh import refresh_core
+from tillroll.plans.reports.answers import QUESTIONS
 from tillroll.plans.reports.scope import bookings_of_year
 from tillroll.plans.reports.takings import prepaid_at_month_ends
 from tillroll.session import temporary_settings
@@ -68,6 +70,12 @@ def test_the_report_year_reaches_the_scan_of_stored_bookings(spark, sample, plan
     assert "GreaterThanOrEqual(activity_date_local,2025-01-01)" in plan
 
 
+def test_reports_on_the_stored_core_open_only_their_years_folders(spark, sample, plan_of, tmp_path):
+    stored = refresh_core(Warehouse.open(spark, sample), str(tmp_path))
+    for ask in QUESTIONS.values():
+        assert re.search(r"PartitionFilters: .*activity_year#\d+ = 2025", plan_of(ask(stored, 2025).rows, "formatted"))
+
+
 def test_joins_on_a_hot_booking_or_customer_can_be_split(cluster_like, sample_root, plan_of):
     feeds = Feeds.in_folder(cluster_like, str(sample_root / "sf0.01"))
 

@@ -82,8 +82,8 @@ def test_a_rewrite_cut_short_is_completed_from_its_draft(spark, pairs, tmp_path,
     doubled = tables.write_table(pairs(("a", 1)), folder, "state").selectExpr("key", "2 * value AS value")
     write_table = tables.write_table
 
-    def stopping(rows, target, name):
-        return write_table(rows.where("raise_error('stopped') IS NULL") if target == folder else rows, target, name)
+    def stopping(rows, target, *layout):
+        return write_table(rows.where("raise_error('stopped') IS NULL") if target == folder else rows, target, *layout)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(tables, "write_table", stopping)

@@ -19,7 +19,7 @@ def tidy_email(column: str) -> Column:
 
 
 def usable_email(column: str, placeholders: Sequence[str] = PLACEHOLDER_EMAILS) -> Column:
-    """The tidied address, or null if it is empty or a placeholder. Its syntax isn't judged."""
+    """The tidied address, or null if it is empty or a placeholder. Its syntax isn't checked."""
     tidy = tidy_email(column)
     return F.when(~tidy.isin("", *placeholders), tidy)
 

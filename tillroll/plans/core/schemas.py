@@ -1,6 +1,10 @@
 """The columns of the tables that analysts read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reports cover one year, so tables with an activity date are stored in a folder per year.
+YEAR_PARTITION = "activity_year"
 
 CORE_TABLES = {
     "dim_venue": """venue_key string, platform string, source_venue_id string, venue_name string, vertical string,
@@ -39,3 +43,10 @@ def columns_of(table: str) -> list[str]:
 def shaped_as(table: str, rows: DataFrame) -> DataFrame:
     """Just the columns of a core table, in its order."""
     return rows.selectExpr(*columns_of(table))
+
+
+def for_storage(table: DataFrame) -> tuple[DataFrame, str | None]:
+    """A table's rows as they are stored, and the column that they are partitioned by, if any."""
+    if "activity_date_local" not in table.columns:
+        return table, None
+    return table.withColumn(YEAR_PARTITION, F.year("activity_date_local")), YEAR_PARTITION

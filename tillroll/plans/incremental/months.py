@@ -45,7 +45,7 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
         "activity_month", F.coalesce(month_of("activity_date_local"), F.lit(UNDATED))
     )
     if not commit.holds(MART):
-        written = commit.replace_partitions(MART, rebuilt, "activity_month")
+        written = _replace_months(commit, rebuilt, [])
         return Rewrite([], written.limit(0), written)
 
     rebuilt, stored, keys = materialize(rebuilt), commit.read(MART), arrivals.booking_keys(TRANSACTION_FEEDS)
@@ -55,7 +55,11 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
 
     before = stored.where(F.col("activity_month").isin(months))
     kept = in_dollars(before.join(keys, "booking_key", "left_anti"), lookups.rates)
-    return Rewrite(months, before, commit.replace_partitions(MART, rebuilt.unionByName(kept), "activity_month", months))
+    return Rewrite(months, before, _replace_months(commit, rebuilt.unionByName(kept), months))
+
+
+def _replace_months(commit: Commit, rows: DataFrame, months: list[str]) -> DataFrame:
+    return commit.replace_partitions(MART, rows.hint("rebalance", "activity_month"), "activity_month", cleared=months)
 
 
 def merge_mart(commit: Commit, feeds: Feeds) -> None:

@@ -30,7 +30,7 @@ def load_site_tickets(spark: SparkSession, extracts_dir: str, output_dir: str) -
     """Load each site's ticket extract unless it lacks an expected column, and report on every site.
 
     ``extracts_dir`` holds a CSV file, or a folder of them, per site, with the site's number in its name. Headers are
-    judged before any row is read. Added columns are kept in ``raw/tickets``; every difference goes to ``drift_events``.
+    checked before any row is read. Added columns stay in ``raw/tickets``; every difference goes to ``drift_events``.
     """
     expected = FEEDS["tickets"].content
     site_of = _sites_of_files(spark, extracts_dir)

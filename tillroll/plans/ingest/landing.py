@@ -20,7 +20,8 @@ def land(commit: Commit, feeds: Feeds) -> None:
 
     def append(name: str) -> None:
         rows = feeds[name].selectExpr("*", f"{commit.load} AS load_no", "date(landed_at) AS load_date")
-        commit.append(_table(name), rows, partitioned_by="load_date")
+        # Rebalancing avoids both a tiny file per task and date, and one task writing a huge date.
+        commit.append(_table(name), rows.hint("rebalance", "load_date"), partitioned_by="load_date")
 
     in_parallel(commit.spark, {name: partial(append, name) for name in TRANSACTION_FEEDS})
 

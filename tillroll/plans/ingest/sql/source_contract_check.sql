@@ -26,11 +26,11 @@ faults AS (
                AS bad
     FROM readings
 ),
-judged AS (SELECT *, bool_or(bad != []) OVER (PARTITION BY tbl, venue_no, landed_at) AS rejected FROM faults)
+assessed AS (SELECT *, bool_or(bad != []) OVER (PARTITION BY tbl, venue_no, landed_at) AS rejected FROM faults)
 SELECT tbl, venue_no, count(DISTINCT landed_at) AS deliveries,
        count(DISTINCT landed_at) FILTER (rejected) AS rejected_deliveries, count(*) FILTER (bad != []) AS bad_rows,
        count(*) FILTER (NOT rejected) AS accepted_rows, count(*) FILTER (rejected) AS rejected_rows,
        list_aggregate(list_sort(list_distinct(flatten(list(bad)))), 'string_agg', ',') AS bad_columns,
        min(landed_at) FILTER (rejected) AS first_rejected_at
-FROM judged
+FROM assessed
 GROUP BY tbl, venue_no

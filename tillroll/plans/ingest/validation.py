@@ -18,7 +18,7 @@ from tillroll.sources.feeds import FEEDS, Feeds
 from tillroll.sources.store import Commit
 
 
-def judge_deliveries(raw: DataFrame, name: str) -> DataFrame:
+def assess_deliveries(raw: DataFrame, name: str) -> DataFrame:
     """Each delivery of a feed with its number of rows, of bad rows, and the columns that hold unreadable text."""
     flags = {column: is_unreadable(column, kind) for column, kind in FEEDS[name].typed.items()}
     return (
@@ -34,7 +34,7 @@ def judge_deliveries(raw: DataFrame, name: str) -> DataFrame:
 
 def admit(commit: Commit, feeds: Feeds, names: Sequence[str]) -> DataFrame:
     """Store sound deliveries under ``accepted/`` and the others, whole and with a reason, under ``rejected/``."""
-    deliveries = commit.replace("deliveries", union_all(judge_deliveries(feeds[name], name) for name in names))
+    deliveries = commit.replace("deliveries", union_all(assess_deliveries(feeds[name], name) for name in names))
     tables = {}
     for name in names:
         delivery = [FEEDS[name].venue_id, "landed_at"]

@@ -68,6 +68,6 @@ def personal_data_retention(
 ) -> DataFrame:
     """Store the customers without the names and emails of long inactive records, and list those records."""
     warehouse = Warehouse.open(spark, data_dir, without=["operators"])
-    judged = masking.with_retention(warehouse.customers, warehouse.bookings, run_date - timedelta(retention_days))
-    stored = write_output(judged, output_dir, "dim_customer")
+    assessed = masking.with_retention(warehouse.customers, warehouse.bookings, run_date - timedelta(retention_days))
+    stored = write_output(assessed, output_dir, "dim_customer")
     return stored.where("is_expired").select(*masking.RECORD_COLUMNS, "last_active_utc", "bookings", "fields_cleared")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.clocks import in_year
 from tillroll.plans.core.dimensions import with_venue
+from tillroll.plans.core.schemas import YEAR_PARTITION
 
 REPORT_YEAR = 2025
 
@@ -15,9 +16,14 @@ def at_real_venues(bookings: DataFrame, venues: DataFrame) -> DataFrame:
 
 def bookings_of_year(bookings: DataFrame, venues: DataFrame, year: int) -> DataFrame:
     """Bookings at real venues whose activity falls in a year. Cancelled ones are included."""
-    return at_real_venues(bookings.where(in_year("activity_date_local", year)), venues)
+    return at_real_venues(_of_year(bookings, year), venues)
 
 
 def takings_of_year(takings: DataFrame, year: int) -> DataFrame:
     """The same scope for rows that already carry their venue's test flag."""
-    return takings.where("NOT is_test").where(in_year("activity_date_local", year))
+    return _of_year(takings, year).where("NOT is_test")
+
+
+def _of_year(rows: DataFrame, year: int) -> DataFrame:
+    is_partitioned = YEAR_PARTITION in rows.columns
+    return rows.where(f"{YEAR_PARTITION} = {year}" if is_partitioned else in_year("activity_date_local", year))

@@ -103,9 +103,9 @@ class Commit(_Tables):
         if error is None:
             self.seal()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
-        return self._list(name, self._write(name, rows), {})
+        return self._list(name, self._write(name, rows, partitioned_by), {}, partitioned_by=partitioned_by)
 
     def append(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Add these rows to the table."""
@@ -141,7 +141,7 @@ class Commit(_Tables):
         return self.tables[name]["folders"] if self.holds(name) else {}
 
     def _write(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
-        return write_table(rows, self.folder, name, [partitioned_by] if partitioned_by else [], reader=self.spark)
+        return write_table(rows, self.folder, name, partitioned_by, reader=self.spark)
 
     def _list(
         self, name: str, written: DataFrame, kept: dict, partitions: list[str] | None = None, **layout

@@ -36,32 +36,28 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None, reader: SparkSession | None = None
 ) -> DataFrame:
-    """Store rows as the table ``name`` in a folder, in place of an earlier one, and return the stored rows.
-
-    Partitioned rows are rebalanced first, which avoids both tiny files and one task writing a huge partition.
-    """
+    """Store rows as the table ``name`` in a folder, in place of an earlier one, and return the stored rows."""
     path = f"{folder}/{name}"
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def rewrite_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def rewrite_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table with rows derived from it, leaving no copy of the old ones.
 
     The new rows are stored as a draft first. If the run stops while they are being copied over the table,
-    :func:`read_table` completes it from the draft.
+    :func:`read_table` restores it from the draft.
     """
     draft = write_table(rows, f"{folder}/{_DRAFTS}", name)
-    rewritten = write_table(draft, folder, name)
+    rewritten = write_table(draft, folder, name, partition_by)
     write_table(draft.limit(0), f"{folder}/{_DRAFTS}", name)
     return rewritten
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read a table, first completing it if a rewrite of it was cut short. None if it has no files."""
+    """Read a table to be rewritten, first restoring it if the last rewrite was cut short. None if it has no files."""
     path, draft_path = f"{folder}/{name}", f"{folder}/{_DRAFTS}/{name}"
     if files.exists(spark, f"{draft_path}/_SUCCESS") and not files.exists(spark, f"{path}/_SUCCESS"):
         draft = spark.read.parquet(draft_path)
