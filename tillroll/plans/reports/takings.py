@@ -70,12 +70,14 @@ def rolling_by_day(mart: DataFrame, year: int) -> DataFrame:
     this_year = in_year("activity_date", year)
     totals = {
         "usd_day": F.col("usd"),
-        **{f"usd_{span}d": F.sum("usd").over(days.rowsBetween(1 - span, 0)) for span in TRAILING_DAYS},
+        **{f"usd_{span}d": F.col("so_far") - F.lag("so_far", span, 0).over(days) for span in TRAILING_DAYS},
         "usd_ytd": F.sum(F.when(this_year, F.col("usd"))).over(days),
     }
     is_reported = this_year & F.bool_or(in_year("observed_on", year)).over(Window.partitionBy("venue_key"))
+    # A trailing total is the difference of two running ones, which leave a digit free so that it stays exact.
     return (
-        series.withColumns({"is_reported": is_reported, **totals})
+        series.withColumn("so_far", F.coalesce(F.sum("usd").over(days), F.lit(0)).cast("decimal(37,8)"))
+        .withColumns({"is_reported": is_reported, **totals})
         .where("is_reported")
         .withColumns({name: money.rounded_or_zero(F.col(name)) for name in totals})
         .select("venue_key", "activity_date", "bookings", *totals)
