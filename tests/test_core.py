@@ -97,9 +97,8 @@ def test_a_ticket_number_matches_only_at_its_own_site(spark):
     settlements = [row("settlements"), row("settlements", site_no=4), row("settlements", settle_no=2, ticket_no=None)]
     warehouse = warehouse_of(spark, settlements=settlements)
     assert values(warehouse.fct_payment, "source_payment_id") == ["1000", "3-1"]
-    assert values(
-        warehouse.orphan_payments, "source_payment_id", "source_booking_id"
-    ) == [("3-2", None), ("4-1", "4-17")]
+    quarantined = values(warehouse.orphan_payments, "source_payment_id", "source_booking_id")
+    assert quarantined == [("3-2", None), ("4-1", "4-17")]
 
 
 def test_stored_tables_stand_in_for_computed_ones(spark):

@@ -28,9 +28,8 @@ def test_tied_hours_all_stay_and_namesakes_compete_unless_told_apart(spark):
     ]
     hourly = literal_rows(spark, counts, "platform string, venue_name string, start_hour int, bookings bigint")
     assert values(demand.busiest_hours(hourly), "busiest_hour") == ["09:00", "20:00"]
-    assert values(
-        demand.busiest_hours(hourly, ["platform", "venue_name"]), "busiest_hour"
-    ) == ["09:00", "10:00", "20:00"]
+    apart = demand.busiest_hours(hourly, ["platform", "venue_name"])
+    assert values(apart, "busiest_hour") == ["09:00", "10:00", "20:00"]
 
 
 def test_several_records_at_one_venue_are_one_venue(spark):

@@ -34,7 +34,7 @@ KEYS = (
     Check("dim_fx_daily key unique", evidence.rate_keys, "surplus"),
     Check("fct_booking key unique", evidence.booking_claims, "surplus"),
     Check("fct_booking_version key unique", evidence.version_keys, "surplus"),
-    Check("fct_payment key unique", evidence.payment_arrivals, "earlier IS NOT NULL OR payment_key IS NULL"),
+    Check("fct_payment key unique", evidence.repeated_payments, "earlier IS NOT NULL OR payment_key IS NULL"),
 )
 
 VENUE_IS_COMPLETE = Check("venue has timezone and currency", evidence.venues, "isnull(tz) OR isnull(currency)")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import identifier
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import PreviousRow, RunningSum, in_order
+from tillroll.operators.sizing import as_lookup
 from tillroll.plans.warehouse import Warehouse
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
 from tillroll.sources.feeds import PAYMENT_FEEDS
@@ -76,7 +77,7 @@ def booking_parents(warehouse: Warehouse) -> DataFrame:
 
 def version_keys(warehouse: Warehouse) -> DataFrame:
     """Each booking and version number with its surplus rows."""
-    return _surplus(warehouse.fct_booking_version, "booking_key", "version_no")
+    return _surplus(warehouse.booking_states, "booking_key", "version_no")
 
 
 def histories(warehouse: Warehouse) -> DataFrame:
@@ -111,10 +112,13 @@ def payments(warehouse: Warehouse) -> DataFrame:
     return warehouse.placed_payments
 
 
-def payment_arrivals(warehouse: Warehouse) -> DataFrame:
-    """Each placed payment with the one that landed before it under the same key, if any."""
+def repeated_payments(warehouse: Warehouse) -> DataFrame:
+    """Each placed payment whose key occurs more than once, with the one that landed before it, if any."""
+    keyed = warehouse.stored.get("fct_payment", warehouse.ledger)
+    repeated = as_lookup(_surplus(keyed, "payment_key").where("surplus > 0").toDF("repeated", "surplus"))
+    placed = warehouse.fct_payment.select("payment_key", "booking_key", "landed_at")
     return in_order(
-        warehouse.fct_payment.select("payment_key", "booking_key", "landed_at"),
+        placed.join(repeated, F.col("payment_key").eqNullSafe(F.col("repeated")), "left_semi"),
         keys=["payment_key"],
         order=["landed_at", "booking_key"],
         measures={"earlier": PreviousRow(["landed_at"])},

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import partial, wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,20 @@ from tillroll.sources.feeds import BOOKING_IDS, CUSTOMER_IDS, FEEDS, Feeds
 from tillroll.sources.tables import materialize
 
 
+def _table(derive: Callable) -> property:
+    """A property that is derived once, also when threads ask together, since some derivations run a Spark job."""
+    name = derive.__name__
+
+    @wraps(derive)
+    def get(warehouse: Warehouse):
+        with warehouse._locks.setdefault(name, Lock()):
+            if name not in warehouse._known:
+                warehouse._known[name] = derive(warehouse)
+            return warehouse._known[name]
+
+    return property(get)
+
+
 @dataclass
 class Warehouse:
     """Every table as an unevaluated DataFrame, so that Spark prunes whatever a query doesn't use.
@@ -34,8 +49,8 @@ class Warehouse:
     stored: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
-        for name, rows in self.stored.items():
-            setattr(self, name, rows)
+        self._known = dict(self.stored)
+        self._locks = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, without: Sequence[str] = (), strict: bool = False) -> Warehouse:
@@ -64,84 +79,84 @@ class Warehouse:
 
     # Staging
 
-    @cached_property
+    @_table
     def operators(self) -> DataFrame:
         return stages.operators(broadcast_if_small(self.feeds["operators"]))
 
-    @cached_property
+    @_table
     def sites(self) -> DataFrame:
         return stages.sites(broadcast_if_small(self.feeds["sites"]))
 
-    @cached_property
+    @_table
     def patrons(self) -> DataFrame:
         return stages.patrons(self.feeds["patrons"], self.strict, self.placeholders)
 
-    @cached_property
+    @_table
     def profiles(self) -> DataFrame:
         return stages.profiles(self.feeds["site_profiles"], self.sites, self.strict, self.placeholders)
 
-    @cached_property
+    @_table
     def versions(self) -> DataFrame:
         return stages.versions(self.feeds["reservation_versions"], self.operators, self.strict)
 
-    @cached_property
+    @_table
     def tickets(self) -> DataFrame:
         return stages.tickets(self.feeds["tickets"], self.sites, self.strict)
 
-    @cached_property
+    @_table
     def movements(self) -> DataFrame:
         return stages.movements(self.feeds["money_movements"], self.strict)
 
-    @cached_property
+    @_table
     def settlements(self) -> DataFrame:
         distinct = stages.first_arrivals(self.feeds["settlements"], "settlements")
         return stages.settlements(distinct, self.sites, self.strict)
 
-    @cached_property
+    @_table
     def published_rates(self) -> DataFrame:
         return stages.rates(one_task_if_small(self.feeds["rates_daily"]), self.strict)
 
     # Conformed rows that several tables share. They carry a few working columns beyond the published ones.
 
-    @cached_property
+    @_table
     def venues(self) -> DataFrame:
         """``dim_venue``, ready to be looked up in."""
         return broadcast_if_small(self.dim_venue)
 
-    @cached_property
+    @_table
     def rate_calendar(self) -> rates.RateCalendar:
         return rates.RateCalendar.of(self.published_rates)
 
-    @cached_property
+    @_table
     def rates(self) -> DataFrame:
         """``dim_fx_daily``, ready to be looked up in."""
         known_bytes = None if "dim_fx_daily" in self.stored else self.rate_calendar.table_bytes
         return broadcast_if_small(self.dim_fx_daily, known_bytes)
 
-    @cached_property
+    @_table
     def customers(self) -> DataFrame:
         return dimensions.customers(self.patrons, self.profiles)
 
-    @cached_property
+    @_table
     def _platform_bookings(self) -> dict[str, DataFrame]:
         """Unless stored tables supply hashed keys, joins use each platform's own numbers, which are far cheaper."""
         return bookings.by_platform(self.versions, self.tickets)
 
-    @cached_property
+    @_table
     def bookings(self) -> DataFrame:
         """``fct_booking`` without the join to customers, which most reports don't need."""
         if "fct_booking" in self.stored:
             return self.fct_booking.drop("person_key")
         return bookings.conformed_bookings(self._platform_bookings)
 
-    @cached_property
+    @_table
     def booking_states(self) -> DataFrame:
         """``fct_booking_version`` for readers that need only the start of each interval."""
         if "fct_booking_version" in self.stored:
             return self.fct_booking_version
         return bookings.states(self.versions, self.tickets)
 
-    @cached_property
+    @_table
     def ledger(self) -> DataFrame:
         return payments.ledger(self.movements, self.settlements)
 
@@ -149,11 +164,11 @@ class Warehouse:
     def _payments(self) -> DataFrame:
         return self.fct_payment.drop("venue_key") if "fct_payment" in self.stored else self.ledger
 
-    @cached_property
+    @_table
     def placed_payments(self) -> DataFrame:
         return payments.placed(self._payments, self.bookings, self.venues)
 
-    @cached_property
+    @_table
     def takings(self) -> DataFrame:
         """Bookings at listed venues with their money, in their own currency."""
         if self._stores_any("bookings", "fct_booking", "ledger", "fct_payment"):
@@ -169,29 +184,29 @@ class Warehouse:
             paid = bookings.conformed_bookings(platforms, *payments.MONEY_COLUMNS)
         return dimensions.with_venue(paid, self.venues, "venue_name", "is_test")
 
-    @cached_property
+    @_table
     def dollar_takings(self) -> DataFrame:
         return payments.in_dollars(self.takings, self.rates)
 
     # Core
 
-    @cached_property
+    @_table
     def dim_venue(self) -> DataFrame:
         return dimensions.venues(stages.operators(self.feeds["operators"]), stages.sites(self.feeds["sites"]))
 
-    @cached_property
+    @_table
     def dim_customer(self) -> DataFrame:
         return shaped_as("dim_customer", self.customers)
 
-    @cached_property
+    @_table
     def dim_person(self) -> DataFrame:
         return shaped_as("dim_person", dimensions.people(self.dim_customer))
 
-    @cached_property
+    @_table
     def dim_fx_daily(self) -> DataFrame:
         return rates.daily_rates(self.published_rates, self.rate_calendar)
 
-    @cached_property
+    @_table
     def fct_booking(self) -> DataFrame:
         if self._stores_any("bookings", "dim_customer"):
             return shaped_as("fct_booking", bookings.with_person(self.bookings, self.dim_customer))
@@ -202,21 +217,21 @@ class Warehouse:
             platforms[platform] = bookings.with_person(booked, people, CUSTOMER_IDS[platform])
         return shaped_as("fct_booking", bookings.conformed_bookings(platforms))
 
-    @cached_property
+    @_table
     def fct_booking_version(self) -> DataFrame:
         real = bookings.reservation_history(self.versions, census=self.feeds["reservation_versions"])
         inferred = bookings.ticket_history(self.tickets)
         return union_all(shaped_as("fct_booking_version", rows) for rows in (real, inferred))
 
-    @cached_property
+    @_table
     def fct_payment(self) -> DataFrame:
         return shaped_as("fct_payment", self.placed_payments)
 
-    @cached_property
+    @_table
     def orphan_payments(self) -> DataFrame:
         known = self.bookings if self._stores_any("bookings", "fct_booking") else bookings.booking_arrivals(self.feeds)
         return shaped_as("orphan_payments", payments.orphans(self.ledger, known.select("booking_key")))
 
-    @cached_property
+    @_table
     def mart_booking_takings(self) -> DataFrame:
         return shaped_as("mart_booking_takings", self.dollar_takings)
