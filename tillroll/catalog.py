@@ -7,7 +7,7 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
-import tillroll
+from tillroll import plans
 from tillroll.plans.incremental import months, quarantine, upserts
 from tillroll.plans.ingest import landing
 from tillroll.streaming import flows
@@ -34,8 +34,8 @@ FLOWS = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``queries`` module. Each takes a session and the folder of the raw feeds."""
-    packages = walk_packages(tillroll.__path__, "tillroll.")
-    modules = [import_module(found.name) for found in packages if found.name.endswith(".queries")]
+    names = [found.name for found in walk_packages(plans.__path__, "tillroll.plans.")] + ["tillroll.streaming.queries"]
+    modules = [import_module(name) for name in names if name.endswith(".queries")]
     return {
         name: member
         for module in modules

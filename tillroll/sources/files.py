@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a URI that names its file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toString()
+
+
 def input_bytes(rows: DataFrame, most_files: int) -> int | None:
     """The size of the files that a DataFrame reads; None if it reads none, or too many to be worth measuring."""
     uris = rows._jdf.inputFiles()
@@ -79,12 +85,12 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
         move(spark, draft, target, replace=True)
 
 
-def write_new(spark: SparkSession, path: str, text: str) -> None:
+def write_new(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that readers see whole or not at all. Fails if it exists."""
     draft = fresh_path(path.rpartition("/")[0], "_draft")
     file_system, located = _locate(spark, draft)
     with closing(file_system.create(located, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     move(spark, draft, path)
 
 
