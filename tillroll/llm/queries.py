@@ -3,7 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import boilerplate, decontamination, embeddings, language, simhash, substrings
+from tillroll.llm import (
+    boilerplate,
+    decontamination,
+    embeddings,
+    language,
+    licences,
+    packing,
+    personal_data,
+    personal_examples,
+    personal_patterns,
+    simhash,
+    substrings,
+    tokens,
+    toxicity,
+)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +25,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, or ``unknown``, and the paragraphs that say so."""
+    documents = _read(spark, data_dir, "documents")
+    return licences.scan(documents, licences.train(documents))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is ``held_out``."""
+    documents, held_out = _read(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.train(toxicity.training_sample(documents, _read(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(documents, model).select("doc_id", held_out, "score", predicted, "worst_word")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with cosines of 0.93 or more; the smallest id of each is ``kept``."""
     groups = embeddings.near_duplicates(_read(spark, data_dir, "embeddings"))
@@ -40,11 +68,29 @@ def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = tokens.pieces(_read(spark, data_dir, "documents"), packing.CAPACITY)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third of them that is ``held_out``."""
     documents, held_out = _read(spark, data_dir, "documents"), _in_fold(1, of=3)
     found = language.identify(documents, language.train(documents.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+    return found.select("doc_id", held_out, F.col("language").alias("lang_pred"), "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the checked patterns' spans, and all spans with the tagger's added."""
+    found = personal_data.find(_read(spark, data_dir, "documents"), personal_data.train(personal_examples.examples(spark)))
+    checked = F.filter("spans", lambda span: span.checked)
+    return found.select(
+        "doc_id",
+        *(_count_of(checked, kind).alias(f"n_{kind}") for kind in personal_patterns.PATTERNS),
+        F.sha2(_listed(checked), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,4 +98,12 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("bigint")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -40,11 +40,19 @@ def spaced_words(texts: pa.Array) -> Words:
 def folded_words(texts: pa.Array, belongs: Callable[[str], bool]) -> Words:
     """The runs of characters that pass a test such as ``str.isalpha``, in lower case."""
     data, offsets = utf8(pc.utf8_lower(texts))
-    inside = np.array([code < 128 and belongs(chr(code)) for code in range(256)]).take(data)
+    return _words(data, offsets, bytes_of_characters(data, belongs))
+
+
+def bytes_of_characters(data: np.ndarray, belongs: Callable[[str], bool]) -> np.ndarray:
+    """For each byte of valid UTF-8, whether its character passes a test, which is made once per distinct character."""
+    ascii_table = bytes(code < 128 and belongs(chr(code)) for code in range(256))
+    inside = np.frombuffer(bytearray(data).translate(ascii_table), bool)
     wide = np.flatnonzero(data >= 128)
     points = code_points(data[wide].tobytes().decode())
-    inside[wide] = np.repeat(per_character(points, belongs), 2 + (points >= 0x800) + (points >= 0x10000))
-    return _words(data, offsets, inside)
+    passes = np.bincount(points) > 0
+    passes[passes] = [belongs(chr(point)) for point in np.flatnonzero(passes)]
+    inside[wide] = np.repeat(passes.take(points), 2 + (points >= 0x800) + (points >= 0x10000))
+    return inside
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
@@ -75,14 +83,6 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def per_character(points: np.ndarray, function: Callable[[str], int]) -> np.ndarray:
-    """A function with small whole results, for each code point. It is called once per distinct character."""
-    counts = np.bincount(points)
-    table = np.zeros(len(counts), np.uint8)
-    table[counts > 0] = [function(chr(point)) for point in np.flatnonzero(counts)]
-    return table.take(points)
-
-
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values that cross none of ``bounds``, and those bounds counted in runs."""
     continued = np.zeros(len(inside) + 1, bool)
