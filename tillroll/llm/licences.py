@@ -132,7 +132,9 @@ def _notices(documents: DataFrame, model: LicenceModel, min_similarity: float) -
 def _classified(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     """For each row with a known n-gram in ``words``: the raw ``log_odds`` of a licence, and the likeliest ``family``."""
     identity = [name for name in paragraphs.columns if name != "words"]
-    logits = [F.sum(F.col("weights")[number]) + intercept for number, intercept in enumerate(model.intercepts)]
+    ngrams = F.collect_set("ngram")
+    copies = F.count("*") / F.size(ngrams)  # Repeated rows fall into one group.
+    logits = [F.sum(F.col("weights")[number]) / copies + constant for number, constant in enumerate(model.intercepts)]
     top = F.array_max("logits")
     total = reduce(add, (F.exp(F.col("logits")[number] - top) for number in range(len(model.classes) - 1)))
     return (
@@ -140,7 +142,7 @@ def _classified(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
         .select(*identity, F.explode_outer("ngrams").alias("ngram"))
         .join(F.broadcast(model.weights), "ngram")
         .groupBy(*identity)
-        .agg(F.collect_list("ngram").alias("ngrams"), logits[0].alias("none"), F.array(*logits[1:]).alias("logits"))
+        .agg(ngrams.alias("ngrams"), logits[0].alias("none"), F.array(*logits[1:]).alias("logits"))
         .select(
             *identity,
             "ngrams",
