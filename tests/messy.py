@@ -215,4 +215,6 @@ def tables(seed: int) -> Tables:
         "erasure_requests": [
             dict(request_id=number, email=make.email(), requested_ts=make.utc()) for number in range(15)
         ],
+        "patron_updates": make.with_resends([make.person(make.hot(170)) for _ in range(120)], "patron_key"),
+        "profile_updates": make.with_resends([make.person(make.hot(30)) for _ in range(120)], "site_no", "profile_no"),
     }

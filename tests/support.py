@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Feeds, Warehouse, build_session
-from tillroll.sources.feeds import FEEDS, WAREHOUSE_FEEDS
+from tillroll.sources.feeds import FEEDS, UPDATE_FEEDS, WAREHOUSE_FEEDS
 
 Tables = dict[str, list[dict]]
 
@@ -65,6 +65,7 @@ SOUND_ROWS = {
     "erasure_requests": dict(request_id=1, email="ava@example.com", requested_ts="2025-06-01T00:00:00Z"),
 }
 SOUND_ROWS["ticket_pulls"] = SOUND_ROWS["tickets"]
+SOUND_ROWS |= {updates: SOUND_ROWS[name] for name, updates in UPDATE_FEEDS.items()}
 
 
 def row(feed: str, days_late: int = 0, **changes) -> dict:

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from tillroll.functions.clocks import month_of
 from tillroll.functions.money import rounded_or_zero
 from tillroll.operators.frames import union_all
+from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.payments import in_dollars
 from tillroll.plans.core.rates import with_rate
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import in_parallel
+from tillroll.session import side_by_side
 from tillroll.sources.feeds import TRANSACTION_FEEDS, Feeds
 from tillroll.sources.store import Commit
 from tillroll.sources.tables import materialize
 
 MART = "mart_booking_takings"
 UNDATED = "undated"
+_BOOKING_MONTHS = "booking_months"
 
 
 @dataclass(frozen=True)
@@ -36,42 +38,62 @@ class Rewrite:
 
 
 def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Rewrite:
-    """Bring the stored mart up to date with newly arrived transactions and with the venues and rates of ``lookups``.
+    """Bring the stored mart up to date with newly arrived transactions and with the rates of ``lookups``.
 
-    A month is out of date if a touched booking is in it now or was before, or if one of its rates has changed.
+    A month is out of date if a touched booking is in it now or was before, or if a rate that it uses differs from the
+    one that the last commit stored. No other month is read.
     """
-    touched = lookups.feeds.replacing(**arrivals.of_touched_bookings(TRANSACTION_FEEDS))
-    rebuilt = Warehouse(touched, stored=lookups.stored).mart_booking_takings.withColumn(
+    touched = Warehouse(lookups.feeds.replacing(**arrivals.touched), stored=lookups.stored)
+    rebuilt = touched.mart_booking_takings.withColumn(
         "activity_month", F.coalesce(month_of("activity_date_local"), F.lit(UNDATED))
     )
     if not commit.holds(MART):
         written = _replace_months(commit, rebuilt, [])
+        _note_months(commit, written)
         return Rewrite([], written.limit(0), written)
 
-    rebuilt, stored, keys = materialize(rebuilt), commit.read(MART), arrivals.booking_keys(TRANSACTION_FEEDS)
-    repriced = with_rate(stored, lookups.rates, "activity_date_local", "rate").where("rate IS DISTINCT FROM fx_rate")
-    changed = (rebuilt, stored.join(keys, "booking_key", "left_semi"), repriced)
+    stored = commit.read(MART)
+    rebuilt, wanted, repriced = side_by_side(
+        commit.spark,
+        partial(materialize, rebuilt),
+        partial(Wanted.of, arrivals.mentions("booking_key"), "booking_key"),
+        partial(_repriced, stored, commit.store.read("dim_fx_daily"), lookups),
+    )
+    changed = (commit.store.read(_BOOKING_MONTHS, wanted), _note_months(commit, rebuilt), repriced)
     months = [month for (month,) in union_all(rows.select("activity_month") for rows in changed).distinct().collect()]
 
     before = stored.where(F.col("activity_month").isin(months))
-    kept = in_dollars(before.join(keys, "booking_key", "left_anti"), lookups.rates)
+    kept = in_dollars(before.join(wanted.keys, "booking_key", "left_anti"), lookups.rates)
     return Rewrite(months, before, _replace_months(commit, rebuilt.unionByName(kept), months))
 
 
+def _repriced(mart: DataFrame, earlier_rates: DataFrame, lookups: Warehouse) -> DataFrame:
+    """The mart rows whose rate is no longer right, looked for only in the months in which some rate has changed."""
+    statements = earlier_rates.unionByName(lookups.dim_fx_daily).groupBy("rate_date", "currency", "usd_per_unit").count()
+    months = [month for (month,) in statements.where("count = 1").select(month_of("rate_date")).distinct().collect()]
+    suspects = mart.where(F.col("activity_month").isin(months))
+    return with_rate(suspects, lookups.rates, "activity_date_local", "rate").where("rate IS DISTINCT FROM fx_rate")
+
+
+def _note_months(commit: Commit, rows: DataFrame) -> DataFrame:
+    return commit.upsert(_BOOKING_MONTHS, rows.select("booking_key", "activity_month"), ["booking_key"])
+
+
 def _replace_months(commit: Commit, rows: DataFrame, months: list[str]) -> DataFrame:
     return commit.replace_partitions(MART, rows.hint("rebalance", "activity_month"), "activity_month", cleared=months)
 
 
-def merge_mart(commit: Commit, feeds: Feeds) -> None:
-    """The mart by activity month, and in ``month_changes`` how each later load moved a venue's monthly totals."""
+def merge_rates(commit: Commit, feeds: Feeds) -> Warehouse:
+    """Store a load's rates and ``dim_fx_daily`` over all so far, and return the load's model with that table."""
+    commit.append("raw/rates_daily", feeds["rates_daily"].withColumn("load_no", F.lit(commit.load)))
+    so_far = Warehouse(feeds.replacing(rates_daily=commit.read("raw/rates_daily")))
+    return so_far.storing("dim_fx_daily", write=commit.replace)
 
-    def current_rates() -> Warehouse:
-        commit.append("rates_daily", feeds["rates_daily"])
-        so_far = Warehouse(feeds.replacing(rates_daily=commit.read("rates_daily")))
-        return so_far.storing("dim_fx_daily", write=commit.replace)
 
-    log = partial(Arrivals.logged, commit, tagged(feeds, TRANSACTION_FEEDS))
-    arrivals, lookups = in_parallel(feeds.spark, {"arrivals": log, "rates": current_rates}).values()
+def merge_mart(commit: Commit, feeds: Feeds) -> None:
+    """The mart by activity month, and in ``month_changes`` how each later load moved a venue's monthly totals."""
+    log = partial(Arrivals.logged, commit, tagged(feeds, TRANSACTION_FEEDS), TRANSACTION_FEEDS)
+    arrivals, lookups = side_by_side(feeds.spark, log, partial(merge_rates, commit, feeds))
     changes = _changed_totals(rewrite_months(commit, arrivals, lookups))
     commit.append("month_changes", changes.selectExpr(f"{commit.load} AS load_no", "*"))
 

@@ -5,44 +5,48 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import drop_resent
 from tillroll.operators.presence import split_by_parent
+from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.bookings import booking_arrivals
 from tillroll.plans.core.payments import ledger
 from tillroll.plans.incremental.arrivals import Arrivals, tagged
 from tillroll.plans.staging import stages
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import in_parallel
+from tillroll.session import side_by_side
 from tillroll.sources.feeds import FEEDS, NATURAL_KEYS, Feeds
 from tillroll.sources.store import Commit
 from tillroll.sources.tables import materialize
 
 
 def place_or_hold(commit: Commit, new_payments: DataFrame, new_bookings: DataFrame, key: str) -> None:
-    """Recheck the ``quarantine`` along with new payments, appending to ``payments`` those whose booking is now known.
+    """Append to ``payments`` the new ones whose booking is known, and those in ``quarantine`` whose booking is new.
 
     Both tables change in one commit, so each payment is in exactly one of them at all times. A payment carries the
     load that brought it as ``load_no`` and the one that placed it as ``placed_load``.
     """
-    unplaced = new_payments.withColumn("load_no", F.lit(commit.load))
-    if commit.holds("quarantine"):
-        unplaced = unplaced.unionByName(commit.read("quarantine"))
-    candidates, _ = in_parallel(
+    candidates, booked = side_by_side(
         commit.spark,
-        {"payments": lambda: materialize(unplaced), "bookings": lambda: commit.append("known_bookings", new_bookings)},
-    ).values()
+        lambda: materialize(new_payments.withColumn("load_no", F.lit(commit.load))),
+        lambda: commit.append("known_bookings", new_bookings, sorted_by=[key]),
+    )
+    known, released = booked, candidates.limit(0)
+    if commit.holds("quarantine"):
+        known = commit.read("known_bookings", Wanted.of(candidates, key))
+        released = commit.read("quarantine", Wanted.of(booked.dropna(subset=[key]), key))
 
-    found, waiting = split_by_parent(candidates, commit.read("known_bookings"), key)
-    placed = found.withColumn("placed_load", F.lit(commit.load))
-    in_parallel(
+    found, waiting = split_by_parent(candidates, known, key)
+    placed = found.unionByName(released).withColumn("placed_load", F.lit(commit.load))
+    side_by_side(
         commit.spark,
-        {"placed": lambda: commit.append("payments", placed), "waiting": lambda: commit.replace("quarantine", waiting)},
+        lambda: commit.append("payments", placed),
+        lambda: commit.upsert("quarantine", waiting, [key, "load_no"], removed=released),
     )
 
 
 def merge_payments(commit: Commit, feeds: Feeds) -> None:
     """``payments`` and ``quarantine`` for both platforms. A settlement that an earlier load brought adds nothing."""
-    key = NATURAL_KEYS["settlements"]
-    numbered_alike = Arrivals.logged(commit, tagged(feeds, ["settlements"])).touching(key, ["settlements"])
-    first_seen = drop_resent(numbered_alike["settlements"], key, FEEDS["settlements"].content, ["load_no", "landed_at"])
+    name = "settlements"
+    of_same_tickets = Arrivals.logged(commit, tagged(feeds, [name]), [name]).touched[name]
+    first_seen = drop_resent(of_same_tickets, NATURAL_KEYS[name], FEEDS[name].content, ["load_no", "landed_at"])
     warehouse = Warehouse(feeds)
     unseen = stages.settlements(first_seen.where(F.col("load_no") == commit.load), warehouse.sites)
     place_or_hold(commit, ledger(warehouse.movements, unseen), booking_arrivals(feeds), "booking_key")

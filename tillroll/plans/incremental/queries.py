@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.incremental import months, quarantine, snapshots, upserts, watermarks
+from tillroll.plans.incremental import customers, months, quarantine, snapshots, upserts, watermarks
 from tillroll.plans.staging import stages
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.feeds import Feeds
@@ -34,10 +34,18 @@ def person_dimension_upsert(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[date] = LOAD_CUTS, output_dir: str | None = None
 ) -> DataFrame:
     """The person dimension, kept current as customer records land. The second load is offered twice."""
-    loads = split_into_loads(Feeds.in_folder(spark, data_dir).without("sites"), cuts)
+    loads = split_into_loads(Feeds.in_folder(spark, data_dir), cuts)
     return apply_loads(upserts.merge_people, _store(spark, output_dir), loads[:2] + loads[1:]).read("dim_person")
 
 
+def customer_change_propagation(
+    spark: SparkSession, data_dir: str, *, cuts: Sequence[date] = LOAD_CUTS, output_dir: str | None = None
+) -> DataFrame:
+    """Apply later versions of customer records, and list the people who gained or lost a record in each later load."""
+    loads = split_into_loads(Feeds.in_folder(spark, data_dir), cuts)
+    return apply_loads(customers.merge_customer_changes, _store(spark, output_dir), loads).read("person_changes")
+
+
 def booking_fact_upsert(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[date] = LOAD_CUTS, output_dir: str | None = None
 ) -> DataFrame:

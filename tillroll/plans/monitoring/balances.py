@@ -68,12 +68,16 @@ def reconciliation(raw_batches: DataFrame, settlements: DataFrame, census: DataF
 
 
 def money_destinations(ledger: DataFrame, bookings: DataFrame, venues: DataFrame) -> DataFrame:
-    """Where the ledger's money ends up, per platform and currency; the destinations add up to the ledger."""
+    """Where the ledger's money ends up, per platform and currency; the destinations add up to the ledger.
+
+    Reports show only real venues. One that doesn't say whether it is a test is left out of them too, and shown apart.
+    """
     destination = F.expr(
         """CASE WHEN venue_key IS NULL THEN 'quarantine'
                 WHEN is_listed IS NULL THEN 'unlisted venue'
                 WHEN NOT is_test THEN 'real venue'
-                ELSE 'test venue' END"""
+                WHEN is_test THEN 'test venue'
+                ELSE 'unflagged venue' END"""
     )
     return (
         ledger.join(bookings.select("booking_key", "venue_key"), "booking_key", "left")

@@ -1,7 +1,8 @@
 WITH routed AS (
     SELECT l.*, CASE WHEN o.payment_key IS NOT NULL THEN 'quarantine'
                      WHEN p.payment_key IS NULL THEN 'unlisted venue'
-                     ELSE IF(v.is_test = false, 'real venue', 'test venue') END AS destination
+                     WHEN v.is_test IS NULL THEN 'unflagged venue'
+                     ELSE IF(v.is_test, 'test venue', 'real venue') END AS destination
     FROM payment_ledger l
     LEFT JOIN orphan_payments o ON o.payment_key = l.payment_key AND o.landed_at = l.landed_at
     LEFT JOIN fct_payment p ON p.payment_key = l.payment_key AND p.landed_at = l.landed_at

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.core.dimensions import conformed
+from tillroll.plans.core.schemas import CORE_TABLES, for_storage
 from tillroll.plans.privacy import erasure, masking
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import in_parallel
-from tillroll.sources.feeds import CUSTOMER_FEEDS, VENUE_FEEDS
-from tillroll.sources.tables import output_folder, write_output, write_table
+from tillroll.sources.tables import output_folder, read_table, write_output, write_table
 
 
 def pseudonymize_customers(
@@ -19,7 +19,7 @@ def pseudonymize_customers(
 ) -> DataFrame:
     """Give analysts a keyed hash for each email and initials for names; the real ones go to a restricted table.
 
-    The default secret is a public example. Pass your own for anything but a trial.
+    The default secret is a public example. Pass your own for anything but a trial; the command line insists on it.
     """
     warehouse, folder = Warehouse.open(spark, data_dir, without=["sites"]), output_folder(spark, output_dir)
     entered = conformed(warehouse.patrons, warehouse.profiles, "customer_key")
@@ -32,18 +32,23 @@ def pseudonymize_customers(
 
 
 def erase_people(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the tables that identify people, carry out all deletion requests on them, and return the customers."""
-    warehouse, folder = Warehouse.open(spark, data_dir, without=VENUE_FEEDS), output_folder(spark, output_dir)
-    tables = {
-        **{f"raw/{name}": warehouse.feeds[name] for name in CUSTOMER_FEEDS},
-        "core/dim_customer": warehouse.dim_customer.drop("registered_at_utc"),
-        "core/dim_person": warehouse.dim_person,
-        "core/fct_booking": warehouse.fct_booking.select("booking_key", *masking.RECORD_COLUMNS, "person_key"),
-    }
-    in_parallel(spark, {name: partial(write_table, rows, folder, name) for name, rows in tables.items()})
+    """Carry out all deletion requests on the stored tables that identify people, and return the customers.
+
+    Tables that ``output_dir`` already holds are erased in place. The others are first built there whole.
+    """
+    warehouse, folder = Warehouse.open(spark, data_dir), output_folder(spark, output_dir)
+
+    def build_if_absent(name: str) -> None:
+        if read_table(spark, folder, name) is None:
+            layer, table = name.split("/")
+            rows, partition_by = for_storage(warehouse.feeds[table] if layer == "raw" else getattr(warehouse, table))
+            write_table(rows, folder, name, partition_by)
 
+    in_parallel(spark, {name: partial(build_if_absent, name) for name in erasure.PERSONAL_DATA})
     erased = erasure.erase(warehouse.feeds["erasure_requests"], folder).read("erased_customers")
-    customers, bookings = (spark.read.parquet(f"{folder}/core/{name}") for name in ("dim_customer", "fct_booking"))
+    customers, bookings = (
+        spark.read.schema(CORE_TABLES[name]).parquet(f"{folder}/core/{name}") for name in ("dim_customer", "fct_booking")
+    )
     return (
         customers.join(erased.select("customer_key", "request_id"), "customer_key", "left")
         .join(bookings.groupBy("customer_key").count(), "customer_key", "left")

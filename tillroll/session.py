@@ -58,3 +58,8 @@ def in_parallel(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> di
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """:func:`in_parallel` for actions that need no names; the results are in their order."""
+    return list(in_parallel(spark, dict(enumerate(actions))).values())

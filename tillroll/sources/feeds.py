@@ -129,6 +129,10 @@ FEEDS = {
     "erasure_requests": Feed(None, ("request_id",), {"email": None, "requested_ts": Kind.UTC}, lands=False),
 }
 
+# Later deliveries of customer records come in feeds of their own, with the same columns.
+UPDATE_FEEDS = {"patrons": "patron_updates", "site_profiles": "profile_updates"}
+FEEDS |= {updates: FEEDS[name] for name, updates in UPDATE_FEEDS.items()}
+
 VENUE_FEEDS = ("operators", "sites")
 CUSTOMER_FEEDS = ("patrons", "site_profiles")
 BOOKING_FEEDS = ("reservation_versions", "tickets")

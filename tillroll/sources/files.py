@@ -108,6 +108,18 @@ def session_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def folder_kept_on_success(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Name a new folder under ``parent``, and remove whatever was put there if the ``with`` block fails."""
+    folder = fresh_path(parent, purpose)
+    try:
+        yield folder
+    except (Exception, KeyboardInterrupt):
+        file_system, located = _locate(spark, folder)
+        file_system.delete(located, True)
+        raise
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent`` that is removed when the ``with`` block ends."""

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillroll.operators.wanted import Wanted
 from tillroll.sources import files
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import literal_rows, write_table
 
 
-class _Tables:
+class Tables:
     """Read access to the tables that a manifest describes."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict]):
@@ -29,28 +32,35 @@ class _Tables:
         """Whether a table has been written."""
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
+    def read(self, name: str, wanted: Wanted | None = None) -> DataFrame:
+        """A table's current rows, or those with some keys. The plan is the same however many loads have written it."""
         if not self.holds(name):
             raise LookupError(f"No table {name} has been committed under {self.root}")
         table = self.tables[name]
-        scan = self.spark.read.schema(table["schema"]).parquet
-        folders = {f"{self.root}/{folder}": partitions for folder, partitions in table["folders"].items()}
+        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
+        reader = self.spark.read.schema(table["schema"])
+        narrowed = wanted.among if wanted else lambda rows: rows
         if column := table.get("partitioned_by"):
-            in_use = {path: "true" if live is None else F.col(column).isin(live) for path, live in folders.items()}
-            return reduce(DataFrame.unionByName, (scan(path).where(live) for path, live in in_use.items()))
-        rows = scan(*folders)
+            in_use = [
+                path
+                for folder, live in zip(folders, table["folders"].values(), strict=True)
+                for path in ([f"{folder}/{column}={value}" for value in live] if live else [folder])
+            ]
+            rows = reader.options(basePath=self.root, ignoreInvalidPartitionPaths=True).parquet(*in_use)
+            return narrowed(rows.select(*StructType.fromDDL(table["schema"]).names))
+        rows = narrowed(reader.parquet(*folders))
         if "keys" not in table:
             return rows
-        if later := list(folders)[1:]:
+        if later := folders[1:]:
             # Only keys written after the first commit can supersede a row, and there are usually few of them.
-            newer = scan(*later).select(*table["keys"], "_commit").distinct()
-            same_key = reduce(and_, (rows[key].eqNullSafe(newer[key]) for key in table["keys"]))
-            rows = rows.join(newer, same_key & (rows["_commit"] < newer["_commit"]), "left_anti")
+            newer = narrowed(reader.parquet(*later)).select(*table["keys"], "_commit").distinct()
+            newer = newer.toDF(*(f"_newer{column}" for column in newer.columns))
+            same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_newer{key}")) for key in table["keys"]))
+            rows = rows.join(newer, same_key & F.expr("_commit < _newer_commit"), "left_anti")
         return rows.where("NOT _removed").drop("_commit", "_removed")
 
 
-class TableStore(_Tables):
+class TableStore(Tables):
     """The tables under ``root``, as of its newest commit. It takes one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -84,22 +94,25 @@ class TableStore(_Tables):
         return [f"{self.root}/{name}" for name in files.names_in(self.spark, self.root) if name.startswith("commit-")]
 
 
-class Commit(_Tables):
+class Commit(Tables):
     """Changes to a store's tables. Each method writes at once and returns the rows it wrote, read back.
 
     The commit reads its own changes, but the store shows none before :meth:`seal`, which a ``with`` block calls if it
-    ends without an error.
+    ends without an error. If it ends with one, what the commit wrote is removed.
     """
 
     def __init__(self, store: TableStore, load: int | None):
         super().__init__(store.spark, store.root, dict(store.tables))
         self.store, self.load, self.number = store, load, store.commits + 1
-        self.folder = files.fresh_path(store.root, f"commit-{self.number:08}")
+        name = f"commit-{self.number:08}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        self._attempt = files.folder_kept_on_success(self.spark, store.root, name)
+        self.folder = self._attempt.__enter__()
 
     def __enter__(self) -> Commit:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        self._attempt.__exit__(error_type, error, traceback)
         if error is None:
             self.seal()
 
@@ -107,9 +120,13 @@ class Commit(_Tables):
         """Make these rows the whole table."""
         return self._list(name, self._write(name, rows, partitioned_by), {}, partitioned_by=partitioned_by)
 
-    def append(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
-        """Add these rows to the table."""
-        written = self._write(name, rows, partitioned_by)
+    def append(
+        self, name: str, rows: DataFrame, partitioned_by: str | None = None, sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add these rows to the table. A column that only one of the two has is null in the other's rows."""
+        if self.holds(name):
+            rows = literal_rows(rows.sparkSession, [], self.tables[name]["schema"]).unionByName(rows, True)
+        written = self._write(name, rows, partitioned_by, sorted_by)
         return self._list(name, written, self._folders(name), partitioned_by=partitioned_by)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
@@ -117,7 +134,7 @@ class Commit(_Tables):
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.selectExpr(*keys, "true AS _removed"), allowMissingColumns=True)
-        written = self._write(name, changes.withColumn("_commit", F.lit(self.number)))
+        written = self._write(name, changes.withColumn("_commit", F.lit(self.number)), sorted_by=keys)
         self._list(name, written, self._folders(name), keys=list(keys))
         return written.where("NOT _removed").drop("_commit", "_removed")
 
@@ -140,8 +157,10 @@ class Commit(_Tables):
         """A table's folders, each with the partitions still in use there, or None if all of it is."""
         return self.tables[name]["folders"] if self.holds(name) else {}
 
-    def _write(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
-        return write_table(rows, self.folder, name, partitioned_by, reader=self.spark)
+    def _write(
+        self, name: str, rows: DataFrame, partitioned_by: str | None = None, sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        return write_table(rows, self.folder, name, partitioned_by, reader=self.spark, sorted_by=sorted_by)
 
     def _list(
         self, name: str, written: DataFrame, kept: dict, partitions: list[str] | None = None, **layout

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillroll.session import in_parallel
+from tillroll.session import side_by_side
 from tillroll.sources import files
 
 _DRAFTS = "_drafts"
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 _interim_folder: ContextVar[str | None] = ContextVar("interim_folder", default=None)
 
 
@@ -36,11 +37,20 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: str | None = None, reader: SparkSession | None = None
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: str | None = None,
+    reader: SparkSession | None = None,
+    sorted_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Store rows as the table ``name`` in a folder, in place of an earlier one, and return the stored rows."""
+    """Store rows as the table ``name`` in a folder, in place of an earlier one, and return the stored rows.
+
+    Files that are ``sorted_by`` some columns get short pages, so that a filter on the first can skip most of each.
+    """
     path = f"{folder}/{name}"
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.sortWithinPartitions(*sorted_by).write.options(**_SHORT_PAGES) if sorted_by else rows.write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -91,8 +101,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several independent frames side by side."""
-    writes = {place: partial(materialize, rows) for place, rows in enumerate(frames)}
-    return list(in_parallel(frames[0].sparkSession, writes).values())
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

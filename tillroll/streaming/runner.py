@@ -13,10 +13,14 @@ from tillroll.sources import files
 from tillroll.sources.feeds import FEEDS, Feeds
 from tillroll.sources.loads import LOAD_CUTS
 from tillroll.sources.store import Commit, TableStore
-from tillroll.sources.tables import interim_scope
+from tillroll.sources.tables import interim_scope, write_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _REPLAY_BATCHES = len(LOAD_CUTS) + 1
+# By default Spark skips a file that is a week older than the newest it has seen.
+_NO_EXPIRY = "365000d"
+
+STATE_PARTITIONS_SETTING = "spark.tillroll.statePartitions"
 
 
 @dataclass(frozen=True)
@@ -28,9 +32,10 @@ class Flow:
     output_mode: str = "append"
 
 
-def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files landing in a folder as a stream of one feed, with that feed's declared schema."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files landing in a folder, however old they are, as a stream of one feed with its declared schema."""
+    options = {"recursiveFileLookup": True, "maxFileAge": _NO_EXPIRY}
+    options |= {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(FEEDS[name].schema).options(**options).parquet(folder)
 
 
@@ -55,42 +60,47 @@ def start(flow: Flow, store: TableStore, every: str | None = None) -> StreamingQ
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Unless the session has chosen otherwise, state is kept on disk, since it is never evicted, and on every core."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    """Unless the session has chosen otherwise, state is kept on disk, since it is never evicted.
+
+    A checkpoint fixes the number of state partitions for good, so it comes from settings and never from live executors.
+    """
+    defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if partitions := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+        settings["spark.sql.shuffle.partitions"] = partitions
+    return settings
 
 
 def replayed(spark: SparkSession, data_dir: str, names: Sequence[str], landing_dir: str) -> Feeds:
     """The feeds in a folder, with the named ones as streams of a few batches.
 
-    A feed of many files is streamed where it lies. Any other is first copied to ``landing_dir``, split by landing date.
+    Files that no earlier run has seen are first landed under ``landing_dir``, split by landing date, and the streams
+    always read from there. So a checkpoint has one source, whether a feed is one file or a growing folder of them.
     """
-    feeds = Feeds.in_folder(spark, data_dir)
 
     def as_stream(name: str) -> DataFrame:
-        folder = f"{data_dir}/{name}.parquet"
-        count = len(files.data_files(spark, folder))
-        if count < _REPLAY_BATCHES:
-            folder = f"{landing_dir}/{name}"
-            count = _land_by_load(feeds[name], folder)
-        return read_stream(spark, name, folder, ceil(count / _REPLAY_BATCHES))
-
-    return feeds.replacing(**in_parallel(spark, {name: partial(as_stream, name) for name in names}))
-
-
-def _land_by_load(rows: DataFrame, folder: str) -> int:
-    """Write rows as separate files for each load, unless an earlier run has, and count the files."""
-    spark = rows.sparkSession
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
-        load = " + ".join(["1", *(f"int(landed_at >= TIMESTAMP_NTZ '{cut}')" for cut in LOAD_CUTS)])
-        writer = rows.selectExpr("*", f"{load} AS load").write.partitionBy("load")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-    if not files.names_in(spark, folder):
-        # Without a single file the stream would run no batch and create no tables.
-        rows.limit(0).write.mode("append").parquet(folder)
-    return len(files.data_files(spark, folder))
+        folder = f"{landing_dir}/{name}"
+        # As a pattern, the path may name a single file too.
+        _land_by_load(read_stream(spark, name, f"{data_dir}/{{{name}}}.parquet"), folder)
+        if not files.data_files(spark, folder):
+            # Without a single file the stream would run no batch and create no tables.
+            Feeds.of(spark)[name].write.mode("append").parquet(folder)
+        return read_stream(spark, name, folder, ceil(len(files.data_files(spark, folder)) / _REPLAY_BATCHES))
+
+    streams = in_parallel(spark, {name: partial(as_stream, name) for name in names})
+    return Feeds.in_folder(spark, data_dir).replacing(**streams)
+
+
+def _land_by_load(source: DataFrame, folder: str) -> None:
+    """Write each new file of a stream once, as separate files for each load. A repeated batch replaces its own."""
+    load = " + ".join(["1", *(f"int(landed_at >= TIMESTAMP_NTZ '{cut}')" for cut in LOAD_CUTS)])
+
+    def land(batch: DataFrame, number: int) -> None:
+        write_table(batch.selectExpr("*", f"{load} AS load"), folder, f"batch-{number}", "load")
+
+    writer = source.writeStream.foreachBatch(land).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{folder}/_checkpoint").start().awaitTermination()
