@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.joins import document_key, keyed, salted_join
+from tillroll.llm.joins import document_key, keyed, salted_join, with_findings
 from tillroll.llm.tasks import stored_result
 from tillroll.sources.tables import materialize
 
@@ -85,8 +85,7 @@ def _cleaned(documents: DataFrame, min_sites: int, site: str) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
     return (
-        keyed(documents)
-        .join(_lines_to_remove(documents, min_sites, site), "key", "left")
+        with_findings(keyed(documents), _lines_to_remove(documents, min_sites, site))
         .withColumn("lines", F.split("document.text", "\n"))
         .select(
             "document",

@@ -19,6 +19,11 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("document"))
 
 
+def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join findings to documents by ``key``. They grow with the corpus, so are never broadcast; no text is sorted."""
+    return documents.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """An equi-join that spreads each key with more than a partition's share of ``rows`` over several tasks.
 
