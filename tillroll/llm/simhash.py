@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, with BK-trees to find the fingerprints that differ in few bits.
 
 Equal fingerprints are merged first. The distinct ones are routed to regions so that any two within the radius share
-one, and each region is cut into shards of bounded size. Executors grow a BK-tree per shard; the trees are sent to the
+one, and a crowded region is hashed into several shards. Executors grow a BK-tree per shard; the trees are sent to the
 fingerprints of their region, which follow only the edges that the triangle inequality allows. No link is missed.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.clusters import spanning_links, with_group_minimum
-from tillroll.llm.joins import document_key, in_sorted_blocks, keyed, salted_join
+from tillroll.llm.joins import document_key, keyed, salted_join
 from tillroll.llm.tasks import map_batches, shuffle_partitions, stored_result, text_function
 from tillroll.operators.sizing import broadcast_if_small
 from tillroll.sources.tables import materialize
@@ -86,23 +86,30 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, shard_s
 def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly those of the distinct fingerprints that close pairs connect.
 
-    The trees are broadcast while their stored size is under the session's limit for small tables. Beyond it, a shuffle
-    join takes each tree to the same probes.
+    Each shard probes its own tree where it lies. The trees of crowded regions are also broadcast to the other shards
+    there, if their stored size is under the session's limit for small tables; beyond it, a shuffle join delivers them.
     """
     routed = _routed(fingerprints.toDF("value"), max_distance, regions=2 * fingerprints.count() // shard_size + 1)
-    shards = in_sorted_blocks(routed, ["region", "value"], shard_size)
-    members = shards.groupBy("region", F.col("block").alias("shard")).agg(F.collect_list("value").alias("values"))
+    sizes = routed.groupBy("region").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    members = (
+        routed.join(broadcast_if_small(materialize(sizes.where("shards > 1"))), "region", "left")
+        .groupBy("region", F.pmod(F.xxhash64("value", "region"), "shards").alias("shard"))
+        .agg(F.collect_list("value").alias("values"))
+    )
     tree_columns = "region bigint, shard bigint, values array<bigint>, parents array<int>, edges array<int>"
     forest = materialize(map_batches(members, _grow_trees, tree_columns))
 
-    probes = forest.selectExpr("region", "shard AS probing", "values AS probes")
+    crowded = materialize(forest.where("shard IS NOT NULL"))
+    probes = crowded.selectExpr("region", "shard AS probing", "values AS probes")
     visits = (
-        forest.select("region", "shard")
+        crowded.select("region", "shard")
         .join(probes.drop("probes"), "region")
-        .where("shard <= probing")
+        .where("shard < probing")
         .join(probes, ["region", "probing"])
         .repartition(shuffle_partitions(forest), "region", "shard")
-        .join(broadcast_if_small(forest), ["region", "shard"])
+        .join(broadcast_if_small(crowded), ["region", "shard"])
+        .drop("probing")
+        .unionByName(forest.withColumn("probes", F.col("values")))
     )
     return map_batches(visits, partial(_search_trees, radius=max_distance), "a bigint, b bigint").distinct()
 
