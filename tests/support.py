@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from hashlib import md5
 from pathlib import Path
@@ -165,3 +166,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = tally(actual), tally(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that all Spark jobs of an action read from storage, by the stages' own counts."""
+    context, nothing = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing)
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last = max(by_stage(), default=-1)
+    action()
+    return sum(rows for stage, rows in by_stage().items() if stage > last)

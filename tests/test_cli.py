@@ -1,5 +1,7 @@
 """The commands, from files in to files out."""
 
+import hmac
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,10 +38,17 @@ def test_a_warehouse_through_a_good_build_a_bad_build_and_an_erasure(spark, tmp_
 
     overpaid = sound_tables(settlements=[row("settlements"), row("settlements", settle_no=2, settle_value="99.00")])
     assert main(["build", write_extracts(tmp_path / "bad", overpaid), str(warehouse)]) == 1
-    assert "Data quality checks failed: apex: money collected = ticket value" in capsys.readouterr().err
+    printed = capsys.readouterr()
+    assert "Data quality checks failed: apex: money collected = ticket value" in printed.err
+    assert "staged_rows" in printed.out
     assert {path.name: read_csv(path) for path in (warehouse / "answers").glob("*.csv")} == reports
     assert main(["sql", str(warehouse), "SELECT sum(amount) FROM fct_payment"]) == 0
     assert "150.00" in capsys.readouterr().out
+    beside = """SELECT (SELECT sum(net_takings_usd) FROM monthly_net_takings),
+                       (SELECT sum(amount) FROM staging_settlements),
+                       (SELECT sum(amount) FROM published_staging_settlements)"""
+    assert main(["sql", str(warehouse), beside, "--build", "-1"]) == 0
+    assert re.search(r"264.00 *\|189.00 *\|90.00", capsys.readouterr().out)
 
     pq.write_table(arrow_table("erasure_requests", [row("erasure_requests")]), tmp_path / "requests.parquet")
     assert main(["erase", str(warehouse), str(tmp_path / "requests.parquet")]) == 0
@@ -74,3 +83,28 @@ def test_loads_are_merged_and_compacted(spark, tmp_path):
         assert main(["merge", "ticket_states", load, store, "--load", str(number)]) == 0
     assert main(["compact", store]) == 0
     assert values(TableStore(spark, store).read("ticket_states"), "head_count") == ["4"]
+
+
+def test_the_gates_keep_a_faulty_file_out_of_a_build_and_a_load(spark, tmp_path, capsys):
+    tables, folder = sound_tables(), tmp_path / "extracts"
+    write_csv(folder / "tickets.csv/site-3.csv", tables.pop("tickets"))
+    write_csv(folder / "tickets.csv/site-4.csv", [row("tickets", site_no=4, head_count="many")])
+    extracts = write_extracts(folder, tables)
+
+    assert main(["gate", extracts]) == 1
+    assert "unreadable head_count" in capsys.readouterr().out
+    assert main(["build", extracts, str(tmp_path / "built"), "--gated"]) == 0
+    assert main(["load", str(tmp_path), str(tmp_path / "loaded"), "--load", "1", "--deliveries", extracts]) == 0
+    for name in ("built", "loaded"):
+        assert values(open_published(spark, str(tmp_path / name)).fct_booking, "source_booking_id") == ["100", "3-17"]
+
+
+def test_a_secret_must_come_from_a_file(spark, tmp_path):
+    command = ["run", "pseudonymize_customers", write_feeds(tmp_path / "feeds", sound_tables())]
+    with pytest.raises(SystemExit, match="needs --secret-file"):
+        main(command)
+    # This secret is made up for the test.
+    (tmp_path / "secret").write_text("open sesame\n")
+    assert main([*command, "--secret-file", str(tmp_path / "secret"), "--result", str(tmp_path / "result")]) == 0
+    expected = hmac.new(b"open sesame", b"ava@example.com", "sha256").hexdigest()
+    assert values(spark.read.parquet(str(tmp_path / "result")), "match_key") == [expected] * 2

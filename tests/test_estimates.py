@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 
 from tests.support import key_of, row, run_sql, sound_tables, values, write_feeds
+from tests.test_statements import ESTIMATED
 from tillroll.catalog import jobs
 from tillroll.plans.models import queries as models
 from tillroll.plans.sketches import queries as sketches
 from tillroll.plans.sketches.summaries import PEOPLE_GRAINS
-from tillroll.statements import has_statement, statement
+from tillroll.statements import statement
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if not has_statement(name)])
+@pytest.mark.parametrize("name", sorted(ESTIMATED))
 def test_nothing_is_estimated_from_nothing(spark, empty_dir, name):
     assert jobs()[name](spark, empty_dir).collect() == []
 
@@ -152,3 +153,31 @@ def test_linkage_finds_the_true_person_behind_records_without_an_email(spark, tm
     assert right / sum(link.status == "linked" for link in links) >= 0.95
     assert right / sum(owner_of[link.customer_key] in reachable for link in links) >= 0.7
     assert key_of("email|desk@venue.example") not in {link.linked_person_key for link in links}
+
+
+def test_habits_tell_namesakes_apart_and_the_rest_are_counted(spark, tmp_path):
+    # Made-up people, three to a name, who book mornings, afternoons or evenings; and thirty of one name who never book.
+    random, patrons, versions, truth = Random(1), [], [], {}
+
+    def add_record(name: str, email: str | None, hour: int | None = None) -> str:
+        number = len(patrons)
+        patrons.append(row("patrons", patron_key=number, contact_email=email, family_name=name))
+        if hour:
+            booking = dict(reservation_key=number, patron_key=number, session_start_ts=f"2025-03-08T{hour:02}:00:00Z")
+            versions.append(row("reservation_versions", **booking))
+        return key_of(f"hopscotch|patron|{number}")
+
+    for name in ("".join(random.choices(ascii_lowercase, k=8)) for _ in range(60)):
+        for hour in (8, 14, 20):
+            for _ in range(2):
+                add_record(name, f"{name}{hour}@home.example", hour + random.randint(0, 1))
+            truth[add_record(name, None, hour)] = ("linked", 3, key_of(f"email|{name}{hour}@home.example"))
+    for number in range(30):
+        add_record("Smith", f"smith{number}@home.example")
+    truth[add_record("Smith", None)] = ("ambiguous", 30, None)
+    truth[add_record("Nobody", None)] = ("none", 0, None)
+
+    data = write_feeds(tmp_path, sound_tables(patrons=patrons, reservation_versions=versions))
+    for most_bearers in (1, 4):
+        links = models.learned_customer_linkage(spark, data, most_bearers=most_bearers).collect()
+        assert {link[0]: (link.status, link.candidate_people, link.linked_person_key) for link in links} == truth

@@ -5,13 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, feeds_of, row, run_sql, sound_tables, values, write_feeds
+from tests import messy
+from tests.support import assert_same_rows, feeds_of, row, rows_read, run_sql, sound_tables, values, write_feeds
 from tillroll import Feeds
-from tillroll.plans.incremental import months, quarantine, queries, upserts
-from tillroll.sources.feeds import VENUE_FEEDS
-from tillroll.sources.loads import Load, apply_loads, split_into_loads
+from tillroll.plans import build
+from tillroll.plans.core.schemas import CORE_TABLES, shaped_as
+from tillroll.plans.incremental import months, quarantine, queries, runs, upserts
+from tillroll.plans.incremental.arrivals import tagged
+from tillroll.sources.feeds import FEEDS, TRANSACTION_FEEDS, VENUE_FEEDS
+from tillroll.sources.loads import LOAD_CUTS, Load, apply_loads, split_into_loads
 from tillroll.sources.store import Commit, TableStore
 from tillroll.statements import statement
+from tillroll.streaming import flows
 
 
 @pytest.fixture
@@ -117,3 +122,69 @@ def test_a_wider_overlap_catches_a_later_commit(spark, tmp_path):
     for hours, counts in {95: (1, 1, 1), 96: (2, 1, 0)}.items():
         pulled = queries.watermark_pull(spark, data, cuts=[date(2025, 3, 5)], overlap=timedelta(hours=hours))
         assert values(pulled, "rows_loaded", "rows_reread", "rows_missed") == [counts]
+
+
+def as_merge(flow, names):
+    return lambda commit, feeds: flow(feeds).merge(commit, tagged(feeds, names))
+
+
+@pytest.mark.parametrize(
+    ("merge", "feed", "table", "share"),
+    [
+        (upserts.merge_ticket_states, "ticket_pulls", "ticket_states", 0.2),
+        (upserts.merge_people, "patrons", "dim_customer", 0.3),
+        (upserts.merge_bookings, "reservation_versions", "fct_booking", 0.1),
+        (upserts.merge_bookings, "patrons", "fct_booking", 0.1),
+        (quarantine.merge_payments, "settlements", "payments", 0.1),
+        (as_merge(flows.payment_placement, TRANSACTION_FEEDS), "money_movements", "payments", 0.1),
+        (months.merge_mart, "money_movements", months.MART, 0.4),
+        (as_merge(flows.monthly_takings, TRANSACTION_FEEDS), "money_movements", months.MART, 0.4),
+    ],
+)
+def test_a_load_of_one_row_reads_a_small_part_of_the_store(spark, sample_root, tmp_path, merge, feed, table, share):
+    # The share covers all reads together: a page of each file that is looked into, or a month several times over.
+    whole = Feeds.in_folder(spark, str(sample_root / "sf0.1"))
+    store = apply_loads(merge, TableStore(spark, str(tmp_path / "store")), [Load(1, whole)])
+    sent = write_feeds(tmp_path / "load", {feed: [whole[feed].offset(5_000).first().asDict()]})
+    fixed = VENUE_FEEDS if merge is months.merge_mart else (*VENUE_FEEDS, "rates_daily")
+    load = Load(2, Feeds.in_folder(spark, sent).replacing(**{name: whole[name] for name in fixed}))
+    assert rows_read(spark, lambda: apply_loads(merge, store, [load])) < share * store.read(table).count()
+
+
+def test_after_every_load_the_warehouse_equals_a_full_rebuild(spark, messy_dir, tmp_path):
+    log = queries.warehouse_incremental_run(spark, messy_dir, output_dir=str(tmp_path / "store"))
+    builds = build.stored_builds(TableStore(spark, str(tmp_path / "store")))
+    assert (len(builds), log.count(), log.where("passed").count()) == (3, 111, 0)
+    for number, (stored, cut) in enumerate(zip(builds, [*LOAD_CUTS, date.max], strict=True), start=1):
+        landed = {
+            name: [sent for sent in rows if not FEEDS[name].lands or sent["landed_at"].date() < cut]
+            for name, rows in messy.tables(seed=1).items()
+        }
+        so_far, logged = write_feeds(tmp_path / str(cut), landed), log.where(f"load_no = {number}")
+        expected = {name: run_sql(statement(name), so_far) for name in (*CORE_TABLES, "quality_report")}
+        for name in CORE_TABLES:
+            assert_same_rows(shaped_as(name, stored.tables.read(name)).toArrow(), expected[name])
+        failures = {check["check_name"]: check["failures"] for check in expected["quality_report"].to_pylist()}
+        assert dict(values(logged, "item", "n")) == failures | {name: len(expected[name]) for name in CORE_TABLES}
+        placed = sum(filter(None, expected["fct_payment"]["amount"].to_pylist()))
+        assert values(logged.where("item = 'fct_payment'"), "total") == [placed]
+
+
+def test_a_failing_load_stays_unpublished_until_a_later_one_mends_it(spark, tmp_path):
+    def published_takings(number: int, **tables) -> list:
+        venues = {name: [row(name)] for name in VENUE_FEEDS}
+        runs.run_load(Load(number, feeds_of(spark, venues | tables)), str(tmp_path))
+        return values(build.open_published(spark, str(tmp_path)).mart_booking_takings, "net_takings_usd")
+
+    assert published_takings(1, **sound_tables()) == [75, 90]
+    of_new_site = {name: [row(name, site_no=4)] for name in ("tickets", "settlements", "site_profiles")}
+    assert published_takings(2, **of_new_site) == [75, 90]
+    assert "Stork" not in (tmp_path / "answers/busiest_hour.csv").read_text()
+    assert published_takings(3, sites=[row("sites"), row("sites", site_no=4, site_title="Stork Karts")]) == [75, 90, 90]
+    assert "Stork" in (tmp_path / "answers/busiest_hour.csv").read_text()
+
+
+def test_merged_customers_equal_the_dimension(spark, messy_dir, tmp_path):
+    queries.person_dimension_upsert(spark, messy_dir, output_dir=str(tmp_path))
+    stored = shaped_as("dim_customer", TableStore(spark, str(tmp_path)).read("dim_customer"))
+    assert_same_rows(stored.toArrow(), run_sql(statement("dim_customer"), messy_dir))

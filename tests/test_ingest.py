@@ -1,12 +1,15 @@
 """Loading extracts. The malformed files and odd memos are made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.support import feeds_of, row, sound_tables, values, write_csv, write_extracts
-from tillroll.plans.ingest import drift, extracts, landing, validation
+from tillroll.plans.ingest import drift, extracts, gates, landing, validation
+from tillroll.session import temporary_settings
+from tillroll.sources import csv_files
 from tillroll.sources.loads import Load, apply_loads
 from tillroll.sources.store import TableStore
 
@@ -142,3 +145,54 @@ def test_schema_versions_are_told_from_each_files_columns(spark, tmp_path):
     write_csv(tmp_path / "in/odd.csv", [without(old, "lifecycle")])
     with pytest.raises(extracts.ExtractError, match="odd.csv has the columns of no known schema version"):
         drift.align_reservation_schemas(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_a_large_file_is_read_by_many_tasks_unless_it_has_quoted_line_breaks(spark, tmp_path):
+    memos = ['said "no", twice', " padded ", "back\\slash", None, "雨"]
+    movements = [row("money_movements", movement_key=number, memo=memos[number % 5]) for number in range(3_000)]
+    write_csv(tmp_path / "plain.csv", movements)
+    write_csv(tmp_path / "with breaks.csv", [*movements, row("money_movements", memo="two\nlines")])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        plain, broken = csv_files.describe(spark, [str(tmp_path / "plain.csv"), str(tmp_path / "with breaks.csv")])
+        described = plain, replace(plain, splittable=False), broken
+        split, whole, other = (csv_files.read_by_name(spark, [file]) for file in described)
+        tasks = [len(set(values(rows, "spark_partition_id()"))) for rows in (split, whole, other)]
+        assert tasks[0] > 4 and tasks[1:] == [1, 1]
+        assert values(split) == values(whole)
+        assert values(other.drop("_source_file").exceptAll(split.drop("_source_file")), "memo") == ["two\nlines"]
+
+
+def test_each_file_gets_the_first_status_that_fits_and_blocks_no_other(spark, tmp_path):
+    ticket = row("tickets", product_label='two\n"lines"')
+    delivered = {
+        1: ("ok", ticket, ""),
+        2: ("drifted", ticket | {"promo_code": "SPRING"}, ""),
+        3: ("bad value", ticket | {"head_count": "many", "promo_code": "SPRING"}, ""),
+        4: ("malformed", ticket | {"head_count": "many"}, "short\n"),
+        5: ("malformed", row("tickets"), '3,1,1,,,"Spr"int",,,,,\n'),
+        6: ("missing column", without(ticket, "outcome"), "short\n"),
+    }
+    for site, (_, sent, ending) in delivered.items():
+        write_csv(path := tmp_path / f"tickets/site-{site}.csv", [sent | {"site_no": site}])
+        path.write_text(path.read_text() + ending)
+    (tmp_path / "tickets/README.txt").write_text("Sent nightly")
+    write_csv(tmp_path / "reservation_versions-7.csv", [row("reservation_versions", channel="web")])
+
+    inspection = gates.inspect(spark, str(tmp_path))
+    assert values(inspection.verdicts, "venue_no", "status", "schema_version") == [
+        (None, "stray", 1), *((site, status, 1) for site, (status, *_) in delivered.items()), (7, "drifted", 2)
+    ]
+    assert values(inspection.accepted("tickets"), "site_no", "product_label", "promo_code") == [
+        ("1", 'two\n"lines"', None), ("2", 'two\n"lines"', "SPRING")
+    ]
+    assert ("3", "unreadable head_count") in values(inspection.rejected("tickets"), "site_no", "reason")
+
+
+def test_a_malformed_file_stops_only_its_site_and_a_stray_one_is_reported(spark, tmp_path):
+    for site in (1, 2):
+        write_csv(tmp_path / f"in/site-{site}.csv", [row("tickets", site_no=site)])
+    with (tmp_path / "in/site-2.csv").open("a") as file:
+        file.write("2,18\n")
+    (tmp_path / "in/README.txt").write_text("Sent nightly")
+    report = drift.load_site_tickets(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert values(report, "site_no", "status", "loaded_rows") == [(None, "stray", 0), (1, "ok", 1), (2, "stopped", 0)]

@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.support import row, sound_tables, values, warehouse_of, write_feeds
+from tests.support import row, rows_read, sound_tables, values, warehouse_of, write_feeds
+from tillroll import Feeds
 from tillroll.plans.quality import checks, gate, queries
+from tillroll.sources.feeds import TRANSACTION_FEEDS
 from tillroll.sources.store import TableStore
 
 CHECKS = {check.name: check for check in checks.SUITE}
@@ -103,3 +105,10 @@ def test_a_faulty_venue_is_held_while_the_others_are_published(spark, tmp_path):
     assert values(store.read("held_venues"), "check_name") == ["apex: money collected = ticket value"]
     for table in gate.GATED_TABLES:
         assert values(store.read(table), "platform") == ["hopscotch"]
+
+
+def test_the_money_checks_read_each_feed_once_and_the_whole_suite_a_few_times(spark, sample_root):
+    sample = str(sample_root / "sf0.1")
+    transactions = sum(Feeds.in_folder(spark, sample)[name].count() for name in TRANSACTION_FEEDS)
+    assert rows_read(spark, lambda: queries.check_money(spark, sample).collect()) < 1.01 * transactions
+    assert rows_read(spark, lambda: queries.quality_report(spark, sample)) < 5 * transactions

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import read_csv, values
+from tillroll.operators.wanted import Wanted
 from tillroll.session import temporary_settings
 from tillroll.sources import tables
 from tillroll.sources.csv_files import write_report
@@ -130,3 +131,42 @@ def test_a_report_is_one_sorted_file_that_replaces_the_last(pairs, tmp_path):
 
     write_report(pairs(), [F.asc("key")], str(tmp_path), "report")
     assert read_csv(tmp_path / "report.csv") == [["key", "value"]]
+
+
+def test_a_failed_commit_leaves_no_files(store, pairs):
+    with pytest.raises(ZeroDivisionError), store.begin(1) as commit:
+        commit.append("log", pairs(("a", 1)))
+        commit.append("other", pairs(("a", 1 // 0)))
+    assert store.commit_folders() == []
+
+
+def test_an_appended_column_is_null_in_the_rows_that_lack_it(store, pairs):
+    for rows in (pairs(("a", 1)), pairs(("b", 2)).selectExpr("'x' AS added", "*"), pairs(("c", 3))):
+        with store.begin() as commit:
+            commit.append("log", rows)
+    assert values(store.read("log")) == [("a", 1, None), ("b", 2, "x"), ("c", 3, None)]
+
+
+def test_fifty_loads_do_not_lengthen_the_plan(store, pairs):
+    def plan_lengths() -> list[int]:
+        plans = (store.read(name)._jdf.queryExecution().optimizedPlan() for name in ("months", "state"))
+        return [len(plan.toString().splitlines()) for plan in plans]
+
+    for number in range(50):
+        with store.begin() as commit:
+            commit.replace_partitions("months", pairs((f"{number:03}", number)), "key")
+            commit.upsert("state", pairs((str(number % 2), number)), ["key"])
+        if number == 1:
+            after_two = plan_lengths()
+    assert plan_lengths() == after_two
+    assert values(store.read("months"), "key", "value") == [(f"{number:03}", number) for number in range(50)]
+    assert values(store.read("state")) == [("0", 48), ("1", 49)]
+
+
+@pytest.mark.parametrize("keys", ["false", "id IS NULL OR id IN (5, 4000)", "id % 3 = 0", "id IS NULL OR id > 9"])
+def test_wanted_keys_pick_exactly_their_rows(spark, store, keys):
+    rows = spark.range(5_000).selectExpr("nullif(id, 7) AS id", "0 AS load")
+    for changed in (rows, rows.where("id IS NULL OR id % 2 = 0").withColumn("load", F.lit(1))):
+        with store.begin() as commit:
+            commit.upsert("state", changed, ["id"])
+    assert values(store.read("state", Wanted.of(rows.where(keys), "id"))) == values(store.read("state").where(keys))

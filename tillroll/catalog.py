@@ -8,8 +8,9 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame
 
 from tillroll import plans
-from tillroll.plans.incremental import months, quarantine, upserts
+from tillroll.plans.incremental import customers, months, quarantine, upserts
 from tillroll.plans.ingest import landing
+from tillroll.plans.privacy import forgetting
 from tillroll.streaming import flows
 
 MERGES = {
@@ -20,6 +21,8 @@ MERGES = {
     "history": upserts.merge_history,
     "payments": quarantine.merge_payments,
     "mart": months.merge_mart,
+    "customer_changes": customers.merge_customer_changes,
+    "erasure": forgetting.merge_with_erasure,
 }
 
 FLOWS = {
@@ -29,6 +32,7 @@ FLOWS = {
     "hourly_money": flows.hourly_money,
     "monthly_takings": flows.monthly_takings,
     "delivery_spells": flows.delivery_spells,
+    "erasure": flows.people_with_erasure,
 }
 
 

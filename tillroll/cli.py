@@ -5,17 +5,23 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import FLOWS, MERGES, jobs
-from tillroll.plans.build import build_warehouse, open_published
+from tillroll.plans import build
+from tillroll.plans.incremental import runs
+from tillroll.plans.ingest import gates
+from tillroll.plans.privacy import forgetting
 from tillroll.plans.privacy.erasure import erase_from_builds
 from tillroll.plans.quality.gate import QualityGateError
 from tillroll.plans.reports.scope import REPORT_YEAR
+from tillroll.plans.staging.audits import removed_duplicates
 from tillroll.session import build_session
-from tillroll.sources.feeds import TRANSACTION_FEEDS, Feeds
-from tillroll.sources.loads import Load, apply_loads
+from tillroll.sources.feeds import Feeds
+from tillroll.sources.loads import Load, Merge, apply_loads
 from tillroll.sources.store import TableStore
 from tillroll.streaming import runner
 
@@ -43,33 +49,66 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(arguments: argparse.Namespace) -> None:
     """Rebuild everything from CSV extracts and publish it if the checks pass."""
-    build = build_warehouse(
-        _spark(arguments), arguments.extracts, arguments.warehouse, strict=arguments.strict, year=arguments.year
-    )
-    _show(build.summary().orderBy("layer", "tbl"), arguments)
-    _show(build.outputs["dq/quality_report"].orderBy("position"), arguments)
-    if not build.published:
-        raise QualityGateError(f"{build.status}\nNothing was published; the failed build is in {build.folder}")
-    print(f"Published {build.folder}; the reports are in {arguments.warehouse}/answers")
+    options = {"strict": arguments.strict, "gated": arguments.gated, "year": arguments.year}
+    built = build.build_warehouse(_spark(arguments), arguments.extracts, arguments.warehouse, **options)
+    if arguments.gated:
+        _show_verdicts(built.tables.read("file_verdicts"), arguments)
+    _show(built.summary().orderBy("layer", "tbl"), arguments)
+    _conclude(built, arguments)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Carry one load through the whole warehouse, and publish it if the checks pass."""
+    store = _apply(partial(runs.merge_warehouse, year=arguments.year), arguments)
+    runs.publish(store)
+    _conclude(build.stored_builds(store)[-1], arguments)
+
+
+def _conclude(built: build.Build, arguments: argparse.Namespace) -> None:
+    _show(removed_duplicates(build.stored_warehouse(built.tables).feeds), arguments)
+    _show(built.tables.read(build.QUALITY_REPORT).orderBy("position"), arguments)
+    if not built.passed:
+        raise QualityGateError(f"{built.status}\nNothing was published; open the failed build with sql --build -1")
+    print(f"Published {built.folder}; the reports are in {built.tables.root}/answers")
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Query the tables and answers of the newest published build."""
-    _show(open_published(_spark(arguments), arguments.warehouse, arguments.year).spark.sql(arguments.query), arguments)
+    """Query any layer of the published build, or of a chosen one that may have failed."""
+    spark = _spark(arguments)
+    if arguments.build is None:
+        build.open_published(spark, arguments.warehouse, arguments.year)
+    else:
+        store = TableStore(spark, arguments.warehouse)
+        stored, published = build.stored_builds(store), build.published_build(store)
+        if not 0 < abs(arguments.build) <= len(stored):
+            raise SystemExit(f"{arguments.warehouse} holds {len(stored)} builds")
+        if published:
+            published.create_views(arguments.year, prefix="published_")
+        stored[arguments.build - (arguments.build > 0)].create_views(arguments.year)
+    _show(spark.sql(arguments.query), arguments)
+
+
+def _gate(arguments: argparse.Namespace) -> None:
+    """Check the columns, records and types of a folder of CSV deliveries without loading them."""
+    verdicts = gates.inspect(_spark(arguments), arguments.deliveries).verdicts
+    _show_verdicts(verdicts, arguments)
+    if stopped := verdicts.where("reason IS NOT NULL").count():
+        raise QualityGateError(f"Files that would not be loaded: {stopped}")
 
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs and their options."""
     for name, job in sorted(jobs().items()):
-        options = " ".join(f"[{option}=]" for option in job.__kwdefaults__ or {})
+        options = " ".join(f"[{option}=]" for option in _options_of(job))
         print(f"{name} {options}\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet feeds."""
-    job, options = jobs()[arguments.job], {}
+    job = jobs()[arguments.job]
+    options = _secret_for(job, arguments)
     for name, _, text in (option.partition("=") for option in arguments.options):
-        if name not in (job.__kwdefaults__ or {}):
+        if name not in _options_of(job):
             raise SystemExit(f"{arguments.job} has no option {name}")
         options[name] = _OPTION_READERS.get(type(job.__kwdefaults__[name]), str)(text)
     result = job(_spark(arguments), arguments.data, **options)
@@ -79,25 +118,44 @@ def _run(arguments: argparse.Namespace) -> None:
         _show(result, arguments)
 
 
+def _options_of(job: Callable) -> list[str]:
+    return [name for name in job.__kwdefaults__ or {} if name != "secret"]
+
+
+def _secret_for(function: Callable, arguments: argparse.Namespace) -> dict[str, str]:
+    """The ``secret`` of a function that takes one. It comes from a file, since others can see a command line."""
+    if "secret" not in inspect.signature(function).parameters:
+        return {}
+    secret = arguments.secret_file.read_text(encoding="utf-8").strip() if arguments.secret_file else ""
+    if not secret:
+        raise SystemExit("This needs --secret-file, naming a file that holds your secret")
+    return {"secret": secret}
+
+
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge one load, a folder of Parquet feeds, into stored tables."""
-    spark = _spark(arguments)
-    load = Load(arguments.load, Feeds.in_folder(spark, arguments.data))
-    apply_loads(MERGES[arguments.table], TableStore(spark, arguments.store), [load])
+    merge = MERGES[arguments.table]
+    secret = _secret_for(merge, arguments)
+    store = _apply(partial(merge, **secret), arguments)
+    if merge is forgetting.merge_with_erasure:
+        forgetting.purge(store, **secret)
 
 
-def _stream(arguments: argparse.Namespace) -> None:
-    """Keep stored tables current as Parquet files land in the folders of the transaction feeds."""
-    spark = _spark(arguments)
-    fixed = Feeds.in_folder(spark, arguments.data)
+def _apply(merge: Merge, arguments: argparse.Namespace) -> TableStore:
+    spark, deliveries = _spark(arguments), arguments.deliveries
+    store, load = TableStore(spark, arguments.store), Load(arguments.load, Feeds.in_folder(spark, arguments.data))
+    apply_loads(gates.gated(merge, deliveries) if deliveries else merge, store, [load])
+    if deliveries:
+        _show_verdicts(store.read("file_verdicts").where(f"load_no = {load.number}"), arguments)
+    return store
 
-    def open_feed(name: str) -> DataFrame:
-        if name not in TRANSACTION_FEEDS:
-            return fixed[name]
-        return runner.read_stream(spark, name, f"{arguments.data}/{name}.parquet", arguments.files_per_batch)
 
-    flow = FLOWS[arguments.flow](Feeds(spark, open_feed))
-    runner.start(flow, TableStore(spark, arguments.store), arguments.every).awaitTermination()
+def _stream(arguments: argparse.Namespace) -> None:
+    """Keep stored tables current as Parquet files land in the folders of the feeds."""
+    spark, flow = _spark(arguments), FLOWS[arguments.flow]
+    feeds = runner.following(spark, arguments.data, arguments.files_per_batch)
+    store = TableStore(spark, arguments.store)
+    runner.start(flow(feeds, **_secret_for(flow, arguments)), store, arguments.every).awaitTermination()
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -118,6 +176,11 @@ def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
     rows.show(arguments.rows, truncate=False)
 
 
+def _show_verdicts(verdicts: DataFrame, arguments: argparse.Namespace) -> None:
+    notable = verdicts.where("status <> 'ok'").orderBy("status", "_source_file")
+    _show(notable.select("_source_file", "status", "reason", "added", "schema_version"), arguments)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Conform and report on bookings and payments.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
@@ -129,17 +192,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    build = command(_build)
-    build.add_argument("extracts", help="folder of the nine CSV extracts")
-    build.add_argument("warehouse", help="folder that holds the builds")
-    build.add_argument("--strict", action="store_true", help="stop at an unreadable number or time")
-    build.add_argument("--year", type=int, default=REPORT_YEAR, help="year to report on")
+    def takes_a_load(added: argparse.ArgumentParser) -> None:
+        added.add_argument("data", help="folder of the load's <feed>.parquet files or folders")
+        added.add_argument("store")
+        added.add_argument("--load", type=int, required=True, help="the load's number; a completed one is skipped")
+        added.add_argument("--deliveries", help="folder of CSV files to pass through the gates in place of their feeds")
+
+    full = command(_build)
+    full.add_argument("extracts", help="folder of the nine CSV extracts")
+    full.add_argument("warehouse", help="folder that holds the builds")
+    full.add_argument("--strict", action="store_true", help="stop at an unreadable number or time")
+    full.add_argument("--gated", action="store_true", help="leave out and report faulty files instead of stopping")
+    full.add_argument("--year", type=int, default=REPORT_YEAR, help="year to report on")
+
+    load = command(_load)
+    takes_a_load(load)
+    load.add_argument("--year", type=int, default=REPORT_YEAR, help="year to report on")
 
     sql = command(_sql)
     sql.add_argument("warehouse")
     sql.add_argument("query")
+    sql.add_argument("--build", type=int, help="1 is the first and -1 the last; the published one is then published_*")
     sql.add_argument("--year", type=int, default=REPORT_YEAR, help="year that the answer views report on")
 
+    command(_gate).add_argument("deliveries", help="folder of CSV files whose paths name a feed and a venue")
     command(_list)
 
     run = command(_run)
@@ -150,9 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = command(_merge)
     merge.add_argument("table", choices=MERGES)
-    merge.add_argument("data")
-    merge.add_argument("store")
-    merge.add_argument("--load", type=int, required=True, help="the load's number; a completed one is skipped")
+    takes_a_load(merge)
 
     stream = command(_stream)
     stream.add_argument("flow", choices=FLOWS)
@@ -161,6 +235,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="run on at an interval such as '5 minutes'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
+    for added in (run, merge, stream):
+        added.add_argument("--secret-file", type=Path, help="file with the secret for pseudonyms or deletion requests")
+
     command(_compact).add_argument("store")
 
     erase = command(_erase)

@@ -34,7 +34,7 @@ def masked(column: str) -> Column:
     return F.expr(f"concat(left(nullif({column}, ''), 1), '***')")
 
 
-def keyed_hash(spark: SparkSession, column: str, secret: str) -> Column:
+def keyed_hash(spark: SparkSession, column: str | Column, secret: str) -> Column:
     """Hex HMAC-SHA256 (RFC 2104) of a text column.
 
     The padded keys travel as one-row subqueries instead of literals, which keeps them out of printed plans and
@@ -48,5 +48,6 @@ def keyed_hash(spark: SparkSession, column: str, secret: str) -> Column:
         pad = bytes(byte ^ mask for byte in key.ljust(_SHA256_BLOCK_BYTES, b"\0"))
         return spark.createDataFrame(pa.table({"pad": [pad]})).scalar()
 
-    inner = F.unhex(F.sha2(F.concat(padded(0x36), F.col(column).cast("binary")), 256))
+    text = F.col(column) if isinstance(column, str) else column
+    inner = F.unhex(F.sha2(F.concat(padded(0x36), text.cast("binary")), 256))
     return F.sha2(F.concat(padded(0x5C), inner), 256)

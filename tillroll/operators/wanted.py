@@ -23,13 +23,15 @@ class Wanted:
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "Wanted":
         """The keys that some rows mention. A few are listed in the condition; of many, it gives the range."""
-        keys, leading = as_lookup(rows.select(*columns).distinct()), F.col(columns[0])
-        values = [value for (value,) in keys.select(leading).distinct().take(_MOST_LISTED + 1)]
-        if len(values) > _MOST_LISTED:
+        distinct, leading = rows.select(*columns).distinct(), F.col(columns[0])
+        few = distinct.limit(_MOST_LISTED + 1).toArrow()
+        if len(few) > _MOST_LISTED:
+            keys = as_lookup(distinct)
             low, high, has_null = keys.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
             conditions = [leading.between(low, high)]
         else:
-            has_null, values = None in values, sorted(set(values) - {None})
+            keys, has_null = F.broadcast(rows.sparkSession.createDataFrame(few)), few[0].null_count > 0
+            values = few[0].drop_null().unique().sort().to_pylist()
             conditions = [leading.isin(values[at : at + _LIST_LENGTH]) for at in range(0, len(values), _LIST_LENGTH)]
         return cls(keys, reduce(or_, conditions, leading.isNull() if has_null else F.lit(False)))
 

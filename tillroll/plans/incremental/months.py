@@ -16,14 +16,14 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.payments import in_dollars
 from tillroll.plans.core.rates import with_rate
-from tillroll.plans.incremental.arrivals import Arrivals, tagged
+from tillroll.plans.incremental.arrivals import Arrivals, land, landed, tagged
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import side_by_side
 from tillroll.sources.feeds import TRANSACTION_FEEDS, Feeds
 from tillroll.sources.store import Commit
 from tillroll.sources.tables import materialize
 
-MART = "mart_booking_takings"
+MART, RATES = "mart_booking_takings", "dim_fx_daily"
 UNDATED = "undated"
 _BOOKING_MONTHS = "booking_months"
 
@@ -57,7 +57,7 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
         commit.spark,
         partial(materialize, rebuilt),
         partial(Wanted.of, arrivals.mentions("booking_key"), "booking_key"),
-        partial(_repriced, stored, commit.store.read("dim_fx_daily"), lookups),
+        partial(_repriced, commit, lookups),
     )
     changed = (commit.store.read(_BOOKING_MONTHS, wanted), _note_months(commit, rebuilt), repriced)
     months = [month for (month,) in union_all(rows.select("activity_month") for rows in changed).distinct().collect()]
@@ -67,9 +67,13 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
     return Rewrite(months, before, _replace_months(commit, rebuilt.unionByName(kept), months))
 
 
-def _repriced(mart: DataFrame, earlier_rates: DataFrame, lookups: Warehouse) -> DataFrame:
+def _repriced(commit: Commit, lookups: Warehouse) -> DataFrame:
     """The mart rows whose rate is no longer right, looked for only in the months in which some rate has changed."""
-    statements = earlier_rates.unionByName(lookups.dim_fx_daily).groupBy("rate_date", "currency", "usd_per_unit").count()
+    mart = commit.read(MART)
+    if commit.tables[RATES] == commit.store.tables[RATES]:
+        return mart.limit(0)
+    both = commit.store.read(RATES).unionByName(commit.read(RATES))
+    statements = both.groupBy("rate_date", "currency", "usd_per_unit").count()
     months = [month for (month,) in statements.where("count = 1").select(month_of("rate_date")).distinct().collect()]
     suspects = mart.where(F.col("activity_month").isin(months))
     return with_rate(suspects, lookups.rates, "activity_date_local", "rate").where("rate IS DISTINCT FROM fx_rate")
@@ -85,9 +89,11 @@ def _replace_months(commit: Commit, rows: DataFrame, months: list[str]) -> DataF
 
 def merge_rates(commit: Commit, feeds: Feeds) -> Warehouse:
     """Store a load's rates and ``dim_fx_daily`` over all so far, and return the load's model with that table."""
-    commit.append("raw/rates_daily", feeds["rates_daily"].withColumn("load_no", F.lit(commit.load)))
-    so_far = Warehouse(feeds.replacing(rates_daily=commit.read("raw/rates_daily")))
-    return so_far.storing("dim_fx_daily", write=commit.replace)
+    if commit.holds(RATES) and feeds["rates_daily"].isEmpty():
+        return Warehouse(feeds, stored={RATES: commit.read(RATES)})
+    land(commit, feeds, "rates_daily")
+    so_far = Warehouse(feeds.replacing(rates_daily=landed(commit, "rates_daily")))
+    return so_far.storing(RATES, write=commit.replace)
 
 
 def merge_mart(commit: Commit, feeds: Feeds) -> None:

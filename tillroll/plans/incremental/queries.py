@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.incremental import customers, months, quarantine, snapshots, upserts, watermarks
+from tillroll.plans.incremental import customers, months, quarantine, runs, snapshots, upserts, watermarks
 from tillroll.plans.staging import stages
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.feeds import Feeds
@@ -22,6 +22,16 @@ def _store(spark: SparkSession, output_dir: str | None) -> TableStore:
     return TableStore(spark, output_folder(spark, output_dir))
 
 
+def warehouse_incremental_run(
+    spark: SparkSession, data_dir: str, *, cuts: Sequence[date] = LOAD_CUTS, output_dir: str | None = None
+) -> DataFrame:
+    """Carry each load through the whole warehouse, and list table sizes and check results. The second comes twice."""
+    loads, folder = split_into_loads(Feeds.in_folder(spark, data_dir), cuts), output_folder(spark, output_dir)
+    for load in loads[:2] + loads[1:]:
+        runs.run_load(load, folder)
+    return _store(spark, folder).read("run_log").select("load_no", "kind", "item", "n", "total", "passed")
+
+
 def ticket_state_upsert(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[date] = LOAD_CUTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,79 +1,61 @@
 """Coping with extracts whose columns change, one tenant at a time."""
 
-import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import Kind, parse
 from tillroll.operators.frames import union_all
+from tillroll.plans.ingest import gates
 from tillroll.plans.ingest.extracts import ExtractError
 from tillroll.plans.staging.stages import parsed
 from tillroll.sources import files
-from tillroll.sources.csv_files import files_by_header, read_as_text, read_by_name
+from tillroll.sources.csv_files import describe, read_by_name
 from tillroll.sources.feeds import FEEDS
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import literal_rows, write_table
+from tillroll.sources.tables import interim_scope, write_table
 
 # The columns of each schema version of the reservation feed.
 RESERVATION_SCHEMAS = {
-    1: (*FEEDS["reservation_versions"].content, "landed_at"),
-    2: (*FEEDS["reservation_versions"].content, "landed_at", "channel"),
+    version: (*FEEDS["reservation_versions"].content, "landed_at", *added)
+    for version, added in {1: (), **gates.SCHEMA_VERSIONS["reservation_versions"]}.items()
 }
 
-# A dash after a letter, as in site-3, separates; any other is a sign.
-_SITE_NUMBER = re.compile(r"((?<!\w)-)?\d+")
-
 
 def load_site_tickets(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:
-    """Load each site's ticket extract unless it lacks an expected column, and report on every site.
+    """Load each site's ticket extract unless it lacks a column or has a malformed record, and report on every site.
 
-    ``extracts_dir`` holds a CSV file, or a folder of them, per site, with the site's number in its name. Headers are
-    checked before any row is read. Added columns stay in ``raw/tickets``; every difference goes to ``drift_events``.
+    ``extracts_dir`` holds a CSV file, or a folder of them, per site, with the site's number in its name. Added columns
+    stay in ``raw/tickets``; every difference goes to ``drift_events``. Files of no site are listed in
+    ``file_verdicts`` with the others, and give one more row in the report, with the status ``stray``.
     """
-    expected = FEEDS["tickets"].content
-    site_of = _sites_of_files(spark, extracts_dir)
-    layouts = files_by_header(spark, list(site_of))
-    events = {
-        (site_of[path], "missing" if column in expected else "added", column)
-        for header, paths in layouts.items()
-        for column in set(header).symmetric_difference(expected)
-        for path in paths
-    }
-    stopped = {site for site, change, _ in events if change == "missing"}
-    accepted = {tuple(expected): []}
-    for header, paths in layouts.items():
-        if sound := [path for path in paths if site_of[path] not in stopped]:
-            accepted[header] = sound
-
-    drift = literal_rows(spark, events, "site_no bigint, change string, column_name string")
-    with TableStore(spark, output_dir).begin() as commit:
-        commit.replace("drift_events", drift)
-        loaded = commit.replace("raw/tickets", read_by_name(spark, accepted))
-    return _site_report(literal_rows(spark, zip(set(site_of.values())), "site_no bigint"), drift, loaded)
-
+    with interim_scope(spark), TableStore(spark, output_dir).begin() as commit:
+        by_file = gates.inspect(spark, extracts_dir, "tickets", check_types=False)
+        by_site = by_file.verdicts.withColumn("reason", F.min("reason").over(Window.partitionBy("venue_no")))
+        inspection = replace(by_file, verdicts=commit.replace("file_verdicts", by_site))
+        commit.replace("drift_events", inspection.drift_events().drop("tbl").withColumnRenamed("venue_no", "site_no"))
+        loaded = commit.replace("raw/tickets", inspection.accepted("tickets"))
+    return _site_report(inspection.verdicts, loaded)
 
-def _sites_of_files(spark: SparkSession, extracts_dir: str) -> dict[str, int]:
-    sites = {entry: int(_SITE_NUMBER.search(entry)[0]) for entry in files.names_in(spark, extracts_dir)}
-    paths = files.data_files(spark, extracts_dir)
-    return {path: next(sites[part] for part in reversed(path.split("/")) if part in sites) for path in paths}
 
-
-def _site_report(sites: DataFrame, drift: DataFrame, loaded: DataFrame) -> DataFrame:
+def _site_report(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
     def listed(change: str) -> Column:
-        names = f"collect_set(column_name) FILTER (WHERE change = '{change}')"
-        return F.expr(f"nullif(array_join(sort_array({names}), ','), '') AS {change}_columns")
+        names = f"sort_array(array_distinct(flatten(collect_set({change}))))"
+        return F.expr(f"nullif(array_join({names}, ','), '') AS {change}_columns")
 
     volumes = loaded.groupBy(parse("site_no", Kind.LONG).alias("site_no")).agg(
         F.expr("count(*) AS loaded"), F.expr("count_if(outcome = 'WITHDRAWN') AS withdrawn")
     )
     return (
-        sites.join(drift.groupBy("site_no").agg(listed("added"), listed("missing")), "site_no", "left")
+        verdicts.groupBy(F.col("venue_no").alias("site_no"))
+        .agg(listed("added"), listed("missing"), F.count("reason").alias("stopped_files"))
         .join(volumes, "site_no", "left")
         .selectExpr(
             "site_no",
-            """CASE WHEN missing_columns IS NOT NULL THEN 'stopped'
+            """CASE WHEN site_no IS NULL THEN 'stray'
+                    WHEN stopped_files > 0 THEN 'stopped'
                     WHEN added_columns IS NOT NULL THEN 'drifted'
                     ELSE 'ok' END AS status""",
             "added_columns",
@@ -86,14 +68,16 @@ def _site_report(sites: DataFrame, drift: DataFrame, loaded: DataFrame) -> DataF
 
 def read_versioned(spark: SparkSession, extracts_dir: str, schemas: Mapping[int, Sequence[str]]) -> DataFrame:
     """CSV files of several schemas as one frame, each row labelled with the newest version that its file satisfies."""
-    delivered = files_by_header(spark, files.data_files(spark, extracts_dir))
-    frames = []
-    for header, paths in ({tuple(columns): [] for columns in schemas.values()} | delivered).items():
-        satisfied = [version for version, columns in schemas.items() if set(columns) <= set(header)]
+    delivered = {version: [] for version in schemas}
+    for file in describe(spark, files.data_files(spark, extracts_dir)):
+        satisfied = [version for version, columns in schemas.items() if set(columns) <= set(file.header)]
         if not satisfied:
-            raise ExtractError(f"{paths[0]} has the columns of no known schema version")
-        frames.append(read_as_text(spark, header, paths).withColumn("schema_version", F.lit(max(satisfied))))
-    return union_all(frames)
+            raise ExtractError(f"{file.path} has the columns of no known schema version")
+        delivered[max(satisfied)].append(file)
+    return union_all(
+        read_by_name(spark, own, at_least=schemas[version]).withColumn("schema_version", F.lit(version))
+        for version, own in delivered.items()
+    )
 
 
 def align_reservation_schemas(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:

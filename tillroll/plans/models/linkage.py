@@ -1,15 +1,17 @@
 """Linking records without an email to known people, at any venue and on either platform.
 
-A known person is a candidate for a record if they alone bear its name, or one within an edit of it, at the record's
-venue, in its country or anywhere. A name that several people bear there points to none of them, so no record is ever
-paired with all of its namesakes.
+Records meet in blocks of one name, give or take an edit: anywhere, within a country, at a venue, or with like booking
+habits. Each small block proposes all its people, so a common name is told apart by its narrower blocks and no record is
+ever paired with all of its namesakes. Those are still counted, and a record that they leave in doubt is ``ambiguous``.
 
 Every record that does have an email is treated the same way with itself left out, and a classifier learns from names,
 places and booking habits when the candidate turns out to have the same email. The same email proves a link, but
 another doesn't disprove it, since people have several. Scores are therefore divided by the mean score of the proven
-links (Elkan and Noto, KDD 2008), which turns them into probabilities of being the same person.
+links without a rival (Elkan and Noto, KDD 2008), which turns them into probabilities of being the same person.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,18 +22,31 @@ from tillroll.sources.tables import materialize, materialize_all
 
 # An address used under more surnames than this belongs to a desk or an agency, not to a person.
 MOST_SURNAMES = 5
+# A block with more people than this says too little about any of them.
+MOST_BEARERS = 4
 
-_AREAS = {"anywhere": "''", "in_country": "concat('country ', country)", "at_venue": "venue_key"}
-_EACH_AREA = f"explode(array_compact(array({', '.join(_AREAS.values())}))) AS area"
 _HABITS = {
     "hour": "hour(activity_start_local) / 3",
     "party": "log2(greatest(party_size, 1))",
     "lead": "log2(1 + greatest(lead_time_days, 0)) / 2",
 }
+# Two staggered grids over the mean habits, so that habits on the edge of one cell lie well inside another.
+_CELLS = [
+    f"concat('habits {shift}', {', '.join(f'space(1), floor({habit} / bookings + {shift})' for habit in _HABITS)})"
+    for shift in (0, 0.5)
+]
+_BLOCKS = {
+    "anywhere": ["''"],
+    "in_country": ["concat('country ', country)"],
+    "at_venue": ["venue_key"],
+    "by_habits": [*_CELLS, *(f"concat({cell}, ' ', country)" for cell in _CELLS)],
+}
+_EACH_BLOCK = f"explode(array_compact(array({', '.join(chain(*_BLOCKS.values()))}))) AS block"
 _FEATURES = {
     "is_exact": "1 - distance",
-    **{area: f"int({area})" for area in _AREAS},
+    **{f"{role}_{kind}": f"int({role}_{kind})" for kind in _BLOCKS for role in ("met", "alone")},
     "has_rivals": "int(candidates > 1)",
+    "behind_rival": "coalesce(round(least(habit_gap - nearest_gap, 3)), 0)",
     "surname_doublings": "round(log2(surname_records))",
     "record_doublings": "round(log2(all_records - int(candidate = person_key)))",
     "lacks_habits": "int(hour_gap IS NULL)",
@@ -54,20 +69,26 @@ def describe(customers: DataFrame, bookings: DataFrame, venues: DataFrame) -> Da
     return named.join(habits, "customer_key", "left").join(venues.select("venue_key", "country"), "venue_key", "left")
 
 
-def candidate_links(records: DataFrame) -> DataFrame:
+def spellings_of(records: DataFrame) -> DataFrame:
+    """Each ``name`` with every ``match`` within one edit of it that a known person bears."""
+    return within_one_edit(records, records.where("has_email"), [], "name")
+
+
+def candidate_links(
+    records: DataFrame, spellings: DataFrame, most_surnames: int = MOST_SURNAMES, most_bearers: int = MOST_BEARERS
+) -> DataFrame:
     """A row of features per record and ``candidate``. For a record with an email, ``label`` says if it is theirs."""
     named = records.where("name IS NOT NULL")
-    people, surnames, spellings = materialize_all(
-        _people(records),
-        named.groupBy("surname").agg(F.count("*").alias("surname_records")),
-        within_one_edit(named, named.where("has_email"), [], "name"),
+    people, surnames = materialize_all(
+        _people(records, most_surnames), named.groupBy("surname").agg(F.count("*").alias("surname_records"))
     )
     personal = named.join(people.where("is_shared").selectExpr("candidate AS person_key"), "person_key", "left_anti")
-    bearers = materialize(_rare_bearers(personal.where("has_email")))
+    bearers = materialize(_small_blocks(personal.where("has_email"), most_bearers + 1))
 
     def of_others(total: str) -> str:
         return f"double(all_{total} - if(candidate = person_key, coalesce({total}, 0), 0))"
 
+    rivals = Window.partitionBy("customer_key")
     gaps = {
         f"{habit}_gap": F.expr(
             f"abs(double({habit}) / bookings - try_divide({of_others(habit)}, {of_others('bookings')}))"
@@ -75,10 +96,12 @@ def candidate_links(records: DataFrame) -> DataFrame:
         for habit in _HABITS
     }
     return (
-        _candidates(personal, spellings, bearers)
+        _candidates(personal, spellings, bearers, most_bearers)
         .join(people, "candidate")
         .join(surnames, "surname")
         .withColumns(gaps)
+        .withColumn("habit_gap", F.expr(" + ".join(gaps)))
+        .withColumns({"candidates": F.count("*").over(rivals), "nearest_gap": F.min("habit_gap").over(rivals)})
         .selectExpr(
             "customer_key",
             "candidate",
@@ -88,70 +111,89 @@ def candidate_links(records: DataFrame) -> DataFrame:
     )
 
 
-def _people(records: DataFrame) -> DataFrame:
+def _people(records: DataFrame, most_surnames: int) -> DataFrame:
     return records.where("has_email").groupBy(F.col("person_key").alias("candidate")).agg(
-        (F.count_distinct("surname") > MOST_SURNAMES).alias("is_shared"),
+        (F.count_distinct("surname") > most_surnames).alias("is_shared"),
         F.count("*").alias("all_records"),
         *(F.sum(name).alias(f"all_{name}") for name in ("bookings", *_HABITS)),
     )
 
 
-def _rare_bearers(known: DataFrame) -> DataFrame:
-    """The names with one or two bearers in an area. Leaving out a record can't bring any other down to one."""
+def _small_blocks(known: DataFrame, limit: int) -> DataFrame:
+    """The ``bearers`` of each name in each block that has at most ``limit``, with their numbers of records there."""
+    # Spark applies the limit on the rank before the shuffle, so a common name's people never gather in one task.
+    rank = F.row_number().over(Window.partitionBy("match", "block").orderBy("person_key"))
     return (
-        known.selectExpr("name AS match", "person_key", _EACH_AREA)
-        .groupBy("match", "area", "person_key")
+        known.selectExpr("name AS match", "person_key", _EACH_BLOCK)
+        .groupBy("match", "block", "person_key")
         .count()
-        .groupBy("match", "area")
-        .agg(
-            F.count("*").alias("people"),
-            F.expr("array_distinct(array(min(struct(person_key, count)), max(struct(person_key, count)))) AS bearers"),
-        )
-        .where("people <= 2")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= limit + 1)
+        .groupBy("match", "block")
+        .agg(F.collect_list(F.struct("person_key", "count")).alias("bearers"))
+        .where(F.size("bearers") <= limit)
     )
 
 
-def _candidates(records: DataFrame, spellings: DataFrame, bearers: DataFrame) -> DataFrame:
-    """Each record once per candidate, with the areas in which that candidate alone bears a name like the record's."""
+def _candidates(records: DataFrame, spellings: DataFrame, bearers: DataFrame, most_bearers: int) -> DataFrame:
+    """Each record once per candidate, with the kinds of block in which they met, and in which nobody else did."""
     others = "filter(bearers, bearer -> bearer.count > int(distance = 0 AND bearer.person_key = person_key))"
-    alone_in = (F.expr(f"bool_or(area <=> {area}) AS {name}") for name, area in _AREAS.items())
+    meetings = [
+        F.expr(f"bool_or(block IN ({', '.join(blocks)}) AND {condition}) IS TRUE AS {role}_{kind}")
+        for kind, blocks in _BLOCKS.items()
+        for role, condition in {"met": "true", "alone": "size(others) = 1"}.items()
+    ]
     return (
         records.join(spellings, "name")
-        .selectExpr("*", _EACH_AREA)
-        .join(bearers, ["match", "area"])
+        .selectExpr("*", _EACH_BLOCK)
+        .join(bearers, ["match", "block"])
         .selectExpr("*", f"{others} AS others")
-        .where("size(others) = 1")
-        .groupBy(*records.columns, F.expr("others[0].person_key AS candidate"))
-        .agg(F.min("distance").alias("distance"), *alone_in)
-        .withColumn("candidates", F.count("*").over(Window.partitionBy("customer_key")))
+        .where(F.size("others") <= most_bearers)
+        .selectExpr("*", "explode(others.person_key) AS candidate")
+        .groupBy(*records.columns, "candidate")
+        .agg(F.min("distance").alias("distance"), *meetings)
     )
 
 
-def link(records: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Each record without an email, linked to a person if exactly one candidate's probability reaches the threshold."""
+def _namesakes(records: DataFrame, spellings: DataFrame) -> DataFrame:
+    """For each ``name`` of a record without an email, how many known people bear it or one within an edit."""
+    bearers = records.where("has_email").selectExpr("name AS match", "person_key")
+    sought = spellings.join(records.where("NOT has_email"), "name", "left_semi")
+    return sought.join(bearers, "match").groupBy("name").agg(F.count_distinct("person_key").alias("namesakes"))
+
+
+def link(records: DataFrame, spellings: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Each record without an email, ``linked`` if exactly one candidate's probability reaches the threshold.
+
+    Otherwise its status tells how many ``candidate_people`` bear its name: ``none``, one who is ``uncertain``, or
+    several, which is ``ambiguous``.
+    """
     model = fit_classifier(links.where("label IS NOT NULL"), list(_FEATURES), (), _SHRINKAGE)
     scored = with_probability(model, links, "score")
-    proven_mean = scored.where("label = 1").select(F.coalesce(F.avg("score"), F.lit(1))).scalar()
+    proven_mean = scored.where("label = 1 AND has_rivals = 0").select(F.coalesce(F.avg("score"), F.lit(1))).scalar()
     probability = F.round(F.least(F.col("score") / proven_mean, F.lit(1)), PROBABILITY_DECIMALS)
     best = (
         scored.where("label IS NULL")
         .withColumn("link_probability", probability)
         .groupBy("customer_key")
         .agg(
-            F.count("*").alias("candidates"),
             F.count_if(F.col("link_probability") >= threshold).alias("convincing"),
             F.max(F.struct("link_probability", "candidate")).alias("best"),
         )
     )
     return (
         records.where("NOT has_email")
+        .join(materialize(_namesakes(records, spellings)), "name", "left")
         .join(best, "customer_key", "left")
         .selectExpr(
             "customer_key",
             "platform",
             "venue_key",
-            "CASE WHEN best IS NULL THEN 'none' WHEN convincing = 1 THEN 'linked' ELSE 'uncertain' END AS status",
-            "coalesce(candidates, 0) AS candidate_people",
+            """CASE WHEN convincing = 1 THEN 'linked'
+                    WHEN namesakes > 1 THEN 'ambiguous'
+                    WHEN namesakes = 1 THEN 'uncertain'
+                    ELSE 'none' END AS status""",
+            "coalesce(namesakes, 0) AS candidate_people",
             "best.link_probability",
             "if(convincing = 1, best.candidate, NULL) AS linked_person_key",
         )

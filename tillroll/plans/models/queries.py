@@ -50,10 +50,17 @@ def customer_segments(
 
 
 def learned_customer_linkage(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.8,
+    most_surnames: int = linkage.MOST_SURNAMES,
+    most_bearers: int = linkage.MOST_BEARERS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Propose a known person for each record without an email, by a model learned from the records that have one."""
     warehouse = Warehouse.open(spark, data_dir)
     records = materialize(linkage.describe(warehouse.dim_customer, warehouse.bookings, warehouse.venues))
-    links = materialize(linkage.candidate_links(records))
-    return write_output(linkage.link(records, links, threshold), output_dir, "proposed_links")
+    spellings = materialize(linkage.spellings_of(records))
+    links = materialize(linkage.candidate_links(records, spellings, most_surnames, most_bearers))
+    return write_output(linkage.link(records, spellings, links, threshold), output_dir, "proposed_links")

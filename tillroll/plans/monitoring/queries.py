@@ -50,7 +50,7 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All staged money split into what reports show, what test or unflagged venues took, quarantine, and what is lost."""
+    """All staged money split into what reports show, test and unflagged venues, quarantine, and what is lost."""
     warehouse = Warehouse.open(spark, data_dir)
     return balances.money_destinations(warehouse.ledger, warehouse.bookings, warehouse.venues)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.core.dimensions import conformed
-from tillroll.plans.core.schemas import CORE_TABLES, for_storage
+from tillroll.plans.core.schemas import for_storage
 from tillroll.plans.privacy import erasure, masking
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import in_parallel
@@ -46,9 +46,9 @@ def erase_people(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     in_parallel(spark, {name: partial(build_if_absent, name) for name in erasure.PERSONAL_DATA})
     erased = erasure.erase(warehouse.feeds["erasure_requests"], folder).read("erased_customers")
-    customers, bookings = (
-        spark.read.schema(CORE_TABLES[name]).parquet(f"{folder}/core/{name}") for name in ("dim_customer", "fct_booking")
-    )
+    customers, bookings = (read_table(spark, folder, f"core/{name}") for name in ("dim_customer", "fct_booking"))
+    if bookings is None:  # An empty table that is partitioned has no files.
+        bookings = customers.limit(0)
     return (
         customers.join(erased.select("customer_key", "request_id"), "customer_key", "left")
         .join(bookings.groupBy("customer_key").count(), "customer_key", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
 from tillroll.plans.quality import evidence
+from tillroll.plans.quality.evidence import its_customer, its_history, its_money, its_rate
 from tillroll.plans.warehouse import Warehouse
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
 from tillroll.session import in_parallel
@@ -20,12 +21,22 @@ STALE_AFTER_DAYS = 5
 
 @dataclass(frozen=True)
 class Check:
-    """``failures`` is SQL over one row of ``evidence``: a condition, or a number of failures. Null passes."""
+    """``failures`` is SQL over one row of ``evidence``: a condition, or a number of failures. Null passes.
+
+    A check on bookings may need a further part of their evidence. One that ``nets`` adds up signed amounts instead, and
+    fails once if they don't cancel out.
+    """
 
     name: str
     evidence: Callable[[Warehouse], DataFrame]
     failures: str
+    needs: Callable[[DataFrame, Warehouse], DataFrame] | None = None
     severity: str = "error"
+    nets: bool = False
+
+
+def _per_booking(name: str, failures: str, needs: Callable | None = None, **kind) -> Check:
+    return Check(name, evidence.bookings, failures, needs, **kind)
 
 
 KEYS = (
@@ -40,26 +51,28 @@ KEYS = (
 VENUE_IS_COMPLETE = Check("venue has timezone and currency", evidence.venues, "isnull(tz) OR isnull(currency)")
 
 RELATIONSHIPS = (
-    Check("booking has venue", evidence.booking_parents, "has_venue IS NULL"),
-    Check("booking has customer", evidence.booking_parents, "has_customer IS NULL"),
-    Check("customer belongs to booking venue", evidence.booking_parents, "customer_venue != venue_key"),
+    _per_booking("booking has venue", "NOT has_venue"),
+    _per_booking("booking has customer", "NOT has_customer", its_customer),
+    _per_booking("customer belongs to booking venue", "customer_venue != venue_key", its_customer),
     VENUE_IS_COMPLETE,
 )
 
 TIMES = (
-    Check(
-        "booking has local activity time",
-        evidence.bookings,
-        "isnull(activity_start_utc) OR isnull(activity_start_local)",
+    _per_booking(
+        "booking has local activity time", "is_booked AND (isnull(activity_start_utc) OR isnull(activity_start_local))"
     ),
-    Check("booked before activity", evidence.bookings, "activity_start_utc < booked_at_utc"),
-    Check("cancelled after booked", evidence.bookings, "cancelled_at_utc < booked_at_utc"),
+    _per_booking("booked before activity", "activity_start_utc < booked_at_utc"),
+    _per_booking("cancelled after booked", "cancelled_at_utc < booked_at_utc"),
 )
 
 CURRENCY = (
-    Check("booking currency = venue currency", evidence.conversions, "currency != venue_currency"),
-    Check("payment currency = booking currency", evidence.payments, "currency != booking_currency"),
-    Check("FX rate exists for every activity date", evidence.conversions, "fx_rate IS NULL"),
+    _per_booking("booking currency = venue currency", "currency != venue_currency"),
+    _per_booking(
+        "payment currency = booking currency",
+        "aggregate(paid_in, 0L, (n, paid) -> n + if(has_venue AND paid.currency != currency, paid.payments, 0))",
+        its_money,
+    ),
+    _per_booking("FX rate exists for every activity date", "has_venue AND fx_rate IS NULL", its_rate),
     Check(
         f"FX rate not stale (carried > {STALE_AFTER_DAYS} days)",
         evidence.rates,
@@ -68,39 +81,38 @@ CURRENCY = (
 )
 
 HISTORY = (
-    Check("versions numbered 1..n without gaps", evidence.histories, "first_version != 1 OR last_version != versions"),
-    Check("exactly one current version per booking", evidence.histories, "current_versions IS DISTINCT FROM 1"),
-    Check(
+    _per_booking("versions numbered 1..n without gaps", "first_version != 1 OR last_version != versions", its_history),
+    _per_booking("exactly one current version per booking", "is_booked AND nvl(current_versions, 0) != 1", its_history),
+    _per_booking(
         "current version status = booking status",
-        evidence.histories,
         "CASE is_cancelled WHEN true THEN current_live WHEN false THEN current_cancelled END",
+        its_history,
     ),
-    Check("cancelled bookings are never reinstated", evidence.histories, "reinstatements"),
+    _per_booking("cancelled bookings are never reinstated", "reinstatements", its_history),
 )
 
 MONEY = (
-    Check(
-        "collections positive, refunds negative",
-        evidence.payments,
-        "CASE payment_type WHEN 'collection' THEN amount <= 0 WHEN 'refund' THEN amount >= 0 END",
-    ),
-    Check("refunds do not exceed collections", evidence.takings, "refunded > collected"),
-    Check(
+    _per_booking("collections positive, refunds negative", "if(has_venue, wrong_signs, 0)", its_money),
+    _per_booking("refunds do not exceed collections", "has_venue AND nvl(refunded, 0) > nvl(collected, 0)", its_money),
+    _per_booking(
         f"{TICKET_PLATFORM}: money collected = ticket value",
-        evidence.takings,
-        f"platform = '{TICKET_PLATFORM}' AND collected != price_gross",
+        f"has_venue AND platform = '{TICKET_PLATFORM}' AND nvl(collected, 0) != price_gross",
+        its_money,
     ),
-    Check(
+    _per_booking(
         f"{RESERVATION_PLATFORM}: live booking with no refund nets to price",
-        evidence.takings,
-        f"platform = '{RESERVATION_PLATFORM}' AND NOT is_cancelled AND refunded = 0 AND net_takings != price_gross",
+        f"""has_venue AND platform = '{RESERVATION_PLATFORM}' AND NOT is_cancelled
+            AND nvl(refunded, 0) = 0 AND nvl(net_takings, 0) != price_gross""",
+        its_money,
     ),
-    Check("no money lost between staging and core", evidence.balance, "unaccounted != 0"),
+    _per_booking("no money lost between staging and core", "unaccounted * 100", its_money, nets=True),
 )
 
 WARNINGS = (
-    Check("payments quarantined (booking not in extract)", evidence.quarantine, "true", severity="warn"),
-    Check("customers with no usable email (cannot be matched)", evidence.customers, "email IS NULL", severity="warn"),
+    _per_booking("payments quarantined (booking not in extract)", "quarantined", its_money, severity="warn"),
+    Check(
+        "customers with no usable email (cannot be matched)", evidence.customer_keys, "without_email", severity="warn"
+    ),
 )
 
 ERRORS = KEYS + RELATIONSHIPS + TIMES + CURRENCY + HISTORY + MONEY
@@ -115,13 +127,16 @@ def _findings(warehouse: Warehouse, checks: Sequence[Check]) -> list[DataFrame]:
 
     def failing(gather: Callable[[Warehouse], DataFrame]) -> DataFrame:
         rows = gather(warehouse)
+        for part in evidence.BOOKING_PARTS:
+            if any(check.needs is part for check in sharing[gather]):
+                rows = part(rows, warehouse)
         trace = ["booking_key"] if "booking_key" in rows.columns else []
         counts = {f"`{check.name}`": f"bigint({check.failures})" for check in sharing[gather]}
         return (
-            rows.where(" OR ".join(f"{count} > 0" for count in counts.values()))
+            rows.where(" OR ".join(f"{count} != 0" for count in counts.values()))
             .selectExpr(*trace, *(f"{count} AS {name}" for name, count in counts.items()))
             .unpivot(trace, None, "check_name", "failures")
-            .where("failures > 0")
+            .where("failures != 0")
         )
 
     return list(in_parallel(warehouse.spark, {gather: partial(failing, gather) for gather in sharing}).values())
@@ -129,19 +144,21 @@ def _findings(warehouse: Warehouse, checks: Sequence[Check]) -> list[DataFrame]:
 
 def run(warehouse: Warehouse, checks: Sequence[Check] = SUITE) -> DataFrame:
     """``severity``, ``check_name`` and ``failures`` for every check, passed or not."""
-    passed = [(check.name, 0, check.severity) for check in checks]
-    listed = literal_rows(warehouse.spark, passed, "check_name string, failures bigint, severity string")
+    passed = [(check.name, 0, check.severity == "warn", check.nets) for check in checks]
+    listed = literal_rows(warehouse.spark, passed, "check_name string, failures bigint, warns boolean, nets boolean")
     return (
         union_all([listed, *(found.drop("booking_key") for found in _findings(warehouse, checks))])
         .groupBy("check_name")
-        .agg(F.sum("failures").alias("failures"), F.expr("bool_or(severity = 'warn') AS warns"))
+        .agg(F.sum("failures").alias("failures"), F.bool_or("warns").alias("warns"), F.bool_or("nets").alias("nets"))
+        .withColumn("failures", F.expr("if(nets, bigint(failures != 0), failures)"))
         .selectExpr("if(warns, 'warn', 'error') AS severity", "check_name", "failures")
     )
 
 
 def failing_bookings(warehouse: Warehouse, checks: Sequence[Check] = ERRORS) -> DataFrame:
     """What each booking adds to each check that can be traced to bookings, with the ids its source knows it by."""
-    traced = union_all(found for found in _findings(warehouse, checks) if "booking_key" in found.columns)
+    findings = _findings(warehouse, [check for check in checks if not check.nets])
+    traced = union_all(found for found in findings if "booking_key" in found.columns)
     return (
         traced.groupBy("check_name", "booking_key")
         .agg(F.sum("failures").alias("failures"))

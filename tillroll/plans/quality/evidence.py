@@ -1,20 +1,26 @@
-"""The rows that checks look at. Checks that share evidence are counted in one pass over it."""
+"""The rows that checks look at. Checks that share evidence are counted in one pass over it.
+
+Most look at one row per booking, to which only those of the :data:`BOOKING_PARTS` are added that they need.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import money
 from tillroll.functions.keys import identifier
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import PreviousRow, RunningSum, in_order
-from tillroll.operators.sizing import as_lookup
+from tillroll.operators.sizing import as_lookup, broadcast_if_small
+from tillroll.plans.core.dimensions import venue_ids, with_venue
+from tillroll.plans.core.rates import with_rate
 from tillroll.plans.warehouse import Warehouse
 from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
-from tillroll.sources.feeds import PAYMENT_FEEDS
+from tillroll.sources.tables import materialize
 
 
-def _surplus(rows: DataFrame, *key: str) -> DataFrame:
+def _surplus(rows: DataFrame, *key: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Per key, the rows beyond the one it may have. A null key may have none."""
-    return rows.groupBy(*key).agg(F.expr(f"count(*) - if({key[0]} IS NULL, 0, 1) AS surplus"))
+    return rows.groupBy(*key).agg(F.expr(f"count(*) - if({key[0]} IS NULL, 0, 1) AS surplus"), *map(F.expr, also))
 
 
 def venues(warehouse: Warehouse) -> DataFrame:
@@ -27,14 +33,9 @@ def venue_keys(warehouse: Warehouse) -> DataFrame:
     return _surplus(warehouse.dim_venue, "venue_key")
 
 
-def customers(warehouse: Warehouse) -> DataFrame:
-    """Each customer record."""
-    return warehouse.dim_customer
-
-
 def customer_keys(warehouse: Warehouse) -> DataFrame:
-    """Each customer key with its surplus rows."""
-    return _surplus(warehouse.dim_customer, "customer_key")
+    """Each customer key with its surplus rows and its rows without an email."""
+    return _surplus(warehouse.dim_customer, "customer_key", also=("count_if(email IS NULL) AS without_email",))
 
 
 def rates(warehouse: Warehouse) -> DataFrame:
@@ -47,11 +48,6 @@ def rate_keys(warehouse: Warehouse) -> DataFrame:
     return _surplus(warehouse.dim_fx_daily, "rate_date", "currency")
 
 
-def bookings(warehouse: Warehouse) -> DataFrame:
-    """Each booking, at a listed venue or not."""
-    return warehouse.bookings
-
-
 def booking_claims(warehouse: Warehouse) -> DataFrame:
     """Bookings claimed more than once: by several owners of one reservation, or by several rows of one ticket."""
     owners = warehouse.feeds["reservation_versions"].select("reservation_key", "operator_key", "patron_key").distinct()
@@ -65,23 +61,53 @@ def booking_claims(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def booking_parents(warehouse: Warehouse) -> DataFrame:
-    """Each booking with what the venue and customer dimensions know of its keys."""
-    customer_venues = warehouse.dim_customer.selectExpr(
-        "customer_key", "true AS has_customer", "venue_key AS customer_venue"
-    )
-    return warehouse.bookings.join(customer_venues, "customer_key", "left").join(
-        warehouse.venues.selectExpr("venue_key", "true AS has_venue"), "venue_key", "left"
-    )
-
-
 def version_keys(warehouse: Warehouse) -> DataFrame:
     """Each booking and version number with its surplus rows."""
     return _surplus(warehouse.booking_states, "booking_key", "version_no")
 
 
-def histories(warehouse: Warehouse) -> DataFrame:
-    """Each booking with a summary of its versions.
+def repeated_payments(warehouse: Warehouse) -> DataFrame:
+    """Each placed payment whose key occurs more than once, with the one that landed before it, if any.
+
+    They are few, so only their own bookings are put together to see whether they are placed.
+    """
+    keyed = warehouse.stored.get("fct_payment", warehouse.ledger).select("payment_key", "booking_key", "landed_at")
+    repeated = as_lookup(_surplus(keyed, "payment_key").where("surplus > 0").toDF("repeated", "surplus"))
+    suspects = materialize(keyed.join(repeated, F.col("payment_key").eqNullSafe(F.col("repeated")), "left_semi"))
+    placed = suspects
+    if "fct_payment" not in warehouse.stored:
+        theirs = warehouse.bookings.join(broadcast_if_small(suspects), "booking_key", "left_semi")
+        placed = suspects.join(with_venue(theirs, warehouse.venues), "booking_key", "left_semi")
+    return in_order(
+        placed,
+        keys=["payment_key"],
+        order=["landed_at", "booking_key"],
+        measures={"earlier": PreviousRow(["landed_at"])},
+        census=suspects,
+    )
+
+
+def bookings(warehouse: Warehouse) -> DataFrame:
+    """Each booking, with whether its venue is listed and that venue's currency."""
+    ids = venue_ids(warehouse.bookings)
+    listed = warehouse.venues.selectExpr(*ids, "true AS is_listed", "currency AS venue_currency")
+    joined = warehouse.bookings.join(listed, ids, "left")
+    return joined.selectExpr("*", "true AS is_booked", "is_listed IS NOT NULL AS has_venue")
+
+
+def its_rate(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the rate of each booking's activity date."""
+    return with_rate(rows, warehouse.rates, "activity_date_local")
+
+
+def its_customer(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add whether each booking's customer is known, and at which venue."""
+    known = warehouse.dim_customer.selectExpr("customer_key", "true AS is_known", "venue_key AS customer_venue")
+    return rows.join(known, "customer_key", "left").withColumn("has_customer", F.isnotnull("is_known"))
+
+
+def its_history(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add a summary of each booking's versions.
 
     A live version is a reinstatement of every cancelled one before it. A running count gives the number of those
     pairs without forming them.
@@ -104,45 +130,41 @@ def histories(warehouse: Warehouse) -> DataFrame:
         F.expr("count_if(is_current AND NOT is_cancelled) AS current_live"),
         F.expr("sum(if(NOT is_cancelled, cancellations, 0)) AS reinstatements"),
     )
-    return warehouse.bookings.join(summaries, "booking_key", "left")
-
+    return rows.join(summaries, "booking_key", "left")
 
-def payments(warehouse: Warehouse) -> DataFrame:
-    """Each placed payment with its booking's currency."""
-    return warehouse.placed_payments
 
+def its_money(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add a summary of each booking's payments, and rows for the ``quarantined`` ones and any ``unaccounted`` money.
 
-def repeated_payments(warehouse: Warehouse) -> DataFrame:
-    """Each placed payment whose key occurs more than once, with the one that landed before it, if any."""
-    keyed = warehouse.stored.get("fct_payment", warehouse.ledger)
-    repeated = as_lookup(_surplus(keyed, "payment_key").where("surplus > 0").toDF("repeated", "surplus"))
-    placed = warehouse.fct_payment.select("payment_key", "booking_key", "landed_at")
-    return in_order(
-        placed.join(repeated, F.col("payment_key").eqNullSafe(F.col("repeated")), "left_semi"),
-        keys=["payment_key"],
-        order=["landed_at", "booking_key"],
-        measures={"earlier": PreviousRow(["landed_at"])},
-        census=warehouse.delivered_keys("payment_key", *PAYMENT_FEEDS),
+    Stored payments are held against the staged ledger. Otherwise one outer join shows where all of the ledger goes.
+    """
+    if "fct_payment" not in warehouse.stored:
+        return rows.join(_per_booking(warehouse.ledger), "booking_key", "full").selectExpr(
+            "*", "if(NOT has_venue, net_takings, NULL) AS unaccounted", "if(is_booked, NULL, payments) AS quarantined"
+        )
+    placed = rows.join(_per_booking(warehouse.fct_payment), "booking_key", "left")
+    staged = warehouse.ledger.selectExpr("sum(amount) AS unaccounted")
+    stored = warehouse.fct_payment.selectExpr("-sum(amount) AS unaccounted")
+    waiting = warehouse.orphan_payments.selectExpr("-sum(amount) AS unaccounted", "count(*) AS quarantined")
+    return union_all([placed, staged, stored, waiting])
+
+
+BOOKING_PARTS = (its_rate, its_customer, its_history, its_money)
+
+
+def _per_booking(ledger: DataFrame) -> DataFrame:
+    wrong_sign = "CASE payment_type WHEN 'collection' THEN amount <= 0 WHEN 'refund' THEN amount >= 0 END"
+    totals = {
+        "payments": F.count("*"),
+        "wrong_signs": F.expr(f"count_if({wrong_sign})"),
+        "collected": money.collected("amount"),
+        "refunded": money.refunded("amount"),
+        "net_takings": F.sum("amount"),
+    }
+    paid_in = F.collect_list(F.struct("currency", "payments")).alias("paid_in")
+    return (
+        ledger.groupBy("booking_key", "currency")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .groupBy("booking_key")
+        .agg(*(F.sum(name).alias(name) for name in totals), paid_in)
     )
-
-
-def quarantine(warehouse: Warehouse) -> DataFrame:
-    """Each quarantined payment. Its booking key leads nowhere, so it isn't traced."""
-    return warehouse.orphan_payments.drop("booking_key")
-
-
-def takings(warehouse: Warehouse) -> DataFrame:
-    """Each booking at a listed venue with its price and its money."""
-    return warehouse.takings
-
-
-def conversions(warehouse: Warehouse) -> DataFrame:
-    """Each mart row with its venue's currency."""
-    venue_currencies = warehouse.venues.selectExpr("venue_key", "currency AS venue_currency")
-    return warehouse.mart_booking_takings.join(venue_currencies, "venue_key")
-
-
-def balance(warehouse: Warehouse) -> DataFrame:
-    """One row: the staged money that was neither placed nor quarantined."""
-    accounted = (rows.selectExpr("-amount AS amount") for rows in (warehouse.fct_payment, warehouse.orphan_payments))
-    return union_all([warehouse.ledger.select("amount"), *accounted]).selectExpr("sum(amount) AS unaccounted")

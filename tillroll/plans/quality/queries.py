@@ -1,33 +1,16 @@
 """Jobs that check the star schema. Test venues are checked like any other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans.quality import checks, gate
 from tillroll.plans.quality.profile import column_profile
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.feeds import CUSTOMER_FEEDS, TRANSACTION_FEEDS, Feeds
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import materialize, output_folder, write_output
+from tillroll.sources.tables import output_folder, write_output
 
-# The tables that several checks read, and their costly columns that none of them does.
-_SHARED_BY_CHECKS = ("dim_venue", "dim_fx_daily", "dim_customer", "bookings", "fct_booking_version", "ledger")
-_UNCHECKED = {
-    "dim_customer": ("source_customer_id", "first_name", "last_name", "registered_at_utc", "person_key"),
-    "bookings": ("product", "party_size", "booked_at_local", "cancelled_at_local", "lead_time_days"),
-    "fct_booking_version": ("valid_from_utc", "valid_to_utc", "party_size", "price_gross", "currency"),
-    "ledger": ("source_payment_id", "source_booking_id", "method", "memo", "paid_at_utc"),
-}
-
-
-def _for_checking_only(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The model with shared tables computed once and their unchecked columns left empty."""
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        unchecked = (field for field in rows.schema if field.name in _UNCHECKED.get(name, ()))
-        return materialize(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unchecked}))
-
-    return Warehouse.open(spark, data_dir).storing(*_SHARED_BY_CHECKS, write=write)
+# The tables that both the checks and the publishing of clean venues read.
+_SHARED_WITH_PUBLISHING = ("dim_venue", "dim_fx_daily", "dim_customer", "bookings", "ledger")
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +45,7 @@ def check_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Run and store the whole check suite, with failures listed first."""
-    return write_output(gate.report(checks.run(_for_checking_only(spark, data_dir))), output_dir, "quality_report")
+    return write_output(gate.report(checks.run(Warehouse.open(spark, data_dir))), output_dir, "quality_report")
 
 
 def quality_gate(
@@ -77,12 +60,12 @@ def quality_gate(
 
 def failing_bookings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """List the bookings behind each failed check under their source ids, so that venues can repair them."""
-    return write_output(checks.failing_bookings(_for_checking_only(spark, data_dir)), output_dir, "failing_bookings")
+    return write_output(checks.failing_bookings(Warehouse.open(spark, data_dir)), output_dir, "failing_bookings")
 
 
 def venue_gated_publish(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the venues that pass every check and hold back the rest, so that one tenant can't block the others."""
-    warehouse = Warehouse.open(spark, data_dir).storing(*_SHARED_BY_CHECKS)
+    warehouse = Warehouse.open(spark, data_dir).storing(*_SHARED_WITH_PUBLISHING)
     store = TableStore(spark, output_folder(spark, output_dir))
     gate.publish_clean_venues(warehouse, store)
     return gate.publication_summary(warehouse.dim_venue, store)

@@ -39,6 +39,13 @@ def monthly_takings_pivot(
     return wide.withColumnsRenamed(plain_names).withColumn("position", position)
 
 
+def takings_source_trace(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
+    """Trace each figure of the monthly takings report back to the deliveries whose payments make it up."""
+    warehouse = Warehouse.open(spark, data_dir)
+    reported = bookings_of_year(warehouse.bookings, warehouse.venues, year)
+    return takings.by_delivery(warehouse.movements, warehouse.feeds["settlements"], reported, warehouse.rates)
+
+
 def takings_rollup(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Monthly takings with totals per venue, per platform, per month and overall."""
     return takings.with_totals(monthly_net_takings(spark, data_dir, year=year))

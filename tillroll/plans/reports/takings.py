@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.functions.clocks import in_year, month_of, year_bounds
+from tillroll.functions.parsing import Kind, parse
 from tillroll.operators.calendar import fill_days
+from tillroll.operators.dedup import fingerprint
 from tillroll.operators.frames import at_grains, regrouping, union_all
+from tillroll.plans.core.dimensions import conformed
 from tillroll.plans.core.rates import with_rate
 from tillroll.plans.reports.scope import takings_of_year
+from tillroll.sources.feeds import FEEDS
 from tillroll.sources.tables import literal_rows
 
 ROLLUP_GRAINS = {
@@ -167,3 +171,31 @@ def across_month_boundaries(dollar_takings: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("bookings"), money.rounded_or_zero(F.sum("net_takings_usd")).alias("net_takings_usd"))
     )
+
+
+def by_delivery(movements: DataFrame, raw_settlements: DataFrame, bookings: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each delivery of payments adds to the takings of some bookings, per venue and activity month.
+
+    A resent settlement belongs to its first delivery, which also counts the copies that were dropped.
+    """
+    feed = FEEDS["settlements"]
+    settlements = (
+        raw_settlements.groupBy(*feed.ids, parse("settle_value", Kind.MONEY).alias("amount"), fingerprint(feed.content))
+        .agg(F.min("landed_at").alias("landed_at"), (F.count("*") - 1).alias("copies"))
+        .withColumn("tbl", F.lit("settlements"))
+    )
+    never_resent = movements.selectExpr("*", "0L AS copies", "'money_movements' AS tbl")
+    payments = conformed(never_resent, settlements, "booking_key")
+    dollars = money.converted("amount", "fx_rate")
+    return (
+        payments.select("booking_key", "tbl", "landed_at", "amount", "copies")
+        .join(with_rate(bookings, rates, "activity_date_local"), "booking_key")
+        .withColumn("month", month_of("activity_date_local"))
+        .groupBy("venue_key", "venue_name", "platform", "month", "tbl", "landed_at")
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("copies").alias("copies_dropped"),
+            F.count_if(dollars.isNull()).alias("unconverted"),
+            F.coalesce(F.sum(dollars), F.lit(0)).cast("decimal(38,8)").alias("net_takings_usd"),
+        )
+    )

@@ -1,14 +1,17 @@
 """Reading CSV extracts without altering a character, and writing CSV reports."""
 
 import csv
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.operators.frames import union_all
 from tillroll.sources import files
 
 Header = tuple[str, ...]
@@ -22,38 +25,76 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Quoted line breaks make a file unsplittable, so a large extract should be delivered as many files.
-_READING = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-_HEADER_READERS = 16
-
-
-def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
-    """Group CSV files by their header, reading one line of each. An empty file has the empty header."""
+MALFORMED = "_malformed"
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+_TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+
+# A line of sound CSV. It may begin and end inside a quoted field.
+_QUOTED = '(?:[^"]++|"")*+(?:"|$)'
+_SOUND_LINE = f'^(?:"?{_QUOTED}|[^",]*+)(?:,(?:"{_QUOTED}|[^",]*+))*+$'
+
+
+@dataclass(frozen=True)
+class CsvFile:
+    """A file as it is opened and as ``_source_file`` names it. It is ``splittable`` if every line is one record."""
+
+    path: str
+    uri: str
+    header: Header = ()
+    splittable: bool = False
+    unparsable: bool = False
+
+
+def describe(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
+    """Scan the lines of all files in parallel, for their headers and their quoting. An empty file has no columns."""
+    if not paths:
+        return []
+    line, quotes = F.col("value"), F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    # The two ways of reading differ over a line of nothing but spaces too, so it counts as an open quote does.
+    is_odd = (quotes % 2 == 1) | ((F.ascii(line) <= 32) & line.rlike(r"^[\x00-\x20]+$"))
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("uri"),
+        line,
+        place.alias("place"),
+        is_odd.alias("is_odd"),
+        (line.contains('"') & ~line.rlike(_SOUND_LINE)).alias("is_broken"),
+    )
+    scanned = lines.groupBy("uri").agg(F.min_by("value", "place"), F.bool_or("is_odd"), F.bool_or("is_broken"))
+    found = {_plain(path): CsvFile(path, path) for path in paths}
+    for uri, first_line, is_odd, is_broken in scanned.collect():
+        path, header = _plain(unquote(uri)), _header(first_line)
+        is_ambiguous = len({column.lower() for column in header}) < len(header)
+        found[path] = CsvFile(found[path].path, uri, header, not is_odd, is_broken or is_ambiguous)
+    return list(found.values())
+
+
+def read_by_name(
+    spark: SparkSession, delivered: Sequence[CsvFile], at_least: Sequence[str] = (), tolerant: bool = False
+) -> DataFrame:
+    """Files as one frame of text plus ``_source_file``, their columns matched by name and null where a file lacks one.
+
+    Splittable files are read by many tasks each; one with quoted line breaks needs a task to itself. A malformed
+    record fails the job, unless reading is ``tolerant``: then its text is in the column ``_malformed``.
+    """
+    layouts = defaultdict(list, {(tuple(at_least), True): []} if at_least else {})
+    for file in delivered:
+        layouts[file.header, file.splittable].append(file.path)
 
-    def header_of(path: str) -> Header:
-        line = (files.first_line(spark, path) or "").removeprefix("\N{BYTE ORDER MARK}")
-        return tuple(next(csv.reader([line])))
+    def read(header: Header, splittable: bool, paths: list[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in (*header, *[MALFORMED] * tolerant)])
+        reader = spark.read.schema(schema).options(**DIALECT, **(_TOLERANT if tolerant else _STRICT))
+        return reader.csv(paths, multiLine=not splittable).withColumn("_source_file", F.col("_metadata.file_path"))
 
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for path, header in zip(paths, pool.map(header_of, paths), strict=True):
-            groups[header].append(path)
-    return dict(groups)
+    return union_all(read(*layout, paths) for layout, paths in layouts.items())
 
 
-def read_as_text(spark: SparkSession, header: Header, paths: Sequence[str]) -> DataFrame:
-    """Files that share a header, with every column as text plus ``_source_file``. A malformed record fails the job."""
-    schema = StructType([StructField(name, StringType()) for name in header])
-    rows = spark.read.schema(schema).options(**_READING).csv(list(paths))
-    return rows.withColumn("_source_file", F.col("_metadata.file_path"))
+def _plain(uri: str) -> str:
+    return re.sub(r"^(\w+:)?/+", "/", uri)
 
 
-def read_by_name(spark: SparkSession, layouts: Mapping[Header, Sequence[str]]) -> DataFrame:
-    """Files of several layouts as one frame, their columns matched by name and null where a file lacks them."""
-    first, *others = (read_as_text(spark, header, paths) for header, paths in layouts.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+def _header(line: str | None) -> Header:
+    return tuple(next(csv.reader([(line or "").removeprefix("\N{BYTE ORDER MARK}")])))
 
 
 def write_report(rows: DataFrame, order: Sequence[Column], folder: str, name: str) -> str:
@@ -71,8 +112,8 @@ def write_report(rows: DataFrame, order: Sequence[Column], folder: str, name: st
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The records of a report file, each with its ``position`` from 1 and its ``fields`` as text."""
-    [header] = files_by_header(spark, [path])
-    return read_as_text(spark, header, [path]).select(
+    header = _header(files.first_line(spark, path))
+    return read_by_name(spark, [CsvFile(path, path, header)]).select(
         (F.monotonically_increasing_id() + 1).cast("int").alias("position"),
         F.array(*(F.coalesce(name, F.lit("")) for name in header)).alias("fields"),
     )

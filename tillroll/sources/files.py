@@ -57,6 +57,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(unquote, listing.inputFiles()))
 
 
+def data_files_within(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The :func:`data_files` below a folder, by their paths within it."""
+    file_system, located = _locate(spark, folder)
+    prefix = file_system.makeQualified(located).toUri().getPath().rstrip("/") + "/"
+    return {path.partition(prefix)[2]: path for path in data_files(spark, folder)}
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
     file_system, located = _locate(spark, path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from functools import reduce
 from operator import and_
@@ -89,6 +90,12 @@ class TableStore(Tables):
                     else:
                         commit.append(name, self.read(name))
 
+    def is_sealed(self, folder: str) -> bool:
+        """Whether the commit that wrote one of the :meth:`commit_folders` was completed."""
+        name = folder.rpartition("/")[2]
+        number = int(name.split("-")[1])
+        return number <= self.commits and name in files.first_line(self.spark, f"{self.root}/_commits/{number:08}.json")
+
     def commit_folders(self) -> list[str]:
         """The folder of every commit that was begun, sealed or not, oldest first."""
         return [f"{self.root}/{name}" for name in files.names_in(self.spark, self.root) if name.startswith("commit-")]
@@ -105,8 +112,8 @@ class Commit(Tables):
         super().__init__(store.spark, store.root, dict(store.tables))
         self.store, self.load, self.number = store, load, store.commits + 1
         name = f"commit-{self.number:08}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-        self._attempt = files.folder_kept_on_success(self.spark, store.root, name)
-        self.folder = self._attempt.__enter__()
+        self._attempt = ExitStack()
+        self.folder = self._attempt.enter_context(files.folder_kept_on_success(self.spark, store.root, name))
 
     def __enter__(self) -> Commit:
         return self
@@ -116,6 +123,10 @@ class Commit(Tables):
         if error is None:
             self.seal()
 
+    def attempt(self) -> ExitStack:
+        """A ``with`` block that removes what the commit wrote if it fails, but leaves sealing to the caller."""
+        return self._attempt
+
     def replace(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
         return self._list(name, self._write(name, rows, partitioned_by), {}, partitioned_by=partitioned_by)

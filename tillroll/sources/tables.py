@@ -54,26 +54,33 @@ def write_table(
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def rewrite_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def rewrite_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None, sorted_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace a table with rows derived from it, leaving no copy of the old ones.
 
     The new rows are stored as a draft first. If the run stops while they are being copied over the table,
-    :func:`read_table` restores it from the draft.
+    :func:`restore_table` finishes it from the draft.
     """
     draft = write_table(rows, f"{folder}/{_DRAFTS}", name)
-    rewritten = write_table(draft, folder, name, partition_by)
+    rewritten = write_table(draft, folder, name, partition_by, None, sorted_by)
     write_table(draft.limit(0), f"{folder}/{_DRAFTS}", name)
     return rewritten
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read a table to be rewritten, first restoring it if the last rewrite was cut short. None if it has no files."""
-    path, draft_path = f"{folder}/{name}", f"{folder}/{_DRAFTS}/{name}"
-    if files.exists(spark, f"{draft_path}/_SUCCESS") and not files.exists(spark, f"{path}/_SUCCESS"):
+def restore_table(spark: SparkSession, folder: str, name: str) -> None:
+    """Finish the last rewrite of a table if it was cut short."""
+    draft_path = f"{folder}/{_DRAFTS}/{name}"
+    if files.exists(spark, f"{draft_path}/_SUCCESS") and not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
         draft = spark.read.parquet(draft_path)
         if not draft.isEmpty():
-            return write_table(draft, folder, name)
-    return spark.read.parquet(path) if files.names_in(spark, path) else None
+            write_table(draft, folder, name)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Read a table to be rewritten, restoring it first if need be. None if it has no files."""
+    restore_table(spark, folder, name)
+    return spark.read.parquet(f"{folder}/{name}") if files.names_in(spark, f"{folder}/{name}") else None
 
 
 def write_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import in_parallel, temporary_settings
 from tillroll.sources import files
-from tillroll.sources.feeds import FEEDS, Feeds
+from tillroll.sources.feeds import FEEDS, VENUE_FEEDS, Feeds
 from tillroll.sources.loads import LOAD_CUTS
 from tillroll.sources.store import Commit, TableStore
 from tillroll.sources.tables import interim_scope, write_table
@@ -19,17 +20,20 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _REPLAY_BATCHES = len(LOAD_CUTS) + 1
 # By default Spark skips a file that is a week older than the newest it has seen.
 _NO_EXPIRY = "365000d"
+# A stream copies the session's settings as it starts, so streams of one session must not start at the same time.
+_STARTING = Lock()
 
 STATE_PARTITIONS_SETTING = "spark.tillroll.statePartitions"
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream, and how each of its batches changes the stored tables."""
+    """A stream, how each of its batches changes the stored tables, and any repeatable work that follows each."""
 
     rows: DataFrame
     merge: Callable[[Commit, DataFrame], object]
     output_mode: str = "append"
+    afterwards: Callable[[TableStore], object] | None = None
 
 
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,6 +43,18 @@ def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: in
     return spark.readStream.schema(FEEDS[name].schema).options(**options).parquet(folder)
 
 
+def following(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Feeds:
+    """The feeds in a folder as streams that are read where their files land. Venues and rates are fixed tables."""
+    fixed = Feeds.in_folder(spark, data_dir)
+
+    def open_feed(name: str) -> DataFrame:
+        if name in (*VENUE_FEEDS, "rates_daily"):
+            return fixed[name]
+        return read_stream(spark, name, f"{data_dir}/{name}.parquet", files_per_batch)
+
+    return Feeds(spark, open_feed)
+
+
 def start(flow: Flow, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Start a flow, to run at an interval such as ``"5 minutes"`` or else until it has caught up.
 
@@ -49,13 +65,15 @@ def start(flow: Flow, store: TableStore, every: str | None = None) -> StreamingQ
         if store.has_load(number):
             # The batch must still be evaluated for Spark's own state to catch up.
             batch.write.format("noop").mode("append").save()
-            return
-        with interim_scope(store.spark), store.begin(number) as commit:
-            flow.merge(commit, batch)
+        else:
+            with interim_scope(store.spark), store.begin(number) as commit:
+                flow.merge(commit, batch)
+        if flow.afterwards:
+            flow.afterwards(store)
 
     writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(store.spark, _state_settings(store.spark)):
+    with _STARTING, temporary_settings(store.spark, _state_settings(store.spark)):
         return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
 
 
