@@ -46,7 +46,8 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     rows += [(31, [1e300, 1e300], 1), (31, [1e300, 1e300], 1), (30, [1e-300, 1.1e-300], 1), (None, [1.0, 1.0], 1)]
     rows += [(40, [2.0], 1), (41, [5.0], 1)]
     linked = Counter({(31, 3, 30): 2, (30, 3, 30): 1, (None, 3, 30): 1, (40, 1, 40): 1, (41, 1, 40): 1})
-    assert tally(embeddings.near_duplicates(vectors(spark, rows)), "vec_id", "n_links", "component_id") == alone + linked
+    found = embeddings.near_duplicates(vectors(spark, rows))
+    assert tally(found, "vec_id", "n_links", "component_id") == alone + linked
 
 
 def test_the_bound_drops_all_rows_but_those_of_the_one_close_pair():

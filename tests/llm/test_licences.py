@@ -44,7 +44,8 @@ def test_unseen_wordings_get_their_family_without_python_on_executors(spark, mod
 
 def test_a_prediction_that_no_template_confirms_is_reported_but_not_adopted(spark, model):
     [row] = licences.scan(documents(spark, [(1, "License: GNU Affero, AGPL v3 only")]), model).collect()
-    assert (row.licence, [(notice.family, notice.confirmed) for notice in row.notices]) == ("unknown", [("AGPL", False)])
+    assert row.licence == "unknown"
+    assert [(notice.family, notice.confirmed) for notice in row.notices] == [("AGPL", False)]
 
 
 def test_odd_rows_are_unknown_and_every_notice_of_a_long_text_is_found(spark, model):

@@ -53,7 +53,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
 def test_sequences_are_gapless_and_about_as_few_as_sequential_best_fit_makes(cluster_like, lengths):
     table = pa.table({"number": range(len(lengths)), "length": lengths, "offset": lengths, "gap": lengths})
     packed = packing.pack(cluster_like.createDataFrame(table), 128).collect()
-    assert sorted((row.number, row.length, row.gap) for row in packed) == [(*pair, pair[1]) for pair in enumerate(lengths)]
+    assert sorted((row.number, row.length) for row in packed if row.gap == row.length) == list(enumerate(lengths))
+    assert len(packed) == len(lengths)
 
     sequences = defaultdict(list)
     for row in sorted(packed, key=lambda row: row.offset):

@@ -51,7 +51,8 @@ def test_features_and_projections_give_the_normalised_kernel():
     basis = landmarks.features(landmarks.values)
     expected = np.array([[kernel(word, mark) for mark in marks] for word in others])
     assert np.allclose(landmarks.features(pa.array(others)) @ basis.T, expected, atol=1e-5)
-    assert np.allclose(landmarks.project(pa.array(others), np.float32([2, -1, 3]) @ basis), expected @ [2, -1, 3], atol=1e-5)
+    mix = np.float32([2, -1, 3])
+    assert np.allclose(landmarks.project(pa.array(others), mix @ basis), expected @ mix, atol=1e-5)
 
 
 def test_words_are_squeezed_and_long_ones_are_covered_by_overlapping_parts():

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.joins import KEY_TYPE, document_key, keyed, salted_join
+from tillroll.llm.joins import KEY_TYPE, document_key, keyed, salted_join, with_findings
 from tillroll.llm.tasks import map_batches, map_texts, stored_result, whole_text
 from tillroll.operators.sizing import broadcast_if_small
 from tillroll.sources.tables import materialize
@@ -38,8 +38,7 @@ def contamination(
     worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
     found = leaks(documents, benchmark, min_match, min_coverage).groupBy("key")
     return (
-        documents.select(document_key())
-        .join(found.agg(F.count("*").alias("n_items"), worst.alias("worst")), "key", "left")
+        with_findings(documents.select(document_key()), found.agg(F.count("*").alias("n_items"), worst.alias("worst")))
         .select(
             "key.doc_id",
             F.isnotnull("n_items").alias("contaminated"),
@@ -154,7 +153,8 @@ def _index(items: DataFrame) -> DataFrame:
     counted = salted_join(seeds, seeds.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
     in_order = counted.groupBy("item").agg(F.expr("array_sort(collect_list(struct(place, uses))).uses AS uses"))
     first_seed = "greatest(word - size(tokens) + size(uses), 1)"
-    per_word = f"transform(sequence(1, size(tokens)), word -> array_max(slice(uses, {first_seed}, word - {first_seed} + 1)))"
+    of_word = f"array_max(slice(uses, {first_seed}, word - {first_seed} + 1))"
+    per_word = f"transform(sequence(1, size(tokens)), word -> {of_word})"
     return materialize(
         items.join(in_order, "item")
         .withColumn("per_word", F.sort_array(F.expr(per_word), asc=False))
@@ -183,7 +183,7 @@ class _Unmarked:
 
 
 def greedy_tiles(places: np.ndarray, tokens: np.ndarray, item_tokens: np.ndarray, min_match: int) -> list[tuple]:
-    """``(start, item_start, length)`` of each tile, longest first; ties go to the earliest in the item, then the text."""
+    """``(start, item_start, length)`` per tile, longest first; ties go to the first in the item, then in the text."""
     text, item = _Unmarked(places, tokens), _Unmarked(np.arange(len(item_tokens)), item_tokens)
     tiles, length = [], len(item_tokens)
     while (length := min(length, len(text.tokens), len(item.tokens))) >= min_match:

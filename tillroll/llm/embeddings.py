@@ -84,7 +84,8 @@ def principal_axes(rows: DataFrame) -> np.ndarray:
             total += unit.T @ unit
         yield pa.record_batch({"cell": np.flatnonzero(total), "moment": total[total != 0]})
 
-    parts = map_batches(rows.select("vector").where(F.size("vector") == size), second_moments, "cell long, moment double")
+    of_that_size = rows.select("vector").where(F.size("vector") == size)
+    parts = map_batches(of_that_size, second_moments, "cell bigint, moment double")
     summed = parts.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
     moments = np.zeros((size, size))
     moments.flat[summed["cell"].to_numpy()] = summed["moment"].to_numpy()
@@ -138,7 +139,8 @@ def _tiles(distinct: DataFrame, axes: np.ndarray, reach: float, tile_rows: int)
 
 def _close_tiles(tiles: DataFrame, reach: float) -> DataFrame:
     """``group``, ``left`` and ``right`` for the tiles whose bounding boxes come within ``reach`` of each other."""
-    box = F.struct("tile", *(F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in _LEADING))
+    extents = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in _LEADING)
+    box = F.struct("tile", *extents)
     boxes = materialize(tiles.groupBy("group", "tile").agg(box.alias("a")).drop("tile"))
     gaps = (f"pow(greatest(a.{name}.low - b.{name}.high, b.{name}.low - a.{name}.high, 0D), 2)" for name in _LEADING)
     return materialize(
@@ -149,7 +151,7 @@ def _close_tiles(tiles: DataFrame, reach: float) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFrame:
-    """Per pair of tiles and linked ``node``: its number of ``partners`` there, and a ``root`` that it is connected to."""
+    """Per pair of tiles and linked ``node``: its number of ``partners`` there, and a ``root`` connected to it."""
 
     def of_pair(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")

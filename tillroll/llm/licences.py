@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.joins import document_key
+from tillroll.llm.joins import document_key, with_findings
 from tillroll.llm.licence_notices import LOOKALIKES, TEMPLATES
 from tillroll.llm.tasks import stored_result
 from tillroll.sources.tables import literal_rows, materialize
@@ -58,8 +58,7 @@ def scan(documents: DataFrame, model: LicenceModel, min_similarity: float = MIN_
     """
     confirmed = F.expr("filter(notices, notice -> notice.confirmed).family")
     return (
-        documents.select(document_key())
-        .join(_notices(documents, model, min_similarity), "key", "left")
+        with_findings(documents.select(document_key()), _notices(documents, model, min_similarity))
         .withColumn("notices", F.coalesce("notices", F.array()))
         .select(
             "key.doc_id",
@@ -130,7 +129,7 @@ def _notices(documents: DataFrame, model: LicenceModel, min_similarity: float) -
 
 
 def _classified(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """For each row with a known n-gram in ``words``: the raw ``log_odds`` of a licence, and the likeliest ``family``."""
+    """For each row with a known n-gram in ``words``: raw ``log_odds`` of a licence, and the likeliest ``family``."""
     identity = [name for name in paragraphs.columns if name != "words"]
     ngrams = F.collect_set("ngram")
     copies = F.count("*") / F.size(ngrams)  # Repeated rows fall into one group.

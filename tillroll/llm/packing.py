@@ -98,7 +98,7 @@ def _ranges(census: list[Row], partitions: int) -> pa.Table:
 
 
 def _sweep(brackets: DataFrame, census: list[Row]) -> DataFrame:
-    """Each waiting piece with the ``gap`` that it is matched to, or else null and its ``rank`` among those left over."""
+    """Each waiting piece with the ``gap`` that it gets, or else null and its ``rank`` among those left over."""
     ranges = brackets.sparkSession.createDataFrame(_ranges(census, shuffle_partitions(brackets)))
     ranged = brackets.join(F.broadcast(ranges), ["size", "is_gap"]).selectExpr(
         "size", "id", "slots", "if(is_gap, 1, -1) AS step", "first_range + pmod(xxhash64(id), ranges) AS range"

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import regex
 
+_LOCAL = "[A-Za-z0-9._%+-]"
+
 
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character.isdigit()]
@@ -23,9 +25,9 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(_digits(text)) <= 15
 
 
-# Each kind's pattern and check. The look-behinds change no match: they stop a long run from being retried at every place.
+# Each kind's pattern and check. The look-behinds change no match: they keep a long run from being tried at every place.
 PATTERNS = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"), bool),
+    "email": (regex.compile(rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"), bool),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),

@@ -83,7 +83,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the checked patterns' spans, and all spans with the tagger's added."""
-    found = personal_data.find(_read(spark, data_dir, "documents"), personal_data.train(personal_examples.examples(spark)))
+    tagger = personal_data.train(personal_examples.examples(spark))
+    found = personal_data.find(_read(spark, data_dir, "documents"), tagger)
     checked = F.filter("spans", lambda span: span.checked)
     return found.select(
         "doc_id",

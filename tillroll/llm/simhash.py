@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.clusters import spanning_links, with_group_minimum
-from tillroll.llm.joins import document_key, keyed, salted_join
+from tillroll.llm.joins import document_key, keyed, salted_join, with_findings
 from tillroll.llm.tasks import map_batches, shuffle_partitions, stored_result, text_function
 from tillroll.operators.sizing import broadcast_if_small
 from tillroll.sources.tables import materialize
@@ -50,7 +50,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicates`, with all its columns: one with the smallest id."""
     keepers = _groups(documents, shingle_words, max_distance, SHARD_SIZE).where("key = keeper").select("key")
-    return keyed(documents).join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return with_findings(keyed(documents), keepers, "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -26,7 +26,7 @@ class Landmarks:
         self.values = values
         self._alphabet = np.unique(words.code_points(" " + "".join(values.to_pylist())))
         blocks = [self._letters(block) for _, block in _blocks(values)]
-        spellings = np.concatenate([letters[_choices(len(letters))[0]].reshape(ORDER, -1) for letters in blocks], axis=1)
+        spellings = np.hstack([letters[_choices(len(letters))[0]].reshape(ORDER, -1) for letters in blocks])
         # A trie of the subsequences, one table per character after the first. Node 0 means "in no landmark".
         self._trie, nodes, width = [], spellings[0], len(self._alphabet) + 1
         self.size = width

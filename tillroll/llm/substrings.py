@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.joins import KEY_TYPE, document_key
+from tillroll.llm.joins import KEY_TYPE, document_key, with_findings
 from tillroll.llm.tasks import map_texts, stored_result, whole_text
 from tillroll.sources.tables import materialize
 
@@ -38,7 +38,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, first_level
     """
     texts = documents.select(document_key(), whole_text())
     return map_texts(
-        texts.join(_repeated_windows(texts, window, min(first_level, window)), "key", "left"),
+        with_findings(texts, _repeated_windows(texts, window, min(first_level, window))),
         partial(_cut, window=window),
         f"doc_id bigint, text string, n_words bigint, n_removed bigint, removed {_RANGES}",
     )
@@ -52,7 +52,7 @@ def _repeated_windows(texts: DataFrame, window: int, first_level: int) -> DataFr
     while True:
         alone = materialize(_alone(survivors, length, window, first_level))
         survivors = map_texts(
-            survivors.join(alone, "key", "left"),
+            with_findings(survivors, alone),
             partial(_strike, window=window),
             f"key {KEY_TYPE}, text string, candidates {_RANGES}",
         )
@@ -95,7 +95,8 @@ def _windows(batch: pa.RecordBatch, length: int, window: int, first_level: int,
     owner = np.searchsorted(text.bounds, first, "right") - 1
     doc_id, content = batch["key"].take(owner).flatten()
     found = {name: lane.windows(extended[leaders], length) for name, lane in zip(hashes, lanes, strict=True)}
-    return {"doc_id": doc_id, "content": content, "place": (first - text.bounds[owner]) * window + last - first, **found}
+    place = (first - text.bounds[owner]) * window + last - first
+    return {"doc_id": doc_id, "content": content, "place": place, **found}
 
 
 def _place_of_minimum(hashes: np.ndarray, span: int) -> np.ndarray:

@@ -52,7 +52,7 @@ class ToxicityModel:
         return pa.array(self.landmarks.project(values, self.direction) + self.bias, pa.float32())
 
     def margins(self) -> Column:
-        """For ``text``: its ``worst`` margin, that ``word``, and the mean margin of the worst hundredth of its words."""
+        """For ``text``: its ``worst`` margin, that ``word``, and the mean margin of its worst hundredth."""
         return text_function(self._margin_function, "worst double, worst_part double, word string")
 
     def _margin_function(self) -> TextFunction:
@@ -125,7 +125,7 @@ def train(labelled: DataFrame, landmarks: int = LANDMARKS, max_witnesses: int =
 
 
 def squeezed_words(texts: pa.Array) -> words.Words:
-    """Lower-case words without the symbols inside them, spaced-out letters joined, and long ones in overlapping parts."""
+    """Lower-case words without symbols inside them, spaced-out letters joined, and long ones in overlapping parts."""
     data, offsets = words.utf8(pc.utf8_lower(texts))
     is_letter = words.bytes_of_characters(data, str.isalpha)
     starts, ends, bounds = words.runs(is_letter, offsets)
@@ -143,7 +143,8 @@ def squeezed_words(texts: pa.Array) -> words.Words:
     cut = [word[at : at + _LONGEST_WORD] for word in long_words for at in range(0, len(word) - stride, stride)]
     source = words.owners(words.bounds_of(parts))
     source[np.repeat(parts > 1, parts)] = len(values) + np.arange(len(cut))
-    return words.Words(pa.concat_arrays([values, pa.array(cut, pa.string())]).take(source), words.bounds_of(parts)[bounds])
+    with_parts = pa.concat_arrays([values, pa.array(cut, pa.string())])
+    return words.Words(with_parts.take(source), words.bounds_of(parts)[bounds])
 
 
 def _word_evidence(sentences: DataFrame) -> DataFrame:
@@ -170,7 +171,8 @@ def _witnesses(texts: DataFrame, counts: DataFrame, limit: int) -> pa.Table:
     stem = F.explode(F.array_distinct(F.array("text", *(F.substring("text", 1, size) for size in _STEM_LENGTHS))))
     stemmed = counts.withColumn("stem", stem)
     stems = stemmed.groupBy("stem").agg(F.round(F.sum("evidence"), 6).alias("suspicion")).where("suspicion > 0")
-    ranked = stemmed.where("evidence > 0").join(materialize(stems), "stem").groupBy("text", F.col("toxic").alias("uses"))
+    borrowing = stemmed.where("evidence > 0").join(materialize(stems), "stem")
+    ranked = borrowing.groupBy("text", F.col("toxic").alias("uses"))
     suspects = _top(ranked.agg(F.max("suspicion").alias("suspicion")), F.struct("suspicion", "uses"), _SUSPECTS)
 
     def nominate(batch: pa.RecordBatch, in_order: pa.ChunkedArray) -> dict:
