@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -17,7 +18,8 @@ from tillroll.llm.tasks import map_batches, slices, whole_text
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-_ENCODED_AT_ONCE = 2**16
+_BYTES_ENCODED_AT_ONCE = 2**16
+_WORDS_PER_TEXT = 256
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)  # The first UTF-8 bytes of all white space beyond ASCII.
 _OPENS_A_WORD = np.array([bytes([b]).isalnum() or (b > 0xC0 and b not in _WIDE_SPACE_LEADS) for b in range(256)])
 
@@ -41,17 +43,22 @@ def _splits_at_spaces(definition: str) -> bool:
     """Whether a tokenizer gives the same ids for a text as for its words, so that each is encoded once per task."""
     parts = json.loads(definition)
     byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    plain = not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in parts["added_tokens"])
+    plain = all(
+        re.fullmatch("<[!-~]*", added["content"]) and not (added["lstrip"] or added["rstrip"])
+        for added in parts["added_tokens"]
+    )
     return plain and not parts["normalizer"] and byte_level.items() <= (parts["pre_tokenizer"] or {}).items()
 
 
 def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, by_word: bool, size: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    memo = words.WordMemo(partial(_encode, tokenizer))
+    encode = partial(_encode_words, tokenizer, _token_bytes(tokenizer)) if by_word else partial(_encode, tokenizer)
+    memo = words.WordMemo(encode)
     for batch in batches:
         for rows in slices(batch["text"]):
             chunks = _chunks(batch["text"][rows], by_word)
@@ -65,22 +72,37 @@ def _tokenize(
 def _chunks(texts: pa.Array, by_word: bool) -> words.Words:
     """All bytes of the texts, cut before each space that a word follows."""
     data, offsets = words.utf8(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    if by_word:
-        spaces = np.flatnonzero(data[:-1] == 32)
-        cuts[spaces] = _OPENS_A_WORD[data[spaces + 1]]
+    cuts = _word_cuts(data) & by_word
     cuts[offsets] = True
     borders = np.flatnonzero(cuts)
     return words.Words(words.strings(data, borders), np.searchsorted(borders, offsets))
 
 
-def _encode(tokenizer: Tokenizer, chunks: pa.StringArray) -> pa.Array:
-    encoded = [pa.array([], pa.list_(pa.uint32()))]
-    for part in (chunks[rows].to_numpy(zero_copy_only=False).tolist() for rows in slices(chunks, _ENCODED_AT_ONCE)):
-        encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(part))
-        encoded.append(words.lists(np.array(encoding.ids, np.uint32), words.bounds_of(counts)))
-    return pa.concat_arrays(encoded)
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    cuts, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == 32)
+    cuts[spaces] = _OPENS_A_WORD[data[spaces + 1]]
+    return cuts
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.StringArray) -> pa.ListArray:
+    parts = (texts[rows].to_pylist() for rows in slices(texts, _BYTES_ENCODED_AT_ONCE))
+    encodings = (encoding for part in parts for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False))
+    return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.list_(pa.uint32()))
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.StringArray) -> pa.ListArray:
+    """Encode many words as one text, which is much faster, and hand the ids back by the bytes that they stand for."""
+    data, borders = words.utf8(chunks)
+    apart = ~_word_cuts(data)[borders] | (np.diff(borders, append=0) < 2)
+    apart[::_WORDS_PER_TEXT] = True
+    ids = _encode(tokenizer, words.strings(data, borders[apart])).flatten()
+    return words.lists(ids, np.searchsorted(words.bounds_of(token_bytes[ids.to_numpy()]), borders))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the length of each token of a byte-level vocabulary, which spells one byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
