@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillroll import Feeds, Warehouse
 from tillroll.catalog import jobs
 from tillroll.operators.near_text import within_one_edit
+from tillroll.plans.core.bookings import booking_arrivals
+from tillroll.plans.core.payments import placed
 from tillroll.plans.core.refresh import refresh_core
+from tillroll.plans.monitoring import balances
 from tillroll.plans.reports.answers import QUESTIONS
 from tillroll.plans.reports.scope import bookings_of_year
 from tillroll.plans.reports.takings import prepaid_at_month_ends
@@ -77,7 +80,7 @@ def test_reports_on_the_stored_core_open_only_their_years_folders(spark, sample,
 
 
 def test_joins_on_a_hot_booking_or_customer_can_be_split(cluster_like, sample_root, plan_of):
-    feeds = Feeds.in_folder(cluster_like, str(sample_root / "sf0.01"))
+    feeds = Feeds.in_folder(cluster_like, str(sample_root / "sf0.01")).without("settlements")
 
     def skewed(name: str, column: str):
         rows, [hot] = feeds[name], feeds[name].select(column).first()
@@ -98,9 +101,12 @@ def test_joins_on_a_hot_booking_or_customer_can_be_split(cluster_like, sample_ro
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     joins = [
-        (warehouse.fct_payment, "booking_key"),
+        (warehouse.fct_payment, "reservation_key"),
         (warehouse.fct_booking, "patron_key"),
-        (prepaid_at_month_ends(warehouse.placed_payments, 2025), "booking_key"),
+        (prepaid_at_month_ends(warehouse.placed_payments, 2025), "reservation_key"),
+        (placed(warehouse.ledger, warehouse.bookings, warehouse.venues), "booking_key"),
+        (balances.money_destinations(warehouse.ledger, warehouse.bookings, warehouse.venues), "booking_key"),
+        (balances.backlog_by_day(warehouse.ledger, booking_arrivals(feeds)), "booking_key"),
     ]
     with temporary_settings(cluster_like, tiny_partitions):
         for rows, key in joins:

@@ -1,21 +1,26 @@
 """One signed ledger, placed on bookings or quarantined, and added up into takings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.functions.clocks import to_local
+from tillroll.functions.keys import identifier
 from tillroll.functions.parsing import Kind, parse
+from tillroll.operators.frames import regrouping
 from tillroll.operators.presence import split_by_parent
 from tillroll.plans.core.dimensions import conformed, venue_ids, with_venue
 from tillroll.plans.core.rates import with_rate
-from tillroll.sources.feeds import lineage_of
+from tillroll.platforms import RESERVATION_PLATFORM, TICKET_PLATFORM
+from tillroll.sources.feeds import BOOKING_IDS, lineage_of
 
 NO_BOOKING = "booking not found in extract"
 MONEY_COLUMNS = ("collected", "refunded", "net_takings", "collections")
 
 
-def ledger(movements: DataFrame, settlements: DataFrame) -> DataFrame:
+def ledger(movements: DataFrame, settlements: DataFrame, *extra: str) -> DataFrame:
     """All payments of both platforms, whether or not their booking exists."""
     payments = conformed(movements, settlements, "payment_key", "booking_key", "source_payment_id", "source_booking_id")
     return payments.selectExpr(
@@ -31,6 +36,7 @@ def ledger(movements: DataFrame, settlements: DataFrame) -> DataFrame:
         "memo",
         "paid_at_utc",
         *lineage_of(payments),
+        *extra,
     )
 
 
@@ -39,7 +45,29 @@ def placed(payments: DataFrame, bookings: DataFrame, venues: DataFrame) -> DataF
     hosted = bookings.selectExpr(
         "booking_key", *venue_ids(bookings), "activity_date_local", "currency AS booking_currency"
     )
-    booked = payments.drop("platform").join(hosted, "booking_key")
+    return _at_venues(payments.drop("platform").join(hosted, "booking_key"), venues)
+
+
+def placed_by_platform(
+    movements: DataFrame, settlements: DataFrame, bookings: Mapping[str, DataFrame], venues: DataFrame
+) -> DataFrame:
+    """:func:`placed` for staged rows. They are joined on each platform's own numbers and hashed afterwards."""
+
+    def booked(payments: DataFrame, platform: str) -> DataFrame:
+        hosted = bookings[platform].select(
+            *BOOKING_IDS[platform],
+            identifier(platform, "source_venue_id").alias("source_venue_id"),
+            F.col("activity_start_local").cast("date").alias("activity_date_local"),
+            F.col("currency").alias("booking_currency"),
+        )
+        # A join that reads straight from the aggregation of versions couldn't be split for a hot booking.
+        return payments.join(regrouping(hosted, BOOKING_IDS[platform][0]), BOOKING_IDS[platform])
+
+    sides = booked(movements, RESERVATION_PLATFORM), booked(settlements, TICKET_PLATFORM)
+    return _at_venues(ledger(*sides, "source_venue_id", "activity_date_local", "booking_currency"), venues)
+
+
+def _at_venues(booked: DataFrame, venues: DataFrame) -> DataFrame:
     return with_venue(booked, venues, "tz", "is_test").withColumn("paid_at_local", to_local("paid_at_utc"))
 
 

@@ -166,7 +166,9 @@ class Warehouse:
 
     @_table
     def placed_payments(self) -> DataFrame:
-        return payments.placed(self._payments, self.bookings, self.venues)
+        if self._stores_any("bookings", "fct_booking", "ledger", "fct_payment"):
+            return payments.placed(self._payments, self.bookings, self.venues)
+        return payments.placed_by_platform(self.movements, self.settlements, self._platform_bookings, self.venues)
 
     @_table
     def takings(self) -> DataFrame:
