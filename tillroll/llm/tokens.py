@@ -21,6 +21,7 @@ END_ID = 2
 _BYTES_ENCODED_AT_ONCE = 2**16
 _WORDS_PER_TEXT = 256
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)  # The first UTF-8 bytes of all white space beyond ASCII.
+_IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
 _OPENS_A_WORD = np.array([bytes([b]).isalnum() or (b > 0xC0 and b not in _WIDE_SPACE_LEADS) for b in range(256)])
 
 
@@ -70,9 +71,12 @@ def _tokenize(
 
 
 def _chunks(texts: pa.Array, by_word: bool) -> words.Words:
-    """All bytes of the texts, cut before each space that a word follows."""
+    """All bytes of the texts, cut before each space that a word follows and between a letter and punctuation."""
     data, offsets = words.utf8(texts)
-    cuts = _word_cuts(data) & by_word
+    cuts = np.zeros(len(data) + 1, bool)
+    if by_word:
+        cuts, marks = _word_cuts(data), np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("0")))
+        cuts[marks + 1] = _IS_LETTER[data[marks]]
     cuts[offsets] = True
     borders = np.flatnonzero(cuts)
     return words.Words(words.strings(data, borders), np.searchsorted(borders, offsets))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 2**19
 _MEMO_BYTES = 32 * 2**20
 _BASE = 0x9E3779B97F4A7C15  # Odd, and so invertible modulo 2**64.
 
