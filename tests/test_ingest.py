@@ -166,7 +166,7 @@ def test_each_file_gets_the_first_status_that_fits_and_blocks_no_other(spark, tm
     ticket = row("tickets", product_label='two\n"lines"')
     delivered = {
         1: ("ok", ticket, ""),
-        2: ("drifted", ticket | {"promo_code": "SPRING"}, ""),
+        2: ("drifted", ticket | {"promo_code": "SPRING", "reason": "gift", "a.b c": "", "": ""}, ""),
         3: ("bad value", ticket | {"head_count": "many", "promo_code": "SPRING"}, ""),
         4: ("malformed", ticket | {"head_count": "many"}, "short\n"),
         5: ("malformed", row("tickets"), '3,1,1,,,"Spr"int",,,,,\n'),
@@ -185,7 +185,7 @@ def test_each_file_gets_the_first_status_that_fits_and_blocks_no_other(spark, tm
     assert values(inspection.accepted("tickets"), "site_no", "product_label", "promo_code") == [
         ("1", 'two\n"lines"', None), ("2", 'two\n"lines"', "SPRING")
     ]
-    assert ("3", "unreadable head_count") in values(inspection.rejected("tickets"), "site_no", "reason")
+    assert ("3", "unreadable head_count") in values(inspection.rejected("tickets"), "site_no", "_reason")
 
 
 def test_a_malformed_file_stops_only_its_site_and_a_stray_one_is_reported(spark, tmp_path):

@@ -64,7 +64,7 @@ def describe(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     found = {_plain(path): CsvFile(path, path) for path in paths}
     for uri, first_line, is_odd, is_broken in scanned.collect():
         path, header = _plain(unquote(uri)), _header(first_line)
-        is_ambiguous = len({column.lower() for column in header}) < len(header)
+        is_ambiguous = len({column.lower() for column in header} - {MALFORMED}) < len(header)
         found[path] = CsvFile(found[path].path, uri, header, not is_odd, is_broken or is_ambiguous)
     return list(found.values())
 
