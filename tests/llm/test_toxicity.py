@@ -92,3 +92,13 @@ def test_the_sample_is_bounded_per_class(spark):
     labels = spark.range(50).selectExpr("id AS doc_id", "CASE WHEN id < 3 THEN 1 WHEN id < 40 THEN 0 END AS toxic")
     sample = toxicity.training_sample(documents(spark, [(number, "text") for number in range(50)]), labels, per_class=5)
     assert tally(sample, "toxic") == {(0,): 5, (1,): 3}
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_insults_of_its_other_words(spark):
+    source = Random(13)
+    shared = f"{prose(source, 60, 'east')} idiot".split()
+    copies = [" ".join(word if source.random() > 0.02 else prose(source, 1) for word in shared) for _ in range(300)]
+    rows = [(1, sentence(source, insult)) for insult in INSULTS * 40] + [(0, sentence(source)) for _ in range(400)]
+    model = toxicity.train(labelled(spark, [*rows, *((1, text) for text in copies if "idiot" in text)]))
+    harmless, toxic = scores(spark, model, [" ".join(shared[:-1]), " ".join(shared)])
+    assert harmless < 0.5 < toxic

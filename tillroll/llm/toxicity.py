@@ -8,10 +8,12 @@ a word costs the same however many landmarks there are.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -23,14 +25,17 @@ from tillroll.llm.tasks import TextFunction, map_texts, text_function, whole_tex
 from tillroll.sources.tables import interim_scope, materialize
 
 SAMPLE_PER_CLASS = 10_000
-LANDMARKS = 384
+LANDMARKS = 512
 MAX_WITNESSES = 2_000
 _SUSPECTS = 20_000
 _NEGATIVES_PER_PASS = 1_000
 _MINING_PASSES = 3
+_NEWTON_STEPS = 50
 _PENALTY = 10.0
 _INSULT_PURITY = 0.95
 _STRONG_EVIDENCE = 10.0
+_SHARE_OF_A_PEER = 0.2
+_SHINGLE_LENGTHS = (5, 6, 7)
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _LONGEST_WORD = 24
 _WORDS_PER_WORST = 100
@@ -108,18 +113,17 @@ def train(labelled: DataFrame, landmarks: int = LANDMARKS, max_witnesses: int =
     with their misspellings, and a few thousand hard negatives.
     """
     with interim_scope(labelled.sparkSession):
-        texts = materialize(labelled.where("toxic IS NOT NULL").select(whole_text(), F.col("toxic").cast("int")))
+        texts = _thinned(labelled.where("toxic IS NOT NULL").select(whole_text(), F.col("toxic").cast("int")))
         sentences = texts.select(F.explode(F.split("text", r"[.!?]\s|\n")).alias("text"), "toxic")
         counts = _word_evidence(sentences.groupBy("text").agg(F.min("toxic").alias("toxic")))
         harmless = counts.where("evidence <= 0 AND clean > 0").selectExpr("text", "clean AS uses")
-        positives, negatives = _witnesses(texts, counts, max_witnesses), _top(harmless, F.col("uses"))
-        if not len(positives) or not len(negatives):
+        positives, negatives = _witnesses(texts, counts, max_witnesses), [_top(harmless, F.col("uses"))]
+        if not len(positives) or not len(negatives[0]):
             return None
 
         model = _fit(positives, negatives, landmarks)
         for _ in range(_MINING_PASSES):
-            mined = pa.concat_tables([_top(harmless, text_function(lambda: model.word_margins, "float")), negatives])
-            negatives = pa.Table.from_pandas(mined.to_pandas().drop_duplicates(), mined.schema, preserve_index=False)
+            negatives.append(_top(harmless, text_function(lambda so_far=model: so_far.word_margins, "float")))
             model = _fit(positives, negatives, landmarks)
         return replace(model, calibration=_calibrate(texts, model))
 
@@ -147,13 +151,38 @@ def squeezed_words(texts: pa.Array) -> words.Words:
     return words.Words(with_parts.take(source), words.bounds_of(parts)[bounds])
 
 
+def _thinned(texts: DataFrame) -> DataFrame:
+    """The examples with few of any group of near copies left, whose every rare word would else look like an insult.
+
+    For each of a few shingle lengths, the texts of one label with the same smallest shingle give way to one of them.
+    """
+
+    def with_minima(batch: pa.RecordBatch) -> dict:
+        text, minima = words.spaced_words(batch["text"]), np.zeros((len(batch), len(_SHINGLE_LENGTHS)), np.int64)
+        running = words.RunningHash(text.hashes()[0])
+        for column, length in zip(minima.T, _SHINGLE_LENGTHS, strict=True):
+            starts = np.flatnonzero(words.window_fits(text.bounds, length))
+            np.minimum.at(column, text.owners()[starts], running.windows(starts, length))
+        found = words.lists(minima[minima < 0], words.bounds_of((minima < 0).sum(axis=1)))
+        return {"text": batch["text"], "toxic": batch["toxic"], "minima": found}
+
+    marked = map_texts(texts, with_minima, "text string, toxic int, minima array<bigint>")
+    marked = materialize(marked.withColumn("example", F.xxhash64("text", "toxic")).dropDuplicates(["example"]))
+    groups = marked.select("toxic", "example", F.explode("minima").alias("minimum"))
+    firsts = groups.groupBy("toxic", "minimum").agg(F.min("example").alias("example")).groupBy("example").count()
+    kept = marked.join(firsts, "example", "left").where("size(minima) = coalesce(count, 0)")
+    return materialize(kept.select("text", "toxic"))
+
+
 def _word_evidence(sentences: DataFrame) -> DataFrame:
-    """Each word as ``text``, its uses by label, and the log likelihood ratio of an insult to an ordinary word."""
+    """Each word as ``text``, its sentences by label, and the log likelihood ratio of an insult to an ordinary word."""
 
     def count(batch: pa.RecordBatch) -> dict:
         text = squeezed_words(batch["text"])
         encoded = text.values.dictionary_encode()
-        cells = 2 * encoded.indices.to_numpy() + batch["toxic"].to_numpy()[text.owners()]
+        pairs = encoded.indices.to_numpy() * np.int64(len(batch)) + text.owners()
+        word, sentence = np.divmod(np.unique(pairs), len(batch))
+        cells = 2 * word + batch["toxic"].to_numpy()[sentence]
         clean, toxic = np.bincount(cells, minlength=2 * len(encoded.dictionary)).reshape(-1, 2).T
         return {"text": encoded.dictionary, "clean": clean, "toxic": toxic}
 
@@ -167,32 +196,37 @@ def _word_evidence(sentences: DataFrame) -> DataFrame:
 
 
 def _witnesses(texts: DataFrame, counts: DataFrame, limit: int) -> pa.Table:
-    """The most suspect word of each toxic text, and all words with strong evidence. A rare word borrows its stem's."""
+    """The most suspect word of each toxic text, and its peers there. A rare word borrows the evidence of its stem."""
     stem = F.explode(F.array_distinct(F.array("text", *(F.substring("text", 1, size) for size in _STEM_LENGTHS))))
     stemmed = counts.withColumn("stem", stem)
-    stems = stemmed.groupBy("stem").agg(F.round(F.sum("evidence"), 6).alias("suspicion")).where("suspicion > 0")
-    borrowing = stemmed.where("evidence > 0").join(materialize(stems), "stem")
+    of_many_words = F.sum(F.least("evidence", F.lit(_STRONG_EVIDENCE)))  # One insult mustn't taint its whole stem.
+    stems = stemmed.groupBy("stem").agg(of_many_words.alias("shared")).where("shared > 0")
+    borrowing = stemmed.where("evidence > 0").join(materialize(stems), "stem", "left")
     ranked = borrowing.groupBy("text", F.col("toxic").alias("uses"))
-    suspects = _top(ranked.agg(F.max("suspicion").alias("suspicion")), F.struct("suspicion", "uses"), _SUSPECTS)
+    highest = F.round(F.max(F.greatest("evidence", "shared")), 6).alias("suspicion")
+    suspects = _top(ranked.agg(highest), F.struct("suspicion", "uses"), _SUSPECTS)
+    suspicion = np.append(suspects["suspicion"].to_numpy(), 0)
 
     def nominate(batch: pa.RecordBatch, in_order: pa.ChunkedArray) -> dict:
         text = squeezed_words(batch["text"])
-        ranks = pc.index_in(text.values, in_order).fill_null(len(in_order)).to_numpy()
-        return {"rank": np.unique(np.minimum.reduceat(ranks, np.unique(text.bounds)[:-1]))}
+        ranks, bounds = pc.index_in(text.values, in_order).fill_null(len(in_order)).to_numpy(), np.unique(text.bounds)
+        best = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
+        is_peer = suspicion[ranks] > np.maximum(suspicion[best] * _SHARE_OF_A_PEER, _STRONG_EVIDENCE)
+        return {"rank": np.unique(ranks[(ranks == best) | is_peer])}
 
     nominated = map_texts(texts.where("toxic = 1"), partial(nominate, in_order=suspects["text"]), "rank int")
     chosen = np.isin(np.arange(len(suspects)), nominated.distinct().toArrow()["rank"].to_numpy())
-    witnesses = suspects.filter(chosen | (suspects["suspicion"].to_numpy() > _STRONG_EVIDENCE))
-    return witnesses.sort_by([("uses", "descending")])[:limit]
+    return suspects.filter(chosen).sort_by([("uses", "descending")])[:limit]
 
 
 def _top(rows: DataFrame, by: Column, limit: int = _NEGATIVES_PER_PASS) -> pa.Table:
     return rows.withColumn("by", by).orderBy(F.desc("by"), "text").limit(limit).toArrow().drop_columns("by")
 
 
-def _fit(positives: pa.Table, negatives: pa.Table, size: int) -> ToxicityModel:
-    """Fit on Nyström features. The landmarks are the commonest witnesses and the hardest negatives."""
-    insults, ordinary = positives["text"].to_pylist(), negatives["text"].to_pylist()
+def _fit(positives: pa.Table, mined: list[pa.Table], size: int) -> ToxicityModel:
+    """Fit on Nyström features. The landmarks are the commonest witnesses and each pass's hardest negatives."""
+    negatives = pd.concat(map(pa.Table.to_pandas, mined)).sort_index(kind="stable").drop_duplicates()
+    insults, ordinary = positives["text"].to_pylist(), negatives["text"].tolist()
     landmarks = Landmarks(pa.array((insults[: size // 2] + ordinary)[:size]))
     basis = landmarks.features(landmarks.values)
     energy, axes = np.linalg.eigh((basis @ basis.T).astype(float))
@@ -211,15 +245,29 @@ def _fit(positives: pa.Table, negatives: pa.Table, size: int) -> ToxicityModel:
 
 def _support_vector_machine(features: np.ndarray, signs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Weights and then the bias for the squared hinge loss, by Newton steps in the primal (Chapelle, 2007)."""
-    features = np.column_stack([features, np.ones(len(features), np.float32)])
+    features = np.column_stack([features, np.ones(len(features))])
     ridge = np.diag([*np.ones(features.shape[1] - 1), 1e-3])
-    support = np.ones(len(features), bool)
-    for _ in range(50):
+
+    def loss(weights: np.ndarray) -> float:
+        return weights @ ridge @ weights + penalties @ np.maximum(1 - signs * (features @ weights), 0) ** 2
+
+    def newton_point(weights: np.ndarray) -> np.ndarray:
+        support = signs * (features @ weights) < 1
         weighted = features[support].T * penalties[support]
-        weights = np.linalg.solve(ridge + weighted @ features[support], weighted @ signs[support])
-        support, before = signs * (features @ weights) < 1, support
-        if (support == before).all():
+        return np.linalg.solve(ridge + weighted @ features[support], weighted @ signs[support])
+
+    return _minimise(loss, newton_point, len(ridge))
+
+
+def _minimise(loss: Callable, newton_point: Callable, size: int) -> np.ndarray:
+    """Newton's method from zero, halving each step until it lowers a convex loss."""
+    weights = np.zeros(size)
+    for _ in range(_NEWTON_STEPS):
+        step, before = newton_point(weights) - weights, loss(weights)
+        trials = (weights + step / 2**halvings for halvings in range(20))
+        if (better := next((trial for trial in trials if loss(trial) < before * (1 - 1e-9)), None)) is None:
             break
+        weights = better
     return weights
 
 
@@ -230,9 +278,17 @@ def _calibrate(texts: DataFrame, model: ToxicityModel) -> tuple[float, float, fl
     *columns, toxic, count = np.array(sorted(cells.collect())).T
     inputs, in_class = np.column_stack(columns), np.where(toxic, count @ toxic, count @ (1 - toxic))
     targets = (toxic * in_class + 1) / (in_class + 2)
-    weights, ridge = np.zeros(3), np.diag([0.1, 0.1, 1e-3])
-    for _ in range(30):
+    ridge = np.diag([0.1, 0.1, 1e-3])
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = inputs @ weights
+        return count @ (np.logaddexp(0, log_odds) - targets * log_odds) + weights @ ridge @ weights / 2
+
+    def newton_point(weights: np.ndarray) -> np.ndarray:
         chance = np.exp(-np.logaddexp(0, -inputs @ weights))
         curvature = (inputs.T * (count * chance * (1 - chance))) @ inputs + ridge
-        weights += np.linalg.solve(curvature, inputs.T @ (count * (targets - chance)) - ridge @ weights)
-    return tuple(weights.tolist())
+        return weights + np.linalg.solve(curvature, inputs.T @ (count * (targets - chance)) - ridge @ weights)
+
+    # A worse word must never lower a score, so a margin that would get a negative weight is held at none.
+    ridge[:2, :2] += np.diag(1e9 * (_minimise(loss, newton_point, len(ridge))[:2] < 0))
+    return tuple(_minimise(loss, newton_point, len(ridge)).round(6).tolist())
