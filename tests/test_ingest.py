@@ -1,5 +1,6 @@
 """Loading extracts. The malformed files and odd memos are made up for the tests."""
 
+import csv
 import gzip
 from dataclasses import replace
 from pathlib import Path
@@ -147,7 +148,7 @@ def test_schema_versions_are_told_from_each_files_columns(spark, tmp_path):
         drift.align_reservation_schemas(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 
-def test_a_large_file_is_read_by_many_tasks_unless_it_has_quoted_line_breaks(spark, tmp_path):
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path):
     memos = ['said "no", twice', " padded ", "back\\slash", None, "雨"]
     movements = [row("money_movements", movement_key=number, memo=memos[number % 5]) for number in range(3_000)]
     write_csv(tmp_path / "plain.csv", movements)
@@ -196,3 +197,26 @@ def test_a_malformed_file_stops_only_its_site_and_a_stray_one_is_reported(spark,
     (tmp_path / "in/README.txt").write_text("Sent nightly")
     report = drift.load_site_tickets(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert values(report, "site_no", "status", "loaded_rows") == [(None, "stray", 0), (1, "ok", 1), (2, "stopped", 0)]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_stitched_together_by_many_tasks(cluster_like, tmp_path, ending):
+    memos = ["two\nlines", 'a "b"\r\n\r\nc\n', "looks like\n1,2,IN,1,GBP,,card,a record,\nbut isn't", " x ", None, "\\"]
+    sent = [(number, memos[number % 5], memos[number % 6]) for number in range(900)]
+    with (tmp_path / "movements.csv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(row("money_movements")), lineterminator=ending)
+        writer.writeheader()
+        writer.writerows(row("money_movements", movement_key=key, rail=rail, memo=memo) for key, rail, memo in sent)
+    as_small = csv_files.read_by_name(cluster_like, csv_files.describe(cluster_like, [str(tmp_path / "movements.csv")]))
+    assert values(as_small, "int(movement_key)", "rail", "memo") == sent
+
+    with temporary_settings(cluster_like, {"spark.sql.files.maxPartitionBytes": "4k", csv_files.ONE_TASK_SETTING: "9"}):
+        [large] = csv_files.describe(cluster_like, [str(tmp_path / "movements.csv")])
+        stitched = csv_files.read_by_name(cluster_like, [large])
+        assert large.needs_stitching
+        assert values(stitched, "int(movement_key)", "rail", "memo") == sent
+
+        with (tmp_path / "movements.csv").open("a") as file:
+            file.write("short,record\n")
+        with pytest.raises(Exception, match="MALFORMED"):
+            csv_files.read_by_name(cluster_like, [large]).collect()

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.operators.frames import union_all
+from tillroll.operators.ordered import RunningSum, in_order
 from tillroll.sources import files
+from tillroll.sources.tables import materialize
 
 Header = tuple[str, ...]
 
@@ -26,6 +28,8 @@ DIALECT = {
 }
 
 MALFORMED = "_malformed"
+ONE_TASK_SETTING = "spark.tillroll.csvBytesInOneTask"
+ONE_TASK_BYTES = 256 * 2**20
 _STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 _TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
@@ -36,36 +40,45 @@ _SOUND_LINE = f'^(?:"?{_QUOTED}|[^",]*+)(?:,(?:"{_QUOTED}|[^",]*+))*+$'
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A file as it is opened and as ``_source_file`` names it. It is ``splittable`` if every line is one record."""
+    """A file as it is opened and as ``_source_file`` names it. It is ``splittable`` if every line is one record.
+
+    One that ``needs_stitching`` has quoted line breaks, and is too large for one task or has CRLF line ends.
+    """
 
     path: str
     uri: str
     header: Header = ()
     splittable: bool = False
     unparsable: bool = False
+    needs_stitching: bool = False
 
 
 def describe(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     """Scan the lines of all files in parallel, for their headers and their quoting. An empty file has no columns."""
     if not paths:
         return []
-    line, quotes = F.col("value"), F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    # The two ways of reading differ over a line of nothing but spaces too, so it counts as an open quote does.
-    is_odd = (quotes % 2 == 1) | ((F.ascii(line) <= 32) & line.rlike(r"^[\x00-\x20]+$"))
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("uri"),
-        line,
-        place.alias("place"),
-        is_odd.alias("is_odd"),
-        (line.contains('"') & ~line.rlike(_SOUND_LINE)).alias("is_broken"),
+    line, split_start = F.col("line"), F.col("_metadata.file_block_start")
+    # Read line by line, a stray carriage return would end a record and a line of spaces would vanish.
+    is_odd = (_odd_quotes() == 1) | line.contains("\r") | ((F.ascii(line) <= 32) & line.rlike(r"^[\x00-\x20]+$"))
+    # Spark's reader of whole files turns a quoted CRLF into a line feed where records end with CRLF.
+    one_task_bytes = int(spark.conf.get(ONE_TASK_SETTING, str(ONE_TASK_BYTES)))
+    findings = {
+        "is_odd": is_odd,
+        "is_broken": line.contains('"') & ~line.rlike(_SOUND_LINE),
+        "is_awkward": (split_start >= one_task_bytes) | F.col("value").endswith("\r"),
+    }
+    lines = _lines(spark, paths).withColumn("line", _unterminated())
+    scanned = (
+        lines.withColumns({"place": F.when(split_start == 0, F.monotonically_increasing_id()), **findings})
+        .groupBy("_metadata.file_path")
+        .agg(F.min_by(F.substring_index(line, "\r", 1), "place"), *map(F.bool_or, findings))
     )
-    scanned = lines.groupBy("uri").agg(F.min_by("value", "place"), F.bool_or("is_odd"), F.bool_or("is_broken"))
     found = {_plain(path): CsvFile(path, path) for path in paths}
-    for uri, first_line, is_odd, is_broken in scanned.collect():
+    for uri, first_line, is_odd, is_broken, is_awkward in scanned.collect():
         path, header = _plain(unquote(uri)), _header(first_line)
         is_ambiguous = len({column.lower() for column in header} - {MALFORMED}) < len(header)
-        found[path] = CsvFile(found[path].path, uri, header, not is_odd, is_broken or is_ambiguous)
+        traits = not is_odd, is_broken or is_ambiguous, is_odd and is_awkward
+        found[path] = CsvFile(found[path].path, uri, header, *traits)
     return list(found.values())
 
 
@@ -74,21 +87,60 @@ def read_by_name(
 ) -> DataFrame:
     """Files as one frame of text plus ``_source_file``, their columns matched by name and null where a file lacks one.
 
-    Splittable files are read by many tasks each; one with quoted line breaks needs a task to itself. A malformed
-    record fails the job, unless reading is ``tolerant``: then its text is in the column ``_malformed``.
+    No large file is left to one task, unless its compression allows nothing else. A malformed record fails the job,
+    unless reading is ``tolerant``: then its text is in the column ``_malformed``.
     """
-    layouts = defaultdict(list, {(tuple(at_least), True): []} if at_least else {})
+    layouts = defaultdict(list, {(tuple(at_least), True, False): []} if at_least else {})
     for file in delivered:
-        layouts[file.header, file.splittable].append(file.path)
+        layouts[file.header, file.splittable, file.needs_stitching].append(file.path)
+    options = DIALECT | (_TOLERANT if tolerant else _STRICT)
 
-    def read(header: Header, splittable: bool, paths: list[str]) -> DataFrame:
+    def read(header: Header, splittable: bool, needs_stitching: bool, paths: list[str]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in (*header, *[MALFORMED] * tolerant)])
-        reader = spark.read.schema(schema).options(**DIALECT, **(_TOLERANT if tolerant else _STRICT))
-        return reader.csv(paths, multiLine=not splittable).withColumn("_source_file", F.col("_metadata.file_path"))
+        if needs_stitching:
+            fields = F.from_csv("value", schema.toDDL(), {name: str(value) for name, value in options.items()})
+            return _stitched_records(spark, paths).select(F.inline(F.array(fields)), "_source_file")
+        rows = spark.read.schema(schema).options(**options).csv(paths, multiLine=not splittable)
+        return rows.withColumn("_source_file", F.col("_metadata.file_path"))
 
     return union_all(read(*layout, paths) for layout, paths in layouts.items())
 
 
+def _stitched_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each record after the header as one ``value``. Lines with an odd number of quotes open and close one in turn."""
+    lines = _lines(spark, paths).select(
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
+        "value",
+        _odd_quotes().alias("odd"),
+        F.lit(1).alias("one"),
+    )
+    counts = {"odd_so_far": RunningSum("odd"), "line_no": RunningSum("one")}
+    counted = in_order(materialize(lines), ["_source_file"], ["place"], counts)
+    no_line_feeds = F.when(F.col("value").rlike("\r."), F.raise_error("Records must end with a line feed"))
+    body = counted.where(F.when(F.col("line_no") > 1, True).otherwise(no_line_feeds))
+    is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
+    stitched = (
+        body.where(~is_whole)
+        .groupBy("_source_file", F.expr("(odd_so_far + 1) div 2"))
+        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("value"))
+    )
+    records = union_all(rows.select("value", "_source_file") for rows in (body.where(is_whole), stitched))
+    return records.withColumn("value", _unterminated()).where("value <> ''")
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n")
+
+
+def _unterminated() -> Column:
+    return F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)")
+
+
+def _odd_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
 def _plain(uri: str) -> str:
     return re.sub(r"^(\w+:)?/+", "/", uri)
 
