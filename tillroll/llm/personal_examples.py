@@ -44,7 +44,7 @@ DECOYS = [
     *("20##-##-##", "##/##/20##", "% ##, 20##", "##:##", "#.#.##", "####", "$###.##", "##.###.##.###", "#" * 16),
     *("pages ###-###", "## %", "### ~", "order ########", "ISBN ###-#-##-######-#", "~=#", "~ at ~", "at % %", "~.~"),
     *("the password ~", "a token of ~", "the name of %", "the street is ~", "on the road", "www.~.com"),
-    *("by % %", "is % %"),
+    *("by % %", "is % %", "^ ^ ^ ^ ^ ^", " ".join("^" * 25)),
 ]
 _COMMON_WORDS = "the of and to a in is it at on by for with was de la le les et un des der die und mit el y en".split()
 _SYLLABLES = [onset + vowel for onset in ("", *"bdhklmnrstv", "ch", "th", "ñ") for vowel in (*"aeiouéü", "an", "er")]
