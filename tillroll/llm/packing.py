@@ -21,35 +21,27 @@ from tillroll.sources.tables import materialize
 CAPACITY = 1024
 
 
-@stored_result
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every row of ``pieces`` with a ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Offsets are gapless from 0, and the ``length`` values of a sequence add up to at most ``capacity``. A length that is
     null, below 1 or above ``capacity`` is refused. Which of equally long pieces goes where may depend on how the input
-    is partitioned; the number of sequences doesn't. Only lengths and numbers go through the steps.
+    is partitioned; the number of sequences doesn't. Only lengths and numbers go through the steps, and the other
+    columns of long pieces, which hold most tokens, are never shuffled.
     """
-    length, row = F.col("length"), F.struct(*(name for name in pieces.columns if name not in ("sequence_id", "offset")))
+    length = F.col("length")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"A length is not 1 to {capacity}"))
     numbered = materialize(
-        pieces.select(row.alias("row"), F.monotonically_increasing_id().alias("number"), checked.alias("length"))
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"), checked.alias("length")
+        )
     )
     # Two pieces of over half the capacity never share a sequence, so each opens one. These get the even ids.
-    state = numbered.select("number", "length", F.when(2 * length > capacity, 2 * F.col("number")).alias("sequence_id"))
-    states, opened = [state.withColumns({"offset": F.lit(0), "gap": capacity - length})], 0
-    while True:
-        brackets = _brackets(states[-1])
-        census = sorted(brackets.groupBy("size", "is_gap").count().collect())  # At most two rows per size.
-        waiting = [entry for entry in census if not entry.is_gap]
-        if not waiting:
-            break
-        assigned = _assign(_sweep(brackets, census), waiting[-1].size, capacity, opened)
-        useful = brackets.where(F.col("is_gap") & (F.col("size") >= waiting[0].size))
-        states.append(materialize(_fill(assigned, useful, capacity)))
-        opened += sum(entry["count"] for entry in waiting)
-
-    placed = union_all(states).where("number IS NOT NULL AND sequence_id IS NOT NULL")
-    return numbered.join(placed, "number").select("row.*", "sequence_id", F.col("offset").cast("bigint"))
+    opening = {"sequence_id": F.when(2 * length > capacity, 2 * F.col("number")), "offset": F.lit(0).cast("bigint")}
+    state = numbered.withColumns(opening)
+    short = state.where("sequence_id IS NULL").drop(*opening)
+    placed = short.join(_places(state.drop("row"), capacity).hint("shuffle_hash"), "number")
+    return union_all(rows.select("row.*", *opening) for rows in (state.where("sequence_id IS NOT NULL"), placed))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -67,6 +59,22 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+@stored_result
+def _places(state: DataFrame, capacity: int) -> DataFrame:
+    """``number``, ``sequence_id`` and ``offset`` for the pieces that have no sequence yet."""
+    states, opened = [state.withColumn("gap", capacity - F.col("length"))], 0
+    while True:
+        brackets = _brackets(states[-1])
+        census = sorted(brackets.groupBy("size", "is_gap").count().collect())  # At most two rows per size.
+        waiting = [entry for entry in census if not entry.is_gap]
+        if not waiting:
+            return union_all([state.limit(0), *states[1:]]).select("number", "sequence_id", "offset").dropna()
+        assigned = _assign(_sweep(brackets, census), waiting[-1].size, capacity, opened)
+        useful = brackets.where(F.col("is_gap") & (F.col("size") >= waiting[0].size))
+        states.append(materialize(_fill(assigned, useful, capacity)))
+        opened += sum(entry["count"] for entry in waiting)
+
+
 def _brackets(state: DataFrame) -> DataFrame:
     """``is_gap``, ``size`` and ``id`` for each waiting piece and each sequence with room."""
     return state.where("sequence_id IS NULL OR gap > 0").selectExpr(
