@@ -11,7 +11,7 @@ KEY_TYPE = "struct<doc_id: bigint, content: int>"
 
 def document_key() -> Column:
     """``key``: a document's id and a hash of its text, which tells apart rows that share an id or have none."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("content")).alias("key")
+    return F.struct("doc_id", F.hash("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
