@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, deduplicating, decontaminating and packing it.
 
-Operators take ``documents``, a DataFrame with at least ``doc_id`` and ``text``. Unless one says otherwise:
+Operators take ``documents``, a DataFrame with at least an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 * a null text counts as an empty one, and a text of any length is processed whole;
 * every row is a document, also one whose ``doc_id`` is null or repeated, and a repeated row is a copy;

@@ -50,7 +50,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicates`, with all its columns: one with the smallest id."""
     keepers = _groups(documents, shingle_words, max_distance, SHARD_SIZE).where("key = keeper").select("key")
-    return with_findings(keyed(documents), keepers, "left_semi").dropDuplicates(["key"]).select("document.*")
+    return with_findings(keyed(documents), keepers.distinct(), "inner").dropDuplicates(["key"]).select("document.*")
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -21,6 +21,7 @@ from tillroll.sources.tables import interim_scope, materialize, shared_folder
 
 SLICE_BYTES = 2 * 2**20
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 TextFunction = Callable[[pa.Array], pa.Array]
@@ -39,8 +40,9 @@ def text_function(start: Callable[[], TextFunction], returns: str, slice_bytes:
         for texts in batches:
             for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
+            pa.default_memory_pool().release_unused()
 
-    ship_package(SparkSession.active().sparkContext)
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(whole_text())
 
 
@@ -57,8 +59,14 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(releasing(batches)), schema)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -69,8 +77,15 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise(borders))
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a limit of its own, have texts sent to Python in small batches."""
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Send this library to the executors' Python workers, once, so that it need not be installed there."""
     if not _PACKAGE.is_dir():  # Imported from an archive, which spark-submit distributes itself.
         return
