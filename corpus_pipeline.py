@@ -17,7 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources carry, and the documents that had no others. Null texts stay as they are."""
+    """Remove the lines that many sources carry, and short texts with no others. Copied articles and null texts stay."""
     return boilerplate.clean_documents(docs)
 
 

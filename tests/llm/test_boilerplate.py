@@ -1,8 +1,9 @@
 """Lines shared across sites."""
 
 import re
+from random import Random
 
-from tests.llm.support import assert_passed_through, documents, odd_rows, plan_of, tally
+from tests.llm.support import assert_passed_through, documents, odd_rows, plan_of, prose, tally
 from tillroll.llm import boilerplate
 
 PAGES = [
@@ -39,6 +40,17 @@ def test_cleaned_documents_keep_their_columns_and_emptied_ones_go(spark):
     assert_passed_through(cleaned, given)
 
 
+def test_an_article_that_many_sites_copied_stays_whole_but_goes_from_pages_that_quote_it(spark):
+    article = f"{prose(Random(1), 25)}\n{prose(Random(2), 25)}"
+    copies = [(number, article, None, site) for number, site in enumerate("abc")]
+    given = documents(spark, [*copies, (3, f"{article}\nOur comment", None, "d")])
+    assert tally(boilerplate.clean_documents(given, min_sites=3), "text", "n_chars") == {
+        (article, len(article)): 3,
+        ("Our comment", 11): 1,
+    }
+    assert tally(boilerplate.clean_documents(given, min_sites=3, article_words=51), "doc_id") == {(3,): 1}
+
+
 def test_lines_near_a_threshold_beyond_the_sketch_s_precision_are_counted_exactly(spark):
     spreads = spark.range(1).selectExpr("explode(array(1, 300, 998, 999, 1000, 1001, 3000)) AS line")
     lines = spreads.selectExpr("line", "explode(sequence(1, line)) AS site")

@@ -75,7 +75,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (22, clean[3][1].upper().removeprefix("SHARE THIS PAGE")),
         (23, f"{prose(source, 50)} {item}"),
     ]
-    given = documents(spark, [*clean, *planted, *odd_rows(2_000)])
+    article = prose(source, 60)
+    syndicated = [(30 + number, article, "north", f"site {number}") for number in range(12)]
+    given = documents(spark, [*clean, *planted, *syndicated, *odd_rows(2_000)])
     given.write.parquet(str(tmp_path / "documents.parquet"))
     documents(spark, [(0, item)]).selectExpr("doc_id AS item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
 
@@ -83,7 +85,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     stages = [given, *(spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1])]
     ids = [tally(rows, "doc_id") for rows in stages]
     dropped = [{doc_id for (doc_id,) in before - after} for before, after in zip(ids, ids[1:], strict=False)]
-    assert dropped == [{20, 900, 901, 902, 903, 904, None, -5}, {21}, {22, 906}, {23}]
+    assert dropped == [{20, 900, 901, 902, 903, 904, None, -5}, {21}, {22, *range(31, 42), 906}, {23}]
     assert stages[-1].where("contains(text, 'Share') OR n_chars <> length(text)").isEmpty()
     assert_passed_through(stages[-1], given)
     assert tally(packed.where("piece = 0"), "doc_id") == ids[-1]

@@ -15,6 +15,7 @@ from tillroll.llm.tasks import stored_result
 from tillroll.sources.tables import materialize
 
 MIN_SITES = 10
+ARTICLE_WORDS = 50
 SKETCH_BITS = 10
 _STANDARD_ERRORS = 6
 _SKETCHES_PER_LINE = 32
@@ -32,16 +33,27 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site: s
     return cleaned.select("document.doc_id", "text", "n_lines", "removed_lines")
 
 
-def clean_documents(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
+def clean_documents(
+    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source", article_words: int = ARTICLE_WORDS
+) -> DataFrame:
     """The documents with the text of :func:`remove_boilerplate`, and ``n_chars`` to match if they have that column.
 
-    A document that held nothing but boilerplate is dropped; one that was null or blank to begin with stays.
+    A document of nothing but widespread lines is dropped, unless it has ``article_words`` words or more. That is an
+    article which many sites have copied, and emptying every copy would lose it, so it stays whole for near-duplicate
+    removal to keep one. A text that was null or blank to begin with stays.
     """
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         document = document.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return _cleaned(documents, min_sites, site).where(~emptied).select(document.alias("document")).select("document.*")
+    is_article = F.regexp_count("document.text", F.lit(r"\S+")) >= article_words
+    return (
+        _cleaned(documents, min_sites, site)
+        .where(~emptied | is_article)
+        .withColumn("text", F.when(emptied, F.col("document.text")).otherwise(F.col("text")))
+        .select(document.alias("document"))
+        .select("document.*")
+    )
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
