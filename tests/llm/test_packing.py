@@ -78,7 +78,12 @@ def test_a_piece_takes_the_tightest_gap_and_its_rival_the_next(spark):
     }
 
 
-@pytest.mark.parametrize("length", ["NULL", "0", "11"])
+@pytest.mark.parametrize("length", ["0", "11"])
 def test_a_length_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(Exception, match="A length is not 1 to 10"):
         packing.pack(spark.range(1).selectExpr(f"id + {length} AS length"), 10)
+
+
+def test_a_piece_of_null_length_is_returned_without_a_place(spark):
+    packed = packing.pack(spark.sql("SELECT explode(array(7, NULL, 3)) AS length"), 10)
+    assert set(map(tuple, packed.collect())) == {(7, 0, 0), (3, 0, 7), (None, None, None)}

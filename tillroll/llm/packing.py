@@ -24,24 +24,25 @@ CAPACITY = 1024
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every row of ``pieces`` with a ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
-    Offsets are gapless from 0, and the ``length`` values of a sequence add up to at most ``capacity``. A length that is
-    null, below 1 or above ``capacity`` is refused. Which of equally long pieces goes where may depend on how the input
-    is partitioned; the number of sequences doesn't. Only lengths and numbers go through the steps, and the other
-    columns of long pieces, which hold most tokens, are never shuffled.
+    Offsets are gapless from 0, and the ``length`` values of a sequence add up to at most ``capacity``. A row with a
+    null length gets null for both; a length below 1 or above ``capacity`` is refused. Which of equally long pieces goes
+    where may depend on how the input is partitioned; the number of sequences doesn't. Only lengths and numbers go
+    through the steps, and the other columns of long pieces, which hold most tokens, are never shuffled.
     """
     length = F.col("length")
-    checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"A length is not 1 to {capacity}"))
+    checked = F.when(~length.between(1, capacity), F.raise_error(f"A length is not 1 to {capacity}")).otherwise(length)
     numbered = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"), checked.alias("length")
         )
     )
     # Two pieces of over half the capacity never share a sequence, so each opens one. These get the even ids.
-    opening = {"sequence_id": F.when(2 * length > capacity, 2 * F.col("number")), "offset": F.lit(0).cast("bigint")}
+    is_long = 2 * length > capacity
+    opening = {"sequence_id": F.when(is_long, 2 * F.col("number")), "offset": F.when(is_long, F.lit(0).cast("bigint"))}
     state = numbered.withColumns(opening)
-    short = state.where("sequence_id IS NULL").drop(*opening)
-    placed = short.join(_places(state.drop("row"), capacity).hint("shuffle_hash"), "number")
-    return union_all(rows.select("row.*", *opening) for rows in (state.where("sequence_id IS NOT NULL"), placed))
+    places = _places(state.drop("row").where(length.isNotNull()), capacity)
+    placed = numbered.where(~is_long).join(places.hint("shuffle_hash"), "number")
+    return union_all(rows.select("row.*", *opening) for rows in (state.where(is_long | length.isNull()), placed))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
