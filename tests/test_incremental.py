@@ -184,6 +184,45 @@ def test_a_failing_load_stays_unpublished_until_a_later_one_mends_it(spark, tmp_
     assert "Stork" in (tmp_path / "answers/busiest_hour.csv").read_text()
 
 
+def test_small_loads_keep_tables_and_checks_right_through_changes_that_reach_other_bookings(spark, tmp_path):
+    sites = [row("sites"), row("sites", site_no=4)]
+    tickets = [row("tickets"), row("tickets", ticket_no=18, profile_no=2), row("tickets", site_no=4)]
+    in_june = row("reservation_versions", session_start_ts="2025-06-08T14:00:00Z")
+    loads = [
+        sound_tables(sites=sites, tickets=tickets, reservation_versions=[in_june]),
+        # A customer and a rate come late, and a settlement takes the number of one on another ticket.
+        {
+            "site_profiles": [row("site_profiles", 1, site_no=4)],
+            "rates_daily": [row("rates_daily", 1, as_of="2025-06-09")],
+            "settlements": [row("settlements", 1, ticket_no=18), row("settlements", 1, settle_no=9, ticket_no=None)],
+        },
+        {"sites": [row("sites", olson_tz="Europe/London", iso_currency="GBP"), sites[1]], "operators": []},
+    ]
+    so_far = {}
+    for number, load in enumerate(loads, start=1):
+        so_far |= {name: rows if name in VENUE_FEEDS else so_far.get(name, []) + rows for name, rows in load.items()}
+        sent = write_feeds(tmp_path / f"load-{number}", {name: so_far[name] for name in VENUE_FEEDS} | load)
+        store = runs.run_load(Load(number, Feeds.in_folder(spark, sent)), str(tmp_path / "store"))
+        whole = write_feeds(tmp_path / f"whole-{number}", so_far)
+        assert_same_rows(store.read(build.QUALITY_REPORT).toArrow(), run_sql(statement("quality_report"), whole))
+
+    logged = dict(values(store.read("run_log").where("load_no = 3"), "item", "n"))
+    for name in CORE_TABLES:
+        expected = run_sql(statement(name), whole)
+        assert_same_rows(shaped_as(name, store.read(name)).toArrow(), expected)
+        assert logged[name] == len(expected)
+    rewritten = spark.read.parquet(f"{store.commit_folders()[-1]}/fct_booking")
+    assert values(rewritten, "source_booking_id") == ["100", "3-17", "3-18"]
+
+
+def test_a_load_of_one_row_is_merged_and_checked_without_reading_a_whole_fact(spark, sample_root, tmp_path):
+    whole, folder = Feeds.in_folder(spark, str(sample_root / "sf0.1")), str(tmp_path / "store")
+    store = runs.run_load(Load(1, whole), folder)
+    sent = write_feeds(tmp_path / "load", {"settlements": [whole["settlements"].offset(5_000).first().asDict()]})
+    load = Load(2, Feeds.in_folder(spark, sent).replacing(**{name: whole[name] for name in VENUE_FEEDS}))
+    assert rows_read(spark, lambda: runs.run_load(load, folder)) < store.read("fct_booking").count()
+
+
 def test_merged_customers_equal_the_dimension(spark, messy_dir, tmp_path):
     queries.person_dimension_upsert(spark, messy_dir, output_dir=str(tmp_path))
     stored = shaped_as("dim_customer", TableStore(spark, str(tmp_path)).read("dim_customer"))

@@ -30,11 +30,12 @@ _BOOKING_MONTHS = "booking_months"
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The months that a load made out of date, with their mart rows before and after it."""
+    """The months that a load made out of date, their mart rows before and after it, and those with a new rate."""
 
     months: list[str]
     before: DataFrame
     after: DataFrame
+    repriced: DataFrame
 
 
 def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Rewrite:
@@ -50,7 +51,7 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
     if not commit.holds(MART):
         written = _replace_months(commit, rebuilt, [])
         _note_months(commit, written)
-        return Rewrite([], written.limit(0), written)
+        return Rewrite([], written.limit(0), written, written.limit(0))
 
     stored = commit.read(MART)
     rebuilt, wanted, repriced = side_by_side(
@@ -64,7 +65,7 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
 
     before = stored.where(F.col("activity_month").isin(months))
     kept = in_dollars(before.join(wanted.keys, "booking_key", "left_anti"), lookups.rates)
-    return Rewrite(months, before, _replace_months(commit, rebuilt.unionByName(kept), months))
+    return Rewrite(months, before, _replace_months(commit, rebuilt.unionByName(kept), months), repriced)
 
 
 def _repriced(commit: Commit, lookups: Warehouse) -> DataFrame:

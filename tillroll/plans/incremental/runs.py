@@ -1,7 +1,7 @@
 """Carrying each load through the whole warehouse, so that what is stored always equals a full rebuild.
 
-Only the keys and months that a load touches are rewritten. The checks then read the whole of what is stored. A load
-that fails them stays, since the next may mend it, but readers keep the last one that passed.
+Only the keys and months that a load touches are rewritten and checked again. A load that fails the checks stays, since
+the next may mend it, but readers keep the last one that passed.
 """
 
 from functools import partial
@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_or_zero
-from tillroll.operators.frames import union_all
 from tillroll.operators.wanted import Wanted
 from tillroll.plans import build
-from tillroll.plans.core.refresh import core_tables
-from tillroll.plans.incremental import months, upserts
-from tillroll.plans.incremental.arrivals import Arrivals, land, landed, tagged
+from tillroll.plans.incremental import months, totals, upserts
+from tillroll.plans.incremental.arrivals import Arrivals, land, tagged
+from tillroll.plans.incremental.venues import with_changed_venues
 from tillroll.plans.reports.scope import REPORT_YEAR
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import side_by_side
@@ -24,8 +23,6 @@ from tillroll.sources.feeds import CUSTOMER_FEEDS, TRANSACTION_FEEDS, VENUE_FEED
 from tillroll.sources.loads import Load, apply_loads
 from tillroll.sources.store import Commit, TableStore
 
-_MONEY = {"fct_payment": "amount", "orphan_payments": "amount", months.MART: "net_takings_usd"}
-
 
 def run_load(load: Load, warehouse_dir: str, year: int = REPORT_YEAR) -> TableStore:
     """Merge one load into the warehouse in a folder, unless it is complete there, and publish it if it passes."""
@@ -43,7 +40,7 @@ def publish(store: TableStore) -> None:
 def merge_warehouse(commit: Commit, feeds: Feeds, year: int = REPORT_YEAR) -> None:
     """Every raw and core table, the quarantine and the checks, and in ``run_log`` each load's figures and duration.
 
-    Venues set every clock and currency, so a load that changes their list counts as touching everything.
+    Venues set every clock and currency, so a load that changes one counts as touching all its rows.
     """
     started, spark = monotonic(), commit.spark
     arrivals, lookups, venues, *_ = side_by_side(
@@ -53,13 +50,10 @@ def merge_warehouse(commit: Commit, feeds: Feeds, year: int = REPORT_YEAR) -> No
         partial(commit.replace, "dim_venue", Warehouse(feeds).dim_venue),
         *(partial(land, commit, feeds, name) for name in (*VENUE_FEEDS, *CUSTOMER_FEEDS)),
     )
-    if commit.store.holds("dim_venue") and _differ(commit.store.read("dim_venue"), venues):
-        feeds = feeds.replacing(**{name: landed(commit, name).drop("load_no") for name in CUSTOMER_FEEDS})
-        everything = {name: landed(commit, name) for name in TRANSACTION_FEEDS}
-        arrivals = Arrivals(everything, everything)
+    feeds, arrivals = with_changed_venues(commit, feeds, arrivals)
 
     touched = Warehouse(feeds.replacing(**arrivals.touched), stored={"dim_venue": venues})
-    side_by_side(
+    records, *_, mart = side_by_side(
         spark,
         partial(_merge_people_and_bookings, commit, feeds, arrivals),
         partial(_merge_payments, commit, touched, arrivals.mentions("booking_key").dropna().distinct()),
@@ -67,19 +61,16 @@ def merge_warehouse(commit: Commit, feeds: Feeds, year: int = REPORT_YEAR) -> No
         partial(months.rewrite_months, commit, arrivals, lookups),
     )
 
-    stored = build.stored_warehouse(commit)
-    passed = build.check_and_report(commit, stored, year).passed
+    running = totals.update(commit, totals.Changes(arrivals, records, mart))
+    passed = build.finish(commit, build.stored_warehouse(commit), totals.check_results(running), year).passed
     outcome = {"load_no": F.lit(commit.load), "passed": F.lit(passed), "seconds": F.lit(monotonic() - started)}
-    commit.append("run_log", _figures(stored, commit.read(build.QUALITY_REPORT)).withColumns(outcome))
-
+    commit.append("run_log", _figures(running, commit.read(build.QUALITY_REPORT)).withColumns(outcome))
 
-def _differ(before: DataFrame, after: DataFrame) -> bool:
-    return not before.exceptAll(after).union(after.exceptAll(before)).isEmpty()
 
-
-def _merge_people_and_bookings(commit: Commit, feeds: Feeds, arrivals: Arrivals) -> None:
+def _merge_people_and_bookings(commit: Commit, feeds: Feeds, arrivals: Arrivals) -> DataFrame:
     arrived = upserts.upsert_customers(commit, upserts.customer_rows(feeds))
     upserts.follow_customers(commit, feeds, arrivals, arrived)
+    return arrived
 
 
 def _merge_payments(commit: Commit, touched: Warehouse, booking_keys: DataFrame) -> None:
@@ -94,11 +85,7 @@ def _merge_payments(commit: Commit, touched: Warehouse, booking_keys: DataFrame)
     )
 
 
-def _figures(stored: Warehouse, quality_report: DataFrame) -> DataFrame:
-    def of_table(name: str, rows: DataFrame) -> DataFrame:
-        total = rounded_or_zero(F.sum(_MONEY[name])) if name in _MONEY else F.lit(None)
-        labels = F.lit("table").alias("kind"), F.lit(name).alias("item")
-        return rows.agg(*labels, F.count("*").alias("n"), total.alias("total"))
-
+def _figures(running: DataFrame, quality_report: DataFrame) -> DataFrame:
+    rounded = F.when(F.isnotnull("total"), rounded_or_zero(F.col("total")))
     results = quality_report.selectExpr("'check' AS kind", "check_name AS item", "failures AS n")
-    return union_all([*(of_table(*table) for table in core_tables(stored).items()), results])
+    return running.where("kind = 'table'").withColumn("total", rounded).unionByName(results, allowMissingColumns=True)

@@ -144,10 +144,20 @@ def _findings(warehouse: Warehouse, checks: Sequence[Check]) -> list[DataFrame]:
 
 def run(warehouse: Warehouse, checks: Sequence[Check] = SUITE) -> DataFrame:
     """``severity``, ``check_name`` and ``failures`` for every check, passed or not."""
+    return results(tally(warehouse, checks), checks)
+
+
+def tally(warehouse: Warehouse, checks: Sequence[Check] = SUITE) -> DataFrame:
+    """``check_name`` and ``failures`` of each finding. Tallies can be added and subtracted before :func:`results`."""
+    return union_all(found.drop("booking_key") for found in _findings(warehouse, checks))
+
+
+def results(tallied: DataFrame, checks: Sequence[Check] = SUITE) -> DataFrame:
+    """Sum up a :func:`tally` into the rows of :func:`run`."""
     passed = [(check.name, 0, check.severity == "warn", check.nets) for check in checks]
-    listed = literal_rows(warehouse.spark, passed, "check_name string, failures bigint, warns boolean, nets boolean")
+    columns = "check_name string, failures bigint, warns boolean, nets boolean"
     return (
-        union_all([listed, *(found.drop("booking_key") for found in _findings(warehouse, checks))])
+        union_all([literal_rows(tallied.sparkSession, passed, columns), tallied])
         .groupBy("check_name")
         .agg(F.sum("failures").alias("failures"), F.bool_or("warns").alias("warns"), F.bool_or("nets").alias("nets"))
         .withColumn("failures", F.expr("if(nets, bigint(failures != 0), failures)"))

@@ -149,6 +149,13 @@ class Commit(Tables):
         self._list(name, written, self._folders(name), keys=list(keys))
         return written.where("NOT _removed").drop("_commit", "_removed")
 
+    def applied_to(self, name: str, earlier: DataFrame) -> DataFrame:
+        """Some of a table's earlier rows after this commit's :meth:`upsert` into it, without reading older folders."""
+        table = self.tables[name]
+        changes = self.spark.read.schema(table["schema"]).parquet(f"{self.folder}/{name}")
+        kept = earlier.join(changes, [earlier[key].eqNullSafe(changes[key]) for key in table["keys"]], "left_anti")
+        return kept.unionByName(changes.where("NOT _removed").drop("_commit", "_removed"))
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str, cleared: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole of their partitions, and empty the ``cleared`` partitions that they don't fill."""
         written = self._write(name, rows, column)
