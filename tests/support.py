@@ -85,6 +85,29 @@ def key_of(text: str) -> str:
     return md5(text.encode()).hexdigest()
 
 
+def crowd(bookings: int) -> Tables:
+    """Sound feeds with many paid bookings, half on each platform and two to a customer."""
+    numbers, names = range(bookings // 2), [key_of(str(number))[:10] for number in range(bookings // 4)]
+    return sound_tables(
+        patrons=[
+            row("patrons", patron_key=number, contact_email=f"{name}@example.com", family_name=name)
+            for number, name in enumerate(names)
+        ],
+        site_profiles=[
+            row("site_profiles", profile_no=number, mail=f"{name}@example.com" if number % 9 else None, surname=name)
+            for number, name in enumerate(names)
+        ],
+        reservation_versions=[
+            row("reservation_versions", reservation_key=number, version_seq=version, patron_key=number // 2)
+            for number in numbers
+            for version in (1, 2)
+        ],
+        money_movements=[row("money_movements", movement_key=number, reservation_key=number) for number in numbers],
+        tickets=[row("tickets", ticket_no=number, profile_no=number // 2) for number in numbers],
+        settlements=[row("settlements", settle_no=number, ticket_no=number) for number in numbers],
+    )
+
+
 def start_session() -> SparkSession:
     """A local session in a zone far from UTC, so that any dependence on the session's zone shows."""
     settings = {
@@ -170,14 +193,22 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of rows that all Spark jobs of an action read from storage, by the stages' own counts."""
+    return stage_totals(spark, action, "inputRecords")
+
+
+def stage_totals(spark: SparkSession, action: Callable[[], object], *metrics: str) -> int:
+    """The sum of some metrics over all stages of an action."""
     context, nothing = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
 
     def by_stage() -> dict[int, int]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing)
-        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {
+            stage.stageId(): sum(getattr(stage, metric)() for metric in metrics)
+            for stage in map(stages.apply, range(stages.size()))
+        }
 
     last = max(by_stage(), default=-1)
     action()
-    return sum(rows for stage, rows in by_stage().items() if stage > last)
+    return sum(total for stage, total in by_stage().items() if stage > last)

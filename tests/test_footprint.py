@@ -2,8 +2,37 @@
 
 from pathlib import Path
 
+import pytest
+
+from tests.support import crowd, stage_totals, values, write_feeds
+from tillroll.operators.wanted import Wanted
+from tillroll.sources.store import TableStore
 from tillroll.sources.tables import write_table
 
+BOOKINGS = 10_000
+
+
+@pytest.fixture(scope="module")
+def tight(spark):
+    """A session that broadcasts venues and rates, but not a few thousand keys."""
+    session = spark.newSession()
+    session.conf.set("spark.tillroll.smallTableBytes", "16000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def crowd_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("crowd"), crowd(BOOKINGS))
+
+
+def rows_shuffled(spark, action) -> int:
+    return stage_totals(spark, action, "shuffleWriteRecords")
+
+
+def bytes_per_booking(spark, action) -> float:
+    return stage_totals(spark, action, "shuffleWriteBytes", "outputBytes") / BOOKINGS
+
 
 def test_a_write_removes_its_shuffle_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
@@ -20,3 +49,17 @@ def test_a_write_removes_its_shuffle_files_and_leaves_the_session_as_it_was(spar
 def test_hashed_keys_are_stored_in_little_more_than_their_sixteen_bytes(spark, tmp_path):
     write_table(spark.range(0, 10_000, 1, 1).selectExpr("md5(string(id)) AS booking_key"), str(tmp_path), "keys")
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20 * 10_000
+
+
+def test_lookups_in_a_merged_table_shuffle_only_the_rows_that_may_match(tight, tmp_path):
+    store = TableStore(tight, str(tmp_path))
+    rows = tight.range(50_000).selectExpr("md5(string(nullif(id, 0))) AS customer_key", "id")
+    changed = rows.where("id % 25 = 0").selectExpr("customer_key", "-id AS id")
+    for load in (rows, changed):
+        with store.begin() as commit:
+            commit.upsert("state", load, ["customer_key"])
+
+    whole, some = store.read("state"), store.read("state", Wanted.of(rows.where("id < 2000"), "customer_key"))
+    assert max(rows_shuffled(tight, found.collect) for found in (whole, some)) < 10_000
+    for found, count in ((whole, 50_000), (some, 2000)):
+        assert values(found, "id") == sorted(number if number % 25 else -number for number in range(count))
