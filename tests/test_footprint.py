@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import crowd, stage_totals, values, write_feeds
+from tillroll import Feeds
 from tillroll.operators.wanted import Wanted
+from tillroll.plans.incremental.arrivals import Arrivals
+from tillroll.sources.feeds import BOOKING_FEEDS
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import write_table
 
@@ -63,3 +66,10 @@ def test_lookups_in_a_merged_table_shuffle_only_the_rows_that_may_match(tight, t
     assert max(rows_shuffled(tight, found.collect) for found in (whole, some)) < 10_000
     for found, count in ((whole, 50_000), (some, 2000)):
         assert values(found, "id") == sorted(number if number % 25 else -number for number in range(count))
+
+
+def test_a_load_finds_its_distinct_keys_without_shuffling_a_hash(tight, crowd_dir):
+    new = {name: Feeds.in_folder(tight, crowd_dir)[name] for name in BOOKING_FEEDS}
+    links = Arrivals(new, new).mentions("customer_key", "booking_key")
+    assert links.count() == links.distinct().count() == BOOKINGS
+    assert bytes_per_booking(tight, links.collect) < 16

@@ -56,7 +56,7 @@ def merge_warehouse(commit: Commit, feeds: Feeds, year: int = REPORT_YEAR) -> No
     records, *_, mart = side_by_side(
         spark,
         partial(_merge_people_and_bookings, commit, feeds, arrivals),
-        partial(_merge_payments, commit, touched, arrivals.mentions("booking_key").dropna().distinct()),
+        partial(_merge_payments, commit, touched, arrivals.mentions("booking_key").dropna()),
         lambda: commit.upsert("fct_booking_version", touched.fct_booking_version, ["booking_key"]),
         partial(months.rewrite_months, commit, arrivals, lookups),
     )

@@ -17,7 +17,7 @@ from tillroll.operators.wanted import Wanted
 from tillroll.plans import build
 from tillroll.plans.core.refresh import core_tables
 from tillroll.plans.incremental import months, upserts
-from tillroll.plans.incremental.arrivals import Arrivals
+from tillroll.plans.incremental.arrivals import Arrivals, distinct_keys
 from tillroll.plans.quality import checks
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import side_by_side
@@ -51,12 +51,13 @@ def update(commit: Commit, changes: Changes) -> DataFrame:
         parts = [commit.read(TOTALS), after, before.withColumns({"n": -F.col("n"), "total": -F.col("total")})]
     else:
         whole = build.stored_warehouse(commit)
-        parts, links = [_measure(whole)], whole.ledger.select(*links.columns)
+        parts = [_measure(whole)]
+        links = distinct_keys({name: whole.feeds[name] for name in PAYMENT_FEEDS}, *links.columns)
     summed = union_all(parts).groupBy("kind", "item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     totals, _ = side_by_side(
         commit.spark,
         partial(commit.replace, TOTALS, summed),
-        partial(commit.append, PAYMENT_BOOKINGS, links.dropna().distinct(), sorted_by=["payment_key"]),
+        partial(commit.append, PAYMENT_BOOKINGS, links.dropna(), sorted_by=["payment_key"]),
     )
     return totals
 
