@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import crowd, stage_totals, values, write_feeds
-from tillroll import Feeds
+from tillroll import Feeds, Warehouse
 from tillroll.operators.wanted import Wanted
+from tillroll.plans.core.refresh import refresh_core
 from tillroll.plans.incremental.arrivals import Arrivals
 from tillroll.sources.feeds import BOOKING_FEEDS
 from tillroll.sources.store import TableStore
@@ -73,3 +74,7 @@ def test_a_load_finds_its_distinct_keys_without_shuffling_a_hash(tight, crowd_di
     links = Arrivals(new, new).mentions("customer_key", "booking_key")
     assert links.count() == links.distinct().count() == BOOKINGS
     assert bytes_per_booking(tight, links.collect) < 16
+
+
+def test_the_core_is_joined_on_numbers_and_hashed_afterwards(tight, crowd_dir, tmp_path):
+    assert bytes_per_booking(tight, lambda: refresh_core(Warehouse.open(tight, crowd_dir), str(tmp_path))) < 400
