@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import crowd, stage_totals, values, write_feeds
 from tillroll import Feeds, Warehouse
+from tillroll.catalog import jobs
+from tillroll.operators.near_text import within_one_edit
 from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.refresh import refresh_core
 from tillroll.plans.incremental.arrivals import Arrivals
@@ -78,3 +80,20 @@ def test_a_load_finds_its_distinct_keys_without_shuffling_a_hash(tight, crowd_di
 
 def test_the_core_is_joined_on_numbers_and_hashed_afterwards(tight, crowd_dir, tmp_path):
     assert bytes_per_booking(tight, lambda: refresh_core(Warehouse.open(tight, crowd_dir), str(tmp_path))) < 400
+
+
+def test_texts_searched_among_themselves_are_shuffled_once_per_character(tight):
+    texts = tight.range(1000).selectExpr("md5(string(id)) AS text")
+    found = within_one_edit(texts, texts, [], "text")
+    assert rows_shuffled(tight, found.collect) < 1000 * 40
+    assert values(found, "distance") == [0] * 1000
+
+
+@pytest.mark.parametrize(
+    "name, budget",
+    [
+        ("learned_customer_linkage", 570),
+    ],
+)
+def test_a_job_shuffles_and_writes_few_bytes_per_booking(tight, crowd_dir, name, budget):
+    assert bytes_per_booking(tight, lambda: jobs()[name](tight, crowd_dir).collect()) < budget
