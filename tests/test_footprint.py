@@ -10,6 +10,7 @@ from tillroll.catalog import jobs
 from tillroll.operators.near_text import within_one_edit
 from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.refresh import refresh_core
+from tillroll.plans.incremental import upserts
 from tillroll.plans.incremental.arrivals import Arrivals
 from tillroll.sources.feeds import BOOKING_FEEDS
 from tillroll.sources.store import TableStore
@@ -89,6 +90,13 @@ def test_texts_searched_among_themselves_are_shuffled_once_per_character(tight):
     assert values(found, "distance") == [0] * 1000
 
 
+def test_a_first_load_of_customers_is_stored_without_an_interim_copy(tight, crowd_dir, tmp_path):
+    arrived = upserts.customer_rows(Feeds.in_folder(tight, crowd_dir))
+    with TableStore(tight, str(tmp_path)).begin(1) as commit:
+        written = stage_totals(tight, lambda: upserts.upsert_customers(commit, arrived), "outputRecords")
+    assert written == commit.read("dim_customer").count() + commit.read(upserts.PERSON_RECORDS).count()
+
+
 @pytest.mark.parametrize(
     "name, budget",
     [
