@@ -101,6 +101,7 @@ def test_a_first_load_of_customers_is_stored_without_an_interim_copy(tight, crow
     "name, budget",
     [
         ("learned_customer_linkage", 570),
+        ("venue_gated_publish", 420),
     ],
 )
 def test_a_job_shuffles_and_writes_few_bytes_per_booking(tight, crowd_dir, name, budget):

@@ -10,7 +10,7 @@ from tillroll.sources.store import TableStore
 from tillroll.sources.tables import output_folder, write_output
 
 # The tables that both the checks and the publishing of clean venues read.
-_SHARED_WITH_PUBLISHING = ("dim_venue", "dim_fx_daily", "dim_customer", "bookings", "ledger")
+_SHARED_WITH_PUBLISHING = ("dim_venue", "dim_fx_daily", "reservations")
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
