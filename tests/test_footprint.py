@@ -10,9 +10,10 @@ from tillroll.catalog import jobs
 from tillroll.operators.near_text import within_one_edit
 from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.refresh import refresh_core
-from tillroll.plans.incremental import upserts
+from tillroll.plans.incremental import months, upserts
 from tillroll.plans.incremental.arrivals import Arrivals
 from tillroll.sources.feeds import BOOKING_FEEDS
+from tillroll.sources.loads import Load, apply_loads
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import write_table
 
@@ -97,6 +98,15 @@ def test_a_first_load_of_customers_is_stored_without_an_interim_copy(tight, crow
     assert written == commit.read("dim_customer").count() + commit.read(upserts.PERSON_RECORDS).count()
 
 
+def test_the_rows_that_a_rewritten_month_keeps_are_not_shuffled(tight, crowd_dir, tmp_path):
+    whole, store = Feeds.in_folder(tight, crowd_dir), TableStore(tight, str(tmp_path))
+    apply_loads(months.merge_mart, store, [Load(1, whole.without("settlements"))])
+    paid = whole["settlements"].where("ticket_no < 600")
+    late = whole.without(*BOOKING_FEEDS, "money_movements", "rates_daily").replacing(settlements=paid)
+    assert rows_shuffled(tight, lambda: apply_loads(months.merge_mart, store, [Load(2, late)])) < BOOKINGS
+    assert values(store.read(months.MART), "count(*)", "count_if(net_takings = 90)") == [(BOOKINGS, 600)]
+
+
 @pytest.mark.parametrize(
     "name, budget",
     [

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clocks import month_of
+from tillroll.functions.keys import packed, unpacked
 from tillroll.functions.money import rounded_or_zero
 from tillroll.operators.frames import union_all
+from tillroll.operators.sizing import is_small
 from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.payments import in_dollars
 from tillroll.plans.core.rates import with_rate
@@ -49,7 +51,7 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
         "activity_month", F.coalesce(month_of("activity_date_local"), F.lit(UNDATED))
     )
     if not commit.holds(MART):
-        written = _replace_months(commit, rebuilt, [])
+        written = _replace_months(commit, _by_month(rebuilt), [])
         _note_months(commit, written)
         return Rewrite([], written.limit(0), written, written.limit(0))
 
@@ -64,8 +66,10 @@ def rewrite_months(commit: Commit, arrivals: Arrivals, lookups: Warehouse) -> Re
     months = [month for (month,) in union_all(rows.select("activity_month") for rows in changed).distinct().collect()]
 
     before = stored.where(F.col("activity_month").isin(months))
-    kept = in_dollars(before.join(wanted.keys, "booking_key", "left_anti"), lookups.rates)
-    return Rewrite(months, before, _replace_months(commit, rebuilt.unionByName(kept), months), repriced)
+    kept = in_dollars(wanted.removed_from(before), lookups.rates)
+    # Kept rows come out of their months' files, so only a small mart is shuffled whole, to leave one file a month.
+    rows = _by_month(rebuilt.unionByName(kept)) if is_small(stored) else _by_month(rebuilt).unionByName(kept)
+    return Rewrite(months, before, _replace_months(commit, rows, months), repriced)
 
 
 def _repriced(commit: Commit, lookups: Warehouse) -> DataFrame:
@@ -84,8 +88,13 @@ def _note_months(commit: Commit, rows: DataFrame) -> DataFrame:
     return commit.upsert(_BOOKING_MONTHS, rows.select("booking_key", "activity_month"), ["booking_key"])
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    hashed = ("booking_key", "venue_key")
+    return unpacked(packed(rows, *hashed).hint("rebalance", "activity_month"), *hashed)
+
+
 def _replace_months(commit: Commit, rows: DataFrame, months: list[str]) -> DataFrame:
-    return commit.replace_partitions(MART, rows.hint("rebalance", "activity_month"), "activity_month", cleared=months)
+    return commit.replace_partitions(MART, rows, "activity_month", cleared=months)
 
 
 def merge_rates(commit: Commit, feeds: Feeds) -> Warehouse:
