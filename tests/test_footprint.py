@@ -112,6 +112,7 @@ def test_the_rows_that_a_rewritten_month_keeps_are_not_shuffled(tight, crowd_dir
     [
         ("learned_customer_linkage", 570),
         ("venue_gated_publish", 420),
+        ("report_export", 420),
     ],
 )
 def test_a_job_shuffles_and_writes_few_bytes_per_booking(tight, crowd_dir, name, budget):
