@@ -107,6 +107,11 @@ def test_the_rows_that_a_rewritten_month_keeps_are_not_shuffled(tight, crowd_dir
     assert values(store.read(months.MART), "count(*)", "count_if(net_takings = 90)") == [(BOOKINGS, 600)]
 
 
+def test_merged_bookings_meet_their_people_before_their_keys_are_hashed(tight, crowd_dir, tmp_path):
+    store, loads = TableStore(tight, str(tmp_path)), [Load(1, Feeds.in_folder(tight, crowd_dir))]
+    assert bytes_per_booking(tight, lambda: apply_loads(upserts.merge_bookings, store, loads)) < 230
+
+
 @pytest.mark.parametrize(
     "name, budget",
     [
