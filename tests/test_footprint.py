@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import crowd, stage_totals, values, write_feeds
+from tests.support import crowd, row, stage_totals, values, write_csv, write_feeds
 from tillroll import Feeds, Warehouse
 from tillroll.catalog import jobs
 from tillroll.operators.near_text import within_one_edit
@@ -12,6 +12,7 @@ from tillroll.operators.wanted import Wanted
 from tillroll.plans.core.refresh import refresh_core
 from tillroll.plans.incremental import months, upserts
 from tillroll.plans.incremental.arrivals import Arrivals
+from tillroll.sources.csv_files import describe
 from tillroll.sources.feeds import BOOKING_FEEDS
 from tillroll.sources.loads import Load, apply_loads
 from tillroll.sources.store import TableStore
@@ -112,6 +113,17 @@ def test_merged_bookings_meet_their_people_before_their_keys_are_hashed(tight, c
     assert bytes_per_booking(tight, lambda: apply_loads(upserts.merge_bookings, store, loads)) < 230
 
 
+def test_files_are_described_without_sorting_their_lines(spark, tmp_path, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: rows.explain() or collect(rows))
+    write_csv(tmp_path / "tickets.csv", [row("tickets")])
+    [file] = describe(spark, [str(tmp_path / "tickets.csv")])
+    assert (file.header, file.splittable) == (tuple(row("tickets")), True)
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize(
     "name, budget",
     [
