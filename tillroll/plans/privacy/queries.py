@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import packed, unpacked
 from tillroll.plans.core.dimensions import conformed
 from tillroll.plans.core.schemas import for_storage
 from tillroll.plans.privacy import erasure, masking
@@ -49,17 +50,19 @@ def erase_people(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     customers, bookings = (read_table(spark, folder, f"core/{name}") for name in ("dim_customer", "fct_booking"))
     if bookings is None:  # An empty table that is partitioned has no files.
         bookings = customers.limit(0)
-    return (
-        customers.join(erased.select("customer_key", "request_id"), "customer_key", "left")
-        .join(bookings.groupBy("customer_key").count(), "customer_key", "left")
-        .select(
-            *masking.RECORD_COLUMNS,
-            *masking.PERSONAL_COLUMNS,
-            "person_key",
-            F.isnotnull("request_id").alias("erased"),
-            "request_id",
-            F.coalesce("count", F.lit(0)).alias("bookings"),
-        )
+    hashed = ("customer_key", "venue_key", "person_key")
+    counted = (
+        packed(customers, *hashed)
+        .join(packed(erased, "customer_key").select("customer_key", "request_id"), "customer_key", "left")
+        .join(packed(bookings, "customer_key").groupBy("customer_key").count(), "customer_key", "left")
+    )
+    return unpacked(counted, *hashed).select(
+        *masking.RECORD_COLUMNS,
+        *masking.PERSONAL_COLUMNS,
+        "person_key",
+        F.isnotnull("request_id").alias("erased"),
+        "request_id",
+        F.coalesce("count", F.lit(0)).alias("bookings"),
     )
 
 
