@@ -133,6 +133,7 @@ def test_files_are_described_without_sorting_their_lines(spark, tmp_path, monkey
         ("erase_people", 470),
         ("failing_bookings", 250),
         ("quality_gate", 240),
+        ("quality_report", 240),
     ],
 )
 def test_a_job_shuffles_and_writes_few_bytes_per_booking(tight, crowd_dir, name, budget):
