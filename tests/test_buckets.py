@@ -17,6 +17,7 @@ from tests.support import (
     write_feeds,
 )
 from tillroll import Warehouse
+from tillroll.catalog import jobs
 from tillroll.operators import buckets
 from tillroll.plans.build import build_warehouse
 from tillroll.plans.core.refresh import core_tables, refresh_core
@@ -99,3 +100,9 @@ def test_a_build_shuffles_a_few_rows_per_booking(only_lookups_small, tmp_path):
         assert build_warehouse(spark, extracts, str(tmp_path / "warehouse")).passed
 
     assert stage_totals(spark, build, "shuffleWriteRecords") < 11 * BOOKINGS
+
+
+@pytest.mark.parametrize("name", ["quality_gate"])
+def test_the_suite_does_not_shuffle_the_feeds_again_for_each_check(only_lookups_small, tmp_path, name):
+    spark, folder = only_lookups_small, write_feeds(tmp_path, crowd(BOOKINGS))
+    assert stage_totals(spark, lambda: jobs()[name](spark, folder).collect(), "shuffleWriteRecords") < 9 * BOOKINGS

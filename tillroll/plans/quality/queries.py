@@ -12,6 +12,9 @@ from tillroll.sources.tables import output_folder, write_output
 # The tables that both the checks and the publishing of clean venues read.
 _SHARED_WITH_PUBLISHING = ("dim_venue", "dim_fx_daily", "reservations")
 
+# The feeds that several checks each group by booking, to drop resent rows.
+_REGROUPED_BY_CHECKS = ("reservation_versions", "settlements")
+
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the surplus rows behind each core table's key. Exact resends pass; conflicting ones don't."""
@@ -45,7 +48,8 @@ def check_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Run and store the whole check suite, with failures listed first."""
-    return write_output(gate.report(checks.run(Warehouse.open(spark, data_dir))), output_dir, "quality_report")
+    with Warehouse.open(spark, data_dir).bucketed(_REGROUPED_BY_CHECKS) as warehouse:
+        return write_output(gate.report(checks.run(warehouse)), output_dir, "quality_report")
 
 
 def quality_gate(
