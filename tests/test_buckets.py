@@ -102,7 +102,7 @@ def test_a_build_shuffles_a_few_rows_per_booking(only_lookups_small, tmp_path):
     assert stage_totals(spark, build, "shuffleWriteRecords") < 11 * BOOKINGS
 
 
-@pytest.mark.parametrize("name", ["quality_gate"])
+@pytest.mark.parametrize("name", ["quality_gate", "quality_report"])
 def test_the_suite_does_not_shuffle_the_feeds_again_for_each_check(only_lookups_small, tmp_path, name):
     spark, folder = only_lookups_small, write_feeds(tmp_path, crowd(BOOKINGS))
     assert stage_totals(spark, lambda: jobs()[name](spark, folder).collect(), "shuffleWriteRecords") < 9 * BOOKINGS
