@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests import messy
 from tests.support import (
     assert_same_rows,
     crowd,
@@ -23,6 +24,7 @@ from tillroll.plans.build import build_warehouse
 from tillroll.plans.core.refresh import core_tables, refresh_core
 from tillroll.plans.core.schemas import shaped_as
 from tillroll.plans.quality import checks
+from tillroll.sources.feeds import FEEDS, TRANSACTION_FEEDS
 
 BOOKINGS = 10_000
 
@@ -106,3 +108,29 @@ def test_a_build_shuffles_a_few_rows_per_booking(only_lookups_small, tmp_path):
 def test_the_suite_does_not_shuffle_the_feeds_again_for_each_check(only_lookups_small, tmp_path, name):
     spark, folder = only_lookups_small, write_feeds(tmp_path, crowd(BOOKINGS))
     assert stage_totals(spark, lambda: jobs()[name](spark, folder).collect(), "shuffleWriteRecords") < 9 * BOOKINGS
+
+
+def test_the_report_joins_histories_and_payments_to_bookings_without_a_shuffle(only_lookups_small, tmp_path):
+    spark, folder = only_lookups_small, write_feeds(tmp_path, crowd(BOOKINGS))
+    # What is left per booking: its payment's key, its way to the customer, and half a customer twice.
+    assert stage_totals(spark, lambda: jobs()["quality_report"](spark, folder), "shuffleWriteRecords") < 3.1 * BOOKINGS
+
+
+def test_buckets_change_no_finding_where_keys_repeat_or_are_missing(spark, nothing_small, tmp_path):
+    tables = messy.tables(seed=2)
+    for name in ("operators", "sites", "patrons", "site_profiles", "tickets", "money_movements"):
+        tables[name] += tables[name][::3]
+    for name in TRANSACTION_FEEDS:
+        tables[name] += [found | {column: None} for column in FEEDS[name].ids for found in tables[name][:3]]
+    folder = write_feeds(tmp_path, tables)
+    plain = Warehouse.open(spark, folder)
+    with Warehouse.open(nothing_small, folder).bucketed() as warehouse:
+        assert warehouse.buckets
+        assert values(checks.run(warehouse)) == values(checks.run(plain))
+        assert values(checks.failing_bookings(warehouse)) == values(checks.failing_bookings(plain))
+
+
+def test_a_quarantined_payment_is_not_a_booking_without_a_customer(spark):
+    payments = [row("money_movements"), row("money_movements", movement_key=1001, reservation_key=7)]
+    failed = checks.run(warehouse_of(spark, money_movements=payments)).where("failures != 0")
+    assert values(failed, "check_name", "failures") == [("payments quarantined (booking not in extract)", 1)]

@@ -3,7 +3,8 @@
 Most look at one row per booking, to which only those of the :data:`BOOKING_PARTS` are added that they need.
 
 Rows are matched by ``booking_id``, ``customer_id`` and so on, which stand one to one for the hashed keys and are far
-less to shuffle: the bytes of a stored key, or else the source id that the key would be made from.
+less to shuffle: the bytes of a stored key, or else the source id that the key would be made from. In a model of one
+platform, bookings are matched by the numbers that its feeds are bucketed by, and aren't shuffled for that at all.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.functions.keys import RECIPES, identifier, with_keys
+from tillroll.operators.buckets import in_buckets
 from tillroll.operators.frames import union_all
 from tillroll.operators.ordered import PreviousRow, RunningSum, hot_keys, in_order
 from tillroll.operators.sizing import as_lookup, broadcast_if_small
@@ -33,6 +35,10 @@ def _with_ids(rows: DataFrame, warehouse: Warehouse, *things: str) -> DataFrame:
     return rows.withColumns({f"{thing}_id": shortened(_id_source(warehouse, thing)) for thing in things})
 
 
+def _booking_ids(warehouse: Warehouse) -> list[str]:
+    return list(warehouse.booking_ids) or ["booking_id"]
+
+
 def _booking_census(warehouse: Warehouse, *feeds: str) -> DataFrame:
     return _with_ids(warehouse.delivered_keys(_id_source(warehouse, "booking"), *feeds), warehouse, "booking")
 
@@ -49,7 +55,7 @@ def _bookings(warehouse: Warehouse) -> DataFrame:
     if warehouse.stores_keys:
         rows = warehouse.bookings
     else:
-        rows = conformed_bookings(warehouse.platform_bookings, "source_customer_id")
+        rows = conformed_bookings(warehouse.platform_bookings, "source_customer_id", *warehouse.booking_ids)
     return _with_ids(rows, warehouse, "booking", "customer", "venue")
 
 
@@ -115,21 +121,29 @@ def _versions_in_order(warehouse: Warehouse) -> DataFrame:
     no_id = F.lit(b"" if warehouse.stores_keys else "")
     versions = _with_ids(warehouse.history, warehouse, "booking").select(
         F.coalesce("booking_id", no_id).alias("booking_id"),
+        *warehouse.booking_ids,
         "version_no",
         F.expr("int(is_cancelled) AS cancellation"),
         "is_current",
     )
+    if warehouse.booking_ids:
+        census = union_all(warehouse.feeds[name] for name in BOOKING_FEEDS)
+    else:
+        census = _booking_census(warehouse, "reservation_versions")
     return in_order(
         versions.withColumn("one", F.lit(1)),
-        keys=["booking_id"],
+        keys=_booking_ids(warehouse),
         order=["version_no", "cancellation", "is_current"],
         measures={"place": RunningSum("one"), "cancellations": RunningSum("cancellation")},
-        census=_booking_census(warehouse, "reservation_versions"),
+        census=census,
     )
 
 
 def version_keys(warehouse: Warehouse) -> DataFrame:
     """Each booking and version number with its surplus rows. A missing booking key may have none."""
+    if warehouse.booking_ids:
+        versions = _with_ids(warehouse.history, warehouse, "booking")
+        return _surplus(versions, "booking_id", *warehouse.booking_ids, "version_no")
     surplus = F.expr("max(place) - min(place) + if(length(booking_id) = 0, 1, 0) AS surplus")
     return _versions_in_order(warehouse).groupBy("booking_id", "version_no").agg(surplus)
 
@@ -185,7 +199,7 @@ def its_history(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     pairs without forming them.
     """
     versions = _versions_in_order(warehouse).withColumn("is_cancelled", F.col("cancellation") == 1)
-    summaries = versions.groupBy("booking_id").agg(
+    summaries = versions.groupBy(*_booking_ids(warehouse)).agg(
         F.expr("min(version_no) AS first_version"),
         F.expr("max(version_no) AS last_version"),
         F.expr("count(*) AS versions"),
@@ -194,7 +208,8 @@ def its_history(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.expr("count_if(is_current AND NOT is_cancelled) AS current_live"),
         F.expr("sum(if(NOT is_cancelled, cancellations, 0)) AS reinstatements"),
     )
-    return rows.join(summaries, "booking_id", "left")
+    # Buckets are compressed so well that Spark could take their summaries for small enough to broadcast.
+    return rows.join(summaries.hint("merge") if warehouse.booking_ids else summaries, _booking_ids(warehouse), "left")
 
 
 def its_money(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -204,24 +219,31 @@ def its_money(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     if "fct_payment" not in warehouse.stored:
         ledger, census = _with_ids(warehouse.ledger, warehouse, "booking"), _booking_census(warehouse, *PAYMENT_FEEDS)
-        return rows.join(_per_booking(ledger, census), "booking_id", "full").selectExpr(
+        return rows.join(_per_booking(ledger, warehouse, census), _booking_ids(warehouse), "full").selectExpr(
             "*", "if(NOT has_venue, net_takings, NULL) AS unaccounted", "if(is_booked, NULL, payments) AS quarantined"
         )
     payments = _with_ids(warehouse.fct_payment, warehouse, "booking")
-    placed = rows.join(_per_booking(payments, census=payments), "booking_id", "left")
+    placed = rows.join(_per_booking(payments, warehouse, census=payments), "booking_id", "left")
     staged = warehouse.ledger.selectExpr("sum(amount) AS unaccounted")
     stored = warehouse.fct_payment.selectExpr("-sum(amount) AS unaccounted")
     waiting = warehouse.orphan_payments.selectExpr("-sum(amount) AS unaccounted", "count(*) AS quarantined")
     return union_all([placed, staged, stored, waiting])
 
 
-BOOKING_PARTS = (its_rate, its_customer, its_history, its_money)
+# Customers come last: theirs is the one join that isn't by booking, and by then a row has little left to carry.
+BOOKING_PARTS = (its_rate, its_history, its_money, its_customer)
+
+# The evidence that is gathered by booking, and so from each platform's buckets in turn.
+PER_PLATFORM = (bookings, version_keys)
 
 
-def _per_booking(ledger: DataFrame, census: DataFrame) -> DataFrame:
-    # Most bookings have a payment or two, which are less to shuffle once than their sums are twice.
-    if hot_keys(census, ["booking_id"]) is None:
-        ledger = ledger.repartition("booking_id")
+def _per_booking(ledger: DataFrame, warehouse: Warehouse, census: DataFrame) -> DataFrame:
+    ids = _booking_ids(warehouse)
+    if warehouse.booking_ids:
+        ledger = in_buckets(ledger.select(*ids, "payment_type", "amount", "currency"), ids, warehouse.buckets)
+    elif hot_keys(census, ids) is None:
+        # Most bookings have a payment or two, which are less to shuffle once than their sums are twice.
+        ledger = ledger.repartition(*ids)
     wrong_sign = "CASE payment_type WHEN 'collection' THEN amount <= 0 WHEN 'refund' THEN amount >= 0 END"
     totals = {
         "payments": F.count("*"),
@@ -232,8 +254,8 @@ def _per_booking(ledger: DataFrame, census: DataFrame) -> DataFrame:
     }
     paid_in = F.collect_list(F.struct("currency", "payments")).alias("paid_in")
     return (
-        ledger.groupBy("booking_id", "currency")
+        ledger.groupBy(*ids, "currency")
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .groupBy("booking_id")
+        .groupBy(*ids)
         .agg(*(F.sum(name).alias(name) for name in totals), paid_in)
     )

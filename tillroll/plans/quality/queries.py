@@ -12,8 +12,8 @@ from tillroll.sources.tables import output_folder, write_output
 # The tables that both the checks and the publishing of clean venues read.
 _SHARED_WITH_PUBLISHING = ("dim_venue", "dim_fx_daily", "reservations")
 
-# The feeds that several checks each group by booking, to drop resent rows.
-_REGROUPED_BY_CHECKS = ("reservation_versions", "settlements")
+# The feeds that several checks each group by booking.
+_REGROUPED_BY_CHECKS = ("reservation_versions", "tickets", "settlements")
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
